@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cubewright.functions.business_days import DEFAULT_WEEKEND
+from cubewright.milestones import CLOSING, DELIVERED, REJECTED
 
 # Statuses by their effect on sales. They are compared upper-cased but not trimmed.
 SOLD_STATUSES = ("DELIVERED", "COMPLETE")
@@ -20,9 +21,6 @@ APP, WEBSITE = "App", "Website"
 # The only amounts that the cube reports as 0 when they are missing.
 DEFAULTED_AMOUNTS = ("price", "shipping_fees", "original_shipping_fees")
 
-# An item stops being open at the first of these: delivery, rejection or cancellation.
-CLOSING_DATES = ("first_del_status_dt", "last_rej_status_dt", "last_can_status_dt")
-
 
 @dataclass(frozen=True)
 class MarketPolicy:
@@ -55,7 +53,7 @@ def is_rejected() -> Column:
 
 def closing_date() -> Column:
     """The day an item stopped being open, or null while it still is."""
-    return F.least(*CLOSING_DATES)
+    return F.least(*CLOSING)
 
 
 def net_sale_flag() -> Column:
@@ -66,9 +64,11 @@ def net_sale_flag() -> Column:
 def operating_date() -> Column:
     """The day an item is booked on. A returned item stays on the day of its delivery."""
     reached_customer = is_sold() | is_returned()
-    return F.when(reached_customer, F.col("last_del_status_dt")).when(
-        is_rejected(), F.col("last_rej_status_dt")
-    )
+    return F.when(reached_customer, F.col(DELIVERED)).when(is_rejected(), F.col(REJECTED))
+
+
+def has_known_platform() -> Column:
+    return F.col("mobile_order").isin(0, 1)
 
 
 def order_platform() -> Column:
@@ -82,7 +82,7 @@ def order_channel() -> Column:
     Needs `in_store` and `store_name` from the store lookup. Unlike `order_platform`, it is null
     for an unknown flag. It is also null for a store without a name.
     """
-    known_platform = F.when(F.col("mobile_order").isin(0, 1), order_platform())
+    known_platform = F.when(has_known_platform(), order_platform())
     store = F.when(F.col("in_store"), F.concat(F.lit("_"), "store_name")).otherwise("")
     return F.concat(known_platform, store)
 
@@ -99,4 +99,4 @@ def shipping_module(policy: MarketPolicy) -> Column:
     module = F.when(F.col("seller_key").isin(list(policy.private_label_sellers)), "PL")
     for shipper, code in codes.items():
         module = module.when(F.col("shipping_by") == shipper, code)
-    return module
+    return module.alias("shipping_by_module")

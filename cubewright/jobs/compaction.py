@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cubewright.functions.dates import month_start
 from cubewright.jobs.workspace import Workspace
+from cubewright.milestones import DELIVERED
 from cubewright.operators.items import latest_items, updated_between
 from cubewright.operators.terms import END, START, TERMS, terms_in_force
 from cubewright.schemas import ITEM_KEY, UPDATED_AT, UPDATED_ON
@@ -48,7 +49,7 @@ def current_items(spark: SparkSession, source: Source, output: str | None = None
     """Store one row per order item, its latest state, so that recent dates can be read alone."""
     table = Workspace(spark, output).table("current_items")
     compact_facts(open_warehouse(spark, source).facts, table)
-    state = [UPDATED_AT, UPDATED_ON, "status", "price", "last_dc_status", "last_del_status_dt"]
+    state = [UPDATED_AT, UPDATED_ON, "status", "price", "last_dc_status", DELIVERED]
     return table.read().select(ITEM_KEY, *state, "row_count", "state_count")
 
 

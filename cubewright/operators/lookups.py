@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cubewright.milestones import CREATED
 from cubewright.operators.joins import fits_broadcast, lookup_join
-from cubewright.schemas import CREATED_ON, ITEM_KEY
+from cubewright.schemas import ITEM_KEY
 from cubewright.sources.warehouse import Warehouse
 
 # The fact columns that decide which lookup rows an item matches.
-_MATCH_COLUMNS = [ITEM_KEY, "product_key", "sku", CREATED_ON]
+_MATCH_COLUMNS = [ITEM_KEY, "product_key", "sku", CREATED]
 
 
 def join_app_items(rows: DataFrame, app_items: DataFrame) -> DataFrame:
@@ -38,6 +39,11 @@ def join_store_path(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return join_stores(join_employees(with_account, warehouse.employees), warehouse.stores)
 
 
+def store_paths(warehouse: Warehouse) -> DataFrame:
+    """Every in-store app record with each path that leads from its account towards a store."""
+    return join_stores(join_employees(warehouse.app_items, warehouse.employees), warehouse.stores)
+
+
 def join_products(
     rows: DataFrame, products: DataFrame, skew_of: DataFrame | None = None
 ) -> DataFrame:
@@ -57,7 +63,7 @@ def join_dated_terms(
     rows: DataFrame, terms: DataFrame, skew_of: DataFrame | None = None
 ) -> DataFrame:
     """Add every range of the SKU's terms that holds the creation date, both ends included."""
-    in_force = F.col(CREATED_ON).between(F.col("sub_start_date"), F.col("sub_end_date"))
+    in_force = F.col(CREATED).between(F.col("sub_start_date"), F.col("sub_end_date"))
     return lookup_join(rows, terms, ["sku"], where=in_force, skew_of=skew_of)
 
 

@@ -8,30 +8,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cubewright.functions.business_days import BusinessCalendar
+from cubewright.milestones import (
+    AT_DC,
+    BACK_AT_SELLER,
+    BEING_RETURNED,
+    CANCELED,
+    CONFIRMED,
+    CREATED,
+    DC_CANCELED,
+    DC_REJECTED,
+    DC_RETURNED,
+    DC_SCHEDULED,
+    DELIVERED,
+    IN_PROGRESS,
+    LAST_AT_DC,
+    PLACED,
+    READY_TO_SHIP,
+    REJECTED,
+    RETURNED,
+    SHIPPED,
+)
 from cubewright.schemas import ITEM_KEY, UPDATED_AT
 from cubewright.sources.warehouse import Source, open_warehouse
 from cubewright.windows import BACKFILL
 
-# The fact columns that date each milestone. DC is the distribution centre.
-CREATED = "item_created_at_dt"
-PLACED = "last_placed_dt"
-CONFIRMED = "last_confirm_status_dt"
-IN_PROGRESS = "last_inprogress_dt"
-READY_TO_SHIP = "last_ready_to_ship_dt"
-AT_DC = "first_at_dc_dt"
-LAST_AT_DC = "last_at_dc_dt"
-SHIPPED = "last_shipped_dt"
-DELIVERED = "last_del_status_dt"
-REJECTED = "last_rej_status_dt"
-CANCELED = "last_can_status_dt"
-BEING_RETURNED = "last_being_returned_dt"
-RETURNED = "last_return_status_dt"
-DC_SCHEDULED = "last_dc_scheduled_dt"
-DC_CANCELED = "last_dc_canceled_dt"
-DC_REJECTED = "last_dc_rejected_dt"
-DC_RETURNED = "last_dc_returned_dt"
-BACK_AT_SELLER = "last_dc_returned_to_seller_dt"
-
 # Cube column: (start, end). Dashboards depend on these names, misspellings included.
 LEAD_TIMES_EXC_HOLIDAY = {
     "places_to_confirmed": (PLACED, CONFIRMED),

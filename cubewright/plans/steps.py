@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from cubewright.functions import rules
 from cubewright.functions.aggregates import or_zero
 from cubewright.functions.dates import clock_stamp
+from cubewright.milestones import CREATED
 from cubewright.operators import lookups
 from cubewright.operators.items import updated_between
 from cubewright.plans.cube import classify
 from cubewright.plans.durations import project
 from cubewright.plans.layout import CLASSIFIED, COPIED, RENAMED
-from cubewright.schemas import CREATED_ON, CUBE_INPUTS, ITEM_KEY, UPDATED_AT
+from cubewright.schemas import CUBE_INPUTS, ITEM_KEY, UPDATED_AT
 from cubewright.sources.warehouse import Source, open_warehouse
 from cubewright.windows import BACKFILL, DEFAULT_CLOCK, RunWindow
 
@@ -93,7 +94,7 @@ def join_legacy_terms(spark: SparkSession, source: Source) -> DataFrame:
 def join_effective_terms(spark: SparkSession, source: Source) -> DataFrame:
     """Every fact row with each range of its SKU's terms that was in force when it was ordered."""
     warehouse = open_warehouse(spark, source)
-    ordered = _per_row(warehouse.facts, "sku", CREATED_ON)
+    ordered = _per_row(warehouse.facts, "sku", CREATED)
     return lookups.join_dated_terms(ordered, warehouse.dated_terms)
 
 
@@ -102,7 +103,7 @@ def effective_terms_match(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = open_warehouse(spark, source)
     dated = join_effective_terms(spark, warehouse)
     both = lookups.join_legacy_terms(dated, warehouse.legacy_terms, skew_of=warehouse.facts)
-    return _per_row(both, "sku", CREATED_ON, *_LEGACY_TERMS, *_DATED_TERMS)
+    return _per_row(both, "sku", CREATED, *_LEGACY_TERMS, *_DATED_TERMS)
 
 
 def cube_projection(spark: SparkSession, source: Source) -> DataFrame:
@@ -152,7 +153,7 @@ def seller_sla(spark: SparkSession, source: Source) -> DataFrame:
 def shipping_module(spark: SparkSession, source: Source) -> DataFrame:
     """The shipping model of every fact row, beside the seller and shipper that decide it."""
     warehouse = open_warehouse(spark, source)
-    module = rules.shipping_module(warehouse.policy).alias("shipping_by_module")
+    module = rules.shipping_module(warehouse.policy)
     return _per_row(warehouse.facts, "seller_key", "shipping_by", module)
 
 

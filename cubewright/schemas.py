@@ -22,7 +22,6 @@ CUBE_INPUTS = (FACTS, APP_ITEMS, EMPLOYEES, STORES, PRODUCTS, LEGACY_TERMS, DATE
 ITEM_KEY = "sales_item_key"
 UPDATED_AT = "item_updated_at_ts"
 UPDATED_ON = "item_updated_at_dt"
-CREATED_ON = "item_created_at_dt"
 
 KEY = T.LongType()
 INT = T.IntegerType()
