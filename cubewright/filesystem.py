@@ -65,9 +65,16 @@ class SharedPath:
                 raise FileExistsError(str(self)) from error
             raise
 
-    def new_temporary_folder(self, label: str) -> SharedPath:
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"{label}-{uuid4().hex}"
-        self._fs.mkdirs(folder._path)
-        self._fs.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(SharedPath):
+    """A new, uniquely named folder under `parent`. It is the only kind of path ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

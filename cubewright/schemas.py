@@ -120,13 +120,13 @@ def conform(rows: DataFrame, schema: T.StructType, label: str) -> DataFrame:
     Nothing is cast, so no value can change silently. Every missing or mistyped column is named in
     one `SchemaMismatchError`, which is raised before any row is read.
     """
-    found = {field.name: field.dataType for field in rows.schema}
+    found = dict(rows.dtypes)
     problems = []
     for field in schema:
-        if field.name not in found:
+        actual, wanted = found.get(field.name), field.dataType.simpleString()
+        if actual is None:
             problems.append(f"{field.name} is missing")
-        elif found[field.name] != field.dataType:
-            actual, wanted = found[field.name].simpleString(), field.dataType.simpleString()
+        elif actual != wanted:
             problems.append(f"{field.name} is {actual}, not {wanted}")
     if problems:
         raise SchemaMismatchError(f"{label}: {'; '.join(problems)}")
