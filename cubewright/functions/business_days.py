@@ -94,8 +94,10 @@ class BusinessCalendar:
         position = f"({target} + {holidays_passed} - ({self._weekday_ordinal(first_week[0])}))"
         in_week = f"cast(pmod({position}, {len(first_week)}) AS int)"
         weeks = f"(({position} - {in_week}) div {len(first_week)})"
-        due = f"date_from_unix_date(int(7 * {weeks} + get({_array_sql(first_week)}, {in_week})))"
-        return F.expr(f"if({quoted(days)} <= 0, {_date_sql(start)}, {due})")
+        due = f"7 * {weeks} + get({_array_sql(first_week)}, {in_week})"
+        # A product instead of a condition lets Spark evaluate the repeated parts only once.
+        wait = f"({due} - unix_date({_date_sql(start)})) * int({quoted(days)} > 0)"
+        return F.expr(f"date_add({_date_sql(start)}, int({wait}))")
 
     def _weekday_ordinal(self, day_number: int) -> int:
         return day_number - sum((day_number + shift) // 7 for shift in self._shifts)

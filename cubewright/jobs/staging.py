@@ -8,19 +8,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from cubewright.operators.items import updated_between
 from cubewright.plans.cube import build_cube
-from cubewright.schemas import conform
+from cubewright.schemas import CUBE_INPUTS, conform
 from cubewright.scratch import scratch_folder
 from cubewright.sinks import Table, UncertainLoadError
 from cubewright.sources.delimited import read_delimited, write_delimited
 from cubewright.sources.warehouse import Warehouse
+from cubewright.threads import run_together
 from cubewright.windows import RunWindow
 
 _log = logging.getLogger(__name__)
@@ -74,14 +74,9 @@ def run_loads_together(
     """
     if len({stage for _, stage in runs}) < len(runs):
         raise ValueError("runs that overlap need a stage each")
-    in_this_session = inheritable_thread_target(warehouse.facts.sparkSession)
-    with ThreadPoolExecutor(max(len(runs), 1), thread_name_prefix="cube-run") as pool:
-        started = [
-            pool.submit(in_this_session(run_load), warehouse, window, stage, target)
-            for window, stage in runs
-        ]
-    for run in started:
-        run.result()
+    warehouse.open(*CUBE_INPUTS)
+    loads = [partial(run_load, warehouse, window, stage, target) for window, stage in runs]
+    run_together(warehouse.facts.sparkSession, loads)
 
 
 def append_window(stage: Table, destination: Table, since: date | None, until: date) -> None:

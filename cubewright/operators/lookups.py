@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cubewright.identifiers import quoted
 from cubewright.milestones import CREATED
 from cubewright.operators.joins import fits_broadcast, lookup_join
 from cubewright.schemas import ITEM_KEY
@@ -82,10 +83,15 @@ def join_all_lookups(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
             [warehouse.dated_terms],
         )
     )
+    # Rows this wide are copied field by field in every join, but a struct is copied as one block.
+    riding = ", ".join(quoted(name) for name in facts.columns if name not in _MATCH_COLUMNS)
+    packed = facts.selectExpr(*_MATCH_COLUMNS, f"struct({riding}) AS _packed")
     if shuffled_keys <= 1:
-        return _join_in_turn(facts, warehouse, facts)
-    matches = _join_in_turn(facts.select(*_MATCH_COLUMNS).distinct(), warehouse, facts)
-    return lookup_join(facts, matches, _MATCH_COLUMNS, nulls_match=True)
+        joined = _join_in_turn(packed, warehouse, facts)
+    else:
+        matches = _join_in_turn(facts.select(*_MATCH_COLUMNS).distinct(), warehouse, facts)
+        joined = lookup_join(packed, matches, _MATCH_COLUMNS, nulls_match=True)
+    return joined.select("*", "_packed.*").drop("_packed")
 
 
 def _join_in_turn(rows: DataFrame, warehouse: Warehouse, facts: DataFrame) -> DataFrame:

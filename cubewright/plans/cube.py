@@ -13,6 +13,7 @@ from cubewright.operators.items import updated_between
 from cubewright.operators.lookups import join_all_lookups
 from cubewright.plans.durations import duration_expressions, project
 from cubewright.plans.layout import CUBE_COLUMNS, RENAMED
+from cubewright.schemas import CUBE_LOOKUPS
 from cubewright.sources.warehouse import Source, Warehouse, open_warehouse
 from cubewright.windows import BACKFILL, RunWindow
 
@@ -43,6 +44,7 @@ def build_cube(facts: DataFrame, warehouse: Warehouse, window: RunWindow) -> Dat
     There is one row per fact row and combination of lookup matches, so `sales_item_key` is not
     unique; `quality.join_fanout_audit` shows where the lookups multiply items.
     """
+    warehouse.open(*CUBE_LOOKUPS)
     selected = updated_between(facts, window.since, window.until)
     classified = classify(join_all_lookups(selected, warehouse), warehouse.policy, window.clock)
     durations = duration_expressions(warehouse.calendar, window.as_of)

@@ -8,13 +8,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubewright.functions.labels import all_labels
+from cubewright.functions.labels import all_labels, first_label
 from cubewright.functions.rules import is_sold
 from cubewright.identifiers import quoted
 from cubewright.jobs.workspace import Workspace
 from cubewright.milestones import CREATED, DELIVERED
 from cubewright.operators.items import latest_items, updated_between
+from cubewright.operators.joins import lookup_join
 from cubewright.schemas import ITEM_KEY, UPDATED_AT, UPDATED_ON
+from cubewright.scratch import materialise
 from cubewright.sources.warehouse import Source, open_warehouse
 from cubewright.windows import BACKFILL
 
@@ -138,20 +140,33 @@ def item_change_feed(
 ) -> DataFrame:
     """For each item updated since a date: whether it is new, or which of its columns changed.
 
-    The item's latest state from `since` on is compared with its latest state before that.
+    The item's latest state from `since` on is compared with its latest state before that. The two
+    are found from the key and time columns alone; whole rows move only for items that have both.
     """
     facts = open_warehouse(spark, source).facts
-    old = latest_items(updated_between(facts, None, since - timedelta(days=1))).alias("old")
-    new = latest_items(updated_between(facts, since)).alias("new")
+    sides = {
+        "old": updated_between(facts, None, since - timedelta(days=1)),
+        "new": updated_between(facts, since),
+    }
+    old_times, new_times = (
+        rows.groupBy(ITEM_KEY).agg(F.max(UPDATED_AT).alias(f"{side}_updated_ts"))
+        for side, rows in sides.items()
+    )
+    known_before = old_times.withColumn("known", F.lit(True))
+    items = materialise(new_times.join(known_before, ITEM_KEY, "left"), "changed-items")
+
+    known = materialise(items.where("known").select(ITEM_KEY), "known-items")
+    old, new = (
+        latest_items(lookup_join(rows, known, [ITEM_KEY], "left_semi")).alias(side)
+        for side, rows in sides.items()
+    )
     compared = sorted(set(facts.columns) - {ITEM_KEY, UPDATED_ON, UPDATED_AT})
     differences = (F.expr(f"if(old.{name} <=> new.{name}, NULL, '{name}')") for name in compared)
-    known = F.col(f"old.{ITEM_KEY}").isNotNull()
-    changes = new.join(old, F.col(f"new.{ITEM_KEY}") == F.col(f"old.{ITEM_KEY}"), "left").select(
-        f"new.{ITEM_KEY}",
-        F.col(f"old.{UPDATED_AT}").alias("old_updated_ts"),
-        F.col(f"new.{UPDATED_AT}").alias("new_updated_ts"),
-        F.when(known, F.concat_ws(",", *differences)).alias("changed_columns"),
+    changes = new.join(old, ITEM_KEY).select(
+        ITEM_KEY, F.concat_ws(",", *differences).alias("changed_columns")
     )
     changed = F.col("changed_columns")
-    kind = F.when(changed.isNull(), "insert").when(changed == "", "unchanged").otherwise("update")
-    return changes.select(ITEM_KEY, kind.alias("change_type"), *changes.columns[1:])
+    kind = first_label({"insert": changed.isNull(), "unchanged": changed == ""}, "update")
+    return items.join(changes, ITEM_KEY, "left").select(
+        ITEM_KEY, kind.alias("change_type"), "old_updated_ts", "new_updated_ts", changed
+    )

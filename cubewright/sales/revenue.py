@@ -12,7 +12,9 @@ from cubewright.functions.labels import first_label
 from cubewright.milestones import CREATED, DELIVERED
 from cubewright.operators.items import latest_items
 from cubewright.operators.lookups import join_products
+from cubewright.operators.subtotals import all_subsets, leading_subsets, subtotals
 from cubewright.sales.items import sold_items
+from cubewright.schemas import MONEY_TOTAL
 from cubewright.sources.warehouse import Source, open_warehouse
 
 # The commercial hierarchy, top first.
@@ -52,21 +54,21 @@ def sales_category_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min_by(F.struct(*LEVELS), nulls_last).alias("listing"))
         .select("product_key", "listing.*")
     )
-    nodes = (
-        join_products(sold_items(warehouse.facts), listings, skew_of=warehouse.facts)
-        .rollup(*LEVELS)
-        .agg(
-            (len(LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("sold_items"),
-            F.count_distinct("order_key").alias("order_count"),
-            money_total("price").alias("net_sales"),
-        )
+    sales = join_products(sold_items(warehouse.facts), listings, skew_of=warehouse.facts)
+    measures = {"sold_items": F.lit(1), "net_sales": or_zero("price")}
+    nodes = subtotals(
+        sales.withColumns(measures), LEVELS, leading_subsets(LEVELS), list(measures), "order_key"
+    ).select(
+        (len(LEVELS) - F.bit_count("omitted_mask")).alias("depth"),
+        *LEVELS,
+        "sold_items",
+        F.col("distinct_count").alias("order_count"),
+        F.col("net_sales").cast(MONEY_TOTAL),
     )
     depth = F.col("depth")
     parent_path = (F.when(depth > n, F.col(level)) for n, level in enumerate(LEVELS[:-1], start=1))
     parent_sales = F.sum("net_sales").over(Window.partitionBy(depth, *parent_path))
-    share = F.when(depth > 0, ratio("net_sales", parent_sales)).alias("share_of_parent")
-    return nodes.select("depth", *LEVELS, "sold_items", "order_count", "net_sales", share)
+    return nodes.withColumn("share_of_parent", F.when(depth > 0, ratio("net_sales", parent_sales)))
 
 
 def sales_dimension_cube(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,25 +77,27 @@ def sales_dimension_cube(spark: SparkSession, source: Source) -> DataFrame:
     `omitted_mask` has a bit for each dimension that a row sums over, the month's being 8.
     """
     warehouse = open_warehouse(spark, source)
-    sold = rules.is_sold()
-    return (
-        latest_items(warehouse.facts)
-        .cube(
-            month_start(CREATED).alias("creation_month"),
-            rules.order_platform().alias("platform"),
-            rules.shipping_module(warehouse.policy),
-            "region_name",
-        )
-        .agg(
-            F.grouping_id().cast("int").alias("_mask"),
-            F.count("*").alias("item_count"),
-            F.count_distinct("order_key").alias("order_count"),
-            F.count_if(sold).alias("sold_items"),
-            money_total("price").alias("gross_sales"),
-            money_total("price", sold).alias("net_sales"),
-        )
-        .select(F.col("_mask").alias("omitted_mask"), "*")
-        .drop("_mask")
+    dimensions = {
+        "creation_month": month_start(CREATED),
+        "platform": rules.order_platform(),
+        "shipping_by_module": rules.shipping_module(warehouse.policy),
+        "region_name": F.col("region_name"),
+    }
+    measures = {
+        "item_count": F.lit(1),
+        "sold_items": rules.net_sale_flag(),
+        "gross_sales": or_zero("price"),
+        "net_sales": or_zero(F.when(rules.is_sold(), F.col("price"))),
+    }
+    items = latest_items(warehouse.facts).withColumns({**dimensions, **measures})
+    names = list(dimensions)
+    return subtotals(items, names, all_subsets(names), list(measures), "order_key").select(
+        "omitted_mask",
+        *names,
+        "item_count",
+        F.col("distinct_count").alias("order_count"),
+        "sold_items",
+        *(F.col(amount).cast(MONEY_TOTAL) for amount in ("gross_sales", "net_sales")),
     )
 
 

@@ -15,7 +15,8 @@ DATED_TERMS = "comm_sub"
 HOLIDAYS = "holidays"
 RUN_REQUESTS = "run_requests"
 
-CUBE_INPUTS = (FACTS, APP_ITEMS, EMPLOYEES, STORES, PRODUCTS, LEGACY_TERMS, DATED_TERMS, HOLIDAYS)
+CUBE_LOOKUPS = (APP_ITEMS, EMPLOYEES, STORES, PRODUCTS, LEGACY_TERMS, DATED_TERMS, HOLIDAYS)
+CUBE_INPUTS = (FACTS, *CUBE_LOOKUPS)
 
 # A fact row is the state of one order item at its update time. Rows that agree on the item and
 # the update time are copies of each other.

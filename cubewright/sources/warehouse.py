@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,7 @@ from cubewright import schemas
 from cubewright.functions.business_days import BusinessCalendar
 from cubewright.functions.rules import MarketPolicy
 from cubewright.identifiers import plain_name
+from cubewright.threads import run_together
 
 
 class Warehouse:
@@ -58,6 +59,12 @@ class Warehouse:
             self._opened[name] = schemas.conform(self._load(name), schemas.SCHEMAS[name], name)
         return self._opened[name]
 
+    def open(self, first: str, *others: str) -> None:
+        """Open and check these tables now, side by side, since each takes a listing and a job."""
+        spark = self.table(first).sparkSession
+        unopened = [name for name in others if name not in self._opened]
+        run_together(spark, [partial(self.table, name) for name in unopened])
+
     @property
     def facts(self) -> DataFrame:
         return self.table(schemas.FACTS)
