@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cubewright import MarketPolicy, Warehouse
+from cubewright.filesystem import SharedPath
 from cubewright.schemas import FACTS, SCHEMAS
 
 Row = Mapping[str, Any] | tuple
@@ -117,3 +120,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """A failure that a test planted."""
+
+
+@contextmanager
+def stop_before_commit(table: str) -> Iterator[None]:
+    """Fail any change of the folder table of this name, after its files have been written."""
+    create_text = SharedPath.create_text
+
+    def create_or_stop(path: SharedPath, text: str) -> None:
+        if f"/{table}/manifests/" in str(path):
+            raise Stopped
+        create_text(path, text)
+
+    with patch.object(SharedPath, "create_text", create_or_stop):
+        yield
