@@ -40,9 +40,9 @@ def _policy(path: str) -> MarketPolicy:
     return MarketPolicy(**json.loads(Path(path).read_text()))
 
 
-def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
+def _warehouse(spark: SparkSession, options: Options, only: RunWindow | None = None) -> Warehouse:
     if options.database:
-        return database_warehouse(spark, options.database, policy=options.policy)
+        return database_warehouse(spark, options.database, only, options.policy)
     if options.namespace:
         return Warehouse.in_catalog(spark, options.namespace, options.policy)
     return Warehouse.in_folder(spark, options.source, options.policy)
@@ -60,7 +60,8 @@ def _load(spark: SparkSession, options: Options) -> None:
     workspace = Workspace(spark, options.output)
     stage, cube = workspace.stage(options.run_name), workspace.cube()
     load = staging.bulk_load_stage if options.bulk else staging.load_stage
-    load(sales_cube(spark, _warehouse(spark, options), options.window), stage, cube)
+    warehouse = _warehouse(spark, options, only=options.window)
+    load(sales_cube(spark, warehouse, options.window), stage, cube)
     if options.publish:
         publish(stage, cube)
 

@@ -1,15 +1,33 @@
-"""The join behind every lookup: broadcast while the lookup is small, salted beyond that."""
+"""The joins behind every lookup: broadcast while the lookup is small, salted beyond that.
+
+A lookup within the broadcast limit is left to Spark, which then does not move the other side at
+all. Beyond the limit both sides are shuffled. The rows of each hot key are then dealt out over all
+tasks, and their partners are copied to each. Adaptive execution alone is not enough: it splits
+neither a join whose input is an aggregate nor the lookup side of a left join.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SALT = "_salt"
+_SALT, _MATCHED = "_salt", "_matched"
+
+
+class Within(NamedTuple):
+    """The condition that a row's `value` lies from a lookup row's `first` through its `last`."""
+
+    value: str
+    first: str
+    last: str
+
+    def holds(self) -> Column:
+        return F.col(self.value).between(F.col(self.first), F.col(self.last))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -28,17 +46,17 @@ def join_on(
     keys: Sequence[str],
     how: str,
     *,
-    where: Column | None = None,
+    where: Column | Within | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join on equally named `keys`, and on `where` if given, keeping the keys of `rows`."""
+    """A plain join on equally named `keys` and on `where`, which keeps the keys of `rows`."""
     aliases = {key: f"_other_{key}" for key in keys}
     conditions = [
         F.col(key).eqNullSafe(F.col(alias)) if nulls_match else F.col(key) == F.col(alias)
         for key, alias in aliases.items()
     ]
     if where is not None:
-        conditions.append(where)
+        conditions.append(where.holds() if isinstance(where, Within) else where)
     joined = rows.join(other.withColumnsRenamed(aliases), reduce(and_, conditions), how)
     return joined.drop(*aliases.values())
 
@@ -49,16 +67,11 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     *,
-    where: Column | None = None,
+    where: Within | None = None,
     nulls_match: bool = False,
     skew_of: DataFrame | None = None,
 ) -> DataFrame:
-    """`join_on` for `rows` of which a large share may hold one key, null included.
-
-    A lookup that fits the broadcast limit is left to Spark, which then does not move `rows` at all.
-    Beyond the limit both sides are shuffled: the rows of each hot key are dealt out over all tasks
-    and that key's lookup rows are copied to each. Adaptive execution cannot be relied on for this,
-    since it does not split a join whose input is an aggregate or another join on the same key.
+    """Join `rows`, in which any key may be hot, null too, to a lookup with few rows per key.
 
     Finding the hot keys costs one count over the key columns. `skew_of` names a frame with about
     the same keys as `rows` that is cheaper to count, usually the scan beneath it. It affects the
@@ -67,24 +80,87 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     if not fits_broadcast(lookup):
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-        hot = _hot_values(rows if skew_of is None else skew_of, fingerprint, tasks)
-        if hot:
-            salts = F.when(fingerprint.isin(hot), tasks).otherwise(1)
-            # The input partition is the salt: it separates even identical rows and, unlike a
-            # random number, comes out the same when a lost task is computed again.
-            rows = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
-            lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-            salted = [*keys, _SALT]
-            joined = join_on(rows, lookup, salted, how, where=where, nulls_match=nulls_match)
-            return joined.drop(_SALT)
-    return join_on(rows, lookup, keys, how, where=where, nulls_match=nulls_match)
-
-
-def _hot_values(rows: DataFrame, value: Column, tasks: int) -> list[int]:
-    """The values that alone fill over half a task. There are fewer than `2 * tasks` of them."""
-    counts = rows.groupBy(value.alias("value")).count()
-    total = rows.agg(F.count("*")).scalar()
-    hot = counts.where((F.col("count") > 1) & (F.col("count") * 2 * tasks > total))
-    return [row.value for row in hot.collect()]
+        salting = _Salting(rows, keys)
+        if hot := salting.hot_keys(rows if skew_of is None else skew_of):
+            rows, lookup = salting.apply(rows, deal=hot), salting.apply(lookup, copy=hot)
+            keys = [*keys, _SALT]
+    return join_on(rows, lookup, keys, how, where=where, nulls_match=nulls_match).drop(_SALT)
+
+
+def fanout_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    *,
+    where: Within | None = None,
+    nulls_match: bool = False,
+    skew_of: DataFrame | None = None,
+) -> DataFrame:
+    """A left `lookup_join` to a lookup that may have hot keys of its own.
+
+    The lookup rows of such a key are dealt out, and its `rows` are copied. A copy that finds nothing
+    must not come out as unmatched, since another copy may have found something. So one extra copy
+    meets the key's distinct ranges, and stands for the row only if it matches none of them.
+    """
+    if fits_broadcast(lookup):
+        return join_on(rows, lookup, keys, "left", where=where, nulls_match=nulls_match)
+    salting = _Salting(rows, keys)
+    hot = salting.hot_keys(rows if skew_of is None else skew_of)
+    crowded = salting.hot_keys(lookup if nulls_match else lookup.dropna(subset=keys)) - hot
+    if not hot and not crowded:
+        return join_on(rows, lookup, keys, "left", where=where, nulls_match=nulls_match)
+
+    is_crowded, extra_salt = salting.is_among(crowded), salting.tasks
+    ranges = (where.first, where.last) if where else ()
+    witnesses = lookup.where(is_crowded).select(*keys, *ranges).distinct()
+    partners = salting.apply(lookup, deal=crowded, copy=hot).unionByName(
+        witnesses.withColumn(_SALT, F.lit(extra_salt)), allowMissingColumns=True
+    )
+    joined = join_on(
+        salting.apply(rows, deal=hot, copy=crowded, extra_copies=1),
+        partners.withColumn(_MATCHED, F.lit(True)),
+        [*keys, _SALT],
+        "left",
+        where=where,
+        nulls_match=nulls_match,
+    )
+    counts = F.isnull(_MATCHED) == (F.col(_SALT) == extra_salt)
+    return joined.where(~is_crowded | counts).drop(_SALT, _MATCHED)
+
+
+class _Salting:
+    """Finds the hot keys of one join, by their hashes, and salts its sides."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self.tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._key = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+    def hot_keys(self, side: DataFrame) -> set[int]:
+        """The keys that alone fill over half a task. There are fewer than `2 * tasks` of them."""
+        counts = side.groupBy(self._key.alias("key")).count()
+        half_a_task = counts.agg(F.sum("count") / (2 * self.tasks)).scalar()
+        hot = counts.where(F.col("count") > F.greatest(half_a_task, F.lit(self.tasks)))
+        return {row.key for row in hot.collect()}
+
+    def is_among(self, keys: Collection[int]) -> Column:
+        return self._key.isin(sorted(keys))
+
+    def apply(
+        self,
+        side: DataFrame,
+        deal: Collection[int] = (),
+        copy: Collection[int] = (),
+        extra_copies: int = 0,
+    ) -> DataFrame:
+        """Give a row of a `deal` key one salt, of a `copy` key every salt, and any other salt 0.
+
+        Rows are dealt by their input partition. That separates even identical rows and, unlike a
+        random number, comes out the same when a lost task is computed again.
+        """
+        dealt = F.when(self.is_among(deal), F.spark_partition_id() % self.tasks).otherwise(0)
+        side = side.withColumn(_SALT, dealt if deal else F.lit(0))
+        if not copy:
+            return side
+        every_salt = F.sequence(F.lit(0), F.lit(self.tasks - 1 + extra_copies))
+        salts = F.when(self.is_among(copy), every_salt).otherwise(F.array(_SALT))
+        return side.withColumn(_SALT, F.explode(salts))

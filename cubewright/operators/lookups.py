@@ -1,7 +1,7 @@
 """The lookups that enrich order items with their store, product and commercial terms.
 
 The warehouse enforces no keys, so the `join_*` functions are plain left joins: a row without a
-match is kept, and a row with several matches is repeated.
+match is kept, and a row with several matches is repeated. `skew_of` is that of `lookup_join`.
 """
 
 from __future__ import annotations
@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 
 from cubewright.identifiers import quoted
 from cubewright.milestones import CREATED
-from cubewright.operators.joins import fits_broadcast, lookup_join
+from cubewright.operators.joins import fanout_join, fits_broadcast, lookup_join
+from cubewright.operators.terms import IN_FORCE
 from cubewright.schemas import ITEM_KEY
+from cubewright.scratch import materialise
 from cubewright.sources.warehouse import Warehouse
 
 # The fact columns that decide which lookup rows an item matches.
 _MATCH_COLUMNS = [ITEM_KEY, "product_key", "sku", CREATED]
 
 
-def join_app_items(rows: DataFrame, app_items: DataFrame) -> DataFrame:
+def join_app_items(
+    rows: DataFrame, app_items: DataFrame, skew_of: DataFrame | None = None
+) -> DataFrame:
     """Add `client_key`, the in-store app account that placed the item."""
-    return lookup_join(rows, app_items.withColumnRenamed("item_key", ITEM_KEY), [ITEM_KEY])
+    by_item = app_items.withColumnRenamed("item_key", ITEM_KEY)
+    return fanout_join(rows, by_item, [ITEM_KEY], skew_of=skew_of)
 
 
 def join_employees(rows: DataFrame, employees: DataFrame) -> DataFrame:
@@ -34,9 +39,11 @@ def join_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
     return lookup_join(rows, stores.withColumn("in_store", F.lit(True)), ["store_key"])
 
 
-def join_store_path(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+def join_store_path(
+    rows: DataFrame, warehouse: Warehouse, skew_of: DataFrame | None = None
+) -> DataFrame:
     """Follow an item to its app account, on to the account's employee, and on to the store."""
-    with_account = join_app_items(rows, warehouse.app_items)
+    with_account = join_app_items(rows, warehouse.app_items, skew_of)
     return join_stores(join_employees(with_account, warehouse.employees), warehouse.stores)
 
 
@@ -49,7 +56,7 @@ def join_products(
     rows: DataFrame, products: DataFrame, skew_of: DataFrame | None = None
 ) -> DataFrame:
     """Add the three levels of the commercial hierarchy and the material."""
-    return lookup_join(rows, products, ["product_key"], skew_of=skew_of)
+    return fanout_join(rows, products, ["product_key"], skew_of=skew_of)
 
 
 def join_legacy_terms(
@@ -57,53 +64,46 @@ def join_legacy_terms(
 ) -> DataFrame:
     """Add `legacy_rate` and `legacy_subsidy` from the older terms agreed per item."""
     names = {"id": ITEM_KEY, "commission_rate": "legacy_rate", "subsidy_amount": "legacy_subsidy"}
-    return lookup_join(rows, terms.withColumnsRenamed(names), [ITEM_KEY], skew_of=skew_of)
+    return fanout_join(rows, terms.withColumnsRenamed(names), [ITEM_KEY], skew_of=skew_of)
 
 
 def join_dated_terms(
     rows: DataFrame, terms: DataFrame, skew_of: DataFrame | None = None
 ) -> DataFrame:
     """Add every range of the SKU's terms that holds the creation date, both ends included."""
-    in_force = F.col(CREATED).between(F.col("sub_start_date"), F.col("sub_end_date"))
-    return lookup_join(rows, terms, ["sku"], where=in_force, skew_of=skew_of)
+    return fanout_join(rows, terms, ["sku"], where=IN_FORCE, skew_of=skew_of)
 
 
 def join_all_lookups(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Apply all six lookups while shuffling the wide fact rows at most once.
 
-    The lookups that grow with the business use three different keys: item, product and SKU. When
-    more than one of these needs a shuffle, the matches are worked out on the four deciding columns
-    alone and attached to the wide rows in a single join.
+    Four of the lookups grow with the business. When more than one of them is too large to
+    broadcast, the matches are worked out on the four deciding columns alone, stored, and attached to
+    the wide rows in a single join. Should a lookup multiply one key's rows into a hot key for the
+    next join, adaptive execution splits that join.
     """
-    shuffled_keys = sum(
-        not all(map(fits_broadcast, lookups))
-        for lookups in (
-            [warehouse.app_items, warehouse.legacy_terms],
-            [warehouse.products],
-            [warehouse.dated_terms],
-        )
-    )
+
+    def join_in_turn(rows: DataFrame) -> DataFrame:
+        rows = join_store_path(rows, warehouse, skew_of=facts)
+        rows = join_legacy_terms(rows, warehouse.legacy_terms, skew_of=facts)
+        rows = join_dated_terms(rows, warehouse.dated_terms, skew_of=facts)
+        return join_products(rows, warehouse.products, skew_of=facts)
+
     # Rows this wide are copied field by field in every join, but a struct is copied as one block.
     riding = ", ".join(quoted(name) for name in facts.columns if name not in _MATCH_COLUMNS)
     packed = facts.selectExpr(*_MATCH_COLUMNS, f"struct({riding}) AS _packed")
-    if shuffled_keys <= 1:
-        joined = _join_in_turn(packed, warehouse, facts)
+    growing = warehouse.app_items, warehouse.legacy_terms, warehouse.products, warehouse.dated_terms
+    if sum(not fits_broadcast(lookup) for lookup in growing) <= 1:
+        joined = join_in_turn(packed)
     else:
-        matches = _join_in_turn(facts.select(*_MATCH_COLUMNS).distinct(), warehouse, facts)
-        joined = lookup_join(packed, matches, _MATCH_COLUMNS, nulls_match=True)
+        matches = materialise(join_in_turn(facts.select(*_MATCH_COLUMNS).distinct()), "matches")
+        joined = fanout_join(packed, matches, _MATCH_COLUMNS, nulls_match=True)
     return joined.select("*", "_packed.*").drop("_packed")
 
 
-def _join_in_turn(rows: DataFrame, warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    rows = join_store_path(rows, warehouse)
-    rows = join_legacy_terms(rows, warehouse.legacy_terms, skew_of=facts)
-    rows = join_dated_terms(rows, warehouse.dated_terms, skew_of=facts)
-    return join_products(rows, warehouse.products, skew_of=facts)
-
-
 def with_category(items: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add one `commercial_cat` to each item: the least of those its product is listed under."""
     categories = warehouse.products.groupBy("product_key").agg(
         F.min("commercial_cat").alias("commercial_cat")
     )
-    return join_products(items, categories, skew_of=warehouse.facts)
+    return lookup_join(items, categories, ["product_key"], skew_of=warehouse.facts)

@@ -13,11 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cubewright.operators.joins import join_on
+from cubewright.milestones import CREATED
+from cubewright.operators.joins import Within, join_on
 
 START, END = "sub_start_date", "sub_end_date"
 TERMS = ["commission_rate", "subsidy_amount"]
 
+# Terms apply to the items that were ordered within their range.
+IN_FORCE = Within(CREATED, START, END)
+
 
 def _valid_ranges(terms: DataFrame) -> DataFrame:
     return terms.where(F.col("sku").isNotNull() & (F.col(START) <= F.col(END)))
@@ -67,9 +71,8 @@ def terms_in_force(terms: DataFrame, ties: Sequence[str]) -> DataFrame:
         "sku", F.explode(F.array("first_day", F.date_add("last_day", 1))).alias(START)
     ).distinct()
     pieces = cuts.withColumn(END, _day_before_next_start())
-    covers = F.col(START).between(F.col("first_day"), F.col("last_day"))
     winners = (
-        join_on(pieces, claims, ["sku"], "inner", where=covers)
+        join_on(pieces, claims, ["sku"], "inner", where=Within(START, "first_day", "last_day"))
         .groupBy("sku", START, END)
         .agg(F.max_by("terms", "agreed_on").alias("terms"))
     )

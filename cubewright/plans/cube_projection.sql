@@ -1,7 +1 @@
-SELECT {{copied_columns}}
-FROM (
-    SELECT *, {{renamed_columns}}
-    FROM sales_order_item_accum_facts
-    LEFT JOIN ({{store_paths}}) ON item_key = sales_item_key
-    LEFT JOIN product USING (product_key)
-)
+SELECT {{copied_columns}} FROM (SELECT *, {{renamed_columns}} FROM ({{matched_facts}}))

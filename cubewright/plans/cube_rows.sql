@@ -1,14 +1,7 @@
 -- The cube rows of every run in a preceding `runs (run_name, since, until, aged_to, clock)`.
 WITH days AS ({{day_numbers}}),
 matched AS (
-    SELECT fact.*, runs.*, product.* EXCLUDE (product_key), store_name, in_store
-    FROM sales_order_item_accum_facts fact
-    JOIN runs ON item_updated_at_dt BETWEEN since::DATE AND until::DATE
-    LEFT JOIN ({{store_paths}}) ON item_key = sales_item_key
-    LEFT JOIN product ON product.product_key = fact.product_key
-    LEFT JOIN comm_sub_old ON id = sales_item_key
-    LEFT JOIN comm_sub terms
-        ON terms.sku = fact.sku AND item_created_at_dt BETWEEN sub_start_date AND sub_end_date
+    FROM ({{matched_facts}}) JOIN runs ON item_updated_at_dt BETWEEN since::DATE AND until::DATE
 )
 SELECT run_name, {{cube_columns}}
 FROM (

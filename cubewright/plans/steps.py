@@ -107,11 +107,9 @@ def effective_terms_match(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def cube_projection(spark: SparkSession, source: Source) -> DataFrame:
-    """The 103 cube columns that copy an input value, under their cube names."""
+    """The 103 cube columns that copy an input value, for every fact row and lookup match."""
     warehouse = open_warehouse(spark, source)
-    with_stores = lookups.join_store_path(warehouse.facts, warehouse)
-    joined = lookups.join_products(with_stores, warehouse.products, skew_of=warehouse.facts)
-    return project(joined, COPIED, RENAMED)
+    return project(lookups.join_all_lookups(warehouse.facts, warehouse), COPIED, RENAMED)
 
 
 def item_classification(

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from cubewright import schemas
 from cubewright.functions.aggregates import or_zero
 from cubewright.milestones import CREATED
-from cubewright.operators import lookups
 from cubewright.operators.items import latest_items
-from cubewright.operators.joins import join_on
-from cubewright.operators.terms import END, START, coverage_depths
+from cubewright.operators.joins import join_on, lookup_join
+from cubewright.operators.lookups import store_paths
+from cubewright.operators.terms import END, IN_FORCE, START, coverage_depths
 from cubewright.schemas import ITEM_KEY, MONEY_TOTAL
 from cubewright.sources.warehouse import Source, open_warehouse
 
@@ -39,7 +39,7 @@ def join_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     Each lookup is reduced to a count per key first, so the repeated rows are never built.
     """
     warehouse = open_warehouse(spark, source)
-    paths = lookups.store_paths(warehouse)
+    paths = store_paths(warehouse)
     listings = _rows_per(warehouse.products, "product_key", "product_key", "product_rows")
     depths = coverage_depths(warehouse.dated_terms).withColumnRenamed("depth", "terms_rows")
     items = (
@@ -47,8 +47,8 @@ def join_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
         .join(_rows_per(paths, "item_key", ITEM_KEY, "store_paths"), ITEM_KEY, "left")
         .join(_rows_per(warehouse.legacy_terms, "id", ITEM_KEY, "legacy_rows"), ITEM_KEY, "left")
     )
-    items = lookups.join_products(items, listings, skew_of=warehouse.facts)
-    items = lookups.join_dated_terms(items, depths, skew_of=warehouse.facts)
+    items = lookup_join(items, listings, ["product_key"], skew_of=warehouse.facts)
+    items = lookup_join(items, depths, ["sku"], where=IN_FORCE, skew_of=warehouse.facts)
 
     factors = ["store_paths", "product_rows", "legacy_rows", "terms_rows"]
     excess = or_zero("price") * (F.col("cube_rows") - 1)
@@ -85,9 +85,8 @@ def terms_coverage_audit(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = open_warehouse(spark, source)
     problems = coverage_depths(warehouse.dated_terms).where(F.col("depth") != 1)
     daily_rows = warehouse.facts.groupBy("sku", CREATED).count()
-    during = F.col(CREATED).between(F.col(START), F.col(END))
     return (
-        join_on(problems, daily_rows, ["sku"], "left", where=during)
+        join_on(problems, daily_rows, ["sku"], "left", where=IN_FORCE)
         .groupBy("sku", F.col(START).alias("from_dt"), F.col(END).alias("to_dt"), "depth")
         .agg(
             F.when(F.col("depth") == 0, "gap").otherwise("overlap").alias("problem"),

@@ -11,7 +11,7 @@ from cubewright.functions.dates import month_start
 from cubewright.functions.labels import first_label
 from cubewright.milestones import CREATED, DELIVERED
 from cubewright.operators.items import latest_items
-from cubewright.operators.lookups import join_products
+from cubewright.operators.joins import lookup_join
 from cubewright.operators.subtotals import all_subsets, leading_subsets, subtotals
 from cubewright.sales.items import sold_items
 from cubewright.schemas import MONEY_TOTAL
@@ -54,7 +54,8 @@ def sales_category_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min_by(F.struct(*LEVELS), nulls_last).alias("listing"))
         .select("product_key", "listing.*")
     )
-    sales = join_products(sold_items(warehouse.facts), listings, skew_of=warehouse.facts)
+    facts = warehouse.facts
+    sales = lookup_join(sold_items(facts), listings, ["product_key"], skew_of=facts)
     measures = {"sold_items": F.lit(1), "net_sales": or_zero("price")}
     nodes = subtotals(
         sales.withColumns(measures), LEVELS, leading_subsets(LEVELS), list(measures), "order_key"

@@ -11,6 +11,7 @@ from cubewright.functions.rules import upper_status
 from cubewright.schemas import ITEM_KEY, UPDATED_AT
 from cubewright.scratch import materialise
 from cubewright.streaming.job import Batch, StreamJob, for_each_batch
+from cubewright.streaming.repeats import first_arrivals
 
 
 class UpdateActivity(StreamJob):
@@ -24,10 +25,10 @@ class UpdateActivity(StreamJob):
         self, facts: DataFrame, folder: str, length: str = "24 hours", slide: str = "6 hours"
     ) -> None:
         super().__init__(facts.sparkSession, folder)
+        timed = facts.where(F.col(UPDATED_AT).isNotNull())
+        updates = timed.select(ITEM_KEY, UPDATED_AT, upper_status().alias("status"), "price")
         self._windows = (
-            facts.where(F.col(UPDATED_AT).isNotNull())
-            .select(ITEM_KEY, UPDATED_AT, upper_status().alias("status"), "price")
-            .dropDuplicates([ITEM_KEY, UPDATED_AT])
+            first_arrivals(updates, [ITEM_KEY, UPDATED_AT])
             .groupBy(F.window(UPDATED_AT, length, slide), "status")
             .agg(F.count("*").alias("update_count"), money_total("price").alias("updated_value"))
             .select(

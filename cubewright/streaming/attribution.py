@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cubewright.functions.rules import order_channel
-from cubewright.operators.lookups import join_stores
 from cubewright.schemas import ITEM_KEY, UPDATED_AT
 from cubewright.sources.warehouse import Warehouse
 from cubewright.streaming.job import StreamJob
+from cubewright.streaming.repeats import first_arrivals
 
 
 class StoreAttribution(StreamJob):
@@ -32,18 +32,17 @@ class StoreAttribution(StreamJob):
         salts: int = 8,
     ) -> None:
         super().__init__(facts.sparkSession, folder)
-        states = (
-            facts.select(ITEM_KEY, UPDATED_AT, "mobile_order")
-            .dropDuplicates([ITEM_KEY, UPDATED_AT])
-            .withColumn("salt", F.pmod(F.hash(UPDATED_AT), salts))
-        )
-        staff = join_stores(warehouse.employees, warehouse.stores).where("in_store")
+        records = app_items.select(F.col("item_key").alias(ITEM_KEY), "client_key")
         claims = (
-            app_items.withColumnRenamed("item_key", ITEM_KEY)
-            .join(staff, "client_key")
-            .dropDuplicates()
+            first_arrivals(records, records.columns)
+            .join(warehouse.employees.distinct(), "client_key")
+            .join(warehouse.stores.distinct().withColumn("in_store", F.lit(True)), "store_key")
             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         )
+        state_key = [ITEM_KEY, UPDATED_AT]
+        states = first_arrivals(facts.select(*state_key, "mobile_order"), state_key).withColumn(
+            "salt", F.pmod(F.hash(UPDATED_AT), salts)
+        )
         self._matches = states.join(claims, [ITEM_KEY, "salt"]).select(
             ITEM_KEY,
             UPDATED_AT,

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cubewright.jobs.staging import reset_stage
 from cubewright.jobs.workspace import Workspace
+from cubewright.operators.items import updated_between
 from cubewright.plans.cube import build_cube
 from cubewright.sources.warehouse import Warehouse
 from cubewright.streaming.job import Batch, StreamJob, for_each_batch
@@ -34,8 +35,9 @@ class CubeStream(StreamJob):
     def _writer(self) -> DataStreamWriter:
         if not self._stage.notes:
             reset_stage(self._stage, self._workspace.cube())
-        return for_each_batch(self._facts, self.apply)
+        selected = updated_between(self._facts, self._window.since, self._window.until)
+        return for_each_batch(selected, self._apply)
 
-    def apply(self, batch: Batch) -> None:
+    def _apply(self, batch: Batch) -> None:
         if not batch.is_in(self._stage):
             self._stage.append(build_cube(batch.rows, self._warehouse, self._window), **batch.notes)

@@ -59,9 +59,9 @@ class StatusHistory(StreamJob):
         return self._history.read().drop(UPDATED_ON)
 
     def _writer(self) -> DataStreamWriter:
-        return for_each_batch(self._arriving, self.apply)
+        return for_each_batch(self._arriving, self._apply)
 
-    def apply(self, batch: Batch) -> None:
+    def _apply(self, batch: Batch) -> None:
         if not batch.is_in(self._states):
             self._states.append(batch.rows.distinct(), **batch.notes)
         if not batch.is_in(self._history):

@@ -41,9 +41,9 @@ class LatestStateJob(StreamJob):
         """Update the job's own tables. `changes` has items' new `state` and `previous` one."""
 
     def _writer(self) -> DataStreamWriter:
-        return for_each_batch(self._arriving, self.apply)
+        return for_each_batch(self._arriving, self._apply)
 
-    def apply(self, batch: Batch) -> None:
+    def _apply(self, batch: Batch) -> None:
         if batch.is_in(self._states):
             return
         # Within a struct a null time sorts first, and a missing stored row stays recognisable.

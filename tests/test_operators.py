@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cubewright.operators.joins import fits_broadcast, join_on, lookup_join
+from cubewright.operators.joins import Within, fanout_join, fits_broadcast, join_on, lookup_join
 from cubewright.operators.ordering import BlockWindow
 from cubewright.operators.subtotals import all_subsets, subtotals
 from cubewright.operators.terms import END, TERMS, coverage_depths, terms_in_force
@@ -27,11 +27,30 @@ def largest_share(rows):
 @pytest.mark.parametrize("nulls_match", [False, True])
 def test_salting_does_not_change_a_join(spark, as_if_large, how, nulls_match):
     rows = spark.range(0, 600, 1, 8).selectExpr("id", "array(1, NULL, id)[id % 3] AS k")
-    lookup = spark.createDataFrame([(1, 10), (1, 400), (5, 0), (None, 7)], "k int, limit int")
-    options = {"where": F.col("id") > F.col("limit"), "nulls_match": nulls_match}
-    assert_same_rows(
-        lookup_join(rows, lookup, ["k"], how, **options), join_on(rows, lookup, ["k"], how, **options)
+    ranges = [(1, 10, 600), (1, 400, 600), (5, 0, 600), (None, 7, 600)]
+    lookup = spark.createDataFrame(ranges, "k int, low int, high int")
+    options = {"where": Within("id", "low", "high"), "nulls_match": nulls_match}
+    expected = join_on(rows, lookup, ["k"], how, **options)
+    assert_same_rows(lookup_join(rows, lookup, ["k"], how, **options), expected)
+
+
+@pytest.mark.parametrize("where", [None, Within("id", "low", "high")])
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_salting_both_sides_does_not_change_a_join(spark, as_if_large, where, nulls_match):
+    # Key 1 is hot in the rows, 2 and null in the lookup, and 3 in both.
+    rows = spark.range(0, 300, 1, 8).selectExpr("id", "array(1, 3, nullif(id % 20, 0))[id % 3] k")
+    lookup = spark.range(0, 200, 1, 8).selectExpr(
+        "array(2, 3, NULL, id div 4)[id % 4] AS k", "id div 16 AS low", "id div 16 * 16 AS high"
     )
+    options = {"where": where, "nulls_match": nulls_match}
+    expected = join_on(rows, lookup, ["k"], "left", **options)
+    assert_same_rows(fanout_join(rows, lookup, ["k"], **options), expected)
+
+
+def test_the_matches_of_one_row_are_spread_over_the_tasks(spark, as_if_large):
+    lookup = spark.range(0, 6400, 1, 64).selectExpr("if(id % 2 = 0, 0, id) AS id", "1 AS n")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        assert largest_share(fanout_join(spark.range(6400), lookup, ["id"])) < 0.2
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
