@@ -11,7 +11,7 @@ from cubewright import milestones
 from cubewright.functions import rules
 from cubewright.functions.aggregates import money_total, or_zero
 from cubewright.functions.dates import known_by
-from cubewright.functions.labels import first_label, first_reached
+from cubewright.functions.labels import first_label, first_present
 from cubewright.milestones import CREATED
 from cubewright.operators.items import latest_items
 from cubewright.schemas import MONEY_TOTAL
@@ -35,7 +35,7 @@ AGE_BUCKETS, OLDEST_BUCKET = {"0-2": 2, "3-5": 5, "6-10": 10, "11-20": 20}, "21+
 def backlog_ageing_buckets(
     spark: SparkSession, source: Source, as_of: date = BACKFILL.as_of
 ) -> DataFrame:
-    """The backlog as it stood on `as_of`, by stage, shipping model and working days in the stage."""
+    """The backlog on `as_of`, by stage, shipping model and working days spent in the stage."""
     warehouse = open_warehouse(spark, source)
     dates_then = {day: known_by(day, as_of) for day in (*STAGES.values(), *milestones.CLOSING)}
     buckets = {name: F.col("age") <= days for name, days in AGE_BUCKETS.items()}
@@ -46,7 +46,7 @@ def backlog_ageing_buckets(
         .withColumn("entered_on", F.coalesce(*STAGES.values()))
         .withColumn("age", warehouse.calendar.days_between("entered_on", as_of))
         .groupBy(
-            first_reached(STAGES).alias("stage_name"),
+            first_present(STAGES).alias("stage_name"),
             rules.shipping_module(warehouse.policy),
             first_label(buckets, OLDEST_BUCKET).alias("age_bucket"),
         )

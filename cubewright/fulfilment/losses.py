@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubewright.functions.aggregates import money_total, or_zero, ratio
-from cubewright.functions.labels import first_label, first_reached
+from cubewright.functions.labels import first_label, first_present
 from cubewright.milestones import CANCELED, FIRST_DELIVERED, REJECTED, RETURNED
 from cubewright.operators.items import latest_items
 from cubewright.operators.joins import lookup_join
@@ -38,17 +38,18 @@ def payment_outcome_rates(spark: SparkSession, source: Source) -> DataFrame:
     """How items end, and the share of settled ones lost, by payment, price band and deposit."""
     bands = {name: or_zero("price") < limit for name, limit in PRICE_BANDS.items()}
     outcome = F.col("outcome")
+    counts = (F.count_if(outcome == end).alias(f"{end}_items") for end in ("kept", *LOSSES, "open"))
     lost = outcome.isin(*LOSSES)
     return (
         latest_items(open_warehouse(spark, source).facts)
-        .withColumn("outcome", first_reached(OUTCOMES, otherwise="open"))
+        .withColumn("outcome", first_present(OUTCOMES, otherwise="open"))
         .groupBy(
             "payment_method",
             first_label(bands, TOP_BAND).alias("price_band"),
             (or_zero("deposit") > 0).alias("has_deposit"),
         )
         .agg(
-            *(F.count_if(outcome == end).alias(f"{end}_items") for end in ("kept", *LOSSES, "open")),
+            *counts,
             ratio(F.count_if(lost), F.count_if(outcome != "open")).alias("loss_rate"),
             money_total("price", lost).alias("lost_value"),
         )

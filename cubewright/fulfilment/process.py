@@ -47,7 +47,7 @@ ACTIONS = """
 def fulfilment_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """How far each week's new items got on the way to delivery, per platform.
 
-    An item that has a later step's date has passed the earlier steps too, even if a scan is missing.
+    An item with a later step's date has passed the earlier steps too, even if a scan is missing.
     """
     dates = list(FUNNEL_STEPS.values())
     reached = F.array(*(F.count(F.coalesce(*dates[step:])) for step in range(len(dates))))
@@ -97,6 +97,24 @@ def fulfilment_path_variants(spark: SparkSession, source: Source) -> DataFrame:
     return variants.select("variant", "item_count", share.alias("item_share"), "mean_hours")
 
 
+def _actions(items: DataFrame) -> DataFrame:
+    """One row per action. `first_on_item` marks one of an agent's actions on an item that day."""
+    shifts = (F.expr(f"struct({name}_agent agent, date({name}_time) work_dt)") for name in ACTIONS)
+    times = F.array(*(f"{name}_time" for name in ACTIONS))
+    shift = F.get("shifts", "position")
+    return (
+        items.select(F.array(*shifts).alias("shifts"), times.alias("times"))
+        .select("shifts", F.posexplode("times").alias("position", "time"))
+        .where(F.col("time").isNotNull() & (shift["agent"] != ""))
+        .select(
+            shift["agent"].alias("agent"),
+            shift["work_dt"].alias("work_dt"),
+            "time",
+            (F.array_position("shifts", shift) == F.col("position") + 1).alias("first_on_item"),
+        )
+    )
+
+
 def agent_daily_workload(spark: SparkSession, source: Source) -> DataFrame:
     """Each agent's daily actions and items, working span, and longest pause in whole seconds.
 
@@ -104,23 +122,7 @@ def agent_daily_workload(spark: SparkSession, source: Source) -> DataFrame:
     second counts as 0 anyway, so this is exact, and even an automated agent's day has at most
     86,400 rows to sort.
     """
-    shifts = F.array(
-        *(F.expr(f"struct({name}_agent AS agent, date({name}_time) AS work_dt)") for name in ACTIONS)
-    )
-    time, position = F.col("time"), F.col("position")
-    shift = F.get("shifts", position)
-    actions = (
-        latest_items(open_warehouse(spark, source).facts)
-        .select(shifts.alias("shifts"), F.array(*(f"{name}_time" for name in ACTIONS)).alias("at"))
-        .select("shifts", F.posexplode("at").alias("position", "time"))
-        .where(time.isNotNull() & (shift["agent"] != ""))
-        .select(
-            shift["agent"].alias("agent"),
-            shift["work_dt"].alias("work_dt"),
-            "time",
-            (F.array_position("shifts", shift) == position + 1).alias("first_on_item"),
-        )
-    )
+    actions, time = _actions(latest_items(open_warehouse(spark, source).facts)), F.col("time")
     second = F.floor(seconds_between(F.col("work_dt").cast("timestamp_ntz"), time))
     seconds = actions.groupBy("agent", "work_dt", second.alias("second")).agg(
         F.count("*").alias("actions"),

@@ -19,7 +19,7 @@ def all_labels(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
 
 
-def first_reached(milestones: Mapping[str, str], otherwise: str | None = None) -> Column:
-    """The name of the first milestone whose column is not null."""
-    reached = {name: F.col(column).isNotNull() for name, column in milestones.items()}
-    return first_label(reached, otherwise)
+def first_present(columns: Mapping[str, str], otherwise: str | None = None) -> Column:
+    """The name of the first entry whose column is not null."""
+    present = {name: F.col(column).isNotNull() for name, column in columns.items()}
+    return first_label(present, otherwise)

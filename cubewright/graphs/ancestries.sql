@@ -1,5 +1,7 @@
 -- Every item with each item that its walk visits, itself included, one link at a time.
-WITH RECURSIVE links AS MATERIALIZED (SELECT sales_item_key, parent_item_key FROM ({{latest_items}})),
+WITH RECURSIVE links AS MATERIALIZED (
+    SELECT sales_item_key, parent_item_key FROM ({{latest_items}})
+),
 walks AS (
     SELECT sales_item_key AS item, sales_item_key AS visited, parent_item_key AS next_up,
            [sales_item_key] AS path

@@ -49,7 +49,8 @@ def product_affinity_groups(spark: SparkSession, source: Source) -> DataFrame:
         F.min("node").alias("group_key"), F.count("*").alias("group_size")
     )
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    return lookup_join(members.join(degrees, "node"), groups, ["component"], skew_of=members).select(
+    grouped = lookup_join(members.join(degrees, "node"), groups, ["component"], skew_of=members)
+    return grouped.select(
         F.col("node").alias("product_key"),
         "group_key",
         "group_size",

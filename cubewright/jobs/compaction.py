@@ -1,4 +1,4 @@
-"""Tidier copies of the inputs, in which an item has one row and a SKU has one set of terms a day."""
+"""Tidier copies of the inputs: one row per item, and one set of terms per SKU and day."""
 
 from __future__ import annotations
 

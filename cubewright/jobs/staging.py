@@ -74,9 +74,10 @@ def run_loads_together(
     """
     if len({stage for _, stage in runs}) < len(runs):
         raise ValueError("runs that overlap need a stage each")
-    warehouse.open(*CUBE_INPUTS)
+    spark = warehouse.facts.sparkSession
+    warehouse.open_all(spark, CUBE_INPUTS)
     loads = [partial(run_load, warehouse, window, stage, target) for window, stage in runs]
-    run_together(warehouse.facts.sparkSession, loads)
+    run_together(spark, loads)
 
 
 def append_window(stage: Table, destination: Table, since: date | None, until: date) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cubewright import milestones
 from cubewright.functions.aggregates import ratio
 from cubewright.functions.dates import week_start
-from cubewright.functions.labels import first_label
+from cubewright.functions.labels import first_present
 from cubewright.functions.rules import closing_date
 from cubewright.milestones import CANCELED, FIRST_DELIVERED, REJECTED
 from cubewright.operators.items import latest_items
@@ -25,16 +25,18 @@ STAGES = {
 # A stage of negative length or longer than this has a wrong date, which is for the audits to find.
 LONGEST_STAGE = 365
 
-# A series needs this many weeks before anything in it is called normal.
-MIN_WEEKS = 8
+# A series needs this many weeks before anything in it is called normal, and a week needs this many
+# items before it is judged.
+MIN_WEEKS, MIN_ITEMS = 8, 5
 
-# The least variance of one item's days, so that a series of equal values tolerates a day's delay.
-MIN_DAY_VARIANCE = 0.25
+# The least variance of one item's log days, so that a series of equal values tolerates some delay.
+MIN_VARIANCE = 0.05
 
 # The median absolute value of a standard normal variable.
 _NORMAL_MEDIAN_DEVIATION = 0.6745
 
 _SERIES = ["scope_name", "seller_key", "region_name", "measure_name"]
+_SUMS = ["item_count", "total", "logs", "squares"]
 
 
 def _observations(warehouse: Warehouse) -> DataFrame:
@@ -63,63 +65,69 @@ def _observations(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _binomial_score(rate: Column, normal: Column, items: Column) -> Column:
-    """The deviance residual of a rate, which stays honest for a few items and rare events."""
+def _weekly_sums(observations: DataFrame) -> DataFrame:
+    """The `_SUMS` of every week, once per seller and once per region."""
+    seller, region = F.col("seller_key"), F.col("region_name")
+    week = ["measure_name", "week_start"]
+    log = F.log1p("value")
+    sums = F.count("*"), F.sum("value"), F.sum(log), F.sum(log * log)
+    return (
+        observations.groupingSets([[seller, *week], [region, *week]], seller, region, *week)
+        .agg(*(total.alias(name) for name, total in zip(_SUMS, sums)))
+        .withColumn("scope_name", first_present({"seller": "seller_key", "region": "region_name"}))
+        .where(F.col("scope_name").isNotNull())
+    )
+
+
+def _duration_score() -> Column:
+    """Standard errors between a week and the others, in log days, which tames single stragglers."""
+    items, other_items = F.col("item_count"), F.col("other_item_count")
+    normal = ratio("other_logs", other_items)
+    variance = F.greatest(ratio("other_squares", other_items) - normal**2, F.lit(MIN_VARIANCE))
+    return (ratio("logs", items) - normal) / F.sqrt(variance * (1 / items + 1 / other_items))
+
+
+def _rate_score() -> Column:
+    """A week's binomial deviance residual, which stays honest for few items and rare events."""
 
     def surprise(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, seen * F.log(ratio(seen, expected))).otherwise(0.0)
 
-    deviance = 2 * items * (surprise(rate, normal) + surprise(1 - rate, 1 - normal))
+    # Half an event either way keeps a series without any loss from making its first one infinite.
+    normal = (F.col("other_total") + 0.5) / (F.col("other_item_count") + 1)
+    rate = ratio("total", "item_count")
+    deviance = 2 * F.col("item_count") * (surprise(rate, normal) + surprise(1 - rate, 1 - normal))
     return F.signum(rate - normal) * F.sqrt(F.greatest(deviance, F.lit(0.0)))
 
 
 def fulfilment_anomaly_detection(
-    spark: SparkSession, source: Source, threshold: float = 4.0
+    spark: SparkSession, source: Source, threshold: float = 3.5
 ) -> DataFrame:
     """Score every week's stage lengths and loss rates against the normal of its seller or region.
 
-    Normal is the mean over the series' other weeks. A week's score is its distance from that in
-    standard errors, so few items need a larger departure than many. Series that vary more from week
-    to week than chance explains are scaled by their median score, which the anomalies themselves
-    hardly move. A week is flagged when its score reaches `threshold` in either direction.
+    Normal is what the other weeks of the same seller or region show. A week's score is its distance
+    from that in standard errors, so few items need a larger departure than many. Series that vary
+    more from week to week than chance explains are scaled by their median score, which the
+    anomalies themselves hardly move. A week is flagged when its score reaches `threshold` in either
+    direction.
     """
-    seller, region = F.col("seller_key"), F.col("region_name")
-    scope = first_label({"seller": seller.isNotNull(), "region": region.isNotNull()})
-    week = ["measure_name", "week_start"]
-    weeks = (
-        _observations(open_warehouse(spark, source))
-        .groupingSets([[seller, *week], [region, *week]], seller, region, *week)
-        .agg(
-            F.count("*").alias("item_count"),
-            F.sum("value").alias("total"),
-            F.sum(F.col("value") * F.col("value")).alias("squares"),
-        )
-        .withColumn("scope_name", scope)
-        .where(F.col("scope_name").isNotNull())
-    )
-
     series = Window.partitionBy(*_SERIES)
-    others = {
-        f"other_{name}": F.sum(name).over(series) - F.col(name)
-        for name in ("item_count", "total", "squares")
-    }
-    items, other_items = F.col("item_count"), F.col("other_item_count")
-    observed, expected = F.col("observed"), F.col("expected")
-    variance = ratio("other_squares", other_items) - expected * expected
-    error = F.sqrt(F.greatest(variance, F.lit(MIN_DAY_VARIANCE)) * (1 / items + 1 / other_items))
-    # Half an event either way keeps a series without any loss from making its first one infinite.
-    smoothed_rate = (F.col("other_total") + 0.5) / (other_items + 1)
-    by_chance = F.when(F.col("measure_name").isin(*STAGES), (observed - expected) / error).otherwise(
-        _binomial_score(observed, smoothed_rate, items)
-    )
+    others = {f"other_{name}": F.sum(name).over(series) - F.col(name) for name in _SUMS}
+    is_duration = F.col("measure_name").isin(*STAGES)
     spread = F.median(F.abs("by_chance")).over(series) / _NORMAL_MEDIAN_DEVIATION
+    scale = F.greatest(F.when(F.count("*").over(series) >= MIN_WEEKS, spread), F.lit(1.0))
     return (
-        weeks.withColumns({**others, "weeks": F.count("*").over(series)})
-        .where(F.col("weeks") >= MIN_WEEKS)
-        .withColumn("observed", ratio("total", items))
-        .withColumn("expected", ratio("other_total", other_items))
-        .withColumn("by_chance", by_chance)
-        .withColumn("score", F.col("by_chance") / F.greatest(spread, F.lit(1.0)))
+        _weekly_sums(_observations(open_warehouse(spark, source)))
+        .withColumns({**others, "weeks": F.count("*").over(series)})
+        .where((F.col("weeks") >= MIN_WEEKS) & (F.col("item_count") >= MIN_ITEMS))
+        .withColumn("by_chance", F.when(is_duration, _duration_score()).otherwise(_rate_score()))
+        .select(
+            *_SERIES,
+            "week_start",
+            "item_count",
+            ratio("total", "item_count").alias("observed"),
+            ratio("other_total", "other_item_count").alias("expected"),
+            (F.col("by_chance") / scale).alias("score"),
+        )
         .withColumn("is_anomaly", F.abs("score") >= threshold)
-        .select(*_SERIES, "week_start", "item_count", "observed", "expected", "score", "is_anomaly")
     )

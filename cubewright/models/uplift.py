@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubewright.functions import rules
-from cubewright.functions.aggregates import money_total, or_zero, ratio
+from cubewright.functions.aggregates import money_total, ratio
 from cubewright.functions.dates import month_start
 from cubewright.milestones import CREATED
 from cubewright.operators.items import latest_items

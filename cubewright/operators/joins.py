@@ -98,9 +98,9 @@ def fanout_join(
 ) -> DataFrame:
     """A left `lookup_join` to a lookup that may have hot keys of its own.
 
-    The lookup rows of such a key are dealt out, and its `rows` are copied. A copy that finds nothing
-    must not come out as unmatched, since another copy may have found something. So one extra copy
-    meets the key's distinct ranges, and stands for the row only if it matches none of them.
+    The lookup rows of such a key are dealt out, and its `rows` are copied. A copy without a match
+    must not come out as unmatched, since another copy may have one. So one extra copy meets the
+    key's distinct ranges, and stands for the row only if it matches none of them.
     """
     if fits_broadcast(lookup):
         return join_on(rows, lookup, keys, "left", where=where, nulls_match=nulls_match)

@@ -78,9 +78,9 @@ def join_all_lookups(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Apply all six lookups while shuffling the wide fact rows at most once.
 
     Four of the lookups grow with the business. When more than one of them is too large to
-    broadcast, the matches are worked out on the four deciding columns alone, stored, and attached to
-    the wide rows in a single join. Should a lookup multiply one key's rows into a hot key for the
-    next join, adaptive execution splits that join.
+    broadcast, the matches are worked out on the four deciding columns alone, stored, and attached
+    to the wide rows in a single join. Should a lookup multiply one key's rows into a hot key for
+    the next join, adaptive execution splits that join.
     """
 
     def join_in_turn(rows: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def build_cube(facts: DataFrame, warehouse: Warehouse, window: RunWindow) -> Dat
     There is one row per fact row and combination of lookup matches, so `sales_item_key` is not
     unique; `quality.join_fanout_audit` shows where the lookups multiply items.
     """
-    warehouse.open(*CUBE_LOOKUPS)
+    warehouse.open_all(facts.sparkSession, CUBE_LOOKUPS)
     selected = updated_between(facts, window.since, window.until)
     classified = classify(join_all_lookups(selected, warehouse), warehouse.policy, window.clock)
     durations = duration_expressions(warehouse.calendar, window.as_of)

@@ -36,6 +36,7 @@ def _per_row(rows: DataFrame, *columns: Column | str) -> DataFrame:
 def table_scan(spark: SparkSession, source: Source) -> DataFrame:
     """Check every input of the cube against its declared schema and report its size."""
     warehouse = open_warehouse(spark, source)
+    warehouse.open_all(spark, CUBE_INPUTS)
     sizes = (
         warehouse.table(name).agg(
             F.lit(name).alias("table_name"),

@@ -2,7 +2,10 @@ SELECT sales_item_key,
        item_updated_at_ts,
        concat_ws(
            ',',
-           if(list_count([order_key, product_key, seller_key]) < 3 OR sku IS NULL, 'missing_key', NULL),
+           if(
+               order_key IS NULL OR product_key IS NULL OR seller_key IS NULL OR sku IS NULL,
+               'missing_key', NULL
+           ),
            if(item_created_at_dt IS NULL OR item_updated_at_dt IS NULL, 'missing_date', NULL),
            if(item_updated_at_dt < item_created_at_dt, 'updated_before_created', NULL),
            if(price < 0, 'negative_price', NULL),

@@ -5,7 +5,8 @@ WITH counted AS (
                AS store_paths,
            greatest(1, (SELECT count(*) FROM product WHERE product_key = item.product_key))
                AS product_rows,
-           greatest(1, (SELECT count(*) FROM comm_sub_old WHERE id = sales_item_key)) AS legacy_rows,
+           greatest(1, (SELECT count(*) FROM comm_sub_old WHERE id = sales_item_key))
+               AS legacy_rows,
            greatest(1, (
                SELECT count(*) FROM comm_sub
                WHERE sku = item.sku AND item_created_at_dt BETWEEN sub_start_date AND sub_end_date

@@ -17,7 +17,8 @@ SELECT sales_item_key,
        milestone,
        milestone_dt,
        max(milestone_dt) OVER (
-           PARTITION BY sales_item_key ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           PARTITION BY sales_item_key ORDER BY step
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
        ) AS expected_from_dt,
        (expected_from_dt - milestone_dt)::INTEGER AS days_early
 FROM dates JOIN steps USING (milestone)

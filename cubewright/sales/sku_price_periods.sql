@@ -2,7 +2,8 @@ WITH placed AS (
     SELECT sku,
            price,
            item_created_at_ts,
-           row_number() OVER (PARTITION BY sku ORDER BY item_created_at_ts, sales_item_key) AS place,
+           row_number() OVER (PARTITION BY sku ORDER BY item_created_at_ts, sales_item_key)
+               AS place,
            row_number() OVER (PARTITION BY sku, price ORDER BY item_created_at_ts, sales_item_key)
                AS place_at_price
     FROM ({{latest_items}})

@@ -14,6 +14,7 @@ import json
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cubewright.filesystem import SharedPath
-from cubewright.operators.joins import lookup_join
+from cubewright.operators.joins import fits_broadcast, lookup_join
 from cubewright.schemas import conform, no_rows
 
 Step = Callable[[DataFrame], DataFrame]
@@ -50,8 +51,8 @@ class FolderTable:
     The writing methods take keyword `notes`, such as the last finished day or batch. They are
     stored in the same manifest as the rows, so the two cannot disagree.
 
-    A merge puts rows that agree in the `cluster_by` columns into the same files. If such rows tend
-    to change together, later merges can leave the other files alone.
+    A merge that has to shuffle stored rows regroups them by the `cluster_by` columns. If rows that
+    agree in those tend to change together, later merges can go on leaving most files alone.
     """
 
     def __init__(
@@ -103,29 +104,34 @@ class FolderTable:
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with some row of `keys` in all of its columns."""
-        return _key_filter(keys)(self.read())
+        return _matching(self.read(), keys)
 
     def merge(self, rows: DataFrame, keys: DataFrame, **notes: Any) -> None:
-        """Remove the stored rows that match `keys`, and add `rows`."""
+        """Remove the stored rows that match `keys`, and add `rows`, which are not shuffled."""
 
         def swap(stored: DataFrame) -> DataFrame:
-            merged = _join_keys(stored, keys, "left_anti").unionByName(rows)
-            return merged.hint("rebalance", *self._cluster_by)
+            kept = _join_keys(stored, keys, "left_anti")
+            if self._cluster_by and not fits_broadcast(keys):
+                kept = kept.hint("rebalance", *self._cluster_by)
+            return kept.unionByName(rows)
 
-        self.rewrite(_key_filter(keys), swap, **notes)
+        self.rewrite(partial(_matching, keys=keys), swap, **notes)
 
     def rewrite(self, affected: Step, change: Step, **notes: Any) -> None:
-        """Pass the files in which `affected` finds rows through `change`, and keep the others."""
+        """Pass the files in which `affected` finds rows through `change`, and keep the others.
+
+        A table that is small enough to broadcast is rewritten whole, which beats searching it.
+        """
         base = self._current()
         live = {folder: names or self._files_in(folder) for folder, names in base.files.items()}
-        hit = {name for names in live.values() for name in names}
-        if len(hit) > 1:
-            located = self._scan(base, base.files).withColumn("_file", F.col("_metadata.file_name"))
-            hit = {name for (name,) in affected(located).select("_file").distinct().collect()}
-        stored = self._scan(base, _only(live, lambda name: name in hit))
-        changed = conform(change(stored), stored.schema, repr(self))
-        files = {**_only(live, lambda name: name not in hit), self._write(changed): None}
-        self._commit(base, stored.schema, files, {**base.notes, **notes})
+        stored, spared = self._scan(base, base.files), {}
+        if live and not fits_broadcast(stored):
+            located = affected(stored.withColumn("_file", F.col("_metadata.file_name")))
+            hit = {name for (name,) in located.select("_file").distinct().collect()}
+            stored = self._scan(base, _only(live, lambda name: name in hit))
+            spared = _only(live, lambda name: name not in hit)
+        written = self._write(conform(change(stored), stored.schema, repr(self)))
+        self._commit(base, stored.schema, {**spared, written: None}, {**base.notes, **notes})
 
     def unused_files(self) -> list[str]:
         """Files and subfolders that the current rows do not need, a write in progress included."""
@@ -202,14 +208,10 @@ def _join_keys(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return lookup_join(stored, keys.distinct(), keys.columns, how, nulls_match=True)
 
 
-def _key_filter(keys: DataFrame) -> Step:
-    """Keep the rows that match `keys`. The first key's range lets Parquet skip row groups."""
-
-    def keep(stored: DataFrame) -> DataFrame:
-        first = F.col(keys.columns[0])
-        bounds = keys.agg(F.min(first).cast("string"), F.max(first).cast("string")).first()
-        lowest, highest = (F.lit(bound).cast(keys.schema[0].dataType) for bound in bounds)
-        in_range = stored.where(first.between(lowest, highest) | first.isNull())
-        return _join_keys(in_range, keys, "left_semi")
-
-    return keep
+def _matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match `keys`. The first key's range lets Parquet skip row groups."""
+    first = F.col(keys.columns[0])
+    bounds = keys.agg(F.min(first).cast("string"), F.max(first).cast("string")).first()
+    lowest, highest = (F.lit(bound).cast(keys.schema[0].dataType) for bound in bounds)
+    in_range = stored.where(first.between(lowest, highest) | first.isNull())
+    return _join_keys(in_range, keys, "left_semi")

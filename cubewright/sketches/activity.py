@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cubewright.jobs.workspace import Workspace
@@ -16,11 +16,14 @@ PRECISION = 14
 _COUNTED = {"order": "order_key", "sku": "sku"}
 
 
+def _sketch(column: str) -> Column:
+    # Hashing first makes the empty text a value too; the sketch alone would skip it.
+    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), PRECISION)
+
+
 def summarise_days(facts: DataFrame) -> DataFrame:
     """One row of bounded size per region and update day: a row count and two sketches."""
-    # Hashing first makes the empty SKU a value too; the sketch alone would skip it.
-    hashes = {name: F.when(F.col(key).isNotNull(), F.xxhash64(key)) for name, key in _COUNTED.items()}
-    sketches = (F.hll_sketch_agg(h, PRECISION).alias(f"{name}_sketch") for name, h in hashes.items())
+    sketches = (_sketch(column).alias(f"{name}_sketch") for name, column in _COUNTED.items())
     return (
         updated_between(facts, None)
         .groupBy("region_name", F.col(UPDATED_ON).alias("activity_dt"))

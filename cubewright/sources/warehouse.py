@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +59,9 @@ class Warehouse:
             self._opened[name] = schemas.conform(self._load(name), schemas.SCHEMAS[name], name)
         return self._opened[name]
 
-    def open(self, first: str, *others: str) -> None:
+    def open_all(self, spark: SparkSession, names: Iterable[str]) -> None:
         """Open and check these tables now, side by side, since each takes a listing and a job."""
-        spark = self.table(first).sparkSession
-        unopened = [name for name in others if name not in self._opened]
+        unopened = [name for name in names if name not in self._opened]
         run_together(spark, [partial(self.table, name) for name in unopened])
 
     @property

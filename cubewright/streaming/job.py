@@ -27,7 +27,7 @@ _STATE_SETTINGS = {
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that arrive in `folder`, as a stream with the declared schema of `table`."""
+    """The Parquet files arriving in `folder`, as a stream with the declared schema of `table`."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 

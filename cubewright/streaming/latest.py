@@ -28,7 +28,8 @@ class LatestStateJob(StreamJob):
 
     def __init__(self, facts: DataFrame, folder: str) -> None:
         super().__init__(facts.sparkSession, folder)
-        self._arriving = facts.select(ITEM_KEY, UPDATED_AT, UPDATED_ON, self._state().alias("state"))
+        state = self._state().alias("state")
+        self._arriving = facts.select(ITEM_KEY, UPDATED_AT, UPDATED_ON, state)
         self._states = self._table("item_states", cluster_by=[UPDATED_ON])
         self._states.create_if_missing(self._arriving.schema)
 

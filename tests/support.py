@@ -112,9 +112,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
     for row, other in zip(got, wanted):
         if row != other:
-            differences = {
-                name: pair for name, *pair in zip(actual.schema.names, row, other) if not _same(*pair)
-            }
+            cells = zip(actual.schema.names, row, other)
+            differences = {name: pair for name, *pair in cells if not _same(*pair)}
             assert not differences, f"{differences} in the row that starts {row[:3]}"
 
 

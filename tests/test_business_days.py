@@ -12,7 +12,8 @@ DAY = timedelta(days=1)
 # A run of holidays across a weekend, single ones, and two far from all the others.
 DAYS_OFF = {
     *(date(2023, 4, 20) + n * DAY for n in range(6)),
-    *(date(2023, 1, 7), date(2023, 1, 25), date(2024, 2, 29), date(1969, 12, 31), date(9999, 12, 30)),
+    *(date(2023, 1, 7), date(2023, 1, 25), date(2024, 2, 29)),
+    *(date(1969, 12, 31), date(9999, 12, 30)),
 }
 DAYS = [
     *(date(2023, 4, 17) + n * DAY for n in range(12)),
@@ -74,7 +75,8 @@ def test_the_end_counts_and_the_start_does_not(spark):
 
 def test_a_time_counts_as_its_date(spark):
     rows = spark.createDataFrame([(datetime(2023, 1, 1, 23, 59),)], "`odd name` timestamp_ntz")
-    assert rows.select(BusinessCalendar().days_between("odd name", date(2023, 1, 2))).first()[0] == 1
+    days = BusinessCalendar().days_between("odd name", date(2023, 1, 2))
+    assert values(rows.select(days)) == [(1,)]
 
 
 def test_repeated_and_null_holidays_change_nothing(spark):

@@ -45,7 +45,8 @@ def test_a_report_takes_the_dates_of_the_run(spark, command, source, tmp_path):
 def test_sql_follows_the_policy_file(command, source, tmp_path, capsys):
     (tmp_path / "policy.json").write_text('{"weekend": []}')
     (tmp_path / "q.sql").write_text("SELECT max(date_diff_exc_weekend(:since, :as_of)) d FROM p")
-    command(f"sql {tmp_path}/q.sql --source {source} --input p=product --policy {tmp_path}/policy.json")
+    options = f"--source {source} --input p=product --policy {tmp_path}/policy.json"
+    command(f"sql {tmp_path}/q.sql {options}")
     assert "|151|" in capsys.readouterr().out
 
 

@@ -171,11 +171,11 @@ def test_latest_states_are_thinned_out_before_the_shuffle(spark):
     facts = open_warehouse(spark, data_folder("sf0.001")).facts
     plan = physical_plan(latest_items(facts).select("price"))
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
-    assert re.search(r"FileScan parquet \[sales_item_key#\w+,item_updated_at_ts#\w+,price#\w+]", plan)
+    assert re.search(r"parquet \[sales_item_key#\w+,item_updated_at_ts#\w+,price#\w+]", plan)
 
 
 @pytest.mark.parametrize("order", [1, -1])
 def test_the_latest_state_is_one_whole_row(spark, order):
-    states = [fact(1, None, price=1), fact(1, "1969-01-01", price=2), fact(1, "1969-01-02", sku="A")]
+    states = [fact(1, None, price=1), fact(1, "1969-01-01", price=2), fact(1, sku="A")]
     latest = latest_items(small_warehouse(spark, [*states, fact(2, None, price=3)][::order]).facts)
     assert values(latest, "sales_item_key", "price", "sku") == [(1, None, "A"), (2, 3, None)]

@@ -23,7 +23,7 @@ def rows(spark):
     return build
 
 
-def test_a_merge_replaces_all_rows_of_a_key_and_spares_other_files(spark, at_any_size, path, rows):
+def test_a_merge_replaces_all_rows_of_a_key_and_spares_other_files(spark, as_if_large, path, rows):
     table = FolderTable(spark, path)
     table.replace(rows((1, "cold"), (9, "cold")))
     (cold_file,) = table.read().inputFiles()

@@ -47,7 +47,7 @@ def test_rejection_risk_ranks_and_is_calibrated(spark, sample):
 def test_predictions_ignore_what_happened_after_the_order(spark, awkward_folder, model):
     warehouse = Warehouse.in_folder(spark, awkward_folder)
     scored = F.col("item_created_at_dt") >= TRAINING_CUTOFF
-    later = [name for name in warehouse.facts.columns if name.startswith(("last_", "first_", "sta"))]
+    later = ["status", *(c for c in warehouse.facts.columns if c.startswith(("last_", "first_")))]
     unknown = {name: F.when(scored, None).otherwise(F.col(name)) for name in later}
     blind_facts = warehouse.facts.withColumns(unknown)
     blind = Warehouse(lambda name: blind_facts if name == FACTS else warehouse.table(name))
@@ -89,7 +89,8 @@ def test_the_forecast_repeats_a_steady_week_and_ignores_the_future(spark):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_tight_and_converged(spark, scale):
     result = models.seller_segments(spark, data_folder(scale))
-    assert_same_rows(result.drop("segment"), sql_result(plain_sql("seller_rates"), data_folder(scale)))
+    expected = sql_result(plain_sql("seller_rates"), data_folder(scale))
+    assert_same_rows(result.drop("segment"), expected)
     sellers = result.toPandas()
     rates = sellers[["cancel_rate", "return_rate", "slow_rate"]]
     points = (rates - rates.mean()) / rates.std(ddof=0)
@@ -103,8 +104,9 @@ def test_segments_are_tight_and_converged(spark, scale):
 
 @pytest.mark.parametrize(("cancellations", "segments"), [([], 0), ([1, 1], 1), ([1, 1, 9], 2)])
 def test_equal_rates_share_a_segment_however_few_the_sellers(spark, cancellations, segments):
+    day = "2023-01-01"
     facts = [
-        fact(100 * seller + n, seller_key=seller, last_can_status_dt="2023-01-01" if n < lost else None)
+        fact(100 * seller + n, seller_key=seller, last_can_status_dt=day if n < lost else None)
         for seller, lost in enumerate(cancellations)
         for n in range(20)
     ]
