@@ -171,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
 
     extract = command("extract", _extract, database, output)
     extract.add_argument("query_file", type=Path)
-    extract.add_argument("--split-by", help="integer column by which connections share the read")
+    extract.add_argument("--split-by", help="integer or date column that divides the read")
 
     run = command("run", _run, inputs, dates, result)
     run.add_argument("name", choices=QUERIES, metavar="name")

@@ -11,6 +11,7 @@ from cubewright.operators.joins import lookup_join
 from cubewright.operators.terms import IN_FORCE, START, TERMS, terms_in_force
 from cubewright.sales.items import dated_sales
 from cubewright.schemas import ITEM_KEY, MONEY_TOTAL
+from cubewright.scratch import materialise
 from cubewright.sources.warehouse import Source, open_warehouse
 
 
@@ -25,13 +26,9 @@ def seller_commission_settlement(spark: SparkSession, source: Source) -> DataFra
     per_item = warehouse.legacy_terms.groupBy(F.col("id").alias(ITEM_KEY)).agg(
         F.max(F.struct(*TERMS)).alias("item_terms")
     )
-    sales = lookup_join(
-        dated_sales(warehouse.facts).join(per_item, ITEM_KEY, "left"),
-        terms_in_force(warehouse.dated_terms, ties=TERMS),
-        ["sku"],
-        where=IN_FORCE,
-        skew_of=warehouse.facts,
-    )
+    per_sku = materialise(terms_in_force(warehouse.dated_terms, ties=TERMS), "terms")
+    sales = dated_sales(warehouse.facts).join(per_item, ITEM_KEY, "left")
+    sales = lookup_join(sales, per_sku, ["sku"], where=IN_FORCE, skew_of=warehouse.facts)
     terms = F.coalesce("item_terms", F.when(F.col(START).isNotNull(), F.struct(*TERMS)))
     return sales.groupBy("seller_key", "sales_month").agg(
         F.count("*").alias("sold_items"),

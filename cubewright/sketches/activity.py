@@ -21,6 +21,12 @@ def _sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), PRECISION)
 
 
+def _estimate(sketch: Column) -> Column:
+    # A sketch's own estimate depends on the order in which its values came. After a union with
+    # itself, the estimate depends on the set of values alone.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def summarise_days(facts: DataFrame) -> DataFrame:
     """One row of bounded size per region and update day: a row count and two sketches."""
     sketches = (_sketch(column).alias(f"{name}_sketch") for name, column in _COUNTED.items())
@@ -39,7 +45,7 @@ def trailing_activity(summaries: DataFrame, days: int) -> DataFrame:
         .rangeBetween(1 - days, 0)
     )
     estimates = {
-        f"{name}_estimate": F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch").over(period))
+        f"{name}_estimate": _estimate(F.hll_union_agg(f"{name}_sketch").over(period))
         for name in _COUNTED
     }
     totals = {"row_count": F.sum("row_count").over(period), **estimates}

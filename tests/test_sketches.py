@@ -3,10 +3,12 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from cubewright import sketches
+from cubewright import Warehouse, sketches
 from cubewright.plain_sql import plain_sql
-from tests.support import data_folder, sql_result, values
+from cubewright.schemas import FACTS
+from tests.support import assert_same_rows, data_folder, sql_result, values
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
@@ -43,5 +45,15 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
             assert abs(estimate - count) <= (max(0.05 * count, 2) if count else 0)
 
 
+def test_distinct_counts_ignore_repeats_and_row_order(spark):
+    facts = Warehouse.in_folder(spark, data_folder("sf0.1")).facts
+    facts = facts.withColumn("region_name", F.lit("one busy region"))
+    once, twice = (
+        sketches.approx_active_orders(spark, Warehouse.of_frames({FACTS: rows})).drop("row_count")
+        for rows in (facts, facts.union(facts).repartition(5))
+    )
+    assert_same_rows(twice, once)
+
+
 def test_heavy_skus_are_found_with_exact_counts(spark, folder):
     assert values(sketches.approx_heavy_skus(spark, folder)) == sorted(exact("heavy_skus", folder))

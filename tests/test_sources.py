@@ -9,14 +9,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from cubewright import BusinessCalendar, Warehouse, quality, sales
+from cubewright import BusinessCalendar, Warehouse, plans, quality, sales
 from cubewright.operators.sql import run_sql
 from cubewright.schemas import FACTS, STORES, SchemaMismatchError
 from cubewright.scratch import scratch_folder, scratch_scope
 from cubewright.sinks import FolderTable
 from cubewright.sources.delimited import read_delimited, write_delimited
 from tests.awkward import AWKWARD_TEXTS
-from tests.support import assert_same_rows, data_folder, frame, values
+from tests.support import assert_same_rows, data_folder, fact, frame, physical_plan, values
 
 
 def test_a_catalog_gives_what_a_folder_gives(spark):
@@ -27,6 +27,14 @@ def test_a_catalog_gives_what_a_folder_gives(spark):
     assert_same_rows(from_catalog, sales.net_sales_daily(spark, folder))
 
 
+def test_a_daily_run_reads_only_its_days_of_a_partitioned_table(spark, tmp_path):
+    facts = frame(spark, FACTS, [fact(1, "2023-07-03"), fact(2, "2023-07-04"), fact(3, None)])
+    facts.write.partitionBy("item_updated_at_dt").parquet(f"{tmp_path}/{FACTS}.parquet")
+    selected = plans.updated_since_yesterday(spark, tmp_path)
+    assert (selected.columns, values(selected, "sales_item_key")) == (facts.columns, [(2,)])
+    assert "PartitionFilters: [isnotnull(item_updated_at_dt" in physical_plan(selected)
+
+
 def test_a_namespace_must_be_a_plain_name(spark):
     with pytest.raises(ValueError, match="plain"):
         Warehouse.in_catalog(spark, "market; --")
