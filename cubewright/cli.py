@@ -42,10 +42,14 @@ def _policy(path: str) -> MarketPolicy:
 
 def _warehouse(spark: SparkSession, options: Options, only: RunWindow | None = None) -> Warehouse:
     if options.database:
-        return database_warehouse(spark, options.database, only, options.policy)
-    if options.namespace:
-        return Warehouse.in_catalog(spark, options.namespace, options.policy)
-    return Warehouse.in_folder(spark, options.source, options.policy)
+        warehouse = database_warehouse(spark, options.database, only, options.policy)
+    elif options.namespace:
+        warehouse = Warehouse.in_catalog(spark, options.namespace, options.policy)
+    else:
+        warehouse = Warehouse.in_folder(spark, options.source, options.policy)
+    if options.items:
+        return warehouse.with_stored_items(FolderTable(spark, options.items).read())
+    return warehouse
 
 
 def _deliver(result: DataFrame, options: Options) -> None:
@@ -141,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     place.add_argument("--source", help="folder of Parquet tables")
     place.add_argument("--namespace", help="database of the Spark catalog")
     place.add_argument("--database", type=_database, help=connection_help)
+    inputs.add_argument("--items", help="folder of a current_items table for reports to read")
 
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--database", type=_database, required=True, help=connection_help)

@@ -13,7 +13,6 @@ from cubewright.functions.aggregates import money_total, or_zero
 from cubewright.functions.dates import known_by
 from cubewright.functions.labels import first_label, first_present
 from cubewright.milestones import CREATED
-from cubewright.operators.items import latest_items
 from cubewright.schemas import MONEY_TOTAL
 from cubewright.sources.warehouse import Source, open_warehouse
 from cubewright.windows import BACKFILL
@@ -40,8 +39,7 @@ def backlog_ageing_buckets(
     dates_then = {day: known_by(day, as_of) for day in (*STAGES.values(), *milestones.CLOSING)}
     buckets = {name: F.col("age") <= days for name, days in AGE_BUCKETS.items()}
     return (
-        latest_items(warehouse.facts)
-        .withColumns(dates_then)
+        warehouse.items.withColumns(dates_then)
         .where(F.col(CREATED).isNotNull() & rules.closing_date().isNull())
         .withColumn("entered_on", F.coalesce(*STAGES.values()))
         .withColumn("age", warehouse.calendar.days_between("entered_on", as_of))
@@ -81,8 +79,8 @@ def backlog_daily_history(
     events = F.array(event(F.col(CREATED), 1, 0, price), event(closes_on, 0, 1, -price))
     moves = ["opened_items", "closed_items", "value"]
     busy_days = (
-        latest_items(open_warehouse(spark, source).facts)
-        .where(F.col(CREATED).isNotNull())
+        open_warehouse(spark, source)
+        .items.where(F.col(CREATED).isNotNull())
         .select("region_name", F.inline(events))
         .groupBy("region_name", "backlog_dt")
         .agg(*(F.sum(name).alias(name) for name in moves))

@@ -16,7 +16,6 @@ from cubewright.functions import rules
 from cubewright.functions.aggregates import ratio
 from cubewright.functions.business_days import BusinessCalendar
 from cubewright.milestones import CREATED, DELIVERED, FIRST_DELIVERED
-from cubewright.operators.items import latest_items
 from cubewright.operators.lookups import with_category
 from cubewright.plans.durations import LEAD_TIMES_EXC_HOLIDAY
 from cubewright.sources.warehouse import Source, open_warehouse
@@ -44,7 +43,7 @@ def lead_time_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     )
     group = ["commercial_cat", "measure_name"]
     histogram = (
-        with_category(latest_items(warehouse.facts).select("product_key", *stages), warehouse)
+        with_category(warehouse.items.select("product_key", *stages), warehouse)
         .unpivot("commercial_cat", MAIN_STAGES, "measure_name", "days")
         .where(F.col("days").isNotNull())
         .groupBy(*group, "days")
@@ -82,8 +81,7 @@ def working_days_by_calendar(spark: SparkSession, source: Source) -> DataFrame:
         for skip in (True, False)
     )
     return (
-        latest_items(warehouse.facts)
-        .groupBy(CREATED, DELIVERED)
+        warehouse.items.groupBy(CREATED, DELIVERED)
         .count()
         .dropna()
         .select(F.inline(F.array(*lead_times)), "count")
@@ -104,8 +102,7 @@ def delivery_survival_curve(
     observed_until = F.least(rules.closing_date(), F.lit(as_of))
     delivered = observed_until.eqNullSafe(F.col(FIRST_DELIVERED))
     histogram = (
-        latest_items(warehouse.facts)
-        .withColumn("elapsed_days", F.datediff(observed_until, CREATED))
+        warehouse.items.withColumn("elapsed_days", F.datediff(observed_until, CREATED))
         .where(F.col("elapsed_days") >= 0)
         .groupBy(rules.shipping_module(warehouse.policy), "elapsed_days")
         .agg(

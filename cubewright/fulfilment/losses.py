@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cubewright.functions.aggregates import money_total, or_zero, ratio
 from cubewright.functions.labels import first_label, first_present
 from cubewright.milestones import CANCELED, FIRST_DELIVERED, REJECTED, RETURNED
-from cubewright.operators.items import latest_items
 from cubewright.operators.joins import lookup_join
 from cubewright.operators.lookups import with_category
 from cubewright.operators.ordering import BlockWindow
@@ -41,8 +40,8 @@ def payment_outcome_rates(spark: SparkSession, source: Source) -> DataFrame:
     counts = (F.count_if(outcome == end).alias(f"{end}_items") for end in ("kept", *LOSSES, "open"))
     lost = outcome.isin(*LOSSES)
     return (
-        latest_items(open_warehouse(spark, source).facts)
-        .withColumn("outcome", first_present(OUTCOMES, otherwise="open"))
+        open_warehouse(spark, source)
+        .items.withColumn("outcome", first_present(OUTCOMES, otherwise="open"))
         .groupBy(
             "payment_method",
             first_label(bands, TOP_BAND).alias("price_band"),
@@ -75,8 +74,7 @@ def loss_reason_pareto(spark: SparkSession, source: Source) -> DataFrame:
         for kind, prefix in LOSSES.items()
     )
     losses = (
-        latest_items(warehouse.facts)
-        .select("product_key", "price", F.inline(F.array(*kinds)))
+        warehouse.items.select("product_key", "price", F.inline(F.array(*kinds)))
         .where(F.col("dt").isNotNull())
         .withColumns({text: _tidy_reason(text) for text in ("reason", "sub_reason")})
     )

@@ -9,7 +9,6 @@ from cubewright import milestones
 from cubewright.functions.aggregates import ratio
 from cubewright.functions.dates import hours_between, seconds_between, week_start
 from cubewright.functions.rules import order_platform
-from cubewright.operators.items import latest_items
 from cubewright.scratch import materialise
 from cubewright.sources.warehouse import Source, open_warehouse
 
@@ -52,8 +51,8 @@ def fulfilment_funnel(spark: SparkSession, source: Source) -> DataFrame:
     dates = list(FUNNEL_STEPS.values())
     reached = F.array(*(F.count(F.coalesce(*dates[step:])) for step in range(len(dates))))
     cohorts = (
-        latest_items(open_warehouse(spark, source).facts)
-        .where(F.col(milestones.CREATED).isNotNull())
+        open_warehouse(spark, source)
+        .items.where(F.col(milestones.CREATED).isNotNull())
         .groupBy(
             week_start(milestones.CREATED).alias("creation_week"),
             order_platform().alias("platform"),
@@ -84,8 +83,8 @@ def fulfilment_path_variants(spark: SparkSession, source: Source) -> DataFrame:
     missing = sum(F.isnull(time).cast("int") for time in times)
     path = F.slice(F.sort_array(events)["name"], missing + 1, len(times))
     variants = (
-        latest_items(open_warehouse(spark, source).facts)
-        .dropna(how="all", subset=times)
+        open_warehouse(spark, source)
+        .items.dropna(how="all", subset=times)
         .groupBy(F.array_join(path, ">").alias("variant"))
         .agg(
             F.count("*").alias("item_count"),
@@ -122,7 +121,7 @@ def agent_daily_workload(spark: SparkSession, source: Source) -> DataFrame:
     second counts as 0 anyway, so this is exact, and even an automated agent's day has at most
     86,400 rows to sort.
     """
-    actions, time = _actions(latest_items(open_warehouse(spark, source).facts)), F.col("time")
+    actions, time = _actions(open_warehouse(spark, source).items), F.col("time")
     second = F.floor(seconds_between(F.col("work_dt").cast("timestamp_ntz"), time))
     seconds = actions.groupBy("agent", "work_dt", second.alias("second")).agg(
         F.count("*").alias("actions"),

@@ -12,7 +12,6 @@ from cubewright.functions.aggregates import money_total, or_zero, ratio
 from cubewright.functions.dates import month_start
 from cubewright.functions.labels import first_label
 from cubewright.milestones import BACK_AT_SELLER, FIRST_DELIVERED, REFUNDED, RETURNED
-from cubewright.operators.items import latest_items
 from cubewright.operators.lookups import with_category
 from cubewright.sources.warehouse import Source, open_warehouse
 from cubewright.windows import DAILY
@@ -37,7 +36,7 @@ def return_cohort_curves(
     not look better than they are.
     """
     warehouse = open_warehouse(spark, source)
-    delivered = latest_items(warehouse.facts).where(F.col(FIRST_DELIVERED).isNotNull())
+    delivered = warehouse.items.where(F.col(FIRST_DELIVERED).isNotNull())
     horizon = F.col("horizon_days")
     returns = F.count_if(F.datediff(milestones.BEING_RETURNED, FIRST_DELIVERED).between(0, horizon))
     return (
@@ -67,8 +66,7 @@ def reverse_logistics_backlog(
     days_held = warehouse.weekdays.days_between("arrived_on", BACK_AT_SELLER)
     days_waiting = F.when(waiting, warehouse.weekdays.days_between("arrived_on", as_of))
     return (
-        latest_items(warehouse.facts)
-        .withColumn("arrived_on", F.greatest(*RETURN_PATHS.values()))
+        warehouse.items.withColumn("arrived_on", F.greatest(*RETURN_PATHS.values()))
         .where(F.col("arrived_on").isNotNull())
         .groupBy("seller_key", first_label(paths).alias("return_path"))
         .agg(
@@ -87,8 +85,7 @@ def refund_turnaround(spark: SparkSession, source: Source) -> DataFrame:
     pending = F.isnull(REFUNDED)
     paid = or_zero("price") - or_zero("discount_amount")
     return (
-        latest_items(warehouse.facts)
-        .where(F.col(RETURNED).isNotNull())
+        warehouse.items.where(F.col(RETURNED).isNotNull())
         .withColumn("refund_days", warehouse.calendar.days_between(RETURNED, REFUNDED))
         .groupBy(month_start(RETURNED).alias("return_month"), "payment_method")
         .agg(

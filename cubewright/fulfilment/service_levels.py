@@ -9,7 +9,6 @@ from cubewright.functions import rules
 from cubewright.functions.aggregates import ratio
 from cubewright.functions.dates import month_start
 from cubewright.milestones import CANCELED, CONFIRMED, CREATED, DELIVERED, READY_TO_SHIP, RETURNED
-from cubewright.operators.items import latest_items
 from cubewright.schemas import ITEM_KEY
 from cubewright.sources.warehouse import Source, open_warehouse
 
@@ -34,8 +33,7 @@ def promised_delivery_dates(spark: SparkSession, source: Source) -> DataFrame:
         "seller_due_dt": warehouse.calendar.add_days(CREATED, "seller_days"),
     }
     return (
-        latest_items(warehouse.facts)
-        .withColumns(allowances)
+        warehouse.items.withColumns(allowances)
         .withColumns(due_dates)
         .select(
             ITEM_KEY,
@@ -52,8 +50,7 @@ def customer_sla_compliance(spark: SparkSession, source: Source) -> DataFrame:
     days_late = F.col("lead_days") - F.col("sla_max_days")
     on_time = F.count_if(days_late <= 0)
     return (
-        latest_items(warehouse.facts)
-        .dropna(subset=[CREATED, DELIVERED])
+        warehouse.items.dropna(subset=[CREATED, DELIVERED])
         .where(F.col("sla_max_days") > 0)
         .withColumn("lead_days", warehouse.calendar.days_between(CREATED, DELIVERED))
         .groupBy(
@@ -84,8 +81,7 @@ def seller_sla_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     measured = F.count("preparation_days")
     breached = F.count_if(F.col("preparation_days") > rules.seller_sla(warehouse.policy))
     return (
-        latest_items(warehouse.facts)
-        .where(F.col("seller_key").isNotNull())
+        warehouse.items.where(F.col("seller_key").isNotNull())
         .withColumn("preparation_days", preparation)
         .groupBy("seller_key")
         .agg(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cubewright.functions.aggregates import ratio
 from cubewright.operators.components import connected_components
 from cubewright.operators.cooccurrence import repeated_pairs
-from cubewright.operators.items import latest_items
 from cubewright.operators.joins import lookup_join
 from cubewright.scratch import materialise
 from cubewright.sources.warehouse import Source, open_warehouse
@@ -18,7 +17,7 @@ LINK_ONE_IN = 20
 
 
 def _baskets(spark: SparkSession, source: Source) -> DataFrame:
-    items = latest_items(open_warehouse(spark, source).facts)
+    items = open_warehouse(spark, source).items
     contents = items.select("order_key", "product_key").toDF("basket", "member")
     return materialise(contents.dropna().distinct(), "baskets")
 

@@ -9,14 +9,13 @@ from cubewright.functions.aggregates import or_zero
 from cubewright.functions.rules import net_sale_flag
 from cubewright.milestones import DELIVERED
 from cubewright.operators.hierarchy import resolve_roots, subtree_totals
-from cubewright.operators.items import latest_items
 from cubewright.schemas import ITEM_KEY, MONEY_TOTAL
 from cubewright.scratch import materialise
 from cubewright.sources.warehouse import Source, open_warehouse
 
 
 def _item_nodes(spark: SparkSession, source: Source) -> DataFrame:
-    items = latest_items(open_warehouse(spark, source).facts)
+    items = open_warehouse(spark, source).items
     return items.withColumnsRenamed({ITEM_KEY: "node", "parent_item_key": "parent"})
 
 

@@ -11,7 +11,6 @@ from cubewright.functions.dates import week_start
 from cubewright.functions.labels import first_present
 from cubewright.functions.rules import closing_date
 from cubewright.milestones import CANCELED, FIRST_DELIVERED, REJECTED
-from cubewright.operators.items import latest_items
 from cubewright.sources.warehouse import Source, Warehouse, open_warehouse
 
 # The stages whose working days are watched, with their start and end.
@@ -59,8 +58,7 @@ def _observations(warehouse: Warehouse) -> DataFrame:
         observed("rejection_rate", at_the_door, F.isnull(FIRST_DELIVERED)),
     )
     return (
-        latest_items(warehouse.facts)
-        .select("seller_key", "region_name", F.inline(F.array(*durations, *losses)))
+        warehouse.items.select("seller_key", "region_name", F.inline(F.array(*durations, *losses)))
         .where(F.col("week_start").isNotNull() & F.col("value").between(0, LONGEST_STAGE))
     )
 

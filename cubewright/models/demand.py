@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cubewright.functions.aggregates import or_zero, ratio
 from cubewright.milestones import CREATED
-from cubewright.operators.items import latest_items
 from cubewright.operators.lookups import with_category
 from cubewright.scratch import materialise
 from cubewright.sources.warehouse import Source, open_warehouse
@@ -66,7 +65,7 @@ def category_demand_forecast(
     """
     warehouse = open_warehouse(spark, source)
     daily = (
-        with_category(latest_items(warehouse.facts), warehouse)
+        with_category(warehouse.items, warehouse)
         .groupBy(_CATEGORY, F.col(CREATED).alias("day"))
         .agg(F.count("*").alias("items"))
         .dropna()

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from cubewright.functions.rules import order_platform
 from cubewright.jobs.workspace import Workspace
 from cubewright.milestones import CREATED, FIRST_DELIVERED, REJECTED
-from cubewright.operators.items import latest_items
 from cubewright.operators.lookups import with_category
 from cubewright.schemas import ITEM_KEY
 from cubewright.scratch import materialise
@@ -61,7 +60,7 @@ def order_time_features() -> dict[str, Column]:
 def _examples(warehouse: Warehouse, label: Column) -> DataFrame:
     """Every item with its features, its `label`, and the dates that split training from scoring."""
     features = (value.alias(name) for name, value in order_time_features().items())
-    items = with_category(latest_items(warehouse.facts), warehouse)
+    items = with_category(warehouse.items, warehouse)
     examples = items.select(ITEM_KEY, CREATED, FIRST_DELIVERED, label.alias("label"), *features)
     return materialise(examples, "examples")
 

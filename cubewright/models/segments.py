@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from cubewright.functions.aggregates import ratio
 from cubewright.milestones import BEING_RETURNED, CANCELED, CONFIRMED, READY_TO_SHIP
-from cubewright.operators.items import latest_items
 from cubewright.scratch import materialise
 from cubewright.sources.warehouse import Source, open_warehouse
 
@@ -54,8 +53,8 @@ def seller_segments(spark: SparkSession, source: Source, segments: int = 4) -> D
     items = F.count("*")
     rates = (ratio(F.count_if(happened), items).alias(name) for name, happened in events.items())
     sellers = (
-        latest_items(open_warehouse(spark, source).facts)
-        .groupBy("seller_key")
+        open_warehouse(spark, source)
+        .items.groupBy("seller_key")
         .agg(items.alias("items"), *rates)
         .where(F.col("seller_key").isNotNull() & (F.col("items") >= MIN_ITEMS))
         .drop("items")

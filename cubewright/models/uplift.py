@@ -9,7 +9,6 @@ from cubewright.functions import rules
 from cubewright.functions.aggregates import money_total, ratio
 from cubewright.functions.dates import month_start
 from cubewright.milestones import CREATED
-from cubewright.operators.items import latest_items
 from cubewright.operators.joins import lookup_join
 from cubewright.operators.lookups import with_category
 from cubewright.schemas import ITEM_KEY
@@ -31,7 +30,7 @@ _RULE = "coupon_rule_key"
 def _cells(warehouse: Warehouse) -> DataFrame:
     """Sums over the orders with the same traits and rule. A null rule means no coupon at all."""
     items = (
-        with_category(latest_items(warehouse.facts), warehouse)
+        with_category(warehouse.items, warehouse)
         .where(F.col("order_key").isNotNull())
         .withColumns({"month": month_start(CREATED), "platform": rules.order_platform()})
     )

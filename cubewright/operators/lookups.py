@@ -13,20 +13,25 @@ from cubewright.identifiers import quoted
 from cubewright.milestones import CREATED
 from cubewright.operators.joins import fanout_join, fits_broadcast, lookup_join
 from cubewright.operators.terms import IN_FORCE
-from cubewright.schemas import ITEM_KEY
+from cubewright.schemas import APP_ITEMS, DATED_TERMS, ITEM_KEY, LEGACY_TERMS, PRODUCTS
 from cubewright.scratch import materialise
 from cubewright.sources.warehouse import Warehouse
 
 # The fact columns that decide which lookup rows an item matches.
 _MATCH_COLUMNS = [ITEM_KEY, "product_key", "sku", CREATED]
 
+# The lookups that grow with the business, with their key and the fact column that it matches.
+_GROWING_LOOKUPS = {
+    APP_ITEMS: ("item_key", ITEM_KEY),
+    LEGACY_TERMS: ("id", ITEM_KEY),
+    DATED_TERMS: ("sku", "sku"),
+    PRODUCTS: ("product_key", "product_key"),
+}
 
-def join_app_items(
-    rows: DataFrame, app_items: DataFrame, skew_of: DataFrame | None = None
-) -> DataFrame:
+
+def join_app_items(rows: DataFrame, app_items: DataFrame) -> DataFrame:
     """Add `client_key`, the in-store app account that placed the item."""
-    by_item = app_items.withColumnRenamed("item_key", ITEM_KEY)
-    return fanout_join(rows, by_item, [ITEM_KEY], skew_of=skew_of)
+    return fanout_join(rows, app_items.withColumnRenamed("item_key", ITEM_KEY), [ITEM_KEY])
 
 
 def join_employees(rows: DataFrame, employees: DataFrame) -> DataFrame:
@@ -39,11 +44,9 @@ def join_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
     return lookup_join(rows, stores.withColumn("in_store", F.lit(True)), ["store_key"])
 
 
-def join_store_path(
-    rows: DataFrame, warehouse: Warehouse, skew_of: DataFrame | None = None
-) -> DataFrame:
+def join_store_path(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Follow an item to its app account, on to the account's employee, and on to the store."""
-    with_account = join_app_items(rows, warehouse.app_items, skew_of)
+    with_account = join_app_items(rows, warehouse.app_items)
     return join_stores(join_employees(with_account, warehouse.employees), warehouse.stores)
 
 
@@ -77,30 +80,44 @@ def join_dated_terms(
 def join_all_lookups(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Apply all six lookups while shuffling the wide fact rows at most once.
 
-    Four of the lookups grow with the business. When more than one of them is too large to
-    broadcast, the matches are worked out on the four deciding columns alone, stored, and attached
-    to the wide rows in a single join. Should a lookup multiply one key's rows into a hot key for
-    the next join, adaptive execution splits that join.
+    When more than one lookup is too large to broadcast, the matches are worked out on the four
+    deciding columns alone, stored, and attached to the wide rows in a single join. For a small run
+    that join is a broadcast, and the large lookups are only scanned, not shuffled.
     """
-
-    def join_in_turn(rows: DataFrame) -> DataFrame:
-        rows = join_store_path(rows, warehouse, skew_of=facts)
-        rows = join_legacy_terms(rows, warehouse.legacy_terms, skew_of=facts)
-        rows = join_dated_terms(rows, warehouse.dated_terms, skew_of=facts)
-        return join_products(rows, warehouse.products, skew_of=facts)
-
     # Rows this wide are copied field by field in every join, but a struct is copied as one block.
     riding = ", ".join(quoted(name) for name in facts.columns if name not in _MATCH_COLUMNS)
     packed = facts.selectExpr(*_MATCH_COLUMNS, f"struct({riding}) AS _packed")
-    growing = warehouse.app_items, warehouse.legacy_terms, warehouse.products, warehouse.dated_terms
-    if sum(not fits_broadcast(lookup) for lookup in growing) <= 1:
-        joined = join_in_turn(packed)
+    large = [name for name in _GROWING_LOOKUPS if not fits_broadcast(warehouse.table(name))]
+    if len(large) <= 1:
+        joined = _join_in_turn(packed, warehouse)
     else:
-        matches = materialise(join_in_turn(facts.select(*_MATCH_COLUMNS).distinct()), "matches")
+        keys = materialise(facts.select(*_MATCH_COLUMNS).distinct(), "match-keys")
+        if fits_broadcast(keys):
+            warehouse = warehouse.with_tables({n: _rows_for(keys, warehouse, n) for n in large})
+        matches = materialise(_join_in_turn(keys, warehouse), "matches")
         joined = fanout_join(packed, matches, _MATCH_COLUMNS, nulls_match=True)
     return joined.select("*", "_packed.*").drop("_packed")
 
 
+def _rows_for(keys: DataFrame, warehouse: Warehouse, lookup: str) -> DataFrame:
+    column, fact_column = _GROWING_LOOKUPS[lookup]
+    used = keys.select(F.col(fact_column).alias(column)).distinct()
+    return materialise(warehouse.table(lookup).join(used, column, "left_semi"), lookup)
+
+
+def _join_in_turn(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the store and product columns. The terms only decide how often a row appears.
+
+    Hot keys are counted on `rows`. Should one lookup multiply a key into a hot key of the next
+    join, adaptive execution splits that join.
+    """
+    joined = join_store_path(rows, warehouse)
+    joined = join_legacy_terms(joined, warehouse.legacy_terms, skew_of=rows)
+    joined = join_dated_terms(joined, warehouse.dated_terms, skew_of=rows)
+    joined = join_products(joined, warehouse.products, skew_of=rows)
+    return joined.select(*rows.columns, "store_name", "in_store", *warehouse.products.columns[1:])
+
+
 def with_category(items: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add one `commercial_cat` to each item: the least of those its product is listed under."""
     categories = warehouse.products.groupBy("product_key").agg(

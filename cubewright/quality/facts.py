@@ -128,8 +128,8 @@ def milestone_order_audit(spark: SparkSession, source: Source) -> DataFrame:
         for position, name in enumerate(EXPECTED_ORDER[1:], start=1)
     )
     return (
-        latest_items(open_warehouse(spark, source).facts)
-        .select(ITEM_KEY, F.inline(F.array(*steps)))
+        open_warehouse(spark, source)
+        .items.select(ITEM_KEY, F.inline(F.array(*steps)))
         .withColumn("days_early", F.datediff("expected_from_dt", "milestone_dt"))
         .where(F.col("days_early") > 0)
     )

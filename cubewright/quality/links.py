@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from cubewright import schemas
 from cubewright.functions.aggregates import or_zero
 from cubewright.milestones import CREATED
-from cubewright.operators.items import latest_items
 from cubewright.operators.joins import join_on, lookup_join
 from cubewright.operators.lookups import store_paths
 from cubewright.operators.terms import END, IN_FORCE, START, coverage_depths
@@ -39,14 +38,11 @@ def join_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     Each lookup is reduced to a count per key first, so the repeated rows are never built.
     """
     warehouse = open_warehouse(spark, source)
-    paths = store_paths(warehouse)
+    paths = _rows_per(store_paths(warehouse), "item_key", ITEM_KEY, "store_paths")
+    legacy = _rows_per(warehouse.legacy_terms, "id", ITEM_KEY, "legacy_rows")
     listings = _rows_per(warehouse.products, "product_key", "product_key", "product_rows")
     depths = coverage_depths(warehouse.dated_terms).withColumnRenamed("depth", "terms_rows")
-    items = (
-        latest_items(warehouse.facts)
-        .join(_rows_per(paths, "item_key", ITEM_KEY, "store_paths"), ITEM_KEY, "left")
-        .join(_rows_per(warehouse.legacy_terms, "id", ITEM_KEY, "legacy_rows"), ITEM_KEY, "left")
-    )
+    items = warehouse.items.join(paths, ITEM_KEY, "left").join(legacy, ITEM_KEY, "left")
     items = lookup_join(items, listings, ["product_key"], skew_of=warehouse.facts)
     items = lookup_join(items, depths, ["sku"], where=IN_FORCE, skew_of=warehouse.facts)
 

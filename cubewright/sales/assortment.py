@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cubewright.functions.aggregates import ratio
 from cubewright.functions.labels import first_label
-from cubewright.operators.items import latest_items
 from cubewright.operators.lookups import with_category
 from cubewright.operators.ordering import BlockWindow
 from cubewright.sales.items import dated_sales, sales_by, sold_items
@@ -21,7 +20,7 @@ ABC_PERCENTAGES = {"A": 80, "B": 95}
 def top_skus_per_category(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:
     """The best-selling SKUs of each commercial category in each month."""
     warehouse = open_warehouse(spark, source)
-    sales = with_category(dated_sales(warehouse.facts).where(F.col("sku").isNotNull()), warehouse)
+    sales = with_category(dated_sales(warehouse.items).where(F.col("sku").isNotNull()), warehouse)
     chart = ["sales_month", "commercial_cat"]
     best_first = Window.partitionBy(*chart).orderBy(F.desc("net_sales"), "sku")
     return (
@@ -35,7 +34,7 @@ def top_skus_per_category(spark: SparkSession, source: Source, top: int = 10) ->
 def sku_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Every selling SKU ranked by net sales and classed A, B or C by their cumulative share."""
     net_sales = F.col("net_sales")
-    skus = sales_by(sold_items(open_warehouse(spark, source).facts), "sku").where(
+    skus = sales_by(sold_items(open_warehouse(spark, source).items), "sku").where(
         F.col("sku").isNotNull() & (net_sales > 0)
     )
     best_first = BlockWindow(group=[], order=["negated_sales", "sku"])
@@ -56,8 +55,8 @@ def sku_price_periods(spark: SparkSession, source: Source) -> DataFrame:
     """Each SKU's price history: the runs of consecutive items that were ordered at one price."""
     ordered_at, price = "item_created_at_ts", F.col("price")
     items = (
-        latest_items(open_warehouse(spark, source).facts)
-        .select("sku", ordered_at, ITEM_KEY, "price")
+        open_warehouse(spark, source)
+        .items.select("sku", ordered_at, ITEM_KEY, "price")
         .dropna()
         .where(price > 0)
     )

@@ -29,7 +29,7 @@ def channel_sales_growth(spark: SparkSession, source: Source) -> DataFrame:
     stores = _claims(warehouse, "store_name")
     # Without a known platform the channel is null in every store, so the item must not repeat.
     with_stores = join_on(
-        dated_sales(warehouse.facts), stores, [ITEM_KEY], "left", where=has_known_platform()
+        dated_sales(warehouse.items), stores, [ITEM_KEY], "left", where=has_known_platform()
     )
     sales = with_stores.withColumn("order_channel", order_channel())
     months = Window.partitionBy("order_channel").orderBy("sales_month")
@@ -46,7 +46,7 @@ def store_employee_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = open_warehouse(spark, source)
     credits = _claims(warehouse, "store_key", "client_key").where("in_store")
-    sales = dated_sales(warehouse.facts).join(credits, ITEM_KEY)
+    sales = dated_sales(warehouse.items).join(credits, ITEM_KEY)
     best_first = Window.partitionBy("sales_month", "store_key").orderBy(F.desc("net_sales"))
     totals = sales_by(sales, "sales_month", "store_key", "client_key")
     return totals.withColumn("store_rank", F.rank().over(best_first))

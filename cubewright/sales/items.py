@@ -9,17 +9,16 @@ from cubewright.functions.aggregates import money_total
 from cubewright.functions.dates import month_start
 from cubewright.functions.rules import is_sold
 from cubewright.milestones import DELIVERED
-from cubewright.operators.items import latest_items
 
 
-def sold_items(facts: DataFrame) -> DataFrame:
+def sold_items(items: DataFrame) -> DataFrame:
     """The items whose latest state is a sale. One that was returned since is not among them."""
-    return latest_items(facts).where(is_sold())
+    return items.where(is_sold())
 
 
-def dated_sales(facts: DataFrame) -> DataFrame:
+def dated_sales(items: DataFrame) -> DataFrame:
     """The sold items that have a delivery date, with its month as `sales_month`."""
-    delivered = sold_items(facts).where(F.col(DELIVERED).isNotNull())
+    delivered = sold_items(items).where(F.col(DELIVERED).isNotNull())
     return delivered.withColumn("sales_month", month_start(DELIVERED))
 
 

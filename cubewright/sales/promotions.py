@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cubewright.functions import rules
 from cubewright.functions.aggregates import money_total, or_zero, ratio
 from cubewright.milestones import CREATED
-from cubewright.operators.items import latest_items
 from cubewright.sales.items import sold_items
 from cubewright.sources.warehouse import Source, open_warehouse
 
@@ -22,8 +21,8 @@ def coupon_performance(spark: SparkSession, source: Source) -> DataFrame:
     sold = rules.is_sold()
     net_sales, cost = money_total("price", sold), money_total("discount_amount", sold)
     return (
-        latest_items(open_warehouse(spark, source).facts)
-        .where(F.col("coupon_rule_key").isNotNull())
+        open_warehouse(spark, source)
+        .items.where(F.col("coupon_rule_key").isNotNull())
         .withColumn("coupon_code", code)
         .groupBy("coupon_rule_key", "coupon_code")
         .agg(
@@ -46,8 +45,8 @@ def promotion_rule_usage(spark: SparkSession, source: Source) -> DataFrame:
     """
     pieces = F.transform(F.split("sales_item_rules_applied", ","), lambda piece: F.trim(piece))
     applied = (
-        latest_items(open_warehouse(spark, source).facts)
-        .withColumn("rules", F.array_distinct(F.array_remove(pieces, "")))
+        open_warehouse(spark, source)
+        .items.withColumn("rules", F.array_distinct(F.array_remove(pieces, "")))
         .withColumn("rule_count", F.size("rules"))
         .withColumn("rule_id", F.explode("rules"))
     )
@@ -68,7 +67,7 @@ def shipping_fee_waivers(spark: SparkSession, source: Source) -> DataFrame:
     included = F.when(F.col("is_shipping_inclusive") == 1, F.col("shipping_value"))
     waiver = or_zero("original_shipping_fees") - or_zero("shipping_fees") - or_zero(included)
     return (
-        sold_items(warehouse.facts)
+        sold_items(warehouse.items)
         .groupBy("region_name", "address_city", rules.shipping_module(warehouse.policy))
         .agg(
             F.count("*").alias("sold_items"),

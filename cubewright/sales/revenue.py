@@ -10,7 +10,6 @@ from cubewright.functions.aggregates import max_if_complete, money_total, or_zer
 from cubewright.functions.dates import month_start
 from cubewright.functions.labels import first_label
 from cubewright.milestones import CREATED, DELIVERED
-from cubewright.operators.items import latest_items
 from cubewright.operators.joins import lookup_join
 from cubewright.operators.subtotals import all_subsets, leading_subsets, subtotals
 from cubewright.sales.items import sold_items
@@ -26,8 +25,7 @@ def net_sales_daily(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = open_warehouse(spark, source)
     sold, returned, rejected = rules.is_sold(), rules.is_returned(), rules.is_rejected()
     return (
-        latest_items(warehouse.facts)
-        .withColumn("operating_dt", rules.operating_date())
+        warehouse.items.withColumn("operating_dt", rules.operating_date())
         .where(F.col("operating_dt").isNotNull())
         .groupBy("operating_dt", rules.shipping_module(warehouse.policy))
         .agg(
@@ -54,8 +52,8 @@ def sales_category_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min_by(F.struct(*LEVELS), nulls_last).alias("listing"))
         .select("product_key", "listing.*")
     )
-    facts = warehouse.facts
-    sales = lookup_join(sold_items(facts), listings, ["product_key"], skew_of=facts)
+    sold = sold_items(warehouse.items)
+    sales = lookup_join(sold, listings, ["product_key"], skew_of=warehouse.facts)
     measures = {"sold_items": F.lit(1), "net_sales": or_zero("price")}
     nodes = subtotals(
         sales.withColumns(measures), LEVELS, leading_subsets(LEVELS), list(measures), "order_key"
@@ -90,7 +88,7 @@ def sales_dimension_cube(spark: SparkSession, source: Source) -> DataFrame:
         "gross_sales": or_zero("price"),
         "net_sales": or_zero(F.when(rules.is_sold(), F.col("price"))),
     }
-    items = latest_items(warehouse.facts).withColumns({**dimensions, **measures})
+    items = warehouse.items.withColumns({**dimensions, **measures})
     names = list(dimensions)
     return subtotals(items, names, all_subsets(names), list(measures), "order_key").select(
         "omitted_mask",
@@ -111,8 +109,7 @@ def order_rollup(spark: SparkSession, source: Source) -> DataFrame:
     charged = or_zero("price") + or_zero("shipping_fees") + or_zero("cod_fees")
     items, sold = F.count("*"), F.count_if(rules.is_sold())
     orders = (
-        latest_items(warehouse.facts)
-        .where(F.col("order_key").isNotNull())
+        warehouse.items.where(F.col("order_key").isNotNull())
         .groupBy("order_key")
         .agg(
             items.alias("item_count"),

@@ -27,7 +27,7 @@ def seller_commission_settlement(spark: SparkSession, source: Source) -> DataFra
         F.max(F.struct(*TERMS)).alias("item_terms")
     )
     per_sku = materialise(terms_in_force(warehouse.dated_terms, ties=TERMS), "terms")
-    sales = dated_sales(warehouse.facts).join(per_item, ITEM_KEY, "left")
+    sales = dated_sales(warehouse.items).join(per_item, ITEM_KEY, "left")
     sales = lookup_join(sales, per_sku, ["sku"], where=IN_FORCE, skew_of=warehouse.facts)
     terms = F.coalesce("item_terms", F.when(F.col(START).isNotNull(), F.struct(*TERMS)))
     return sales.groupBy("seller_key", "sales_month").agg(
@@ -43,7 +43,7 @@ def seller_commission_settlement(spark: SparkSession, source: Source) -> DataFra
 def seller_rolling_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Each seller's daily net sales, with totals over 7 and 28 calendar days and to date."""
     daily = (
-        dated_sales(open_warehouse(spark, source).facts)
+        dated_sales(open_warehouse(spark, source).items)
         .where(F.col("seller_key").isNotNull())
         .groupBy("seller_key", F.col(DELIVERED).alias("operating_dt"))
         .agg(money_total("price").alias("net_sales"))

@@ -28,6 +28,8 @@ from cubewright.schemas import conform, no_rows
 
 Step = Callable[[DataFrame], DataFrame]
 
+SMALL_FILE_BYTES = 8 * 2**20
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first. Nothing was changed; the write can be repeated."""
@@ -133,6 +135,11 @@ class FolderTable:
         written = self._write(conform(change(stored), stored.schema, repr(self)))
         self._commit(base, stored.schema, {**spared, written: None}, {**base.notes, **notes})
 
+    def compact(self) -> None:
+        """Gather the small files that frequent appends leave behind. No row changes."""
+        is_small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+        self.rewrite(lambda rows: rows.where(is_small), lambda rows: rows.hint("rebalance"))
+
     def unused_files(self) -> list[str]:
         """Files and subfolders that the current rows do not need, a write in progress included."""
         live = self._latest().files

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubewright.functions.dates import hours_between
-from cubewright.operators.items import latest_items
 from cubewright.sources.warehouse import Source, open_warehouse
 
 QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
@@ -22,8 +21,8 @@ def approx_delivery_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """
     estimates = F.percentile_approx("hours", list(QUANTILES.values()), ACCURACY)
     scopes = (
-        latest_items(open_warehouse(spark, source).facts)
-        .withColumn("hours", hours_between("item_created_at_ts", "first_del_status_time"))
+        open_warehouse(spark, source)
+        .items.withColumn("hours", hours_between("item_created_at_ts", "first_del_status_time"))
         .where(F.col("hours") >= 0)
         .rollup("seller_key")
         .agg(

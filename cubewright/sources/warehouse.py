@@ -12,6 +12,7 @@ from cubewright import schemas
 from cubewright.functions.business_days import BusinessCalendar
 from cubewright.functions.rules import MarketPolicy
 from cubewright.identifiers import plain_name
+from cubewright.operators.items import latest_items
 from cubewright.threads import run_together
 
 
@@ -27,6 +28,7 @@ class Warehouse:
     ) -> None:
         self._load = load
         self._opened: dict[str, DataFrame] = {}
+        self._stored_items: DataFrame | None = None
         self.policy = policy
 
     @classmethod
@@ -54,6 +56,21 @@ class Warehouse:
         """Tables that the caller already holds, by table name."""
         return cls(frames.__getitem__, policy)
 
+    def with_tables(self, frames: Mapping[str, DataFrame]) -> Warehouse:
+        """This warehouse with some of its tables replaced."""
+        return Warehouse(
+            lambda name: frames[name] if name in frames else self.table(name), self.policy
+        )
+
+    def with_stored_items(self, items: DataFrame) -> Warehouse:
+        """This warehouse with its `items` taken from a table that `jobs.current_items` stored.
+
+        The reports then need no shuffle by item, and their filters reach the scan.
+        """
+        warehouse = self.with_tables({})
+        warehouse._stored_items = schemas.conform(items, schemas.SCHEMAS[schemas.FACTS], "items")
+        return warehouse
+
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = schemas.conform(self._load(name), schemas.SCHEMAS[name], name)
@@ -68,6 +85,11 @@ class Warehouse:
     def facts(self) -> DataFrame:
         return self.table(schemas.FACTS)
 
+    @property
+    def items(self) -> DataFrame:
+        """One fact row per order item: its latest state."""
+        return latest_items(self.facts) if self._stored_items is None else self._stored_items
+
     @property
     def app_items(self) -> DataFrame:
         return self.table(schemas.APP_ITEMS)

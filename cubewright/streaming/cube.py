@@ -40,4 +40,4 @@ class CubeStream(StreamJob):
 
     def _apply(self, batch: Batch) -> None:
         if not batch.is_in(self._stage):
-            self._stage.append(build_cube(batch.rows, self._warehouse, self._window), **batch.notes)
+            batch.append_to(self._stage, build_cube(batch.rows, self._warehouse, self._window))

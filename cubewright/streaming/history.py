@@ -63,7 +63,7 @@ class StatusHistory(StreamJob):
 
     def _apply(self, batch: Batch) -> None:
         if not batch.is_in(self._states):
-            self._states.append(batch.rows.distinct(), **batch.notes)
+            batch.append_to(self._states, batch.rows.distinct())
         if not batch.is_in(self._history):
             items = batch.rows.select(ITEM_KEY)
             runs = status_runs(self._states.matching(items).distinct())

@@ -23,6 +23,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BATCHES_PER_COMPACTION = 50
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
@@ -53,6 +55,11 @@ class Batch:
             raise RuntimeError(f"{table!r} was written with another checkpoint")
         return notes.get("batch", -1) >= self.number
 
+    def append_to(self, table: FolderTable, rows: DataFrame) -> None:
+        table.append(rows, **self.notes)
+        if (self.number + 1) % BATCHES_PER_COMPACTION == 0:
+            table.compact()
+
 
 def for_each_batch(rows: DataFrame, apply: Callable[[Batch], None]) -> DataStreamWriter:
     def handle(batch_rows: DataFrame, number: int) -> None:

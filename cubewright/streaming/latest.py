@@ -20,10 +20,11 @@ from cubewright.streaming.job import Batch, StreamJob, for_each_batch
 
 
 class LatestStateJob(StreamJob):
-    """Keeps a table of each item's latest `state`, and reports which states a batch changes.
+    """Remembers each item's latest `state`, and finds the states that a batch changes.
 
-    Subclasses update their own tables from those changes before the states are stored. So a batch
-    that is replayed after a stop in between finds the same changes again.
+    Changed states are appended to the earlier ones, so a batch writes no more than it brings.
+    Subclasses update their own tables before that. A batch that is replayed after a stop in between
+    therefore finds the same changes again.
     """
 
     def __init__(self, facts: DataFrame, folder: str) -> None:
@@ -37,9 +38,9 @@ class LatestStateJob(StreamJob):
     def _state(self) -> Column:
         """What the job keeps of a fact row: a struct, or null if the row means nothing to it."""
 
-    @abstractmethod
-    def _follow(self, changes: DataFrame, batch: Batch) -> None:
-        """Update the job's own tables. `changes` has items' new `state` and `previous` one."""
+    def _store(self, changes: DataFrame, batch: Batch) -> None:
+        """`changes` has each changed item's new `state` and its `previous` one."""
+        batch.append_to(self._states, changes.drop("previous"))
 
     def _writer(self) -> DataStreamWriter:
         return for_each_batch(self._arriving, self._apply)
@@ -48,14 +49,12 @@ class LatestStateJob(StreamJob):
         if batch.is_in(self._states):
             return
         # Within a struct a null time sorts first, and a missing stored row stays recognisable.
-        stored = self._states.matching(batch.rows.select(ITEM_KEY)).select(
+        stored = latest_items(self._states.matching(batch.rows.select(ITEM_KEY))).select(
             ITEM_KEY, F.struct(UPDATED_AT).alias("stored_at"), F.col("state").alias("previous")
         )
         is_newer = F.isnull("stored_at") | (F.struct(UPDATED_AT) > F.col("stored_at"))
         newer = latest_items(batch.rows).join(stored, ITEM_KEY, "left").where(is_newer)
-        changes = materialise(newer.drop("stored_at"), "item-changes")
-        self._follow(changes, batch)
-        self._states.merge(changes.drop("previous"), changes.select(ITEM_KEY), **batch.notes)
+        self._store(materialise(newer.drop("stored_at"), "item-changes"), batch)
 
 
 class ItemUpsert(LatestStateJob):
@@ -74,8 +73,9 @@ class ItemUpsert(LatestStateJob):
             rules.net_sale_flag().alias("NIS_Value"),
         )
 
-    def _follow(self, changes: DataFrame, batch: Batch) -> None:
-        """The states themselves are the result."""
+    def _store(self, changes: DataFrame, batch: Batch) -> None:
+        """Here the states are the result, so they replace the earlier ones."""
+        self._states.merge(changes.drop("previous"), changes.select(ITEM_KEY), **batch.notes)
 
 
 class NetSales(LatestStateJob):
@@ -100,15 +100,15 @@ class NetSales(LatestStateJob):
         sale = F.struct(F.col(DELIVERED).alias("operating_dt"), "region_name", "price")
         return F.when(rules.is_sold() & F.col(DELIVERED).isNotNull(), sale)
 
-    def _follow(self, changes: DataFrame, batch: Batch) -> None:
-        if batch.is_in(self._totals):
-            return
-        parts = (
-            self._totals.read()
-            .unionByName(self._contributions(changes, "previous", -1))
-            .unionByName(self._contributions(changes, "state", 1))
-        )
-        self._totals.replace(self._summed(parts), **batch.notes)
+    def _store(self, changes: DataFrame, batch: Batch) -> None:
+        if not batch.is_in(self._totals):
+            parts = (
+                self._totals.read()
+                .unionByName(self._contributions(changes, "previous", -1))
+                .unionByName(self._contributions(changes, "state", 1))
+            )
+            self._totals.replace(self._summed(parts), **batch.notes)
+        super()._store(changes, batch)
 
     def _contributions(self, items: DataFrame, state: str, sign: int) -> DataFrame:
         sales = items.where(F.col(state).isNotNull()).select(f"{state}.*")
@@ -145,13 +145,14 @@ class OverdueAlerts(LatestStateJob):
         promise = F.struct("seller_key", CREATED, "sla_max_days")
         return F.when(promised & rules.closing_date().isNull(), promise)
 
-    def _follow(self, changes: DataFrame, batch: Batch) -> None:
+    def _store(self, changes: DataFrame, batch: Batch) -> None:
         # Both writes give the same tables when they are repeated, so a replay needs no guard.
         self._watched.merge(self._open_items(changes), changes.select(ITEM_KEY))
         (newest,) = batch.rows.agg(F.max(UPDATED_ON)).first()
         noted = self._alerts.notes.get("as_of")
         as_of = max(filter(None, [newest, noted and date.fromisoformat(noted)]), default=None)
         self._alerts.replace(self._overdue(as_of), as_of=as_of and as_of.isoformat())
+        super()._store(changes, batch)
 
     @staticmethod
     def _open_items(items: DataFrame) -> DataFrame:

@@ -8,11 +8,20 @@ import pytest
 
 from cubewright import MarketPolicy, plans
 from cubewright.operators.items import latest_items
+from cubewright.operators.joins import fits_broadcast
 from cubewright.plans.durations import DURATIONS
 from cubewright.plans.layout import CLASSIFIED, COPIED, CUBE_SCHEMA
+from cubewright.session import session_settings
 from cubewright.sources.warehouse import open_warehouse
-from cubewright.windows import BACKFILL
-from tests.support import data_folder, fact, physical_plan, small_warehouse, values
+from cubewright.windows import BACKFILL, DAILY
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    fact,
+    physical_plan,
+    small_warehouse,
+    values,
+)
 
 DELIVERED, REJECTED = date(2023, 2, 1), date(2023, 2, 2)
 
@@ -161,6 +170,18 @@ def test_large_lookups_shuffle_the_wide_rows_once(spark, as_if_large):
     assert above_the_wide_scan.count("Exchange") == 1
 
 
+def test_a_small_run_against_large_lookups_needs_no_shuffle(spark):
+    folder = data_folder("sf0.1")
+    last_hours = replace(DAILY, since=DAILY.as_of)
+    expected = plans.sales_cube(spark, folder, last_hours)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "25000"}):
+        warehouse = open_warehouse(spark, folder)
+        assert not fits_broadcast(warehouse.products) and not fits_broadcast(warehouse.app_items)
+        cube = plans.sales_cube(spark, warehouse, last_hours)
+        assert "hashpartitioning" not in physical_plan(cube)
+        assert_same_rows(cube, expected)
+
+
 def test_unused_columns_are_not_read(spark):
     cube = plans.sales_cube(spark, data_folder("sf0.001")).select("price", "creation_to_deliver")
     assert "_agent" not in re.search(r"FileScan parquet \[(.*?)\]", physical_plan(cube))[1]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cubewright.session import session_settings
 from cubewright.sinks import FolderTable
 from cubewright.sinks.folder import ConcurrentWriteError
 from tests.support import values
@@ -41,6 +42,17 @@ def test_a_merge_replaces_all_rows_of_a_key_and_spares_other_files(spark, as_if_
     assert not any(Path(unused).name in live for live in table.read().inputFiles())
 
 
+def test_compaction_keeps_rows_and_notes(spark, path, rows):
+    table = FolderTable(spark, path)
+    table.replace(rows((0, "same")), batch=7)
+    for key in (1, 1, 2):
+        table.append(rows((key, "same")))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.compact()
+    assert (len(table.read().inputFiles()), table.notes) == (1, {"batch": 7})
+    assert values(table.read(), "k") == [(0,), (1,), (1,), (2,)]
+
+
 def test_a_failed_write_changes_neither_rows_nor_notes(spark, path, rows):
     table = FolderTable(spark, path)
     table.replace(rows((1, "safe")), day="monday")

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from cubewright import jobs
+from cubewright import Warehouse, jobs, sales
 from cubewright.jobs.ageing import refresh_ages
 from cubewright.jobs.compaction import items_updated_since
 from cubewright.jobs.publishing import catch_up, publish
@@ -12,7 +12,15 @@ from cubewright.jobs.staging import run_load
 from cubewright.jobs.workspace import Workspace
 from cubewright.plans import sales_cube
 from cubewright.windows import BACKFILL
-from tests.support import Stopped, fact, physical_plan, small_warehouse, stop_before_commit, values
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    fact,
+    physical_plan,
+    small_warehouse,
+    stop_before_commit,
+    values,
+)
 
 
 def test_a_stopped_publish_loses_nothing_and_can_be_repeated(spark):
@@ -84,3 +92,12 @@ def test_compacted_items_are_replaced_and_can_be_read_by_date(spark):
     recent = items_updated_since(table, date(2023, 3, 10))
     assert (len(recent.columns), values(recent, "sales_item_key")) == (103, [(2,), (3,)])
     assert "PartitionFilters: [isnotnull(updated_month" in physical_plan(recent)
+
+
+def test_a_report_on_stored_items_gives_the_same_with_one_shuffle_less(spark, awkward_folder):
+    warehouse, workspace = Warehouse.in_folder(spark, awkward_folder), Workspace(spark)
+    jobs.current_items(spark, warehouse, workspace.folder)
+    compacted = warehouse.with_stored_items(workspace.table("current_items").read())
+    reports = [sales.net_sales_daily(spark, source) for source in (compacted, warehouse)]
+    assert [physical_plan(report).count("Exchange") for report in reports] == [1, 2]
+    assert_same_rows(*reports)
