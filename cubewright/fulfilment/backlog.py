@@ -64,6 +64,7 @@ def backlog_daily_history(
     An item is two events, its opening and its closing, however long it stays open. The backlog is
     the running sum of the daily events; all those before the period fall on its eve.
     """
+    warehouse = open_warehouse(spark, source)
     eve, morrow = since - timedelta(days=1), as_of + timedelta(days=1)
 
     def event(day: Column, opened: int, closed: int, value: Column) -> Column:
@@ -79,8 +80,7 @@ def backlog_daily_history(
     events = F.array(event(F.col(CREATED), 1, 0, price), event(closes_on, 0, 1, -price))
     moves = ["opened_items", "closed_items", "value"]
     busy_days = (
-        open_warehouse(spark, source)
-        .items.where(F.col(CREATED).isNotNull())
+        warehouse.items.where(F.col(CREATED).isNotNull())
         .select("region_name", F.inline(events))
         .groupBy("region_name", "backlog_dt")
         .agg(*(F.sum(name).alias(name) for name in moves))

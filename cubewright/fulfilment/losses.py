@@ -35,13 +35,13 @@ PRICE_BANDS, TOP_BAND = {"low": 500, "mid": 5000}, "high"
 
 def payment_outcome_rates(spark: SparkSession, source: Source) -> DataFrame:
     """How items end, and the share of settled ones lost, by payment, price band and deposit."""
+    warehouse = open_warehouse(spark, source)
     bands = {name: or_zero("price") < limit for name, limit in PRICE_BANDS.items()}
     outcome = F.col("outcome")
     counts = (F.count_if(outcome == end).alias(f"{end}_items") for end in ("kept", *LOSSES, "open"))
     lost = outcome.isin(*LOSSES)
     return (
-        open_warehouse(spark, source)
-        .items.withColumn("outcome", first_present(OUTCOMES, otherwise="open"))
+        warehouse.items.withColumn("outcome", first_present(OUTCOMES, otherwise="open"))
         .groupBy(
             "payment_method",
             first_label(bands, TOP_BAND).alias("price_band"),

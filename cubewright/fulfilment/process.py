@@ -48,11 +48,11 @@ def fulfilment_funnel(spark: SparkSession, source: Source) -> DataFrame:
 
     An item with a later step's date has passed the earlier steps too, even if a scan is missing.
     """
+    warehouse = open_warehouse(spark, source)
     dates = list(FUNNEL_STEPS.values())
     reached = F.array(*(F.count(F.coalesce(*dates[step:])) for step in range(len(dates))))
     cohorts = (
-        open_warehouse(spark, source)
-        .items.where(F.col(milestones.CREATED).isNotNull())
+        warehouse.items.where(F.col(milestones.CREATED).isNotNull())
         .groupBy(
             week_start(milestones.CREATED).alias("creation_week"),
             order_platform().alias("platform"),
@@ -72,6 +72,7 @@ def fulfilment_funnel(spark: SparkSession, source: Source) -> DataFrame:
 
 def fulfilment_path_variants(spark: SparkSession, source: Source) -> DataFrame:
     """The sequences of milestones that items follow, how often, and their mean length in hours."""
+    warehouse = open_warehouse(spark, source)
     events = F.array(
         *(
             F.struct(F.col(time).alias("time"), F.lit(tie).alias("tie"), F.lit(name).alias("name"))
@@ -83,8 +84,7 @@ def fulfilment_path_variants(spark: SparkSession, source: Source) -> DataFrame:
     missing = sum(F.isnull(time).cast("int") for time in times)
     path = F.slice(F.sort_array(events)["name"], missing + 1, len(times))
     variants = (
-        open_warehouse(spark, source)
-        .items.dropna(how="all", subset=times)
+        warehouse.items.dropna(how="all", subset=times)
         .groupBy(F.array_join(path, ">").alias("variant"))
         .agg(
             F.count("*").alias("item_count"),

@@ -11,8 +11,9 @@ from cubewright.jobs.staging import run_load
 from cubewright.jobs.workspace import Workspace
 from cubewright.plans.cube import build_cube
 from cubewright.plans.layout import DIGEST_COLUMNS
+from cubewright.retries import retry
 from cubewright.schemas import ITEM_KEY
-from cubewright.sinks import FolderTable, Table
+from cubewright.sinks import ConcurrentWriteError, FolderTable, Table
 from cubewright.sources.warehouse import Source, Warehouse, open_warehouse
 from cubewright.windows import BACKFILL, DEFAULT_CLOCK, RunWindow
 
@@ -30,10 +31,10 @@ def publish(stage: Table, cube: FolderTable, **notes: str) -> None:
     """Replace all cube rows of every staged item by its stage rows, and keep the other items.
 
     Only the files that hold a staged item are rewritten. The change is atomic, and publishing the
-    same stage again changes nothing.
+    same stage again changes nothing. If another run publishes first, this one merges on top of it.
     """
     staged = stage.read()
-    cube.merge(staged, staged.select(ITEM_KEY), **notes)
+    retry(lambda: cube.merge(staged, staged.select(ITEM_KEY), **notes), after=ConcurrentWriteError)
 
 
 def _morning_run(day: date, since: date | None) -> RunWindow:

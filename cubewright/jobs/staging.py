@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from cubewright.operators.items import updated_between
 from cubewright.plans.cube import build_cube
+from cubewright.retries import retry
 from cubewright.schemas import CUBE_INPUTS, conform
 from cubewright.scratch import scratch_folder
 from cubewright.sinks import Table, UncertainLoadError
@@ -25,8 +26,6 @@ from cubewright.windows import RunWindow
 
 _log = logging.getLogger(__name__)
 
-LOAD_ATTEMPTS = 3
-
 
 def reset_stage(stage: Table, target: Table) -> None:
     """Drop the stage and recreate it empty with the target's columns."""
@@ -38,17 +37,13 @@ def reset_stage(stage: Table, target: Table) -> None:
 def load_stage(rows: DataFrame, stage: Table, target: Table) -> None:
     """Make `rows` the stage's only content. Rows that do not fit leave the stage untouched."""
     rows = conform(rows, target.read().schema, f"rows for {stage!r}")
-    for attempt in range(1, LOAD_ATTEMPTS + 1):
+
+    def reset_and_fill() -> None:
         reset_stage(stage, target)
-        try:
-            stage.append(rows)
-        except UncertainLoadError as error:
-            if attempt == LOAD_ATTEMPTS:
-                raise
-            _log.warning("loading again: %s", error)
-        else:
-            _log.info("loaded %r", stage)
-            return
+        stage.append(rows)
+
+    retry(reset_and_fill, after=UncertainLoadError)
+    _log.info("loaded %r", stage)
 
 
 def bulk_load_stage(rows: DataFrame, stage: Table, target: Table) -> None:

@@ -45,6 +45,7 @@ def cluster(rows: DataFrame, measures: Sequence[str], segments: int) -> DataFram
 
 def seller_segments(spark: SparkSession, source: Source, segments: int = 4) -> DataFrame:
     """Sellers clustered by their rates of cancellation, return and slow preparation."""
+    warehouse = open_warehouse(spark, source)
     events = {
         "cancel_rate": F.col(CANCELED).isNotNull(),
         "return_rate": F.col(BEING_RETURNED).isNotNull(),
@@ -53,8 +54,7 @@ def seller_segments(spark: SparkSession, source: Source, segments: int = 4) -> D
     items = F.count("*")
     rates = (ratio(F.count_if(happened), items).alias(name) for name, happened in events.items())
     sellers = (
-        open_warehouse(spark, source)
-        .items.groupBy("seller_key")
+        warehouse.items.groupBy("seller_key")
         .agg(items.alias("items"), *rates)
         .where(F.col("seller_key").isNotNull() & (F.col("items") >= MIN_ITEMS))
         .drop("items")

@@ -119,6 +119,7 @@ def facts_column_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def milestone_order_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Milestones dated before an earlier step of their item, which cause negative lead times."""
+    warehouse = open_warehouse(spark, source)
     steps = (
         F.struct(
             F.lit(name).alias("milestone"),
@@ -128,8 +129,7 @@ def milestone_order_audit(spark: SparkSession, source: Source) -> DataFrame:
         for position, name in enumerate(EXPECTED_ORDER[1:], start=1)
     )
     return (
-        open_warehouse(spark, source)
-        .items.select(ITEM_KEY, F.inline(F.array(*steps)))
+        warehouse.items.select(ITEM_KEY, F.inline(F.array(*steps)))
         .withColumn("days_early", F.datediff("expected_from_dt", "milestone_dt"))
         .where(F.col("days_early") > 0)
     )

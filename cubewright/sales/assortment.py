@@ -53,10 +53,10 @@ def sku_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
 
 def sku_price_periods(spark: SparkSession, source: Source) -> DataFrame:
     """Each SKU's price history: the runs of consecutive items that were ordered at one price."""
+    warehouse = open_warehouse(spark, source)
     ordered_at, price = "item_created_at_ts", F.col("price")
     items = (
-        open_warehouse(spark, source)
-        .items.select("sku", ordered_at, ITEM_KEY, "price")
+        warehouse.items.select("sku", ordered_at, ITEM_KEY, "price")
         .dropna()
         .where(price > 0)
     )

@@ -17,12 +17,12 @@ def coupon_performance(spark: SparkSession, source: Source) -> DataFrame:
 
     Customers type the codes, so case and outer spaces are ignored.
     """
+    warehouse = open_warehouse(spark, source)
     code = F.nullif(F.upper(F.trim("coupon_code")), F.lit(""))
     sold = rules.is_sold()
     net_sales, cost = money_total("price", sold), money_total("discount_amount", sold)
     return (
-        open_warehouse(spark, source)
-        .items.where(F.col("coupon_rule_key").isNotNull())
+        warehouse.items.where(F.col("coupon_rule_key").isNotNull())
         .withColumn("coupon_code", code)
         .groupBy("coupon_rule_key", "coupon_code")
         .agg(
@@ -43,10 +43,10 @@ def promotion_rule_usage(spark: SparkSession, source: Source) -> DataFrame:
 
     An item's discount is divided equally among the distinct rules in its list.
     """
+    warehouse = open_warehouse(spark, source)
     pieces = F.transform(F.split("sales_item_rules_applied", ","), lambda piece: F.trim(piece))
     applied = (
-        open_warehouse(spark, source)
-        .items.withColumn("rules", F.array_distinct(F.array_remove(pieces, "")))
+        warehouse.items.withColumn("rules", F.array_distinct(F.array_remove(pieces, "")))
         .withColumn("rule_count", F.size("rules"))
         .withColumn("rule_id", F.explode("rules"))
     )

@@ -2,7 +2,14 @@
 
 from cubewright.sinks.catalog import CatalogTable
 from cubewright.sinks.database import DatabaseTable
-from cubewright.sinks.folder import FolderTable
+from cubewright.sinks.folder import ConcurrentWriteError, FolderTable
 from cubewright.sinks.table import Table, UncertainLoadError
 
-__all__ = ["CatalogTable", "DatabaseTable", "FolderTable", "Table", "UncertainLoadError"]
+__all__ = [
+    "CatalogTable",
+    "ConcurrentWriteError",
+    "DatabaseTable",
+    "FolderTable",
+    "Table",
+    "UncertainLoadError",
+]

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 from uuid import uuid4
@@ -28,6 +29,9 @@ from cubewright.schemas import conform, no_rows
 
 Step = Callable[[DataFrame], DataFrame]
 
+# For each subfolder with live rows, its live files, or None if all of them are.
+_Files = Mapping[str, list[str] | None]
+
 SMALL_FILE_BYTES = 8 * 2**20
 
 
@@ -39,12 +43,15 @@ class ConcurrentWriteError(RuntimeError):
 class _Manifest:
     version: int
     schema: dict[str, Any]
-    # For each subfolder with live rows, its live files, or None if all of them are.
-    files: dict[str, list[str] | None]
-    notes: dict[str, Any]
+    files: _Files = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+    partitioned: bool = False
+
+    def successor(self, files: _Files, notes: dict[str, Any]) -> _Manifest:
+        return _Manifest(self.version + 1, self.schema, files, {**self.notes, **notes})
 
 
-_NO_TABLE = _Manifest(version=0, schema={}, files={}, notes={})
+_NO_TABLE = _Manifest(version=0, schema={})
 
 
 class FolderTable:
@@ -85,24 +92,25 @@ class FolderTable:
         current = self._current()
         return self._scan(current, current.files)
 
-    def recreate(self, schema: StructType, **notes: Any) -> None:
+    def recreate(self, schema: StructType) -> None:
         """Make the table empty with these columns, and forget its notes."""
-        self._commit(self._latest(), schema, {}, notes)
+        self._commit(_Manifest(self._latest().version + 1, schema.jsonValue()))
 
     def create_if_missing(self, schema: StructType) -> None:
         if not self.exists():
-            self.recreate(schema)
+            with suppress(ConcurrentWriteError):
+                self._commit(_Manifest(1, schema.jsonValue()))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> None:
         """Make `rows` the whole table. A table with `partition_by` can only be replaced again."""
-        base = self._latest()
-        self._commit(base, rows.schema, {self._write(rows, partition_by): None}, notes)
+        version = self._latest().version + 1
+        files = {self._write(rows, partition_by): None}
+        self._commit(_Manifest(version, rows.schema.jsonValue(), files, notes, bool(partition_by)))
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        base = self._current()
-        schema = StructType.fromJson(base.schema)
-        added = self._write(conform(rows, schema, repr(self)))
-        self._commit(base, schema, {**base.files, added: None}, {**base.notes, **notes})
+        base = self._changeable()
+        added = self._write(conform(rows, StructType.fromJson(base.schema), repr(self)))
+        self._commit(base.successor({**base.files, added: None}, notes))
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with some row of `keys` in all of its columns."""
@@ -124,7 +132,7 @@ class FolderTable:
 
         A table that is small enough to broadcast is rewritten whole, which beats searching it.
         """
-        base = self._current()
+        base = self._changeable()
         live = {folder: names or self._files_in(folder) for folder, names in base.files.items()}
         stored, spared = self._scan(base, base.files), {}
         if live and not fits_broadcast(stored):
@@ -133,7 +141,7 @@ class FolderTable:
             stored = self._scan(base, _only(live, lambda name: name in hit))
             spared = _only(live, lambda name: name not in hit)
         written = self._write(conform(change(stored), stored.schema, repr(self)))
-        self._commit(base, stored.schema, {**spared, written: None}, {**base.notes, **notes})
+        self._commit(base.successor({**spared, written: None}, notes))
 
     def compact(self) -> None:
         """Gather the small files that frequent appends leave behind. No row changes."""
@@ -172,10 +180,16 @@ class FolderTable:
             raise FileNotFoundError(f"there is no table at {self._root}")
         return latest
 
+    def _changeable(self) -> _Manifest:
+        current = self._current()
+        if current.partitioned:
+            raise ValueError(f"{self!r} is partitioned and can only be replaced")
+        return current
+
     def _files_in(self, folder: str) -> list[str]:
         return (self._root / f"data/{folder}").names()
 
-    def _scan(self, manifest: _Manifest, files: dict[str, list[str] | None]) -> DataFrame:
+    def _scan(self, manifest: _Manifest, files: _Files) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         if not files:
             return no_rows(self._spark, schema)
@@ -191,14 +205,7 @@ class FolderTable:
         rows.write.parquet(f"{self._root}/data/{folder}", partitionBy=list(partition_by) or None)
         return folder
 
-    def _commit(
-        self,
-        base: _Manifest,
-        schema: StructType,
-        files: dict[str, list[str] | None],
-        notes: dict[str, Any],
-    ) -> None:
-        manifest = _Manifest(base.version + 1, schema.jsonValue(), files, notes)
+    def _commit(self, manifest: _Manifest) -> None:
         try:
             self._manifest_path(manifest.version).create_text(json.dumps(asdict(manifest)))
         except FileExistsError as error:

@@ -19,10 +19,11 @@ def approx_delivery_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
     Each task summarises its own items, so no seller's values are ever gathered in one place.
     """
+    warehouse = open_warehouse(spark, source)
+    hours = hours_between("item_created_at_ts", "first_del_status_time")
     estimates = F.percentile_approx("hours", list(QUANTILES.values()), ACCURACY)
     scopes = (
-        open_warehouse(spark, source)
-        .items.withColumn("hours", hours_between("item_created_at_ts", "first_del_status_time"))
+        warehouse.items.withColumn("hours", hours)
         .where(F.col("hours") >= 0)
         .rollup("seller_key")
         .agg(

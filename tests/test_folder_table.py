@@ -5,8 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cubewright.session import session_settings
-from cubewright.sinks import FolderTable
-from cubewright.sinks.folder import ConcurrentWriteError
+from cubewright.sinks import ConcurrentWriteError, FolderTable
 from tests.support import values
 
 
@@ -85,6 +84,21 @@ def test_the_slower_of_two_writers_is_refused(spark, path, rows):
     assert values(table.read()) == [(1, "first"), (2, "faster")]
 
 
+def test_creating_a_table_that_just_appeared_leaves_it_alone(spark, path, rows, monkeypatch):
+    FolderTable(spark, path).replace(rows((1, "faster")))
+    slower = FolderTable(spark, path)
+    monkeypatch.setattr(slower, "exists", lambda: False)
+    slower.create_if_missing(rows((1, "")).schema)
+    assert values(slower.read()) == [(1, "faster")]
+
+
+def test_a_partitioned_table_can_only_be_replaced(spark, path, rows):
+    table = FolderTable(spark, path)
+    table.replace(rows((1, "a")), partition_by=["v"])
+    with pytest.raises(ValueError, match="partitioned"):
+        table.append(rows((2, "b")))
+
+
 def test_a_missing_table_is_an_error(spark, path):
     with pytest.raises(FileNotFoundError):
         FolderTable(spark, path).read()

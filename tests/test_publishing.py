@@ -1,6 +1,7 @@
 """Jobs that change stored tables: what happens when they are stopped and repeated."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
@@ -11,6 +12,7 @@ from cubewright.jobs.publishing import catch_up, publish
 from cubewright.jobs.staging import run_load
 from cubewright.jobs.workspace import Workspace
 from cubewright.plans import sales_cube
+from cubewright.threads import run_together
 from cubewright.windows import BACKFILL
 from tests.support import (
     Stopped,
@@ -42,6 +44,18 @@ def test_a_stopped_publish_loses_nothing_and_can_be_repeated(spark):
         assert published() == [(1, "placed"), (2, "shipped"), (3, "shipped"), (3, "shipped")]
 
 
+def test_two_runs_that_publish_at_once_both_get_through(spark):
+    workspace = Workspace(spark)
+    workspace.cube().replace(spark.range(1).toDF("sales_item_key"))
+    for key, run in enumerate(["backfill", "daily"], start=1):
+        workspace.stage(run).replace(spark.range(key, key + 1).toDF("sales_item_key"))
+    run_together(
+        spark,
+        [partial(publish, workspace.stage(run), workspace.cube()) for run in ("backfill", "daily")],
+    )
+    assert values(workspace.cube().read()) == [(0,), (1,), (2,)]
+
+
 def test_catching_up_resumes_at_the_day_that_failed(spark):
     updates = [fact(1, "2023-07-01"), fact(2, "2023-07-01"), fact(1, "2023-07-03")]
     warehouse = small_warehouse(spark, [*updates, fact(3, "2023-07-04")])
