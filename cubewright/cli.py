@@ -70,6 +70,12 @@ def _load(spark: SparkSession, options: Options) -> None:
         publish(stage, cube)
 
 
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Merge a loaded stage into the published cube."""
+    workspace = Workspace(spark, options.output)
+    publish(workspace.stage(options.run_name), workspace.cube())
+
+
 def _database_load(spark: SparkSession, options: Options) -> None:
     """Run the cube job with its inputs and its stage in one SQL database."""
     run_database_load(
@@ -170,6 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--bulk", action="store_true", help="load through delimited text files")
     load.add_argument("--publish", action="store_true", help="then merge the stage into the cube")
 
+    command("publish", _publish, output).add_argument("--run-name", help="whose stage to publish")
+
     database_load = command("database-load", _database_load, database, dates)
     database_load.add_argument("--stage", default=STAGE_TABLE)
     database_load.add_argument("--target", default=CUBE_TABLE)

@@ -30,12 +30,17 @@ class Within(NamedTuple):
         return F.col(self.value).between(F.col(self.first), F.col(self.last))
 
 
+def _sql_settings(rows: DataFrame):
+    """The session's settings with units and fallbacks resolved, unlike in `spark.conf`."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`.
 
     A frame of unknown size, such as a JDBC scan, does not fit.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _sql_settings(rows).autoBroadcastJoinThreshold()
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= limit
 
@@ -132,7 +137,7 @@ class _Salting:
     """Finds the hot keys of one join, by their hashes, and salts its sides."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self.tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.tasks = _sql_settings(rows).numShufflePartitions()
         self._key = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 
     def hot_keys(self, side: DataFrame) -> set[int]:

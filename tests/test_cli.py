@@ -30,7 +30,8 @@ def test_list_describes_every_query(command, capsys):
 
 def test_a_daily_load_is_published_and_exported(spark, command, source, tmp_path):
     daily = "--from current_date-1 --to current_date --clock 2023-07-05T06:00"
-    command(f"load --source {source} --output {tmp_path} {daily} --publish")
+    command(f"load --source {source} --output {tmp_path} {daily} --run-name daily")
+    command(f"publish --output {tmp_path} --run-name daily")
     command(f"read {tmp_path}/sales_cube --save {tmp_path}/export")
     exported = spark.read.parquet(f"{tmp_path}/export")
     assert_same_rows(exported, sql_result(plain_sql("sales_cube_daily"), source))
