@@ -64,15 +64,20 @@ def run_loads_together(
 ) -> None:
     """Run several loads at the same time, each with its own window and stage.
 
-    The runs share nothing that they write. One that fails does not stop the others; its error is
-    raised once all have ended.
+    The runs share nothing that they write, and each has its own pool of the fair scheduler, so a
+    long backfill does not keep the daily run waiting. One that fails does not stop the others; its
+    error is raised once all have ended.
     """
     if len({stage for _, stage in runs}) < len(runs):
         raise ValueError("runs that overlap need a stage each")
     spark = warehouse.facts.sparkSession
     warehouse.open_all(spark, CUBE_INPUTS)
-    loads = [partial(run_load, warehouse, window, stage, target) for window, stage in runs]
-    run_together(spark, loads)
+
+    def load(window: RunWindow, stage: Table) -> None:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", repr(stage))
+        run_load(warehouse, window, stage, target)
+
+    run_together(spark, [partial(load, window, stage) for window, stage in runs])
 
 
 def append_window(stage: Table, destination: Table, since: date | None, until: date) -> None:

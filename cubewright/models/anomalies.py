@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from cubewright.functions.labels import first_present
 from cubewright.functions.rules import closing_date
 from cubewright.milestones import CANCELED, FIRST_DELIVERED, REJECTED
 from cubewright.sources.warehouse import Source, Warehouse, open_warehouse
+from cubewright.windows import DAILY
 
 # The stages whose working days are watched, with their start and end.
 STAGES = {
@@ -24,6 +27,9 @@ STAGES = {
 # A stage of negative length or longer than this has a wrong date, which is for the audits to find.
 LONGEST_STAGE = 365
 
+# Returns count for this many calendar days after delivery, among items that have had that long.
+RETURN_DAYS = 14
+
 # A series needs this many weeks before anything in it is called normal, and a week needs this many
 # items before it is judged.
 MIN_WEEKS, MIN_ITEMS = 8, 5
@@ -38,8 +44,8 @@ _SERIES = ["scope_name", "seller_key", "region_name", "measure_name"]
 _SUMS = ["item_count", "total", "logs", "squares"]
 
 
-def _observations(warehouse: Warehouse) -> DataFrame:
-    """One `value` per item and measure, in the week in which it became known."""
+def _observations(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """One `value` per item and measure, in the week in which the stage ended or the item closed."""
 
     def observed(name: str, day: Column, value: Column) -> Column:
         return F.struct(
@@ -53,9 +59,13 @@ def _observations(warehouse: Warehouse) -> DataFrame:
         for name, (start, end) in STAGES.items()
     )
     at_the_door = F.coalesce(FIRST_DELIVERED, REJECTED)
+    days_kept = F.datediff(milestones.BEING_RETURNED, FIRST_DELIVERED)
+    sent_back = F.coalesce(days_kept <= RETURN_DAYS, F.lit(False))
+    had_time = F.datediff(F.lit(as_of), FIRST_DELIVERED) >= RETURN_DAYS
     losses = (
         observed("cancel_rate", closing_date(), closing_date().eqNullSafe(F.col(CANCELED))),
         observed("rejection_rate", at_the_door, F.isnull(FIRST_DELIVERED)),
+        observed("return_rate", F.col(FIRST_DELIVERED), F.when(had_time, sent_back)),
     )
     return (
         warehouse.items.select("seller_key", "region_name", F.inline(F.array(*durations, *losses)))
@@ -99,7 +109,7 @@ def _rate_score() -> Column:
 
 
 def fulfilment_anomaly_detection(
-    spark: SparkSession, source: Source, threshold: float = 3.5
+    spark: SparkSession, source: Source, as_of: date = DAILY.as_of, threshold: float = 3.5
 ) -> DataFrame:
     """Score every week's stage lengths and loss rates against the normal of its seller or region.
 
@@ -115,7 +125,7 @@ def fulfilment_anomaly_detection(
     spread = F.median(F.abs("by_chance")).over(series) / _NORMAL_MEDIAN_DEVIATION
     scale = F.greatest(F.when(F.count("*").over(series) >= MIN_WEEKS, spread), F.lit(1.0))
     return (
-        _weekly_sums(_observations(open_warehouse(spark, source)))
+        _weekly_sums(_observations(open_warehouse(spark, source), as_of))
         .withColumns({**others, "weeks": F.count("*").over(series)})
         .where((F.col("weeks") >= MIN_WEEKS) & (F.col("item_count") >= MIN_ITEMS))
         .withColumn("by_chance", F.when(is_duration, _duration_score()).otherwise(_rate_score()))

@@ -7,9 +7,8 @@ there are, no vocabulary is collected, and a null or unseen value simply adds no
 from __future__ import annotations
 
 from datetime import date
-from uuid import uuid4
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from cubewright.functions.rules import order_platform
 from cubewright.jobs.workspace import Workspace
 from cubewright.milestones import CREATED, FIRST_DELIVERED, REJECTED
+from cubewright.models.store import ModelStore
 from cubewright.operators.lookups import with_category
 from cubewright.schemas import ITEM_KEY
 from cubewright.scratch import materialise
@@ -31,11 +31,14 @@ TRAINING_CUTOFF = date(2023, 4, 1)
 FEATURE_SLOTS = 2**15
 MAX_ITERATIONS = 25
 
+# Each effect is pulled towards 0 as if this many further items had shown none.
+PRIOR_ITEMS = 8
+
 # Numbers enter as logarithms relative to these typical values, so a missing one means "typical".
 TYPICAL_PRICE, TYPICAL_SLA_DAYS = 1000, 10
 
 
-def order_time_features() -> dict[str, Column]:
+def _order_time_features() -> dict[str, Column]:
     """Everything that the models see. All of it is known when the order is placed."""
 
     def label(column: str) -> Column:
@@ -57,31 +60,48 @@ def order_time_features() -> dict[str, Column]:
     }
 
 
+def with_features(items: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Prepare fact rows for training or for the `predict_*` functions."""
+    return with_category(items, warehouse).withColumns(_order_time_features())
+
+
+def predict_delivery_days(orders: DataFrame, store: ModelStore) -> DataFrame:
+    """Add `predicted_days` by the stored model; the promised days as long as there is none."""
+    model = store.latest()
+    if model is None:
+        return orders.withColumn("predicted_days", F.exp("log_sla") * TYPICAL_SLA_DAYS)
+    days = F.greatest(F.expm1("prediction"), F.lit(0.0))
+    return model.transform(orders).select(*orders.columns, days.alias("predicted_days"))
+
+
+def predict_rejection_risk(orders: DataFrame, store: ModelStore) -> DataFrame:
+    """Add `risk` by the stored model; one half as long as there is none."""
+    model = store.latest()
+    if model is None:
+        return orders.withColumn("risk", F.lit(0.5))
+    risk = vector_to_array(F.col("probability"))[1]
+    return model.transform(orders).select(*orders.columns, risk.alias("risk"))
+
+
 def _examples(warehouse: Warehouse, label: Column) -> DataFrame:
-    """Every item with its features, its `label`, and the dates that split training from scoring."""
-    features = (value.alias(name) for name, value in order_time_features().items())
-    items = with_category(warehouse.items, warehouse)
-    examples = items.select(ITEM_KEY, CREATED, FIRST_DELIVERED, label.alias("label"), *features)
+    """Every item with its features, its label, and the dates that split training from scoring."""
+    items = with_features(warehouse.items, warehouse)
+    examples = items.select(ITEM_KEY, CREATED, FIRST_DELIVERED, label, *_order_time_features())
     return materialise(examples, "examples")
 
 
-def train(learner: Estimator, training: DataFrame, folder: str) -> str:
-    """Fit the feature hashing and `learner`, store them under `folder`, and return their path."""
+def _train(
+    learner: LinearRegression | LogisticRegression, training: DataFrame, store: ModelStore
+) -> None:
+    """Fit the feature hashing and a ridge `learner`, and store them. Without rows, do nothing."""
+    size = training.count()
+    if size == 0:
+        return
     hasher = FeatureHasher(
-        inputCols=list(order_time_features()), outputCol="features", numFeatures=FEATURE_SLOTS
+        inputCols=list(_order_time_features()), outputCol="features", numFeatures=FEATURE_SLOTS
     )
-    path = f"{folder}/{uuid4().hex}"
-    Pipeline(stages=[hasher, learner]).fit(training).save(path)
-    return path
-
-
-def _ridge(prior_items: float, training_items: int) -> dict:
-    """Learner settings that pull each effect towards 0 as if `prior_items` had shown none."""
-    return {
-        "regParam": prior_items / training_items,
-        "standardization": False,
-        "maxIter": MAX_ITERATIONS,
-    }
+    learner.setParams(regParam=PRIOR_ITEMS / size, standardization=False, maxIter=MAX_ITERATIONS)
+    store.save(Pipeline(stages=[hasher, learner]).fit(training))
 
 
 def delivery_days_model(
@@ -90,25 +110,19 @@ def delivery_days_model(
     """Predict the working days to first delivery of the items ordered from `cutoff` on.
 
     The model learns from the items delivered before `cutoff`. It fits the logarithm of the days, so
-    effects multiply and a prediction is a median rather than a mean that stragglers inflate. With
-    nothing to learn from, the promised days are the prediction.
+    effects multiply and a prediction is a median rather than a mean that stragglers inflate.
     """
     warehouse = open_warehouse(spark, source)
+    store = ModelStore(spark, f"{Workspace(spark, output).folder}/delivery_days_model")
     in_order = F.col(CREATED) <= F.col(FIRST_DELIVERED)
     days = F.when(in_order, warehouse.calendar.days_between(CREATED, FIRST_DELIVERED))
-    examples = _examples(warehouse, days)
-    training = examples.where(F.col("label").isNotNull() & (F.col(FIRST_DELIVERED) < cutoff))
-    scored = examples.where(F.col(CREATED) >= cutoff)
-    predicted = F.exp("log_sla") * TYPICAL_SLA_DAYS
-    if size := training.count():
-        learner = LinearRegression(labelCol="log_days", solver="l-bfgs", **_ridge(5, size))
-        folder = f"{Workspace(spark, output).folder}/delivery_days_model"
-        path = train(learner, training.withColumn("log_days", F.log1p("label")), folder)
-        scored = PipelineModel.load(path).transform(scored)
-        predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
-    return scored.select(ITEM_KEY, "label", predicted).toDF(
-        ITEM_KEY, "actual_days", "predicted_days"
-    )
+    examples = _examples(warehouse, days.alias("actual_days"))
+
+    delivered = examples.where(in_order & (F.col(FIRST_DELIVERED) < cutoff))
+    training = delivered.withColumn("log_days", F.log1p("actual_days"))
+    _train(LinearRegression(labelCol="log_days", solver="l-bfgs"), training, store)
+    scored = predict_delivery_days(examples.where(F.col(CREATED) >= cutoff), store)
+    return scored.select(ITEM_KEY, "actual_days", "predicted_days")
 
 
 def rejection_risk_model(
@@ -117,16 +131,13 @@ def rejection_risk_model(
     """Predict the chance that each item ordered from `cutoff` on is refused at the door.
 
     The model learns from the earlier orders that reached the door. A rejection after a delivery is
-    a refused return and does not count. With nothing to learn from, every risk is one half.
+    a refused return and does not count.
     """
+    store = ModelStore(spark, f"{Workspace(spark, output).folder}/rejection_risk_model")
     refused = F.when(F.col(FIRST_DELIVERED).isNotNull(), 0).when(F.col(REJECTED).isNotNull(), 1)
-    examples = _examples(open_warehouse(spark, source), refused)
-    training = examples.where(F.col("label").isNotNull() & (F.col(CREATED) < cutoff))
-    scored = examples.where(F.col(CREATED) >= cutoff)
-    risk = F.lit(0.5)
-    if size := training.count():
-        learner = LogisticRegression(family="binomial", **_ridge(10, size))
-        path = train(learner, training, f"{Workspace(spark, output).folder}/rejection_risk_model")
-        scored = PipelineModel.load(path).transform(scored)
-        risk = vector_to_array(F.col("probability"))[1]
-    return scored.select(ITEM_KEY, "label", risk).toDF(ITEM_KEY, "rejected", "risk")
+    examples = _examples(open_warehouse(spark, source), refused.alias("rejected"))
+
+    training = examples.where(F.col("rejected").isNotNull() & (F.col(CREATED) < cutoff))
+    _train(LogisticRegression(labelCol="rejected", family="binomial"), training, store)
+    scored = predict_rejection_risk(examples.where(F.col(CREATED) >= cutoff), store)
+    return scored.select(ITEM_KEY, "rejected", "risk")

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column costs more than building the plan itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Runs that overlap share the executors instead of queueing for them.
+    "spark.scheduler.mode": "FAIR",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cubewright import Warehouse, models
-from cubewright.models.prediction import TRAINING_CUTOFF
+from cubewright.models.prediction import TRAINING_CUTOFF, predict_delivery_days, with_features
+from cubewright.models.store import ModelStore
 from cubewright.plain_sql import plain_sql
 from cubewright.schemas import FACTS
 from tests.support import assert_same_rows, data_folder, fact, small_warehouse, sql_result, values
@@ -68,6 +69,16 @@ def test_little_or_no_history_still_gives_predictions(spark, history):
     assert 0 <= risk <= 0.5
 
 
+def test_new_orders_are_scored_by_the_latest_stored_model(spark, tmp_path):
+    for delivered in ("2023-01-03", "2023-01-05"):
+        past = [fact(1, item_created_at_dt="2023-01-01", first_del_status_dt=delivered)]
+        models.delivery_days_model(spark, small_warehouse(spark, past), output=str(tmp_path))
+    today = small_warehouse(spark, [fact(2, seller_key=404)])
+    store = ModelStore(spark, f"{tmp_path}/delivery_days_model")
+    scored = predict_delivery_days(with_features(today.facts, today), store)
+    assert values(scored, "predicted_days") == [(pytest.approx(4),)]
+
+
 def test_the_forecast_beats_the_recent_average(spark):
     folder = data_folder("sf0.1")
     result = models.category_demand_forecast(spark, folder)
