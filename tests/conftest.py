@@ -18,6 +18,10 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Africa/Cairo",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
+        # The suite runs thousands of tiny queries, so the cost of each plan matters most.
+        "spark.default.parallelism": "2",
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "5",
     }
     session = build_session("cubewright-tests", "local[*]", settings)

@@ -1,52 +1,74 @@
 """Every exact query against the plain SQL statement that lies beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cubewright import jobs, models, sketches
 from cubewright.plain_sql import has_plain_sql, plain_sql
 from cubewright.registry import QUERIES
-from tests.support import assert_same_rows, data_folder, physical_plan, sql_result
+from cubewright.session import session_settings
+from tests.support import AS_IF_LARGE, assert_same_rows, data_folder, physical_plan, sql_result
 
 EXACT = [name for name in QUERIES if has_plain_sql(name)]
 READ_ONLY = [name for name in EXACT if name not in jobs.__all__]
 
-# Queries that branch or loop on what they find in the data.
-DATA_DRIVEN = """
-    bundle_rollup cube_ageing_refresh cube_publish_upsert current_items facts_column_profile
-    item_root_resolution product_affinity_groups run_request_resolution sales_category_rollup
-    sku_abc_classes stage_bulk_load
+# One job for each way of storing rows.
+STORING = """
+    cube_ageing_refresh cube_publish_upsert current_items stage_bulk_load terms_timeline
 """.split()
 
 
 def check(spark, name, folder):
     result = QUERIES[name](spark, folder)
     assert_same_rows(result, sql_result(plain_sql(name), folder))
-    return result
+    plan = physical_plan(result)
+    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert unscalable not in plan
+
+
+def checks_side_by_side(request, spark, folder):
+    """Start the check of each selected test of a class, since one tiny query leaves cores idle."""
+    selected = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check, spark, name, folder) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 def test_only_estimates_lack_a_statement():
     assert set(QUERIES) - set(EXACT) == {*models.__all__, *sketches.__all__}
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_tables(spark, name):
-    check(spark, name, data_folder("sf0.001" if name in jobs.__all__ else "sf0.01"))
+@pytest.fixture(scope="class")
+def on_sample_tables(request, spark):
+    yield from checks_side_by_side(request, spark, data_folder("sf0.01"))
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_on_awkward_tables_by_the_plans_for_large_ones(spark, as_if_large, awkward_folder, name):
-    plan = physical_plan(check(spark, name, awkward_folder))
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert unscalable not in plan
+@pytest.fixture(scope="class")
+def on_awkward_tables(request, spark, awkward_folder):
+    with session_settings(spark, AS_IF_LARGE):
+        yield from checks_side_by_side(request, spark, awkward_folder)
+
+
+@pytest.fixture(scope="class")
+def on_empty_tables(request, spark, empty_folder):
+    yield from checks_side_by_side(request, spark, empty_folder)
+
+
+class TestSampleTables:
+    @pytest.mark.parametrize("name", EXACT)
+    def test_matches(self, on_sample_tables, name):
+        on_sample_tables[name].result()
 
 
-@pytest.mark.parametrize(
-    "name", ["cube_publish_upsert", "current_items", "stage_bulk_load", "terms_timeline"]
-)
-def test_jobs_on_awkward_tables(spark, as_if_large, awkward_folder, name):
-    check(spark, name, awkward_folder)
+class TestAwkwardTablesWithThePlansForLargeOnes:
+    @pytest.mark.parametrize("name", [*STORING, *READ_ONLY])
+    def test_matches(self, on_awkward_tables, name):
+        on_awkward_tables[name].result()
 
 
-@pytest.mark.parametrize("name", DATA_DRIVEN)
-def test_on_empty_tables(spark, empty_folder, name):
-    check(spark, name, empty_folder)
+class TestEmptyTables:
+    @pytest.mark.parametrize("name", [*STORING, *READ_ONLY])
+    def test_matches(self, on_empty_tables, name):
+        on_empty_tables[name].result()
