@@ -13,7 +13,9 @@ from cubewright.functions.aggregates import money_total, or_zero
 from cubewright.functions.dates import known_by
 from cubewright.functions.labels import first_label, first_present
 from cubewright.milestones import CREATED
+from cubewright.operators.joins import join_on
 from cubewright.schemas import MONEY_TOTAL
+from cubewright.scratch import materialise
 from cubewright.sources.warehouse import Source, open_warehouse
 from cubewright.windows import BACKFILL
 
@@ -85,13 +87,10 @@ def backlog_daily_history(
         .groupBy("region_name", "backlog_dt")
         .agg(*(F.sum(name).alias(name) for name in moves))
     )
-    all_days = (
-        busy_days.groupBy("region_name")
-        .agg(F.collect_list(F.struct("backlog_dt", F.struct(*moves))).alias("days"))
-        .withColumn("days", F.map_from_entries("days"))
-        .withColumn("backlog_dt", F.explode(F.sequence(F.lit(eve), F.lit(max(eve, as_of)))))
-        .withColumns({name: or_zero(F.col("days")[F.col("backlog_dt")][name]) for name in moves})
-    )
+    busy_days = materialise(busy_days, "backlog-events")
+    period = F.explode(F.sequence(F.lit(eve), F.lit(max(eve, as_of))))
+    grid = busy_days.select("region_name").distinct().withColumn("backlog_dt", period)
+    all_days = join_on(grid, busy_days, grid.columns, "left", nulls_match=True).fillna(0, moves)
     so_far = Window.partitionBy("region_name").orderBy("backlog_dt")
     return all_days.select(
         "region_name",

@@ -84,22 +84,13 @@ class BusinessCalendar:
 
         `start` itself never counts, and is the result where N is not positive.
         """
-        target = f"({self._ordinal_sql(start)} + {quoted(days)})"
-        ordinals_after_holidays = [
-            self._weekday_ordinal(holiday) - earlier
-            for earlier, holiday in enumerate(self._weekday_holidays)
-        ]
-        holidays_passed = _count_reached_sql(ordinals_after_holidays, target)
-        first_week = [day for day in range(7) if (_EPOCH.weekday() + day) % 7 not in self.weekend]
-        position = f"({target} + {holidays_passed} - ({self._weekday_ordinal(first_week[0])}))"
-        in_week = f"cast(pmod({position}, {len(first_week)}) AS int)"
-        weeks = f"(({position} - {in_week}) div {len(first_week)})"
-        due = f"7 * {weeks} + get({_array_sql(first_week)}, {in_week})"
+        due = self._day_number_sql(f"({self._ordinal_sql(start)} + {quoted(days)})")
         # A product instead of a condition lets Spark evaluate the repeated parts only once.
         wait = f"({due} - unix_date({_date_sql(start)})) * int({quoted(days)} > 0)"
         return F.expr(f"date_add({_date_sql(start)}, int({wait}))")
 
     def _weekday_ordinal(self, day_number: int) -> int:
+        """The ordinal that a day, counted from 1970, would have if there were no holidays."""
         return day_number - sum((day_number + shift) // 7 for shift in self._shifts)
 
     def _ordinal_sql(self, day: Day) -> str:
@@ -109,6 +100,21 @@ class BusinessCalendar:
             days_off.append(_count_reached_sql(self._weekday_holidays, number))
         return f"({' - '.join([number, *days_off])})"
 
+    def _day_number_sql(self, ordinal: str) -> str:
+        """The inverse of `_ordinal_sql`: the working day, counted from 1970, with this ordinal."""
+        # Adding back the holidays that lie before the day gives its ordinal among weekdays.
+        after_holidays = [
+            self._weekday_ordinal(holiday) - earlier
+            for earlier, holiday in enumerate(self._weekday_holidays)
+        ]
+        among_weekdays = f"{ordinal} + {_count_reached_sql(after_holidays, ordinal)}"
+        # From the first week of 1970, that is a number of whole weeks and a weekday within one.
+        first_week = [day for day in range(7) if (_EPOCH.weekday() + day) % 7 not in self.weekend]
+        position = f"({among_weekdays} - ({self._weekday_ordinal(first_week[0])}))"
+        in_week = f"cast(pmod({position}, {len(first_week)}) AS int)"
+        weeks = f"(({position} - {in_week}) div {len(first_week)})"
+        return f"(7 * {weeks} + get({_array_sql(first_week)}, {in_week}))"
+
 
 def _date_sql(day: Day) -> str:
     if isinstance(day, date):

@@ -41,7 +41,9 @@ def product_affinity_groups(spark: SparkSession, source: Source) -> DataFrame:
     They are candidates for bundles and for shared storage. A group is named by its least product.
     """
     either = F.col("baskets_a") + F.col("baskets_b") - F.col("shared")
-    pairs = repeated_pairs(_baskets(spark, source))
+    # Products of very unequal popularity cannot be linked. Spark applies this before pairs shuffle.
+    alike = F.least("baskets_a", "baskets_b") * LINK_ONE_IN >= F.greatest("baskets_a", "baskets_b")
+    pairs = repeated_pairs(_baskets(spark, source)).where(alike)
     links = materialise(pairs.where(F.col("shared") * LINK_ONE_IN >= either), "product-links")
     members = connected_components(links)
     groups = members.groupBy("component").agg(

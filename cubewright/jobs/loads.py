@@ -77,9 +77,12 @@ def stage_load(
     output: str | None = None,
     table: str | None = None,
 ) -> DataFrame:
-    """Load a stage that SQL users find in the Spark catalog, as `table` or under a new name."""
+    """Load a stage that SQL users find in the Spark catalog, as `table`.
+
+    A stage in scratch space gets a new name by default, so that it cannot displace a lasting one.
+    """
     workspace = Workspace(spark, output)
-    name = table or f"{STAGE_TABLE}_{uuid4().hex}"
+    name = table or (STAGE_TABLE if output else f"{STAGE_TABLE}_{uuid4().hex}")
     stage = CatalogTable(spark, name, f"{workspace.folder}/catalog")
     staging.run_load(open_warehouse(spark, source), window, stage, workspace.cube())
     return stage.read()

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cubewright.jobs.workspace import Workspace
 from cubewright.operators.items import updated_between
 from cubewright.schemas import UPDATED_ON
+from cubewright.sinks import FolderTable
 from cubewright.sources.warehouse import Source, open_warehouse
 
 # 2**14 registers: at most 16 KiB per sketch, and a standard error of 0.8%.
@@ -37,6 +40,12 @@ def summarise_days(facts: DataFrame) -> DataFrame:
     )
 
 
+def refresh_summaries(summaries: FolderTable, facts: DataFrame, since: date) -> None:
+    """Summarise the update days from `since` on again, and keep the earlier ones as stored."""
+    earlier = summaries.read().where(F.col("activity_dt") < since)
+    summaries.replace(earlier.unionByName(summarise_days(updated_between(facts, since))))
+
+
 def trailing_activity(summaries: DataFrame, days: int) -> DataFrame:
     """For each summarised day, the activity of the `days` calendar days that end on it."""
     period = (
@@ -53,13 +62,21 @@ def trailing_activity(summaries: DataFrame, days: int) -> DataFrame:
 
 
 def approx_active_orders(
-    spark: SparkSession, source: Source, days: int = 28, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    days: int = 28,
+    since: date | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Per region and day, the distinct orders and SKUs that had updates in the trailing `days`.
 
-    The daily summaries are stored and the answer comes from them alone, so another period costs no
-    second pass over the facts.
+    The daily summaries are stored and the answer comes from them alone. Once they exist, a run with
+    `since` reads only the facts updated from that date on.
     """
+    facts = open_warehouse(spark, source).facts
     summaries = Workspace(spark, output).table("daily_activity")
-    summaries.replace(summarise_days(open_warehouse(spark, source).facts))
+    if since is not None and summaries.exists():
+        refresh_summaries(summaries, facts, since)
+    else:
+        summaries.replace(summarise_days(facts))
     return trailing_activity(summaries.read(), days)

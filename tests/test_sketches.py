@@ -1,6 +1,7 @@
 """Every estimate against the exact answer, within its stated error."""
 
 import math
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from cubewright import Warehouse, sketches
 from cubewright.plain_sql import plain_sql
 from cubewright.schemas import FACTS
-from tests.support import assert_same_rows, data_folder, sql_result, values
+from tests.support import assert_same_rows, data_folder, fact, small_warehouse, sql_result, values
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
@@ -55,5 +56,16 @@ def test_distinct_counts_ignore_repeats_and_row_order(spark):
     assert_same_rows(twice, once)
 
 
+def test_later_days_are_added_to_the_stored_summaries(spark, tmp_path):
+    def activity(*facts):
+        options = {"since": date(2023, 3, 2), "output": str(tmp_path)}
+        result = sketches.approx_active_orders(spark, small_warehouse(spark, facts), **options)
+        return values(result, "row_count", "order_estimate")
+
+    first, second = fact(1, "2023-03-01", order_key=1), fact(2, "2023-03-02", order_key=1)
+    assert activity(first, second) == [(1, 1), (2, 1)]
+    assert activity(second, fact(3, "2023-03-02", order_key=2)) == [(1, 1), (3, 2)]
+
+
 def test_heavy_skus_are_found_with_exact_counts(spark, folder):
     assert values(sketches.approx_heavy_skus(spark, folder)) == sorted(exact("heavy_skus", folder))
