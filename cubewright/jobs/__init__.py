@@ -1,7 +1,8 @@
 """Batch jobs that store their result: load the stage, publish it, and keep the cube current.
 
 The functions exported here keep their tables in the folder `output`. Without one they use scratch
-space that lasts as long as the application. Each returns what it stored, as read back.
+space that lasts as long as the application. Each reads back what it stored and returns that, or its
+most telling columns.
 """
 
 from cubewright.jobs.ageing import cube_ageing_refresh

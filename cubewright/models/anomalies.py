@@ -49,9 +49,7 @@ def _observations(warehouse: Warehouse, as_of: date) -> DataFrame:
 
     def observed(name: str, day: Column, value: Column) -> Column:
         return F.struct(
-            F.lit(name).alias("measure_name"),
-            week_start(day).alias("week_start"),
-            value.cast("int").alias("value"),
+            F.lit(name).alias("measure_name"), day.alias("day"), value.cast("int").alias("value")
         )
 
     durations = (
@@ -69,7 +67,8 @@ def _observations(warehouse: Warehouse, as_of: date) -> DataFrame:
     )
     return (
         warehouse.items.select("seller_key", "region_name", F.inline(F.array(*durations, *losses)))
-        .where(F.col("week_start").isNotNull() & F.col("value").between(0, LONGEST_STAGE))
+        .where(F.col("day").isNotNull() & F.col("value").between(0, LONGEST_STAGE))
+        .withColumn("week_start", week_start("day"))
     )
 
 
