@@ -133,13 +133,10 @@ class FolderTable:
         A table that is small enough to broadcast is rewritten whole, which beats searching it.
         """
         base = self._changeable()
-        live = {folder: names or self._files_in(folder) for folder, names in base.files.items()}
         stored, spared = self._scan(base, base.files), {}
-        if live and not fits_broadcast(stored):
-            located = affected(stored.withColumn("_file", F.col("_metadata.file_name")))
-            hit = {name for (name,) in located.select("_file").distinct().collect()}
-            stored = self._scan(base, _only(live, lambda name: name in hit))
-            spared = _only(live, lambda name: name not in hit)
+        if base.files and not fits_broadcast(stored):
+            hit = _files_with_rows(stored, affected)
+            stored, spared = self._scan(base, hit), self._without(base.files, hit)
         written = self._write(conform(change(stored), stored.schema, repr(self)))
         self._commit(base.successor({**spared, written: None}, notes))
 
@@ -189,6 +186,13 @@ class FolderTable:
     def _files_in(self, folder: str) -> list[str]:
         return (self._root / f"data/{folder}").names()
 
+    def _without(self, files: _Files, dropped: Mapping[str, list[str]]) -> _Files:
+        kept = {folder: names for folder, names in files.items() if folder not in dropped}
+        for folder, names in dropped.items():
+            if rest := set(files[folder] or self._files_in(folder)) - set(names):
+                kept[folder] = sorted(rest)
+        return kept
+
     def _scan(self, manifest: _Manifest, files: _Files) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         if not files:
@@ -213,9 +217,14 @@ class FolderTable:
         self._seen = manifest
 
 
-def _only(files: dict[str, list[str]], wanted: Callable[[str], bool]) -> dict[str, list[str]]:
-    chosen = {folder: list(filter(wanted, names)) for folder, names in files.items()}
-    return {folder: names for folder, names in chosen.items() if names}
+def _files_with_rows(stored: DataFrame, affected: Step) -> dict[str, list[str]]:
+    """The files in which `affected` finds rows, by subfolder. One name per file is collected."""
+    located = stored.withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
+    files: dict[str, list[str]] = {}
+    for (path,) in affected(located).select("_file").distinct().collect():
+        folder, name = path.split("/")
+        files.setdefault(folder, []).append(name)
+    return files
 
 
 def _join_keys(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -41,6 +41,15 @@ def test_a_merge_replaces_all_rows_of_a_key_and_spares_other_files(spark, as_if_
     assert not any(Path(unused).name in live for live in table.read().inputFiles())
 
 
+def test_a_merge_spares_the_other_files_of_the_same_write(spark, as_if_large, path, rows):
+    table = FolderTable(spark, path, cluster_by=["v"])
+    table.replace(spark.range(0, 6, 1, 3).selectExpr("id AS k", "'old' AS v"))
+    for replaced, key in enumerate((0, 5), start=1):
+        table.merge(rows((key, "new")), rows((key, "")).select("k"))
+        assert len(table.unused_files()) == replaced
+    assert values(table.read()) == [(key, "new" if key in (0, 5) else "old") for key in range(6)]
+
+
 def test_compaction_keeps_rows_and_notes(spark, path, rows):
     table = FolderTable(spark, path)
     table.replace(rows((0, "same")), batch=7)
