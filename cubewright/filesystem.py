@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import os
+from threading import Lock
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Local disks and some object stores look for the target and rename in two steps. The lock keeps
+# this application's threads from slipping in between.
+_RENAMING = Lock()
+
 
 class SharedPath:
     """A path on HDFS, an object store or the local disk, resolved with the session's settings."""
@@ -59,7 +64,8 @@ class SharedPath:
         )
         context = self._hadoop("FileContext").getFileContext(self._path.toUri(), self._conf)
         try:
-            context.rename(draft, self._path, no_overwrite)
+            with _RENAMING:
+                context.rename(draft, self._path, no_overwrite)
         except Py4JJavaError as error:
             if self.exists():
                 raise FileExistsError(str(self)) from error

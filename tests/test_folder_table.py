@@ -1,11 +1,15 @@
+from contextlib import suppress
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cubewright.filesystem import SharedPath
 from cubewright.session import session_settings
 from cubewright.sinks import ConcurrentWriteError, FolderTable
+from cubewright.threads import run_together
 from tests.support import values
 
 
@@ -23,6 +27,12 @@ def rows(spark):
     return build
 
 
+def try_to_create(file, text, winners):
+    with suppress(FileExistsError):
+        file.create_text(text)
+        winners.append(text)
+
+
 def test_a_merge_replaces_all_rows_of_a_key_and_spares_other_files(spark, as_if_large, path, rows):
     table = FolderTable(spark, path)
     table.replace(rows((1, "cold"), (9, "cold")))
@@ -93,6 +103,13 @@ def test_the_slower_of_two_writers_is_refused(spark, path, rows):
     assert values(table.read()) == [(1, "first"), (2, "faster")]
 
 
+def test_of_many_simultaneous_commits_exactly_one_wins(spark, path):
+    for attempt in range(10):
+        file, winners = SharedPath(spark, path / str(attempt)), []
+        run_together(spark, [partial(try_to_create, file, str(n), winners) for n in range(8)])
+        assert winners == [file.read_text()]
+
+
 def test_creating_a_table_that_just_appeared_leaves_it_alone(spark, path, rows, monkeypatch):
     FolderTable(spark, path).replace(rows((1, "faster")))
     slower = FolderTable(spark, path)
