@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,10 +89,24 @@ def _extract(spark: SparkSession, options: Options) -> None:
     extract_query(spark, options.database, query, options.output, options.split_by)
 
 
+def _own_arguments(query: Callable, pairs: Sequence[str]) -> dict[str, object]:
+    """Parse NAME=VALUE pairs for the query's number and date parameters."""
+    parsers = {int: int, float: float, date: date.fromisoformat}
+    settable = {
+        name: parsers[type(parameter.default)]
+        for name, parameter in inspect.signature(query).parameters.items()
+        if type(parameter.default) in parsers
+    }
+    given = dict(pair.partition("=")[::2] for pair in pairs)
+    if unknown := given.keys() - settable.keys():
+        raise ValueError(f"cannot set {sorted(unknown)}; {query.__name__} takes {sorted(settable)}")
+    return {name: settable[name](value) for name, value in given.items()}
+
+
 def _run(spark: SparkSession, options: Options) -> None:
     """Run a report, audit, model or job by name."""
     query, window = QUERIES[options.name], options.window
-    offered = {"window": window, "output": options.output, **vars(window)}
+    offered = {"window": window, "output": options.output, **vars(window), **options.arguments}
     taken = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
     _deliver(query(spark, _warehouse(spark, options), **taken), options)
 
@@ -189,6 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, inputs, dates, result)
     run.add_argument("name", choices=QUERIES, metavar="name")
     run.add_argument("--output", help="folder for the tables of a job; default: scratch space")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a number or an ISO date"
+    )
 
     sql = command("sql", _sql, inputs, dates, result)
     sql.add_argument("file", type=Path)
@@ -210,12 +227,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
         return
-    if "from_text" in options:
-        try:
+    try:
+        if "from_text" in options:
             clock = options.clock or datetime.now()
             options.window = RunWindow.parse(options.from_text, options.to_text, clock)
-        except ValueError as error:
-            parser.error(str(error))
+        if "set" in options:
+            options.arguments = _own_arguments(QUERIES[options.name], options.set)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cubewright").setLevel(logging.INFO)
     options.action(build_session(f"cubewright {options.command}"), options)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import reduce
-from types import MappingProxyType
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from cubewright.plans.cube import sales_cube
 from cubewright.plans.layout import DIGEST_COLUMNS
 from cubewright.sinks import CatalogTable, FolderTable
 from cubewright.sources.warehouse import Source, open_warehouse
-from cubewright.windows import BACKFILL, DAILY, DEFAULT_CLOCK, RunWindow
+from cubewright.windows import BACKFILL, DEFAULT_CLOCK, RunWindow
 
 # Columns whose values a text file garbles most easily: free text, cents, old dates and a double.
 FRAGILE_COLUMNS = """
@@ -53,13 +52,11 @@ def sales_cube_daily(
 
 
 def sales_cube_concurrent_runs(
-    spark: SparkSession,
-    source: Source,
-    runs: Mapping[str, RunWindow] = MappingProxyType({"backfill": BACKFILL, "daily": DAILY}),
-    output: str | None = None,
+    spark: SparkSession, source: Source, window: RunWindow = BACKFILL, output: str | None = None
 ) -> DataFrame:
-    """Run a backfill and the daily load at the same time, each into a stage of its own."""
+    """Run the backfill of `window` and that day's daily load at once, each into its own stage."""
     workspace = Workspace(spark, output)
+    runs = {"backfill": window, "daily": RunWindow.daily(window.clock)}
     stages = {name: workspace.stage(name) for name in runs}
     loads = [(runs[name], stage) for name, stage in stages.items()]
     staging.run_loads_together(open_warehouse(spark, source), loads, workspace.cube())

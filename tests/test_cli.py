@@ -43,6 +43,14 @@ def test_a_report_takes_the_dates_of_the_run(spark, command, source, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").select("backlog_dt").distinct().count() == 3
 
 
+def test_a_report_takes_its_own_parameters(spark, command, source, tmp_path, capsys):
+    command(f"run top_skus_per_category --source {source} --set top=1 --save {tmp_path}/result")
+    assert set(values(spark.read.parquet(f"{tmp_path}/result"), "sales_rank")) == {(1,)}
+    with pytest.raises(SystemExit):
+        command(f"run top_skus_per_category --source {source} --set bottom=1")
+    assert "takes ['top']" in capsys.readouterr().err
+
+
 def test_sql_follows_the_policy_file(command, source, tmp_path, capsys):
     (tmp_path / "policy.json").write_text('{"weekend": []}')
     (tmp_path / "q.sql").write_text("SELECT max(date_diff_exc_weekend(:since, :as_of)) d FROM p")
