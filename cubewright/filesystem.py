@@ -45,18 +45,24 @@ class SharedPath:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Make the file appear whole or not at all. Raises `FileExistsError` if it is there."""
         draft = self._hadoop("Path")(self._path.getParent(), f"_draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         no_overwrite = self._spark.sparkContext._gateway.new_array(

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster shares. Only a local master may do without the setting."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
@@ -28,7 +30,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under the cluster's shared folder, kept until the application ends."""
-    folder = TemporaryFolder(spark, _shared_folder(spark), label)
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
     if scope := _scope.get():
         scope.callback(folder.remove)
     return str(folder)
@@ -48,7 +50,28 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     The copy cuts the lineage and survives lost executors. Unlike an RDD checkpoint, it also lets
     later steps prune columns and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, label))
+
+
+def materialised(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store what a step returns, then free the scratch folders and shuffle files that it needed.
+
+    The step's first argument is a frame.
+    """
+
+    @wraps(step)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, step.__name__.strip("_"))
+        with scratch_scope():
+            result = _store(step(rows, *args, **kwargs), folder)
+        # Spark drops a shuffle's files when its plan is collected, by default every half hour.
+        spark._jvm.System.gc()
+        return result
+
+    return run
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
