@@ -39,13 +39,13 @@ class Training:
     """
 
     max_candidates: int = 50_000
-    max_stems: int = 500
-    min_evidence: float = 5.0
+    max_stems: int = 2_000
+    min_evidence: float = 3.0
     max_toxic: int = 10_000
     max_unlabelled: int = 40_000
     steps: int = 400
     learning_rate: float = 0.05
-    l1: float = 0.1
+    l1: float = 0.02
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ def fit_toxicity(
 def _minimise_risk(
     positive: Examples, mixed: Examples, prior: float, model: np.ndarray, training: Training
 ) -> np.ndarray:
-    """Adam on the non-negative risk with logistic loss. The model's last entry is its bias.
+    """Adam on the non-negative risk with sigmoid loss. The model's last entry is its bias.
 
     Weights stay at 0 or above, so that padding a text with harmless words is no evidence for it.
     """
@@ -111,18 +111,14 @@ def _minimise_risk(
         sums = np.bincount(examples.features, examples.values * slopes[examples.rows], len(model))
         return np.append(sums[:-1], slopes.sum()) / max(len(slopes), 1)
 
-    def loss_as_clean(margins: np.ndarray) -> float:
-        return np.logaddexp(0, margins).sum() / max(len(margins), 1)
-
     penalty = np.append(np.full(len(model) - 1, training.l1 * prior / max(len(positive), 1)), 0)
     mean, square = np.zeros_like(model), np.zeros_like(model)
     for step in range(1, training.steps + 1):
-        known, unknown = (examples.times(model) + model[-1] for examples in (positive, mixed))
-        on_clean = gradient(mixed, _sigmoid(unknown)) - prior * gradient(positive, _sigmoid(known))
-        if loss_as_clean(unknown) >= prior * loss_as_clean(known):
-            slope = prior * gradient(positive, _sigmoid(known) - 1) + on_clean + penalty
-        else:
-            slope = -on_clean
+        known, unknown = (_sigmoid(rows.times(model) + model[-1]) for rows in (positive, mixed))
+        on_toxic = -prior * gradient(positive, known * (1 - known))
+        on_clean = gradient(mixed, unknown * (1 - unknown)) + on_toxic
+        is_negative = unknown.sum() * len(known) < prior * known.sum() * len(unknown)
+        slope = -on_clean if is_negative else on_toxic + on_clean + penalty
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         model = model - training.learning_rate * direction
@@ -167,7 +163,7 @@ class _StemRates(NamedTuple):
 
 
 def _stem_rates(texts: pa.Array, stems: pa.Array | None) -> _StemRates:
-    """The root of each stem's percentage among each text's words. Without `stems`, of all stems."""
+    """Each stem's percentage of each text's words, on a log scale. By default, of all stems."""
     spaced = Words.of(texts)
     coded = spaced.values.dictionary_encode()
     bare = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pM\pN]+", " ")
@@ -185,7 +181,7 @@ def _stem_rates(texts: pa.Array, stems: pa.Array | None) -> _StemRates:
     owners = spaced.owners()[of_word.value_parent_indices().to_numpy()]
     pairs, occurrences = tally(owners << 32 | of_word.flatten().to_numpy())
     shares = occurrences / (spaced.counts()[pairs >> 32] + PADDING_WORDS)
-    return _StemRates(stems, pairs >> 32, pairs & (2**32 - 1), np.sqrt(100 * shares))
+    return _StemRates(stems, pairs >> 32, pairs & (2**32 - 1), np.log1p(100 * shares))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

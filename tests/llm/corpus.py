@@ -71,9 +71,9 @@ def documents(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
     return spark.createDataFrame(table).withColumns(extra)
 
 
-def sample_rows(table: str = "documents", *columns: str) -> list[tuple]:
+def sample_rows(table: str = "documents", *columns: str, size: str = "sf0.01") -> list[tuple]:
     columns = columns or ("doc_id", "text")
-    stored = pq.read_table(f"{data_folder('sf0.01')}/{table}.parquet")
+    stored = pq.read_table(f"{data_folder(size)}/{table}.parquet")
     return list(zip(*(stored[name].to_pylist() for name in columns)))
 
 

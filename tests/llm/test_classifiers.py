@@ -34,16 +34,16 @@ def test_without_examples_every_text_gets_the_prior(spark):
 
 
 def test_toxicity_of_held_out_documents_owes_nothing_to_their_labels(spark, tmp_path):
-    folder, in_fold = data_folder("sf0.01"), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    folder, in_fold = data_folder("sf0.1"), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     read_table(spark, folder).write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.when(in_fold, 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels = read_table(spark, folder, "labels").withColumn("toxic", flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
-    truth = dict(sample_rows("labels", "doc_id", "toxic"))
+    truth = dict(sample_rows("labels", "doc_id", "toxic", size="sf0.1"))
     scores = toxicity_scores(spark, str(tmp_path)).collect()
     assert all(row.held_out == (crc32(b"%d" % row.doc_id) % 4 == 2) for row in scores)
     outcomes = Counter((truth.get(row.doc_id), row.predicted) for row in scores if row.held_out)
-    assert outcomes[1, 1] >= 3 * (outcomes[1, 0] + outcomes[0, 1]), outcomes
+    assert outcomes[1, 1] >= 10 * (outcomes[1, 0] + outcomes[0, 1]), outcomes
 
 
 def test_languages_are_learnt_sparsely_and_odd_texts_are_undetermined(spark):
