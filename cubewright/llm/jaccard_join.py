@@ -261,7 +261,7 @@ def _allocate(entries: DataFrame) -> DataFrame:
     )
     # The second lookup proves nothing without the first, so it never counts as the cheaper one.
     steps = "stack(2, 1, first, equal, 2, greatest(first, second), near) as (step, cost, bucket)"
-    lookups = priced.selectExpr("node", "band", "spare", "segment", steps).dropna(subset="bucket")
+    lookups = priced.selectExpr("node", "band", "spare", "segment", steps).where("cost > 0")
     dearest = Window.partitionBy("node", "band").orderBy(F.desc("cost"), F.desc("step"), "segment")
     ranked = lookups.withColumn("rank", F.dense_rank().over(dearest))
-    return ranked.where(F.col("rank") > F.col("spare")).select("bucket", "node").distinct()
+    return ranked.where(F.col("rank") > F.col("spare")).select("bucket", "node").dropna().distinct()
