@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cubewright import milestones
 from cubewright.functions.aggregates import ratio
 from cubewright.functions.dates import week_start
-from cubewright.functions.labels import first_present
 from cubewright.functions.rules import closing_date
 from cubewright.milestones import CANCELED, FIRST_DELIVERED, REJECTED
+from cubewright.scratch import materialise
 from cubewright.sources.warehouse import Source, Warehouse, open_warehouse
 from cubewright.windows import DAILY
 
@@ -24,24 +24,24 @@ STAGES = {
     "delivery_days": (milestones.SHIPPED, FIRST_DELIVERED),
 }
 
-# A stage of negative length or longer than this has a wrong date, which is for the audits to find.
-LONGEST_STAGE = 365
+# A stage's slowness rises from 0 towards 1 and is one half at so many days. So every stage counts,
+# but one straggler or placeholder date cannot outweigh its week.
+HALF_SLOW_DAYS = 10
 
 # Returns count for this many calendar days after delivery, among items that have had that long.
 RETURN_DAYS = 14
 
-# A series needs this many weeks before anything in it is called normal, and a week needs this many
-# items before it is judged.
-MIN_WEEKS, MIN_ITEMS = 8, 5
+# Every series starts out with so many items and weeks of the whole marketplace's normal.
+PRIOR_ITEMS, PRIOR_WEEKS = 10, 4
 
-# The least variance of one item's log days, so that a series of equal values tolerates some delay.
-MIN_VARIANCE = 0.05
+# The least variance of one item's slowness, so that a series of equal values tolerates some delay.
+MIN_VARIANCE = 0.002
 
 # The median absolute value of a standard normal variable.
 _NORMAL_MEDIAN_DEVIATION = 0.6745
 
 _SERIES = ["scope_name", "seller_key", "region_name", "measure_name"]
-_SUMS = ["item_count", "total", "logs", "squares"]
+_SUMS = ["item_count", "total", "squares"]
 
 
 def _observations(warehouse: Warehouse, as_of: date) -> DataFrame:
@@ -49,13 +49,15 @@ def _observations(warehouse: Warehouse, as_of: date) -> DataFrame:
 
     def observed(name: str, day: Column, value: Column) -> Column:
         return F.struct(
-            F.lit(name).alias("measure_name"), day.alias("day"), value.cast("int").alias("value")
+            F.lit(name).alias("measure_name"), day.alias("day"), value.cast("double").alias("value")
         )
 
-    durations = (
-        observed(name, F.col(end), warehouse.calendar.days_between(start, end))
-        for name, (start, end) in STAGES.items()
-    )
+    def slowness(start: str, end: str) -> Column:
+        """A stage that was back-dated to before its start counts as done on the same day."""
+        days = warehouse.calendar.days_between(start, end)
+        return (days + F.abs(days)) / 2 / (F.abs(days) + HALF_SLOW_DAYS)
+
+    durations = (observed(name, F.col(ends[1]), slowness(*ends)) for name, ends in STAGES.items())
     at_the_door = F.coalesce(FIRST_DELIVERED, REJECTED)
     days_kept = F.datediff(milestones.BEING_RETURNED, FIRST_DELIVERED)
     sent_back = F.coalesce(days_kept <= RETURN_DAYS, F.lit(False))
@@ -67,7 +69,7 @@ def _observations(warehouse: Warehouse, as_of: date) -> DataFrame:
     )
     return (
         warehouse.items.select("seller_key", "region_name", F.inline(F.array(*durations, *losses)))
-        .where(F.col("day").isNotNull() & F.col("value").between(0, LONGEST_STAGE))
+        .dropna(subset=["day", "value"])
         .withColumn("week_start", week_start("day"))
     )
 
@@ -76,22 +78,35 @@ def _weekly_sums(observations: DataFrame) -> DataFrame:
     """The `_SUMS` of every week, once per seller and once per region."""
     seller, region = F.col("seller_key"), F.col("region_name")
     week = ["measure_name", "week_start"]
-    log = F.log1p("value")
-    sums = F.count("*"), F.sum("value"), F.sum(log), F.sum(log * log)
-    return (
-        observations.groupingSets([[seller, *week], [region, *week]], seller, region, *week)
-        .agg(*(total.alias(name) for name, total in zip(_SUMS, sums)))
-        .withColumn("scope_name", first_present({"seller": "seller_key", "region": "region_name"}))
-        .where(F.col("scope_name").isNotNull())
+    sums = F.count("*"), F.sum("value"), F.sum(F.col("value") ** 2)
+    scope = F.when(F.grouping(seller) == 0, "seller").otherwise("region").alias("scope_name")
+    weeks = observations.groupingSets([[seller, *week], [region, *week]], seller, region, *week)
+    return weeks.agg(scope, *(total.alias(name) for name, total in zip(_SUMS, sums)))
+
+
+def _with_normal(weeks: DataFrame) -> DataFrame:
+    """Add the `normal` and `variance` of an item, and the `evidence` for them in items.
+
+    They pool the series' other weeks with the marketplace, which matters less the more those hold.
+    """
+    measure = ["scope_name", "measure_name"]
+    priors = (ratio(PRIOR_ITEMS * F.sum(name), F.sum("item_count")).alias(name) for name in _SUMS)
+    # One row per scope and measure.
+    market = F.broadcast(weeks.groupBy(*measure).agg(F.struct(*priors).alias("prior")))
+    items, total, squares = (
+        F.sum(name).over(Window.partitionBy(*_SERIES)) - F.col(name) + F.col(f"prior.{name}")
+        for name in _SUMS
+    )
+    variance = F.greatest(squares / items - (total / items) ** 2, F.lit(MIN_VARIANCE))
+    return weeks.join(market, measure).withColumns(
+        {"normal": total / items, "variance": variance, "evidence": items}
     )
 
 
 def _duration_score() -> Column:
-    """Standard errors between a week and the others, in log days, which tames single stragglers."""
-    items, other_items = F.col("item_count"), F.col("other_item_count")
-    normal = ratio("other_logs", other_items)
-    variance = F.greatest(ratio("other_squares", other_items) - normal**2, F.lit(MIN_VARIANCE))
-    return (ratio("logs", items) - normal) / F.sqrt(variance * (1 / items + 1 / other_items))
+    """Standard errors between a week's mean slowness and the normal one."""
+    error = F.sqrt(F.col("variance") * (1 / F.col("item_count") + 1 / F.col("evidence")))
+    return (ratio("total", "item_count") - F.col("normal")) / error
 
 
 def _rate_score() -> Column:
@@ -101,10 +116,11 @@ def _rate_score() -> Column:
         return F.when(seen > 0, seen * F.log(ratio(seen, expected))).otherwise(0.0)
 
     # Half an event either way keeps a series without any loss from making its first one infinite.
-    normal = (F.col("other_total") + 0.5) / (F.col("other_item_count") + 1)
+    normal = (F.col("normal") * F.col("evidence") + 0.5) / (F.col("evidence") + 1)
     rate = ratio("total", "item_count")
     deviance = 2 * F.col("item_count") * (surprise(rate, normal) + surprise(1 - rate, 1 - normal))
-    return F.signum(rate - normal) * F.sqrt(F.greatest(deviance, F.lit(0.0)))
+    certainty = F.col("evidence") / (F.col("evidence") + F.col("item_count"))
+    return F.signum(rate - normal) * F.sqrt(F.greatest(deviance * certainty, F.lit(0.0)))
 
 
 def fulfilment_anomaly_detection(
@@ -112,28 +128,32 @@ def fulfilment_anomaly_detection(
 ) -> DataFrame:
     """Score every week's stage lengths and loss rates against the normal of its seller or region.
 
-    Normal is what the other weeks of the same seller or region show. A week's score is its distance
-    from that in standard errors, so few items need a larger departure than many. Series that vary
-    more from week to week than chance explains are scaled by their median score, which the
-    anomalies themselves hardly move. A week is flagged when its score reaches `threshold` in either
-    direction.
+    Normal is what the other weeks of the same seller or region show, pulled towards the whole
+    marketplace as far as they are thin. A missing seller or region is a group like any other. A
+    week's score is its distance from normal in standard errors, so few items need a larger
+    departure than many. Series that vary more from week to week than chance explains are scaled by
+    their median score, which the anomalies themselves hardly move. A week is flagged when its score
+    reaches `threshold` in either direction. `observed` and `expected` are rates or typical days.
     """
     series = Window.partitionBy(*_SERIES)
-    others = {f"other_{name}": F.sum(name).over(series) - F.col(name) for name in _SUMS}
     is_duration = F.col("measure_name").isin(*STAGES)
     spread = F.median(F.abs("by_chance")).over(series) / _NORMAL_MEDIAN_DEVIATION
-    scale = F.greatest(F.when(F.count("*").over(series) >= MIN_WEEKS, spread), F.lit(1.0))
+    n_weeks = F.count("*").over(series)
+    scale = F.greatest((n_weeks * spread + PRIOR_WEEKS) / (n_weeks + PRIOR_WEEKS), F.lit(1.0))
+
+    def shown(mean: Column) -> Column:
+        return F.when(is_duration, ratio(HALF_SLOW_DAYS * mean, 1 - mean)).otherwise(mean)
+
+    weeks = materialise(_weekly_sums(_observations(open_warehouse(spark, source), as_of)), "weeks")
     return (
-        _weekly_sums(_observations(open_warehouse(spark, source), as_of))
-        .withColumns({**others, "weeks": F.count("*").over(series)})
-        .where((F.col("weeks") >= MIN_WEEKS) & (F.col("item_count") >= MIN_ITEMS))
+        _with_normal(weeks)
         .withColumn("by_chance", F.when(is_duration, _duration_score()).otherwise(_rate_score()))
         .select(
             *_SERIES,
             "week_start",
             "item_count",
-            ratio("total", "item_count").alias("observed"),
-            ratio("other_total", "other_item_count").alias("expected"),
+            shown(ratio("total", "item_count")).alias("observed"),
+            shown(F.col("normal")).alias("expected"),
             (F.col("by_chance") / scale).alias("score"),
         )
         .withColumn("is_anomaly", F.abs("score") >= threshold)

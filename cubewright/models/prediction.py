@@ -6,11 +6,12 @@ there are, no vocabulary is collected, and a null or unseen value simply adds no
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +26,15 @@ from cubewright.schemas import ITEM_KEY
 from cubewright.scratch import materialise
 from cubewright.sources.warehouse import Source, Warehouse, open_warehouse
 
+_log = logging.getLogger(__name__)
+
 # Models learn from the time before this day and are applied to the orders from it on.
 TRAINING_CUTOFF = date(2023, 4, 1)
 
 FEATURE_SLOTS = 2**15
-MAX_ITERATIONS = 25
+
+# A fit ends when its loss has settled to this relative tolerance, and fails if that takes too long.
+TOLERANCE, PATIENCE = 1e-5, 1000
 
 # Each effect is pulled towards 0 as if this many further items had shown none.
 PRIOR_ITEMS = 8
@@ -38,6 +43,10 @@ PRIOR_ITEMS = 8
 TYPICAL_PRICE, TYPICAL_SLA_DAYS = 1000, 10
 
 
+class ConvergenceError(RuntimeError):
+    """A fit had not settled after the iterations allowed to it. No model was stored."""
+
+
 def _order_time_features() -> dict[str, Column]:
     """Everything that the models see. All of it is known when the order is placed."""
 
@@ -65,20 +74,14 @@ def with_features(items: DataFrame, warehouse: Warehouse) -> DataFrame:
     return with_category(items, warehouse).withColumns(_order_time_features())
 
 
-def predict_delivery_days(orders: DataFrame, store: ModelStore) -> DataFrame:
-    """Add `predicted_days` by the stored model; the promised days as long as there is none."""
-    model = store.latest()
-    if model is None:
-        return orders.withColumn("predicted_days", F.exp("log_sla") * TYPICAL_SLA_DAYS)
+def predict_delivery_days(orders: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add `predicted_days` by a model that `delivery_days_model` stored."""
     days = F.greatest(F.expm1("prediction"), F.lit(0.0))
     return model.transform(orders).select(*orders.columns, days.alias("predicted_days"))
 
 
-def predict_rejection_risk(orders: DataFrame, store: ModelStore) -> DataFrame:
-    """Add `risk` by the stored model; one half as long as there is none."""
-    model = store.latest()
-    if model is None:
-        return orders.withColumn("risk", F.lit(0.5))
+def predict_rejection_risk(orders: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add `risk` by a model that `rejection_risk_model` stored."""
     risk = vector_to_array(F.col("probability"))[1]
     return model.transform(orders).select(*orders.columns, risk.alias("risk"))
 
@@ -90,22 +93,45 @@ def _examples(warehouse: Warehouse, label: Column) -> DataFrame:
     return materialise(examples, "examples")
 
 
-def _train(
-    learner: LinearRegression | LogisticRegression, training: DataFrame, store: ModelStore
-) -> None:
-    """Fit the feature hashing and a ridge `learner`, and store them. Without rows, do nothing."""
+def _promised_days() -> PipelineModel:
+    """The model of a market without history: delivery takes as long as promised."""
+    guess = f"log1p(exp(log_sla) * {TYPICAL_SLA_DAYS}) AS prediction"
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {guess} FROM __THIS__")])
+
+
+def _even_chance() -> PipelineModel:
+    """The model of a market without history: a refusal is as likely as not."""
+    half = SQLTransformer(statement="SELECT *, 0.5D AS accepts, 0.5D AS refuses FROM __THIS__")
+    both = VectorAssembler(inputCols=["accepts", "refuses"], outputCol="probability")
+    return PipelineModel([half, both])
+
+
+def _fit(
+    learner: LinearRegression | LogisticRegression, training: DataFrame, prior: PipelineModel
+) -> PipelineModel:
+    """Fit the feature hashing and a ridge `learner`. No rows leave only the `prior`."""
     size = training.count()
     if size == 0:
-        return
+        _log.warning("there is nothing to learn from, so the model is the prior alone")
+        return prior
     hasher = FeatureHasher(
         inputCols=list(_order_time_features()), outputCol="features", numFeatures=FEATURE_SLOTS
     )
-    learner.setParams(regParam=PRIOR_ITEMS / size, standardization=False, maxIter=MAX_ITERATIONS)
-    store.save(Pipeline(stages=[hasher, learner]).fit(training))
+    learner.setParams(regParam=PRIOR_ITEMS / size, standardization=False, tol=TOLERANCE)
+    model = Pipeline(stages=[hasher, learner]).fit(training)
+    iterations = model.stages[-1].summary.totalIterations
+    if iterations >= learner.getMaxIter():
+        raise ConvergenceError(f"the loss was still falling after {iterations} iterations")
+    _log.info("converged on %d items after %d iterations", size, iterations)
+    return model
 
 
 def delivery_days_model(
-    spark: SparkSession, source: Source, cutoff: date = TRAINING_CUTOFF, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = TRAINING_CUTOFF,
+    output: str | None = None,
+    patience: int = PATIENCE,
 ) -> DataFrame:
     """Predict the working days to first delivery of the items ordered from `cutoff` on.
 
@@ -120,13 +146,18 @@ def delivery_days_model(
 
     delivered = examples.where(in_order & (F.col(FIRST_DELIVERED) < cutoff))
     training = delivered.withColumn("log_days", F.log1p("actual_days"))
-    _train(LinearRegression(labelCol="log_days", solver="l-bfgs"), training, store)
-    scored = predict_delivery_days(examples.where(F.col(CREATED) >= cutoff), store)
+    learner = LinearRegression(labelCol="log_days", solver="l-bfgs", maxIter=patience)
+    model = store.save(_fit(learner, training, _promised_days()))
+    scored = predict_delivery_days(examples.where(F.col(CREATED) >= cutoff), model)
     return scored.select(ITEM_KEY, "actual_days", "predicted_days")
 
 
 def rejection_risk_model(
-    spark: SparkSession, source: Source, cutoff: date = TRAINING_CUTOFF, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = TRAINING_CUTOFF,
+    output: str | None = None,
+    patience: int = PATIENCE,
 ) -> DataFrame:
     """Predict the chance that each item ordered from `cutoff` on is refused at the door.
 
@@ -138,6 +169,7 @@ def rejection_risk_model(
     examples = _examples(open_warehouse(spark, source), refused.alias("rejected"))
 
     training = examples.where(F.col("rejected").isNotNull() & (F.col(CREATED) < cutoff))
-    _train(LogisticRegression(labelCol="rejected", family="binomial"), training, store)
-    scored = predict_rejection_risk(examples.where(F.col(CREATED) >= cutoff), store)
+    learner = LogisticRegression(labelCol="rejected", family="binomial", maxIter=patience)
+    model = store.save(_fit(learner, training, _even_chance()))
+    scored = predict_rejection_risk(examples.where(F.col(CREATED) >= cutoff), model)
     return scored.select(ITEM_KEY, "rejected", "risk")

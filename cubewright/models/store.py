@@ -17,13 +17,18 @@ class ModelStore:
         self._models = SharedPath(spark, folder) / "models"
         self._versions = SharedPath(spark, folder) / "versions"
 
-    def save(self, model: PipelineModel) -> None:
+    def save(self, model: PipelineModel) -> PipelineModel:
+        """Store a new version, and return that very version as read back."""
         name = uuid4().hex
         model.save(str(self._models / name))
         (self._versions / f"{len(self._versions.names()):06d}").create_text(name)
+        return self._load(name)
 
-    def latest(self) -> PipelineModel | None:
+    def latest(self) -> PipelineModel:
         versions = self._versions.names()
         if not versions:
-            return None
-        return PipelineModel.load(str(self._models / (self._versions / versions[-1]).read_text()))
+            raise FileNotFoundError(f"no model has been stored in {self._models}")
+        return self._load((self._versions / versions[-1]).read_text())
+
+    def _load(self, name: str) -> PipelineModel:
+        return PipelineModel.load(str(self._models / name))

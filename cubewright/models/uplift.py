@@ -15,16 +15,18 @@ from cubewright.schemas import ITEM_KEY
 from cubewright.scratch import materialise
 from cubewright.sources.warehouse import Source, Warehouse, open_warehouse
 
-# The traits on which orders are matched. The later ones are given up first.
+# The traits on which orders are matched. Each one splits the strata of those before it.
 TRAITS = ["commercial_cat", "month", "payment_method", "platform", "region_name"]
 
-# A comparison needs this many orders without a coupon.
-MIN_CONTROLS = 5
+# A stratum's parent counts as so many further orders without a coupon in it.
+PARENT_ORDERS = 1
 
 # What is compared: the order's value before discounts, and whether all of its items were sold.
 OUTCOMES = ["value", "completion"]
 
 _RULE = "coupon_rule_key"
+_SUMS = [*OUTCOMES, *(f"{name}_squares" for name in OUTCOMES)]
+_POOLED = ["depth", *_SUMS]
 
 
 def _cells(warehouse: Warehouse) -> DataFrame:
@@ -58,34 +60,36 @@ def _strata() -> Column:
     return F.explode(F.array(*prefixes))
 
 
-def _squared_deviations(name: str) -> Column:
-    return F.sum(f"{name}_squares") - F.sum(name) ** 2 / F.sum("orders")
-
-
 def _controls(cells: DataFrame) -> DataFrame:
-    """Per usable stratum, a `control` with each outcome's mean and that mean's variance."""
+    """Per stratum with coupon-free orders, their number and the `_POOLED` estimates from them."""
     orders = F.sum("orders")
-    means = (ratio(F.sum(name), orders).alias(name) for name in OUTCOMES)
-    variances = (
-        ratio(_squared_deviations(name) / orders, orders - 1).alias(f"{name}_variance")
-        for name in OUTCOMES
-    )
+    means = ((F.sum(name) / orders).alias(name) for name in _SUMS)
+    depth = F.size("stratum").cast("double").alias("depth")
     return (
         cells.where(F.isnull(_RULE))
         .withColumn("stratum", _strata())
         .groupBy("stratum")
-        .agg(F.struct(orders.alias("orders"), *means, *variances).alias("control"))
-        .where(F.col("control.orders") >= MIN_CONTROLS)
+        .agg(F.struct(depth, *means, orders.cast("double").alias("orders")).alias("control"))
     )
 
 
+def _pool(parent: Column, own: Column) -> Column:
+    """Blend a stratum's control with its parent's. `orders` becomes the effective number."""
+    weight = own["orders"] / (own["orders"] + PARENT_ORDERS)
+    blends = ((weight * own[name] + (1 - weight) * parent[name]).alias(name) for name in _POOLED)
+    # The parent holds the stratum's own orders, so their errors are related.
+    orders = 1 / (weight**2 / own["orders"] + (1 - weight**2) / parent["orders"])
+    return F.struct(*blends, orders.alias("orders"))
+
+
 def _effect(name: str) -> list[Column]:
     """One outcome's mean, matched mean, uplift and standard error, over a rule's strata."""
     orders, n, control = F.col("orders"), F.sum("orders"), F.col(f"control.{name}")
     excess = F.sum(F.col(name) - orders * control)
     squares = F.sum(F.col(f"{name}_squares") - 2 * control * F.col(name) + orders * control**2)
     own_variance = ratio((squares - excess**2 / n) / n, n - 1)
-    control_variance = F.sum(orders**2 * F.col(f"control.{name}_variance")) / n**2
+    spread = F.col(f"control.{name}_squares") - control**2
+    control_variance = F.sum(orders**2 * spread / F.col("control.orders")) / n**2
     return [
         (F.sum(name) / n).alias(f"mean_{name}"),
         (F.sum(orders * control) / n).alias(f"comparable_{name}"),
@@ -98,22 +102,25 @@ def coupon_uplift_estimate(spark: SparkSession, source: Source) -> DataFrame:
     """How much each coupon rule changes order value and completion, with standard errors.
 
     Each order that used the rule is compared with the coupon-free orders of the same category,
-    month, payment method, platform and region. Where these are too few, traits are given up from
-    the last until there are enough, so every order is matched. The estimate is observational: it
-    removes differences in these traits, not whatever else makes a customer look for a coupon.
+    month, payment method, platform and region. The fewer these are, the more their mean is pulled
+    towards that of the orders which share all but the last trait, and so on up to all orders. So
+    every coupon-free order counts, and uplifts are null only if there is none at all. The estimate
+    is observational: it removes differences in these traits, not whatever else makes a customer
+    look for a coupon.
     """
     cells = materialise(_cells(open_warehouse(spark, source)), "order-cells")
-    sums = ["orders", *OUTCOMES, *(f"{name}_squares" for name in OUTCOMES)]
+    sums = ["orders", *_SUMS]
     treated = cells.where(F.col(_RULE).isNotNull()).withColumn("stratum", _strata())
-    closeness = F.when(F.col("control").isNotNull(), F.size("stratum"))
+    coarse_first = F.sort_array(F.collect_list("control"))
+    pooled = F.aggregate(F.slice(coarse_first, 2, len(TRAITS)), F.get(coarse_first, 0), _pool)
     strata = (
         lookup_join(treated, _controls(cells), ["stratum"])
         .groupBy(_RULE, "traits", *sums)
-        .agg(F.max_by(F.struct("stratum", "control"), closeness).alias("match"))
-        .groupBy(_RULE, "match.stratum")
-        .agg(F.first("match.control").alias("control"), *(F.sum(s).alias(s) for s in sums))
+        .agg(pooled.alias("control"), F.max_by("stratum", "control.depth").alias("finest"))
+        .groupBy(_RULE, "finest")
+        .agg(F.first("control").alias("control"), *(F.sum(s).alias(s) for s in sums))
     )
-    matched_traits = ratio(F.sum(F.col("orders") * F.array_size("stratum")), F.sum("orders"))
+    matched_traits = ratio(F.sum(F.col("orders") * F.col("control.depth")), F.sum("orders"))
     return strata.groupBy(_RULE).agg(
         F.sum("orders").alias("coupon_orders"),
         matched_traits.alias("mean_traits_matched"),

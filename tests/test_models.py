@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cubewright import Warehouse, models
-from cubewright.models.prediction import TRAINING_CUTOFF, predict_delivery_days, with_features
+from cubewright.models.prediction import (
+    TRAINING_CUTOFF,
+    ConvergenceError,
+    predict_delivery_days,
+    with_features,
+)
 from cubewright.models.store import ModelStore
 from cubewright.plain_sql import plain_sql
 from cubewright.schemas import FACTS
@@ -75,10 +80,26 @@ def test_new_orders_are_scored_by_the_latest_stored_model(spark, tmp_path):
         models.delivery_days_model(spark, small_warehouse(spark, past), output=str(tmp_path))
     today = small_warehouse(spark, [fact(2, seller_key=404)])
     store = ModelStore(spark, f"{tmp_path}/delivery_days_model")
-    scored = predict_delivery_days(with_features(today.facts, today), store)
+    scored = predict_delivery_days(with_features(today.facts, today), store.latest())
     assert values(scored, "predicted_days") == [(pytest.approx(4),)]
 
 
+def test_a_run_without_history_is_not_scored_by_an_earlier_model(spark, tmp_path):
+    past = fact(1, item_created_at_dt="2023-01-01", first_del_status_dt="2023-01-03")
+    warehouse = small_warehouse(spark, [past | {"sla_max_days": 7}])
+    for model, prior in ((models.delivery_days_model, 7), (models.rejection_risk_model, 0.5)):
+        model(spark, warehouse, output=str(tmp_path))
+        ((_, _, predicted),) = values(model(spark, warehouse, date(2022, 1, 1), str(tmp_path)))
+        assert predicted == pytest.approx(prior)
+
+
+def test_a_fit_that_has_not_converged_is_not_stored(spark, sample, tmp_path):
+    with pytest.raises(ConvergenceError):
+        models.rejection_risk_model(spark, sample, output=str(tmp_path), patience=3)
+    with pytest.raises(FileNotFoundError):
+        ModelStore(spark, f"{tmp_path}/rejection_risk_model").latest()
+
+
 def test_the_forecast_beats_the_recent_average(spark):
     folder = data_folder("sf0.1")
     result = models.category_demand_forecast(spark, folder)
@@ -150,6 +171,35 @@ def test_planted_bad_weeks_are_the_only_anomalies(spark):
     ]
 
 
+def test_every_week_of_a_small_or_unknown_seller_is_judged(spark):
+    def items(seller, week, days):
+        start = date(2023, 1, 1) + timedelta(weeks=week)
+        dates = [start - timedelta(days=n) for n in days]
+        return [
+            {"seller_key": seller, "item_created_at_dt": day, "last_confirm_status_dt": start}
+            for day in dates
+        ]
+
+    rows = [item for week in range(10) for item in items(1, week, [0, 3] * 20)]
+    rows += items(2, 0, [0]) + items(2, 1, [3]) + items(2, 2, [20, 30]) + items(2, 3, [0, 3])
+    rows += items(None, 0, [3]) + items(3, 0, [900])
+    warehouse = small_warehouse(spark, [fact(key, **row) for key, row in enumerate(rows)])
+    weeks = models.fulfilment_anomaly_detection(spark, warehouse).where("scope_name = 'seller'")
+    assert values(weeks.groupBy("seller_key").count()) == [(None, 1), (1, 10), (2, 4), (3, 1)]
+    flagged = weeks.where("is_anomaly and seller_key < 3")
+    assert values(flagged, "seller_key", "week_start") == [(2, date(2023, 1, 15))]
+
+
+def test_three_orders_without_a_coupon_are_enough_for_an_uplift(spark):
+    orders = [(None, 90), (None, 100), (None, 110), (7, 120), (7, 140)]
+    facts = [
+        fact(key, order_key=key, coupon_rule_key=rule, price=price)
+        for key, (rule, price) in enumerate(orders)
+    ]
+    (estimate,) = models.coupon_uplift_estimate(spark, small_warehouse(spark, facts)).collect()
+    assert estimate.value_uplift == pytest.approx(30) and 10 < estimate.value_uplift_error < 12
+
+
 def test_uplift_is_not_fooled_by_coupons_on_dearer_categories(spark):
     bed, lamp = 1, 2
     # Product, coupon rule, price, status, number of orders.
@@ -168,8 +218,8 @@ def test_uplift_is_not_fooled_by_coupons_on_dearer_categories(spark):
     result = models.coupon_uplift_estimate(spark, warehouse)
     shown = "coupon_rule_key", "coupon_orders", "mean_traits_matched"
     assert values(result, *shown, "value_uplift", "completion_uplift") == [
-        (7, 40, 4, pytest.approx(50), pytest.approx(0.5 * 30 / 40)),
-        (8, 10, 4, pytest.approx(0), pytest.approx(0)),
+        pytest.approx((7, 40, 3.96, 50, 0.5 * 30 / 40), abs=0.005),
+        pytest.approx((8, 10, 3.99, 0, 0), abs=0.005),
     ]
 
 
