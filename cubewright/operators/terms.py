@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cubewright.milestones import CREATED
-from cubewright.operators.joins import Within, join_on
+from cubewright.operators.joins import Within
 
 START, END = "sub_start_date", "sub_end_date"
 TERMS = ["commission_rate", "subsidy_amount"]
@@ -66,17 +66,57 @@ def terms_in_force(terms: DataFrame, ties: Sequence[str]) -> DataFrame:
     On each date the covering row with the latest start applies. Among rows that start together,
     the greatest values of the `ties` columns win, nulls lowest.
     """
-    claims = _claims(_valid_ranges(terms), ties)
-    cuts = claims.select(
-        "sku", F.explode(F.array("first_day", F.date_add("last_day", 1))).alias(START)
-    ).distinct()
-    pieces = cuts.withColumn(END, _day_before_next_start())
-    winners = (
-        join_on(pieces, claims, ["sku"], "inner", where=Within(START, "first_day", "last_day"))
-        .groupBy("sku", START, END)
-        .agg(F.max_by("terms", "agreed_on").alias("terms"))
+    winners = _winners_at_cuts(_claims(_valid_ranges(terms), ties))
+    pieces = winners.withColumn(END, _day_before_next_start()).where(F.isnotnull("winner"))
+    return _merge_neighbours(pieces.select("sku", START, END, "winner.terms"))
+
+
+def with_run_of_day(days: DataFrame, runs: DataFrame) -> DataFrame:
+    """The `days`, one row per `sku` and creation date, that lie in a run, with that run's columns.
+
+    A SKU's runs must not overlap. Days and runs are sorted together, so none are paired in vain.
+    """
+    others = [name for name in runs.columns if name != "sku"]
+    starts = runs.select("sku", F.col(START).alias(CREATED), F.struct(*others).alias("run"))
+    sweep = Window.partitionBy("sku").orderBy(CREATED, F.isnull("run"))
+    return (
+        days.unionByName(starts, allowMissingColumns=True)
+        .withColumn("latest", F.last("run", ignorenulls=True).over(sweep))
+        .where(F.isnull("run") & (F.col(CREATED) <= F.col(f"latest.{END}")))
+        .select(*days.columns, "latest.*")
+    )
+
+
+def _winners_at_cuts(claims: DataFrame) -> DataFrame:
+    """The latest agreed claim, or null, on each day on which one starts or has just ended.
+
+    As in an interval tree, a claim belongs to the smallest power-of-two block of days that holds
+    it, and so reaches from the block's middle into both halves. Within a half, a running maximum
+    towards the middle gives the best such claim on any day. A day is looked up once for each size
+    of block that its SKU uses, so the work grows with the claims and not with their square.
+    """
+
+    def number(day: str) -> Column:
+        return F.unix_date(day).cast("long") + 2**31
+
+    def event(day: Column, levels: Column, claim: Column) -> Column:
+        return F.struct(day.alias(START), levels.alias("levels"), claim.alias("claim"))
+
+    level = F.length(F.bin(number("first_day").bitwiseXOR(number("last_day")))) - 1
+    levelled = claims.withColumn("level", level).withColumn(
+        "levels", F.collect_set("level").over(Window.partitionBy("sku"))
     )
-    return _merge_neighbours(winners)
+    claim, own_level = F.struct("agreed_on", "terms"), F.array("level")
+    ends = (event(F.col(day), own_level, claim) for day in ("first_day", "last_day"))
+    asked = (F.col("first_day"), F.date_add("last_day", 1))
+    lookups = (event(day, F.col("levels"), F.lit(None)) for day in asked)
+    events = levelled.select("sku", F.inline(F.array(*ends, *lookups)))
+    events = events.withColumn("level", F.explode("levels"))
+    half = F.call_function("shiftright", number(START), F.col("level"))
+    inwards = F.when(half % 2 == 0, number(START)).otherwise(-number(START))
+    best = F.max("claim").over(Window.partitionBy("sku", "level", half).orderBy(inwards))
+    cuts = events.withColumn("best", best).where(F.isnull("claim"))
+    return cuts.groupBy("sku", START).agg(F.max("best").alias("winner"))
 
 
 def _claims(ranges: DataFrame, ties: Sequence[str]) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from cubewright import schemas
 from cubewright.functions.aggregates import or_zero
 from cubewright.milestones import CREATED
-from cubewright.operators.joins import join_on, lookup_join
+from cubewright.operators.joins import lookup_join
 from cubewright.operators.lookups import store_paths
-from cubewright.operators.terms import END, IN_FORCE, START, coverage_depths
+from cubewright.operators.terms import END, START, coverage_depths, with_run_of_day
 from cubewright.schemas import ITEM_KEY, MONEY_TOTAL
 from cubewright.sources.warehouse import Source, open_warehouse
 
@@ -44,7 +44,8 @@ def join_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     depths = coverage_depths(warehouse.dated_terms).withColumnRenamed("depth", "terms_rows")
     items = warehouse.items.join(paths, ITEM_KEY, "left").join(legacy, ITEM_KEY, "left")
     items = lookup_join(items, listings, ["product_key"], skew_of=warehouse.facts)
-    items = lookup_join(items, depths, ["sku"], where=IN_FORCE, skew_of=warehouse.facts)
+    daily_depths = with_run_of_day(warehouse.facts.select("sku", CREATED).distinct(), depths)
+    items = lookup_join(items, daily_depths, ["sku", CREATED], skew_of=warehouse.facts)
 
     factors = ["store_paths", "product_rows", "legacy_rows", "terms_rows"]
     excess = or_zero("price") * (F.col("cube_rows") - 1)
@@ -82,7 +83,7 @@ def terms_coverage_audit(spark: SparkSession, source: Source) -> DataFrame:
     problems = coverage_depths(warehouse.dated_terms).where(F.col("depth") != 1)
     daily_rows = warehouse.facts.groupBy("sku", CREATED).count()
     return (
-        join_on(problems, daily_rows, ["sku"], "left", where=IN_FORCE)
+        problems.unionByName(with_run_of_day(daily_rows, problems), allowMissingColumns=True)
         .groupBy("sku", F.col(START).alias("from_dt"), F.col(END).alias("to_dt"), "depth")
         .agg(
             F.when(F.col("depth") == 0, "gap").otherwise("overlap").alias("problem"),

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cubewright.functions.aggregates import money_total
-from cubewright.milestones import DELIVERED
+from cubewright.milestones import CREATED, DELIVERED
 from cubewright.operators.joins import lookup_join
-from cubewright.operators.terms import IN_FORCE, START, TERMS, terms_in_force
+from cubewright.operators.terms import START, TERMS, terms_in_force, with_run_of_day
 from cubewright.sales.items import dated_sales
 from cubewright.schemas import ITEM_KEY, MONEY_TOTAL
 from cubewright.scratch import materialise
@@ -26,9 +26,10 @@ def seller_commission_settlement(spark: SparkSession, source: Source) -> DataFra
     per_item = warehouse.legacy_terms.groupBy(F.col("id").alias(ITEM_KEY)).agg(
         F.max(F.struct(*TERMS)).alias("item_terms")
     )
-    per_sku = materialise(terms_in_force(warehouse.dated_terms, ties=TERMS), "terms")
+    days = dated_sales(warehouse.facts).select("sku", CREATED).distinct()
+    per_day = with_run_of_day(days, terms_in_force(warehouse.dated_terms, ties=TERMS))
     sales = dated_sales(warehouse.items).join(per_item, ITEM_KEY, "left")
-    sales = lookup_join(sales, per_sku, ["sku"], where=IN_FORCE, skew_of=warehouse.facts)
+    sales = lookup_join(sales, materialise(per_day, "terms"), days.columns, skew_of=warehouse.facts)
     terms = F.coalesce("item_terms", F.when(F.col(START).isNotNull(), F.struct(*TERMS)))
     return sales.groupBy("seller_key", "sales_month").agg(
         F.count("*").alias("sold_items"),

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from cubewright.operators.joins import Within, fanout_join, fits_broadcast, join_on, lookup_join
 from cubewright.operators.ordering import BlockWindow
 from cubewright.operators.subtotals import all_subsets, subtotals
-from cubewright.operators.terms import END, TERMS, coverage_depths, terms_in_force
+from cubewright.operators.terms import END, TERMS, coverage_depths, terms_in_force, with_run_of_day
 from cubewright.schemas import DATED_TERMS, SCHEMAS
 from cubewright.session import session_settings
-from tests.support import assert_same_rows, frame, values
+from tests.support import assert_same_rows, frame, physical_plan, values
 
 
 def largest_share(rows):
@@ -157,3 +157,19 @@ def test_terms_in_force_agree_with_choosing_day_by_day(spark, ranges, ties):
 
     expected = runs_day_by_day(ranges, lambda rows: max(rows, key=strength)[3:] if rows else None)
     assert values(terms_in_force(frame(spark, DATED_TERMS, ranges), ties)) == expected
+
+
+@pytest.mark.parametrize("last_day, n_runs", [("2900000", 30_000), ("60000 - id", 59_999)])
+def test_very_many_ranges_of_one_sku_are_never_paired_up(spark, last_day, n_runs):
+    terms = spark.range(30_000).selectExpr(
+        "'hot' AS sku",
+        "date_from_unix_date(int(id)) AS sub_start_date",
+        f"date_from_unix_date(int({last_day})) AS sub_end_date",
+        "0.1 AS commission_rate",
+        "id AS subsidy_amount",
+    )
+    runs = terms_in_force(terms, TERMS)
+    days = terms.selectExpr("sku", "sub_start_date AS item_created_at_dt", "subsidy_amount AS due")
+    located = with_run_of_day(days, runs)
+    assert "Join" not in physical_plan(located)
+    assert (runs.count(), located.where("due = subsidy_amount").count()) == (n_runs, 30_000)
