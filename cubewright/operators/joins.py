@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from functools import reduce
+from itertools import count, starmap
 from operator import and_
 from typing import NamedTuple
 
@@ -30,6 +31,19 @@ class Within(NamedTuple):
         return F.col(self.value).between(F.col(self.first), F.col(self.last))
 
 
+class Lookup(NamedTuple):
+    """A table to look rows up in by equal `keys`, and by a range if there is one.
+
+    `like` names a frame with about the same keys that is cheaper to count.
+    """
+
+    table: DataFrame
+    keys: Sequence[str]
+    where: Within | None = None
+    nulls_match: bool = False
+    like: DataFrame | None = None
+
+
 def _sql_settings(rows: DataFrame):
     """The session's settings with units and fallbacks resolved, unlike in `spark.conf`."""
     return rows.sparkSession._jsparkSession.sessionState().conf()
@@ -86,7 +100,8 @@ def lookup_join(
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     if not fits_broadcast(lookup):
         salting = _Salting(rows, keys)
-        if hot := salting.hot_keys(rows if skew_of is None else skew_of):
+        (hot,) = _hot_keys([(rows if skew_of is None else skew_of, [salting.key])])
+        if hot:
             rows, lookup = salting.apply(rows, deal=hot), salting.apply(lookup, copy=hot)
             keys = [*keys, _SALT]
     return join_on(rows, lookup, keys, how, where=where, nulls_match=nulls_match).drop(_SALT)
@@ -101,20 +116,65 @@ def fanout_join(
     nulls_match: bool = False,
     skew_of: DataFrame | None = None,
 ) -> DataFrame:
-    """A left `lookup_join` to a lookup that may have hot keys of its own.
+    """A left `lookup_join` to a lookup that may have hot keys of its own."""
+    return fanout_joins(rows, [Lookup(lookup, keys, where, nulls_match)], skew_of)
 
-    The lookup rows of such a key are dealt out, and its `rows` are copied. A copy without a match
-    must not come out as unmatched, since another copy may have one. So one extra copy meets the
-    key's distinct ranges, and stands for the row only if it matches none of them.
+
+def fanout_joins(
+    rows: DataFrame, lookups: Sequence[Lookup], skew_of: DataFrame | None = None
+) -> DataFrame:
+    """A `fanout_join` to each lookup in turn. One count finds the hot keys of all large ones."""
+    large = {
+        number: _Salting(rows, lookup.keys).key
+        for number, lookup in enumerate(lookups)
+        if not fits_broadcast(lookup.table)
+    }
+    sides = [(rows if skew_of is None else skew_of, list(large.values()))]
+    for number, key in large.items():
+        table, keys, _, nulls_match, like = lookups[number]
+        counted = table if like is None else like
+        sides.append((counted if nulls_match else counted.dropna(subset=keys), [key]))
+    found = _hot_keys(sides) if large else []
+    hot, crowded = dict(zip(large, found)), dict(zip(large, found[len(large) :]))
+    for number, lookup in enumerate(lookups):
+        rows = _salted_left_join(rows, lookup, hot.get(number, set()), crowded.get(number, set()))
+    return rows
+
+
+def _hot_keys(sides: Sequence[tuple[DataFrame, Sequence[Column]]]) -> list[set[int]]:
+    """For each key of each side, the values that alone fill over half a task.
+
+    Each side is read once, and each key has fewer such values than twice the number of tasks.
     """
-    if fits_broadcast(lookup):
-        return join_on(rows, lookup, keys, "left", where=where, nulls_match=nulls_match)
-    salting = _Salting(rows, keys)
-    hot = salting.hot_keys(rows if skew_of is None else skew_of)
-    crowded = salting.hot_keys(lookup if nulls_match else lookup.dropna(subset=keys)) - hot
+    tasks, numbers = _sql_settings(sides[0][0]).numShufflePartitions(), count()
+
+    def numbered(side: DataFrame, keys: Sequence[Column]) -> DataFrame:
+        each = (F.struct(F.lit(next(numbers)).alias("key"), key.alias("value")) for key in keys)
+        return side.select(F.inline(F.array(*each)))
+
+    counts = reduce(DataFrame.union, starmap(numbered, sides)).groupBy("key", "value").count()
+    hot: list[set[int]] = [set() for _ in range(next(numbers))]
+    totals = F.broadcast(counts.groupBy("key").agg(F.sum("count").alias("total")))
+    is_hot = F.col("count") > F.greatest(F.col("total") / (2 * tasks), F.lit(tasks))
+    for row in counts.join(totals, "key").where(is_hot).collect():
+        hot[row.key].add(row.value)
+    return hot
+
+
+def _salted_left_join(
+    rows: DataFrame, target: Lookup, hot: set[int], crowded: set[int]
+) -> DataFrame:
+    """Deal out the `rows` of `hot` keys and the lookup rows of `crowded` ones, and copy the others.
+
+    A copied row without a match must not come out as unmatched, since another copy may have one. So
+    one extra copy meets the key's distinct ranges, and stands for the row only if it matches none.
+    """
+    lookup, keys, where, nulls_match, _ = target
+    crowded = crowded - hot
     if not hot and not crowded:
         return join_on(rows, lookup, keys, "left", where=where, nulls_match=nulls_match)
 
+    salting = _Salting(rows, keys)
     is_crowded, extra_salt = salting.is_among(crowded), salting.tasks
     ranges = (where.first, where.last) if where else ()
     witnesses = lookup.where(is_crowded).select(*keys, *ranges).distinct()
@@ -134,21 +194,15 @@ def fanout_join(
 
 
 class _Salting:
-    """Finds the hot keys of one join, by their hashes, and salts its sides."""
+    """Salts the sides of one join. Its hot keys are known by their hashes."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.tasks = _sql_settings(rows).numShufflePartitions()
-        self._key = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-
-    def hot_keys(self, side: DataFrame) -> set[int]:
-        """The keys that alone fill over half a task. There are fewer than `2 * tasks` of them."""
-        counts = side.groupBy(self._key.alias("key")).count()
-        half_a_task = counts.agg(F.sum("count") / (2 * self.tasks)).scalar()
-        hot = counts.where(F.col("count") > F.greatest(half_a_task, F.lit(self.tasks)))
-        return {row.key for row in hot.collect()}
+        types = rows.select(*keys).schema
+        self.key = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in types))
 
     def is_among(self, keys: Collection[int]) -> Column:
-        return self._key.isin(sorted(keys))
+        return self.key.isin(sorted(keys))
 
     def apply(
         self,

@@ -11,23 +11,21 @@ from pyspark.sql import functions as F
 
 from cubewright.identifiers import quoted
 from cubewright.milestones import CREATED
-from cubewright.operators.joins import fanout_join, fits_broadcast, lookup_join
-from cubewright.operators.terms import IN_FORCE
-from cubewright.schemas import APP_ITEMS, DATED_TERMS, ITEM_KEY, LEGACY_TERMS, PRODUCTS
-from cubewright.scratch import materialise
+from cubewright.operators.joins import (
+    Lookup,
+    fanout_join,
+    fanout_joins,
+    fits_broadcast,
+    join_on,
+    lookup_join,
+)
+from cubewright.operators.terms import END, IN_FORCE, START
+from cubewright.schemas import ITEM_KEY
 from cubewright.sources.warehouse import Warehouse
 
 # The fact columns that decide which lookup rows an item matches.
 _MATCH_COLUMNS = [ITEM_KEY, "product_key", "sku", CREATED]
 
-# The lookups that grow with the business, with their key and the fact column that it matches.
-_GROWING_LOOKUPS = {
-    APP_ITEMS: ("item_key", ITEM_KEY),
-    LEGACY_TERMS: ("id", ITEM_KEY),
-    DATED_TERMS: ("sku", "sku"),
-    PRODUCTS: ("product_key", "product_key"),
-}
-
 
 def join_app_items(rows: DataFrame, app_items: DataFrame) -> DataFrame:
     """Add `client_key`, the in-store app account that placed the item."""
@@ -36,12 +34,12 @@ def join_app_items(rows: DataFrame, app_items: DataFrame) -> DataFrame:
 
 def join_employees(rows: DataFrame, employees: DataFrame) -> DataFrame:
     """Add `store_key`, the store of the employee who owns `client_key`."""
-    return lookup_join(rows, employees, ["client_key"])
+    return join_on(rows, employees, ["client_key"], "left")
 
 
 def join_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
     """Add `store_name`, and `in_store`, which tells a nameless store from an unknown one."""
-    return lookup_join(rows, stores.withColumn("in_store", F.lit(True)), ["store_key"])
+    return join_on(rows, stores.withColumn("in_store", F.lit(True)), ["store_key"], "left")
 
 
 def join_store_path(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -78,44 +76,29 @@ def join_dated_terms(
 
 
 def join_all_lookups(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Apply all six lookups while shuffling the wide fact rows at most once.
+    """Add the store and product columns in one lazy plan. The terms only repeat rows.
 
-    When more than one lookup is too large to broadcast, the matches are worked out on the four
-    deciding columns alone, stored, and attached to the wide rows in a single join. For a small run
-    that join is a broadcast, and the large lookups are only scanned, not shuffled.
+    Lookups within the broadcast limit move no fact row. Beyond it, the store path is resolved on
+    the lookup's side, and the two lookups by item share one shuffle.
     """
     # Rows this wide are copied field by field in every join, but a struct is copied as one block.
     riding = ", ".join(quoted(name) for name in facts.columns if name not in _MATCH_COLUMNS)
     packed = facts.selectExpr(*_MATCH_COLUMNS, f"struct({riding}) AS _packed")
-    large = [name for name in _GROWING_LOOKUPS if not fits_broadcast(warehouse.table(name))]
-    if len(large) <= 1:
-        joined = _join_in_turn(packed, warehouse)
+    lookups = [
+        Lookup(warehouse.legacy_terms.select(F.col("id").alias(ITEM_KEY)), [ITEM_KEY]),
+        Lookup(warehouse.dated_terms.select("sku", START, END), ["sku"], IN_FORCE),
+        Lookup(warehouse.products, ["product_key"]),
+    ]
+    if fits_broadcast(warehouse.app_items):
+        # Spark cannot tell that the three small tables are still small when joined.
+        packed = join_store_path(packed, warehouse)
     else:
-        keys = materialise(facts.select(*_MATCH_COLUMNS).distinct(), "match-keys")
-        if fits_broadcast(keys):
-            warehouse = warehouse.with_tables({n: _rows_for(keys, warehouse, n) for n in large})
-        matches = materialise(_join_in_turn(keys, warehouse), "matches")
-        joined = fanout_join(packed, matches, _MATCH_COLUMNS, nulls_match=True)
-    return joined.select("*", "_packed.*").drop("_packed")
-
-
-def _rows_for(keys: DataFrame, warehouse: Warehouse, lookup: str) -> DataFrame:
-    column, fact_column = _GROWING_LOOKUPS[lookup]
-    used = keys.select(F.col(fact_column).alias(column)).distinct()
-    return materialise(warehouse.table(lookup).join(used, column, "left_semi"), lookup)
-
-
-def _join_in_turn(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the store and product columns. The terms only decide how often a row appears.
-
-    Hot keys are counted on `rows`. Should one lookup multiply a key into a hot key of the next
-    join, adaptive execution splits that join.
-    """
-    joined = join_store_path(rows, warehouse)
-    joined = join_legacy_terms(joined, warehouse.legacy_terms, skew_of=rows)
-    joined = join_dated_terms(joined, warehouse.dated_terms, skew_of=rows)
-    joined = join_products(joined, warehouse.products, skew_of=rows)
-    return joined.select(*rows.columns, "store_name", "in_store", *warehouse.products.columns[1:])
+        paths, claims = (
+            rows.withColumnRenamed("item_key", ITEM_KEY)
+            for rows in (store_paths(warehouse), warehouse.app_items)
+        )
+        lookups.insert(0, Lookup(paths, [ITEM_KEY], like=claims))
+    return fanout_joins(packed, lookups, skew_of=facts).select("*", "_packed.*").drop("_packed")
 
 
 def with_category(items: DataFrame, warehouse: Warehouse) -> DataFrame:

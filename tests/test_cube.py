@@ -5,16 +5,19 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from cubewright import MarketPolicy, plans
+from cubewright import MarketPolicy, plans, scratch
+from cubewright.operators import joins
 from cubewright.operators.items import latest_items
-from cubewright.operators.joins import fits_broadcast
 from cubewright.plans.durations import DURATIONS
 from cubewright.plans.layout import CLASSIFIED, COPIED, CUBE_SCHEMA
+from cubewright.schemas import FACTS
 from cubewright.session import session_settings
 from cubewright.sources.warehouse import open_warehouse
-from cubewright.windows import BACKFILL, DAILY
+from cubewright.windows import BACKFILL
 from tests.support import (
+    AS_IF_LARGE,
     assert_same_rows,
     data_folder,
     fact,
@@ -41,6 +44,35 @@ def test_the_cube_has_its_declared_columns(spark):
     assert cube.dtypes[132] == ("rts_to_today_wk", "double")
 
 
+def test_every_renamed_column_comes_from_its_own_source(spark):
+    # Fact column, cube column, and a value that no other column has.
+    renames = [
+        ("item_created_at_dt", "creation_date", date(2023, 1, 1)),
+        ("item_created_at_dt", "creation_date_dt", date(2023, 1, 1)),
+        ("item_created_at_ts", "creation_time", datetime(2023, 1, 1, 1)),
+        ("sla_max_days", "customer_sla", 9),
+        ("seller_key", "seller_id", 77),
+        ("seller_name_eg", "seller_name", "Oak & Co"),
+        ("first_del_status_dt", "first_deliver_date", date(2023, 1, 2)),
+        ("first_del_status_time", "first_deliver_time", datetime(2023, 1, 2, 2)),
+        ("first_del_status_agent", "first_deliver_agent", "first courier"),
+        ("last_del_status_dt", "last_deliver_date", date(2023, 1, 3)),
+        ("last_del_status_time", "last_deliver_time", datetime(2023, 1, 3, 3)),
+        ("last_del_status_agent", "last_deliver_agent", "last courier"),
+        ("last_rej_status_dt", "last_reject_date", date(2023, 1, 4)),
+        ("last_rej_status_time", "last_reject_time", datetime(2023, 1, 4, 4)),
+        ("last_rej_status_agent", "last_reject_agent", "rejecter"),
+        ("last_can_status_dt", "last_cancel_date", date(2023, 1, 5)),
+        ("last_can_status_time", "last_cancel_time", datetime(2023, 1, 5, 5)),
+        ("last_can_status_agent", "last_cancel_agent", "canceller"),
+    ]
+    sources, columns, expected = zip(*renames)
+    case = {"product_key": 1, **dict(zip(sources, expected))}
+    levels = "commercial_subcat", "commercial_sub_subcat"
+    found = cube_values(spark, [case], *columns, *levels, product=[(1, "Beds", "Cots", "Folding")])
+    assert found == [(*expected, "Cots", "Folding")]
+
+
 def test_only_the_lower_bound_selects_rows(spark):
     updates = ["2022-12-31 23:59:59", "2023-01-01 00:00:00", "2023-06-02 00:00:00", None]
     kept = cube_values(spark, [{"updated": time} for time in updates], "item_updated_at_dt")
@@ -163,23 +195,27 @@ def test_small_lookups_need_no_shuffle_and_the_date_reaches_the_scan(spark):
     assert "hashpartitioning" not in plan
 
 
-def test_large_lookups_shuffle_the_wide_rows_once(spark, as_if_large):
-    plan = physical_plan(plans.sales_cube(spark, data_folder("sf0.001")))
-    above_the_wide_scan = plan[: plan.index("FileScan")]
-    assert "AS _packed" in above_the_wide_scan
-    assert above_the_wide_scan.count("Exchange") == 1
-
-
-def test_a_small_run_against_large_lookups_needs_no_shuffle(spark):
-    folder = data_folder("sf0.1")
-    last_hours = replace(DAILY, since=DAILY.as_of)
-    expected = plans.sales_cube(spark, folder, last_hours)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "25000"}):
-        warehouse = open_warehouse(spark, folder)
-        assert not fits_broadcast(warehouse.products) and not fits_broadcast(warehouse.app_items)
-        cube = plans.sales_cube(spark, warehouse, last_hours)
-        assert "hashpartitioning" not in physical_plan(cube)
+def test_large_lookups_need_one_count_no_scratch_space_and_give_the_same_rows(spark, monkeypatch):
+    folder, counts, count = data_folder("sf0.001"), [], joins._hot_keys
+    expected = plans.sales_cube(spark, folder).toArrow()
+    monkeypatch.setattr(scratch, "TemporaryFolder", None)
+    monkeypatch.setattr(joins, "_hot_keys", lambda sides: counts.append(sides) or count(sides))
+    with session_settings(spark, AS_IF_LARGE):
+        cube = plans.sales_cube(spark, folder)
+        plan = physical_plan(cube)
         assert_same_rows(cube, expected)
+    assert len(counts) == 1
+    assert plan[: plan.index("FileScan")].count("Exchange hashpartitioning(sales_item_key") == 1
+
+
+def test_a_hot_sku_and_product_are_spread_over_the_tasks(spark, as_if_large):
+    warehouse = open_warehouse(spark, data_folder("sf0.001"))
+    hot = warehouse.facts.withColumns({"sku": F.lit("A"), "product_key": F.lit(1)})
+    facts = scratch.materialise(hot, "facts").repartition(8)
+    cube = plans.sales_cube(spark, warehouse.with_tables({FACTS: facts}))
+    cube = cube.select(F.spark_partition_id().alias("task"), "commercial_cat")
+    assert re.search(r"hashpartitioning\(_other_sku#\w+, _other__salt", physical_plan(cube))
+    assert len(set(values(cube, "task"))) > 1
 
 
 def test_unused_columns_are_not_read(spark):
