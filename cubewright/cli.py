@@ -17,12 +17,15 @@ from cubewright.functions.rules import MarketPolicy
 from cubewright.jobs import staging
 from cubewright.jobs.database import database_warehouse, extract_query, run_database_load
 from cubewright.jobs.publishing import publish
+from cubewright.jobs.restatement import restate
 from cubewright.jobs.workspace import CUBE_TABLE, STAGE_TABLE, Workspace
 from cubewright.plans import sales_cube, sql_over_frames
+from cubewright.quality.reconciliation import reconcile
 from cubewright.registry import QUERIES
 from cubewright.schemas import APP_ITEMS, FACTS
 from cubewright.session import build_session
 from cubewright.sinks import FolderTable
+from cubewright.sinks.upsert import ITEMS_PER_RANGE
 from cubewright.sources.database import Database
 from cubewright.sources.warehouse import Warehouse
 from cubewright.windows import DEFAULT_FROM, DEFAULT_TO, RunWindow
@@ -42,14 +45,10 @@ def _policy(path: str) -> MarketPolicy:
 
 def _warehouse(spark: SparkSession, options: Options, only: RunWindow | None = None) -> Warehouse:
     if options.database:
-        warehouse = database_warehouse(spark, options.database, only, options.policy)
-    elif options.namespace:
-        warehouse = Warehouse.in_catalog(spark, options.namespace, options.policy)
-    else:
-        warehouse = Warehouse.in_folder(spark, options.source, options.policy)
-    if options.items:
-        return warehouse.with_stored_items(FolderTable(spark, options.items).read())
-    return warehouse
+        return database_warehouse(spark, options.database, only, options.policy)
+    if options.namespace:
+        return Warehouse.in_catalog(spark, options.namespace, options.policy)
+    return Warehouse.in_folder(spark, options.source, options.policy)
 
 
 def _deliver(result: DataFrame, options: Options) -> None:
@@ -62,9 +61,10 @@ def _deliver(result: DataFrame, options: Options) -> None:
 def _load(spark: SparkSession, options: Options) -> None:
     """Compute the cube rows of a run window and load them into the stage."""
     workspace = Workspace(spark, options.output)
-    stage, cube = workspace.stage(options.run_name), workspace.cube()
     load = staging.bulk_load_stage if options.bulk else staging.load_stage
     warehouse = _warehouse(spark, options, only=options.window)
+    stage = workspace.stage(options.run_name)
+    cube = workspace.cube(warehouse, options.items_per_range)
     load(sales_cube(spark, warehouse, options.window), stage, cube)
     if options.publish:
         publish(stage, cube)
@@ -76,6 +76,24 @@ def _publish(spark: SparkSession, options: Options) -> None:
     publish(workspace.stage(options.run_name), workspace.cube())
 
 
+def _restate(spark: SparkSession, options: Options) -> None:
+    """Correct the published cube's items that late or changed lookups affect."""
+    cube = Workspace(spark, options.output).table(CUBE_TABLE)
+    print(f"restated {restate(cube, _warehouse(spark, options), options.window)} items")
+
+
+def _reconcile(spark: SparkSession, options: Options) -> None:
+    """Compare the published cube with its sources, day by day."""
+    cube = Workspace(spark, options.output).table(CUBE_TABLE).read()
+    _deliver(reconcile(cube, _warehouse(spark, options), options.window), options)
+
+
+def _unused(spark: SparkSession, options: Options) -> None:
+    """List a stored table's superseded folders, for a retention job to remove."""
+    for folder in FolderTable(spark, options.table).unused_folders():
+        print(folder)
+
+
 def _database_load(spark: SparkSession, options: Options) -> None:
     """Run the cube job with its inputs and its stage in one SQL database."""
     run_database_load(
@@ -108,7 +126,10 @@ def _run(spark: SparkSession, options: Options) -> None:
     query, window = QUERIES[options.name], options.window
     offered = {"window": window, "output": options.output, **vars(window), **options.arguments}
     taken = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
-    _deliver(query(spark, _warehouse(spark, options), **taken), options)
+    warehouse = _warehouse(spark, options)
+    if options.items:
+        warehouse = warehouse.with_stored_items(FolderTable(spark, options.items).read())
+    _deliver(query(spark, warehouse, **taken), options)
 
 
 def _sql(spark: SparkSession, options: Options) -> None:
@@ -165,7 +186,6 @@ def _parser() -> argparse.ArgumentParser:
     place.add_argument("--source", help="folder of Parquet tables")
     place.add_argument("--namespace", help="database of the Spark catalog")
     place.add_argument("--database", type=_database, help=connection_help)
-    inputs.add_argument("--items", help="folder of a current_items table for reports to read")
 
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--database", type=_database, required=True, help=connection_help)
@@ -181,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the names that `run` takes.")
 
     def command(name: str, action: Callable, *shared: argparse.ArgumentParser):
-        added = commands.add_parser(name, parents=shared, help=action.__doc__)
+        added = commands.add_parser(name, parents=shared, help=action.__doc__, allow_abbrev=False)
         added.set_defaults(action=action)
         return added
 
@@ -189,8 +209,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--run-name", help="use a stage of this run's own, so that runs may overlap")
     load.add_argument("--bulk", action="store_true", help="load through delimited text files")
     load.add_argument("--publish", action="store_true", help="then merge the stage into the cube")
+    load.add_argument(
+        "--items-per-range", type=int, default=ITEMS_PER_RANGE, help="partition size of a new cube"
+    )
 
     command("publish", _publish, output).add_argument("--run-name", help="whose stage to publish")
+    command("restate", _restate, inputs, dates, output)
+    command("reconcile", _reconcile, inputs, dates, output, result)
 
     database_load = command("database-load", _database_load, database, dates)
     database_load.add_argument("--stage", default=STAGE_TABLE)
@@ -202,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, inputs, dates, result)
     run.add_argument("name", choices=QUERIES, metavar="name")
+    run.add_argument("--items", help="folder of a current_items table for reports to read")
     run.add_argument("--output", help="folder for the tables of a job; default: scratch space")
     run.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="a number or an ISO date"
@@ -212,6 +238,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--input", action="append", default=[], metavar="ALIAS=TABLE")
 
     command("read", _read, result).add_argument("table", help="the table's folder")
+    command("unused", _unused).add_argument("table", help="the table's folder")
 
     stream = command("stream", _stream, inputs, dates, output)
     stream.add_argument("name", choices=STREAMS)

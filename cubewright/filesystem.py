@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from copy import copy
 from threading import Lock
 from uuid import uuid4
 
@@ -44,6 +45,30 @@ class SharedPath:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def subfolders(self, depth: int) -> list[str]:
+        """The relative paths of the entries that lie exactly `depth` levels down."""
+        if depth == 1:
+            return self.names()
+        return [
+            f"{name}/{below}"
+            for name in self.names()
+            for below in (self / name).subfolders(depth - 1)
+        ]
+
+    def rename(self, target: SharedPath) -> None:
+        """Give this file or folder another path. Raises `FileExistsError` if that one is taken."""
+        no_overwrite = self._spark.sparkContext._gateway.new_array(
+            self._hadoop("Options$Rename"), 0
+        )
+        context = self._hadoop("FileContext").getFileContext(self._path.toUri(), self._conf)
+        try:
+            with _RENAMING:
+                context.rename(self._path, target._path, no_overwrite)
+        except Py4JJavaError as error:
+            if target.exists():
+                raise FileExistsError(str(target)) from error
+            raise
+
     def read_text(self) -> str:
         return self.read_bytes().decode()
 
@@ -59,34 +84,45 @@ class SharedPath:
 
     def create_bytes(self, content: bytes) -> None:
         """Make the file appear whole or not at all. Raises `FileExistsError` if it is there."""
-        draft = self._hadoop("Path")(self._path.getParent(), f"_draft-{uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = SharedPath(self._spark, f"{self._uri.rpartition('/')[0]}/_draft-{uuid4().hex}")
+        stream = self._fs.create(draft._path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        no_overwrite = self._spark.sparkContext._gateway.new_array(
-            self._hadoop("Options$Rename"), 0
-        )
-        context = self._hadoop("FileContext").getFileContext(self._path.toUri(), self._conf)
-        try:
-            with _RENAMING:
-                context.rename(draft, self._path, no_overwrite)
-        except Py4JJavaError as error:
-            if self.exists():
-                raise FileExistsError(str(self)) from error
-            raise
+        draft.rename(self)
 
 
-class TemporaryFolder(SharedPath):
-    """A new, uniquely named folder under `parent`. It is the only kind of path ever removed."""
+class NewFolder(SharedPath):
+    """A uniquely named folder that this run makes under `parent`. No other path is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        self._name = f"{label}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self._name}")
+
+    def parts(self, depth: int) -> dict[str, NewFolder]:
+        """What has been written `depth` levels down in this folder, by its path from the parent."""
+        if depth == 0:
+            return {self._name: self}
+        return {f"{self._name}/{below}": self._part(below) for below in self.subfolders(depth)}
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def _part(self, below: str) -> NewFolder:
+        part = copy(self)
+        SharedPath.__init__(part, self._spark, f"{self}/{below}")
+        return part
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, parent, label)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        """Remove the folder now instead of when the application ends."""
-        self._fs.delete(self._path, True)
+        super().remove()
         self._fs.cancelDeleteOnExit(self._path)

@@ -13,7 +13,8 @@ def as_column(value: Column | str) -> Column:
 
 
 def or_zero(amount: Column | str) -> Column:
-    return F.coalesce(amount, F.lit(0))
+    # The narrowest zero leaves the amount its own type.
+    return F.coalesce(amount, F.lit(0).cast("tinyint"))
 
 
 def money_total(amount: Column | str, where: Column | None = None) -> Column:

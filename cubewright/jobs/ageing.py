@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cubewright.functions.business_days import BusinessCalendar
 from cubewright.functions.dates import clock_stamp
-from cubewright.jobs.workspace import Workspace
+from cubewright.jobs.workspace import FINISHED, IS_FINISHED, Workspace
 from cubewright.plans.cube import build_cube
 from cubewright.plans.durations import AGES, CREATED, age_expressions
 from cubewright.plans.layout import CUBE_COLUMNS
@@ -26,17 +26,18 @@ AGEING_COLUMNS = [
 def refresh_ages(cube: FolderTable, calendar: BusinessCalendar, clock: datetime) -> None:
     """Age the cube's unfinished rows to the date of `clock`, from their own milestone dates.
 
-    A row is unfinished until it is delivered, rejected or canceled. Files without such rows are
-    left alone. The change is atomic, and repeating it changes nothing more.
+    A row is unfinished until it is delivered, rejected or canceled. The partitions of finished
+    rows are not opened. The change is atomic, and repeating it changes nothing more.
     """
-    unfinished = F.coalesce("last_deliver_date", "last_reject_date", "last_cancel_date").isNull()
+    unfinished = ~F.expr(IS_FINISHED)
     fresh = {name: F.expr(age) for name, age in age_expressions(calendar, clock.date()).items()}
     fresh["last_refresh_time"] = clock_stamp(clock)
     updates = {name: F.when(unfinished, new).otherwise(F.col(name)) for name, new in fresh.items()}
-    cube.rewrite(
-        affected=lambda rows: rows.where(unfinished),
-        change=lambda rows: rows.withColumn(CREATED, F.col("creation_date")).withColumns(updates),
+    cube.update(
+        {FINISHED: ["false"]},
+        lambda rows: rows.withColumn(CREATED, F.col("creation_date")).withColumns(updates),
     )
+    cube.expire()
 
 
 def cube_ageing_refresh(
@@ -50,7 +51,8 @@ def cube_ageing_refresh(
 
     A cube that is still empty first gets the rows of `window`.
     """
-    warehouse, cube = open_warehouse(spark, source), Workspace(spark, output).cube()
+    warehouse = open_warehouse(spark, source)
+    cube = Workspace(spark, output).cube(warehouse)
     if cube.read().isEmpty():
         cube.append(build_cube(warehouse.facts, warehouse, window))
     refresh_ages(cube, warehouse.calendar, clock)

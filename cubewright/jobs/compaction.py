@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubewright.functions.dates import month_start
 from cubewright.jobs.workspace import Workspace
 from cubewright.milestones import DELIVERED
 from cubewright.operators.items import latest_items, updated_between
@@ -16,33 +15,27 @@ from cubewright.schemas import ITEM_KEY, UPDATED_AT, UPDATED_ON
 from cubewright.sinks import FolderTable
 from cubewright.sources.warehouse import Source, open_warehouse
 
-_MONTH = "updated_month"
+_MONTH, _UNDATED = "updated_month", "undated"
 
 
 def compact_facts(facts: DataFrame, table: FolderTable) -> None:
     """Replace `table` by every item's latest state, with its numbers of rows and of states.
 
-    The table is partitioned by update month, and its files are clustered and sorted by update day.
-    Items without an update date get a partition of their own.
+    The table is partitioned by update month. Items without an update date get their own partition.
     """
     states = facts.groupBy(ITEM_KEY, UPDATED_AT).count()
     counts = states.groupBy(ITEM_KEY).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("state_count")
     )
-    compacted = (
-        latest_items(facts)
-        .join(counts, ITEM_KEY)
-        .hint("rebalance", UPDATED_ON)
-        .withColumn(_MONTH, month_start(UPDATED_ON))
-        .sortWithinPartitions(_MONTH, UPDATED_ON)
-    )
-    table.replace(compacted, partition_by=[_MONTH])
+    month = f"coalesce(string(year({UPDATED_ON}) * 100 + month({UPDATED_ON})), '{_UNDATED}')"
+    table.replace(latest_items(facts).join(counts, ITEM_KEY), partition_by={_MONTH: month})
 
 
 def items_updated_since(table: FolderTable, since: date) -> DataFrame:
     """Read recent items from a compacted table without opening the older months."""
-    recent_months = table.read().where(F.col(_MONTH) >= since.replace(day=1))
-    return updated_between(recent_months, since).drop(_MONTH)
+    months = table.partition_values(_MONTH) - {_UNDATED}
+    recent = {month for month in months if int(month) >= since.year * 100 + since.month}
+    return updated_between(table.read({_MONTH: recent}), since)
 
 
 def current_items(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -32,8 +32,8 @@ APPENDED_PERIODS = ((BACKFILL.since, BACKFILL.as_of), (BACKFILL.as_of, date(2023
 def _loaded_stage(
     spark: SparkSession, source: Source, window: RunWindow, workspace: Workspace
 ) -> FolderTable:
-    stage = workspace.stage()
-    staging.run_load(open_warehouse(spark, source), window, stage, workspace.cube())
+    warehouse, stage = open_warehouse(spark, source), workspace.stage()
+    staging.load_stage(sales_cube(spark, warehouse, window), stage, workspace.cube(warehouse))
     return stage
 
 
@@ -55,11 +55,11 @@ def sales_cube_concurrent_runs(
     spark: SparkSession, source: Source, window: RunWindow = BACKFILL, output: str | None = None
 ) -> DataFrame:
     """Run the backfill of `window` and that day's daily load at once, each into its own stage."""
-    workspace = Workspace(spark, output)
+    warehouse, workspace = open_warehouse(spark, source), Workspace(spark, output)
     runs = {"backfill": window, "daily": RunWindow.daily(window.clock)}
     stages = {name: workspace.stage(name) for name in runs}
     loads = [(runs[name], stage) for name, stage in stages.items()]
-    staging.run_loads_together(open_warehouse(spark, source), loads, workspace.cube())
+    staging.run_loads_together(warehouse, loads, workspace.cube(warehouse))
     digests = (
         stage.read().select(F.lit(name).alias("run_name"), *DIGEST_COLUMNS)
         for name, stage in stages.items()
@@ -78,10 +78,10 @@ def stage_load(
 
     A stage in scratch space gets a new name by default, so that it cannot displace a lasting one.
     """
-    workspace = Workspace(spark, output)
+    warehouse, workspace = open_warehouse(spark, source), Workspace(spark, output)
     name = table or (STAGE_TABLE if output else f"{STAGE_TABLE}_{uuid4().hex}")
     stage = CatalogTable(spark, name, f"{workspace.folder}/catalog")
-    staging.run_load(open_warehouse(spark, source), window, stage, workspace.cube())
+    staging.run_load(warehouse, window, stage, workspace.cube(warehouse))
     return stage.read()
 
 
@@ -89,9 +89,9 @@ def stage_bulk_load(
     spark: SparkSession, source: Source, window: RunWindow = BACKFILL, output: str | None = None
 ) -> DataFrame:
     """Load the stage through delimited text files, as a warehouse's bulk loader would."""
-    workspace = Workspace(spark, output)
+    warehouse, workspace = open_warehouse(spark, source), Workspace(spark, output)
     stage = workspace.stage()
-    staging.bulk_load_stage(sales_cube(spark, source, window), stage, workspace.cube())
+    staging.bulk_load_stage(sales_cube(spark, warehouse, window), stage, workspace.cube(warehouse))
     return stage.read().select(*FRAGILE_COLUMNS)
 
 

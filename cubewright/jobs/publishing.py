@@ -13,7 +13,9 @@ from cubewright.plans.cube import build_cube
 from cubewright.plans.layout import DIGEST_COLUMNS
 from cubewright.retries import retry
 from cubewright.schemas import ITEM_KEY
+from cubewright.scratch import scratch_scope
 from cubewright.sinks import ConcurrentWriteError, FolderTable, Table
+from cubewright.sinks.upsert import upsert
 from cubewright.sources.warehouse import Source, Warehouse, open_warehouse
 from cubewright.windows import BACKFILL, DEFAULT_CLOCK, RunWindow
 
@@ -30,11 +32,14 @@ _DAY = timedelta(days=1)
 def publish(stage: Table, cube: FolderTable, **notes: str) -> None:
     """Replace all cube rows of every staged item by its stage rows, and keep the other items.
 
-    Only the files that hold a staged item are rewritten. The change is atomic, and publishing the
-    same stage again changes nothing. If another run publishes first, this one merges on top of it.
+    Only the key ranges that hold a staged item are read and rewritten. The change is atomic, and
+    publishing the same stage again changes nothing. If another run publishes first, this one merges
+    on top of it.
     """
     staged = stage.read()
-    retry(lambda: cube.merge(staged, staged.select(ITEM_KEY), **notes), after=ConcurrentWriteError)
+    items = staged.select(ITEM_KEY)
+    retry(lambda: upsert(cube, staged, items, **notes), after=ConcurrentWriteError)
+    cube.expire()
 
 
 def _morning_run(day: date, since: date | None) -> RunWindow:
@@ -44,23 +49,27 @@ def _morning_run(day: date, since: date | None) -> RunWindow:
 
 def catch_up(
     warehouse: Warehouse,
-    stage: Table,
+    stage: FolderTable,
     cube: FolderTable,
     first_day: date,
     last_day: date,
     max_runs: int | None = None,
 ) -> list[date]:
-    """Make up the daily runs from `first_day` through `last_day`, and return the days it ran.
+    """Make up the daily runs through `last_day`, and return the days it ran.
 
-    A finished day is noted in the same atomic change that publishes its rows. So wherever a call
-    stops, by failing or after `max_runs`, the next one neither repeats nor skips a day.
+    It starts on the day after the last one that the cube has on record, however long ago that is,
+    and on `first_day` only if there is none. A finished day is noted in the same atomic change that
+    publishes its rows. So wherever a call stops, by failing or after `max_runs`, the next one
+    neither repeats nor skips a day.
     """
     if published := cube.notes.get(_PUBLISHED_THROUGH):
-        first_day = max(first_day, date.fromisoformat(published) + _DAY)
+        first_day = date.fromisoformat(published) + _DAY
     days = [first_day + n * _DAY for n in range((last_day - first_day).days + 1)][:max_runs]
     for day in days:
-        run_load(warehouse, _morning_run(day, since=day - _DAY), stage, cube)
-        publish(stage, cube, **{_PUBLISHED_THROUGH: day.isoformat()})
+        with scratch_scope():
+            run_load(warehouse, _morning_run(day, since=day - _DAY), stage, cube)
+            publish(stage, cube, **{_PUBLISHED_THROUGH: day.isoformat()})
+        stage.expire()
         _log.info("published the run of %s", day)
     return days
 
@@ -74,7 +83,7 @@ def cube_publish_upsert(
     window's first morning.
     """
     warehouse, workspace = open_warehouse(spark, source), Workspace(spark, output)
-    stage, cube = workspace.stage(), workspace.cube()
+    stage, cube = workspace.stage(), workspace.cube(warehouse)
     if window.since is not None and cube.read().isEmpty():
         cube.append(build_cube(warehouse.facts, warehouse, _morning_run(window.since, since=None)))
     run_load(warehouse, window, stage, cube)
@@ -93,11 +102,12 @@ def cube_daily_catchup(
     """Make up the missed daily runs through today in order, publishing each.
 
     The work is done in sittings of `runs_at_a_time`. Each sitting opens the tables afresh and
-    resumes from the day that the cube has on record.
+    resumes from the day that the cube has on record. `missed_days` only says where a cube without
+    such a record begins.
     """
     warehouse, workspace = open_warehouse(spark, source), Workspace(spark, output)
-    today = clock.date()
+    cube, today = workspace.cube(warehouse), clock.date()
     first = today - (missed_days - 1) * _DAY
     while catch_up(warehouse, workspace.stage(), workspace.cube(), first, today, runs_at_a_time):
         _log.info("sitting ended")
-    return workspace.cube().read().select(*DIGEST_COLUMNS)
+    return cube.read().select(*DIGEST_COLUMNS)

@@ -35,7 +35,10 @@ def reset_stage(stage: Table, target: Table) -> None:
 
 
 def load_stage(rows: DataFrame, stage: Table, target: Table) -> None:
-    """Make `rows` the stage's only content. Rows that do not fit leave the stage untouched."""
+    """Make `rows` the stage's only content, in the target's names, order and types.
+
+    A missing column leaves the stage untouched. A value that its type cannot hold leaves it empty.
+    """
     rows = conform(rows, target.read().schema, f"rows for {stage!r}")
 
     def reset_and_fill() -> None:

@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from cubewright.identifiers import plain_name
-from cubewright.plans.layout import CUBE_SCHEMA
-from cubewright.schemas import UPDATED_ON
+from cubewright.plans.layout import CUBE_SCHEMA, cube_schema
 from cubewright.scratch import scratch_folder
 from cubewright.sinks import FolderTable
+from cubewright.sinks.upsert import ITEMS_PER_RANGE, key_ranges
+from cubewright.sources.warehouse import Warehouse
 
 CUBE_TABLE = "sales_cube"
 STAGE_TABLE = "sales_cube_stage"
 
+# A cube row is finished once it is delivered, rejected or canceled. Only the others keep ageing.
+FINISHED = "finished"
+IS_FINISHED = "coalesce(last_deliver_date, last_reject_date, last_cancel_date) IS NOT NULL"
+
 
 class Workspace:
     """The tables under `folder`, or under new scratch space if there is none."""
@@ -28,8 +33,12 @@ class Workspace:
         """The stage. Runs that may overlap each name their own."""
         return self.table(f"{STAGE_TABLE}_{run_name}" if run_name else STAGE_TABLE)
 
-    def cube(self) -> FolderTable:
-        """The published cube, created empty on first use."""
-        cube = FolderTable(self._spark, f"{self.folder}/{CUBE_TABLE}", cluster_by=[UPDATED_ON])
-        cube.create_if_missing(CUBE_SCHEMA)
+    def cube(
+        self, warehouse: Warehouse | None = None, items_per_range: int = ITEMS_PER_RANGE
+    ) -> FolderTable:
+        """The published cube. On first use it is created empty, in the types of `warehouse`."""
+        cube = self.table(CUBE_TABLE)
+        if not cube.exists():
+            schema = cube_schema(lambda t: warehouse.table(t).schema) if warehouse else CUBE_SCHEMA
+            cube.create_if_missing(schema, {FINISHED: IS_FINISHED, **key_ranges(items_per_range)})
         return cube

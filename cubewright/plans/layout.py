@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import types as T
 
 from cubewright import schemas
+from cubewright.functions.rules import DEFAULTED_AMOUNTS
 from cubewright.plans.durations import DOUBLE_DURATION, DURATIONS
 
 # The 166 columns of the published cube, in the order that its readers know.
@@ -97,19 +100,23 @@ DIGEST_COLUMNS = """
 """.split()
 
 
-def _cube_schema() -> T.StructType:
+def cube_schema(schema_of: Callable[[str], T.StructType]) -> T.StructType:
+    """The cube's columns, given each input table's. A value that is passed on keeps its type."""
     inputs = {
         field.name: field.dataType
-        for table in (schemas.FACTS, schemas.PRODUCTS, schemas.STORES)
-        for field in schemas.SCHEMAS[table]
+        for table in (schemas.STORES, schemas.PRODUCTS, schemas.FACTS)
+        for field in schema_of(table)
     }
+    sources = {name: RENAMED.get(name, name) for name in (*COPIED, *DEFAULTED_AMOUNTS)}
+    if missing := sorted(set(sources.values()) - set(inputs)):
+        raise schemas.SchemaMismatchError(f"the cube's inputs lack {', '.join(missing)}")
     types = {
-        **{name: inputs[RENAMED.get(name, name)] for name in COPIED},
         **CLASSIFIED,
+        **{name: inputs[source] for name, source in sources.items()},
         **dict.fromkeys(DURATIONS, schemas.INT),
         DOUBLE_DURATION: T.DoubleType(),
     }
     return T.StructType([T.StructField(name, types[name]) for name in CUBE_COLUMNS])
 
 
-CUBE_SCHEMA = _cube_schema()
+CUBE_SCHEMA = cube_schema(schemas.SCHEMAS.get)

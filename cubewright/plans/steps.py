@@ -34,7 +34,7 @@ def _per_row(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def table_scan(spark: SparkSession, source: Source) -> DataFrame:
-    """Check every input of the cube against its declared schema and report its size."""
+    """Open every input of the cube, and report its rows and the known columns that it has."""
     warehouse = open_warehouse(spark, source)
     warehouse.open_all(spark, CUBE_INPUTS)
     sizes = (

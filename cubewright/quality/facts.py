@@ -15,7 +15,7 @@ from cubewright.jobs.workspace import Workspace
 from cubewright.milestones import CREATED, DELIVERED
 from cubewright.operators.items import latest_items, updated_between
 from cubewright.operators.joins import lookup_join
-from cubewright.schemas import ITEM_KEY, UPDATED_AT, UPDATED_ON
+from cubewright.schemas import FACTS, ITEM_KEY, UPDATED_AT, UPDATED_ON
 from cubewright.scratch import materialise
 from cubewright.sources.warehouse import Source, open_warehouse
 from cubewright.windows import BACKFILL
@@ -54,7 +54,8 @@ def facts_quarantine(spark: SparkSession, source: Source, output: str | None = N
     Both tables hold whole rows, and together exactly the input. A fact table with a missing or
     mistyped column fails before either is written.
     """
-    checked = open_warehouse(spark, source).facts.withColumn("reasons", quarantine_reasons())
+    facts = open_warehouse(spark, source).strict_table(FACTS)
+    checked = facts.withColumn("reasons", quarantine_reasons())
     workspace = Workspace(spark, output)
     accepted, quarantine = workspace.table("accepted_facts"), workspace.table("quarantined_facts")
     accepted.replace(checked.where(F.col("reasons") == "").drop("reasons"))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cubewright.identifiers import quoted
+
 FACTS = "sales_order_item_accum_facts"
 APP_ITEMS = "retail_app_order_items"
 EMPLOYEES = "retail_app_employees"
@@ -115,23 +119,81 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def conform(rows: DataFrame, schema: T.StructType, label: str) -> DataFrame:
-    """Select the columns of `schema` from `rows` by name, in the schema's order.
-
-    Nothing is cast, so no value can change silently. Every missing or mistyped column is named in
-    one `SchemaMismatchError`, which is raised before any row is read.
-    """
+def require_exactly(rows: DataFrame, schema: T.StructType, label: str) -> DataFrame:
+    """Return `rows` if they have every column of `schema` in just that type."""
     found = dict(rows.dtypes)
     problems = []
     for field in schema:
         actual, wanted = found.get(field.name), field.dataType.simpleString()
-        if actual is None:
-            problems.append(f"{field.name} is missing")
-        elif actual != wanted:
-            problems.append(f"{field.name} is {actual}, not {wanted}")
-    if problems:
-        raise SchemaMismatchError(f"{label}: {'; '.join(problems)}")
-    return rows if rows.columns == schema.names else rows.select(*schema.names)
+        if actual != wanted:
+            problems.append(f"{field.name} is {f'{actual}, not {wanted}' if actual else 'missing'}")
+    _refuse(label, problems)
+    return rows
+
+
+def recognise(rows: DataFrame, schema: T.StructType, label: str) -> DataFrame:
+    """Those columns of `schema` that `rows` have, under its names but in their own types.
+
+    The case of names does not matter, and any number type may stand for another. A column of a
+    wholly different kind is refused. A missing one fails only the queries that use it.
+    """
+    pairs = _counterparts(rows, schema, label)
+    _refuse(
+        label,
+        (
+            f"{field.name} is {own.dataType.simpleString()}, not {field.dataType.simpleString()}"
+            for field, own in pairs
+            if _kind(own.dataType) != _kind(field.dataType)
+        ),
+    )
+    if rows.columns == [field.name for field, _ in pairs]:
+        return rows
+    return rows.selectExpr(*(f"{quoted(own.name)} AS {field.name}" for field, own in pairs))
+
+
+def conform(rows: DataFrame, schema: T.StructType, label: str) -> DataFrame:
+    """`rows` with the names, order and types of `schema`, matched by name in any case.
+
+    Missing columns are named in one `SchemaMismatchError` before any row is read. A value that its
+    new type cannot hold exactly fails the job that reads it; it is never rounded, cut or nulled.
+    """
+    if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
+        return rows
+    pairs = _counterparts(rows, schema, label)
+    found = {field.name for field, _ in pairs}
+    _refuse(label, (f"{name} is missing" for name in schema.names if name not in found))
+    return rows.selectExpr(
+        *(f"{_exact_cast(own, field.dataType)} AS {quoted(field.name)}" for field, own in pairs)
+    )
+
+
+def _counterparts(
+    rows: DataFrame, schema: T.StructType, label: str
+) -> list[tuple[T.StructField, T.StructField]]:
+    """Each field of `schema` that `rows` have, with theirs."""
+    names = [name.lower() for name in rows.columns]
+    _refuse(label, (f"{n} is ambiguous" for n in schema.names if names.count(n.lower()) > 1))
+    own = dict(zip(names, rows.schema))
+    return [(field, own[field.name.lower()]) for field in schema if field.name.lower() in own]
+
+
+def _kind(data_type: T.DataType) -> type:
+    return T.NumericType if isinstance(data_type, T.NumericType) else type(data_type)
+
+
+def _exact_cast(column: T.StructField, target: T.DataType) -> str:
+    """SQL that casts a column, and fails for a value that casting back does not restore."""
+    value, own, wanted = quoted(column.name), column.dataType.simpleString(), target.simpleString()
+    if own == wanted:
+        return value
+    cast = f"try_cast({value} AS {wanted})"
+    complaint = f"a value of {column.name} does not fit {wanted}"
+    return f"if(try_cast({cast} AS {own}) <=> {value}, {cast}, raise_error({complaint!r}))"
+
+
+def _refuse(label: str, problems: Iterable[str]) -> None:
+    if listed := "; ".join(problems):
+        raise SchemaMismatchError(f"{label}: {listed}")
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:

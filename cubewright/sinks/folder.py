@@ -1,38 +1,37 @@
-"""A Parquet table that changes all at once or not at all.
+"""A Parquet table whose partitions change all at once or not at all.
 
-Overwriting a Parquet folder deletes its rows before the new ones are safe. Here each write goes to
-a new subfolder instead, and takes effect only when a small numbered manifest that lists the live
-files appears. A job that stops earlier leaves the table as it was.
-
-Nothing is ever deleted, so running readers are safe too. `unused_files` tells a retention job what
-it may expire.
+Overwriting a Parquet folder deletes its rows before the new ones are safe. Here each write is an
+ordinary partitioned write to a new folder. It takes effect only when a small numbered manifest that
+lists the live partition folders appears, so a job that stops earlier leaves the table as it was.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import asdict, dataclass, field
-from functools import partial
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cubewright.filesystem import SharedPath
-from cubewright.operators.joins import fits_broadcast, lookup_join
+from cubewright.filesystem import NewFolder, SharedPath
 from cubewright.schemas import conform, no_rows
 
-Step = Callable[[DataFrame], DataFrame]
+# Partition columns with the SQL expressions that derive them. They are not columns of the table.
+Partitioning = Mapping[str, str]
+# Partition columns with the values that are meant, as they are spelt in folder names.
+Choice = Mapping[str, Collection[str]]
 
-# For each subfolder with live rows, its live files, or None if all of them are.
-_Files = Mapping[str, list[str] | None]
+# So many tasks share the write of one partition, unless it is large enough for Spark to split it.
+WRITERS_PER_PARTITION = 8
 
-SMALL_FILE_BYTES = 8 * 2**20
+# For each table, the folders that this run wrote and has not removed, by their names in manifests.
+_own_folders: dict[str, dict[str, NewFolder]] = defaultdict(dict)
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -43,12 +42,18 @@ class ConcurrentWriteError(RuntimeError):
 class _Manifest:
     version: int
     schema: dict[str, Any]
-    files: _Files = field(default_factory=dict)
+    partition_by: Partitioning = field(default_factory=dict)
+    folders: Sequence[str] = ()
     notes: dict[str, Any] = field(default_factory=dict)
-    partitioned: bool = False
 
-    def successor(self, files: _Files, notes: dict[str, Any]) -> _Manifest:
-        return _Manifest(self.version + 1, self.schema, files, {**self.notes, **notes})
+    def chosen(self, choice: Choice) -> list[str]:
+        """The folders that may hold the choice. A column that they lack rules none of them out."""
+
+        def fits(folder: str) -> bool:
+            levels = (level.split("=") for level in folder.split("/")[1:])
+            return all(value in choice[name] for name, value in levels if name in choice)
+
+        return list(filter(fits, self.folders))
 
 
 _NO_TABLE = _Manifest(version=0, schema={})
@@ -59,17 +64,11 @@ class FolderTable:
 
     The writing methods take keyword `notes`, such as the last finished day or batch. They are
     stored in the same manifest as the rows, so the two cannot disagree.
-
-    A merge that has to shuffle stored rows regroups them by the `cluster_by` columns. If rows that
-    agree in those tend to change together, later merges can go on leaving most files alone.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str | os.PathLike[str], cluster_by: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str | os.PathLike[str]) -> None:
         self._spark = spark
         self._root = SharedPath(spark, path)
-        self._cluster_by = cluster_by
         self._seen = _NO_TABLE
 
     def __repr__(self) -> str:
@@ -88,78 +87,79 @@ class FolderTable:
     def notes(self) -> dict[str, Any]:
         return dict(self._latest().notes)
 
-    def read(self) -> DataFrame:
+    @property
+    def partition_by(self) -> Partitioning:
+        return self._current().partition_by
+
+    def partition_values(self, column: str) -> set[str]:
+        levels = (level for folder in self._current().folders for level in folder.split("/"))
+        return {level.split("=")[1] for level in levels if level.startswith(f"{column}=")}
+
+    def read(self, choice: Choice | None = None) -> DataFrame:
         current = self._current()
-        return self._scan(current, current.files)
+        return self._scan(current, current.chosen(choice or {}))
 
     def recreate(self, schema: StructType) -> None:
         """Make the table empty with these columns, and forget its notes."""
         self._commit(_Manifest(self._latest().version + 1, schema.jsonValue()))
 
-    def create_if_missing(self, schema: StructType) -> None:
+    def create_if_missing(
+        self, schema: StructType, partition_by: Partitioning | None = None
+    ) -> None:
         if not self.exists():
             with suppress(ConcurrentWriteError):
-                self._commit(_Manifest(1, schema.jsonValue()))
+                self._commit(_Manifest(1, schema.jsonValue(), partition_by or {}))
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> None:
-        """Make `rows` the whole table. A table with `partition_by` can only be replaced again."""
-        version = self._latest().version + 1
-        files = {self._write(rows, partition_by): None}
-        self._commit(_Manifest(version, rows.schema.jsonValue(), files, notes, bool(partition_by)))
+    def replace(
+        self, rows: DataFrame, partition_by: Partitioning | None = None, **notes: Any
+    ) -> None:
+        """Make `rows` the whole table."""
+        blank = _Manifest(self._latest().version, rows.schema.jsonValue(), partition_by or {})
+        self._switch(blank, [], rows, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        base = self._changeable()
-        added = self._write(conform(rows, StructType.fromJson(base.schema), repr(self)))
-        self._commit(base.successor({**base.files, added: None}, notes))
-
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with some row of `keys` in all of its columns."""
-        return _matching(self.read(), keys)
-
-    def merge(self, rows: DataFrame, keys: DataFrame, **notes: Any) -> None:
-        """Remove the stored rows that match `keys`, and add `rows`, which are not shuffled."""
-
-        def swap(stored: DataFrame) -> DataFrame:
-            kept = _join_keys(stored, keys, "left_anti")
-            if self._cluster_by and not fits_broadcast(keys):
-                kept = kept.hint("rebalance", *self._cluster_by)
-            return kept.unionByName(rows)
-
-        self.rewrite(partial(_matching, keys=keys), swap, **notes)
-
-    def rewrite(self, affected: Step, change: Step, **notes: Any) -> None:
-        """Pass the files in which `affected` finds rows through `change`, and keep the others.
+        self._switch(self._current(), [], rows, notes)
 
-        A table that is small enough to broadcast is rewritten whole, which beats searching it.
+    def update(
+        self, choice: Choice, change: Callable[[DataFrame], DataFrame], **notes: Any
+    ) -> None:
+        """Replace the chosen partitions by what `change` makes of them. No other is opened."""
+        base = self._current()
+        folders = base.chosen(choice)
+        self._switch(base, folders, change(self._scan(base, folders)), notes)
+
+    def gather(self, writes: int) -> None:
+        """Turn the last few small appends into one. No row changes."""
+        base = self._current()
+        last = list(dict.fromkeys(folder.split("/")[0] for folder in base.folders))[-writes:]
+        folders = [folder for folder in base.folders if folder.split("/")[0] in last]
+        self._switch(base, folders, self._scan(base, folders).hint("rebalance"), {})
+
+    def expire(self) -> None:
+        """Remove the superseded folders that this run wrote itself.
+
+        The version before the current one stays readable. What other runs wrote is never removed;
+        `unused_folders` lists it for a retention job.
         """
-        base = self._changeable()
-        stored, spared = self._scan(base, base.files), {}
-        if base.files and not fits_broadcast(stored):
-            hit = _files_with_rows(stored, affected)
-            stored, spared = self._scan(base, hit), self._without(base.files, hit)
-        written = self._write(conform(change(stored), stored.schema, repr(self)))
-        self._commit(base.successor({**spared, written: None}, notes))
-
-    def compact(self) -> None:
-        """Gather the small files that frequent appends leave behind. No row changes."""
-        is_small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
-        self.rewrite(lambda rows: rows.where(is_small), lambda rows: rows.hint("rebalance"))
-
-    def unused_files(self) -> list[str]:
-        """Files and subfolders that the current rows do not need, a write in progress included."""
-        live = self._latest().files
-        unused = []
-        for folder in (self._root / "data").names():
-            if folder not in live:
-                unused.append(folder)
-            elif live[folder] is not None:
-                stale = set(self._files_in(folder)) - set(live[folder])
-                unused.extend(f"{folder}/{name}" for name in sorted(stale))
-        return [f"{self._root}/data/{path}" for path in unused]
+        own, latest = _own_folders[str(self._root)], self._current()
+        written = list(own)
+        needed = {*self._load(max(latest.version - 1, 1)).folders, *self._current().folders}
+        for folder in set(written) - needed - set(latest.folders):
+            if superseded := own.pop(folder, None):
+                superseded.remove()
+
+    def unused_folders(self) -> list[str]:
+        """The partition folders that the current rows do not need, a write in progress included."""
+        current = self._current()
+        stored = (self._root / "data").subfolders(1 + len(current.partition_by))
+        return [f"{self._root}/data/{name}" for name in sorted({*stored} - {*current.folders})]
 
     def _manifest_path(self, version: int) -> SharedPath:
         return self._root / f"manifests/{version:012d}.json"
 
+    def _load(self, version: int) -> _Manifest:
+        return _Manifest(**json.loads(self._manifest_path(version).read_text()))
+
     def _latest(self) -> _Manifest:
         version = self._seen.version
         if version == 0:
@@ -168,7 +168,7 @@ class FolderTable:
         while self._manifest_path(version + 1).exists():
             version += 1
         if version != self._seen.version:
-            self._seen = _Manifest(**json.loads(self._manifest_path(version).read_text()))
+            self._seen = self._load(version)
         return self._seen
 
     def _current(self) -> _Manifest:
@@ -177,37 +177,31 @@ class FolderTable:
             raise FileNotFoundError(f"there is no table at {self._root}")
         return latest
 
-    def _changeable(self) -> _Manifest:
-        current = self._current()
-        if current.partitioned:
-            raise ValueError(f"{self!r} is partitioned and can only be replaced")
-        return current
-
-    def _files_in(self, folder: str) -> list[str]:
-        return (self._root / f"data/{folder}").names()
-
-    def _without(self, files: _Files, dropped: Mapping[str, list[str]]) -> _Files:
-        kept = {folder: names for folder, names in files.items() if folder not in dropped}
-        for folder, names in dropped.items():
-            if rest := set(files[folder] or self._files_in(folder)) - set(names):
-                kept[folder] = sorted(rest)
-        return kept
-
-    def _scan(self, manifest: _Manifest, files: _Files) -> DataFrame:
+    def _scan(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
-        if not files:
+        if not folders:
             return no_rows(self._spark, schema)
-        paths = [
-            f"{self._root}/data/{folder}/{name}"
-            for folder, names in files.items()
-            for name in names or [""]
-        ]
-        return self._spark.read.schema(schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = uuid4().hex
-        rows.write.parquet(f"{self._root}/data/{folder}", partitionBy=list(partition_by) or None)
-        return folder
+        return self._spark.read.schema(schema).parquet(*(f"{self._root}/data/{f}" for f in folders))
+
+    def _switch(
+        self, base: _Manifest, dropped: Sequence[str], rows: DataFrame, notes: dict[str, Any]
+    ) -> None:
+        """Write `rows`, and let their folders take the place of the `dropped` ones of `base`."""
+        rows = conform(rows, StructType.fromJson(base.schema), repr(self))
+        if levels := list(base.partition_by):
+            derived = {name: F.expr(sql) for name, sql in base.partition_by.items()}
+            writer = F.spark_partition_id() % WRITERS_PER_PARTITION
+            rows = rows.withColumns({**derived, "_writer": writer})
+            rows = rows.hint("rebalance", *levels, "_writer").drop("_writer")
+        write = NewFolder(self._spark, f"{self._root}/data", "write")
+        rows.write.parquet(str(write), partitionBy=levels or None)
+        added = write.parts(len(levels))
+
+        gone = set(dropped)
+        folders = [*(folder for folder in base.folders if folder not in gone), *added]
+        notes = {**base.notes, **notes}
+        self._commit(replace(base, version=base.version + 1, folders=folders, notes=notes))
+        _own_folders[str(self._root)].update(added)
 
     def _commit(self, manifest: _Manifest) -> None:
         try:
@@ -215,26 +209,3 @@ class FolderTable:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self!r} was changed by another writer") from error
         self._seen = manifest
-
-
-def _files_with_rows(stored: DataFrame, affected: Step) -> dict[str, list[str]]:
-    """The files in which `affected` finds rows, by subfolder. One name per file is collected."""
-    located = stored.withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
-    files: dict[str, list[str]] = {}
-    for (path,) in affected(located).select("_file").distinct().collect():
-        folder, name = path.split("/")
-        files.setdefault(folder, []).append(name)
-    return files
-
-
-def _join_keys(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return lookup_join(stored, keys.distinct(), keys.columns, how, nulls_match=True)
-
-
-def _matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match `keys`. The first key's range lets Parquet skip row groups."""
-    first = F.col(keys.columns[0])
-    bounds = keys.agg(F.min(first).cast("string"), F.max(first).cast("string")).first()
-    lowest, highest = (F.lit(bound).cast(keys.schema[0].dataType) for bound in bounds)
-    in_range = stored.where(first.between(lowest, highest) | first.isNull())
-    return _join_keys(in_range, keys, "left_semi")

@@ -19,8 +19,8 @@ from cubewright.threads import run_together
 class Warehouse:
     """One market's tables and policy.
 
-    `load` returns the table of a given name. A table is opened on first use and checked against
-    its declared schema, so a job needs only the tables that it reads.
+    `load` returns the table of a given name. A table is opened on first use and keeps its own
+    types, so a job needs only the tables and columns that it reads.
     """
 
     def __init__(
@@ -68,14 +68,19 @@ class Warehouse:
         The reports then need no shuffle by item, and their filters reach the scan.
         """
         warehouse = self.with_tables({})
-        warehouse._stored_items = schemas.conform(items, schemas.SCHEMAS[schemas.FACTS], "items")
+        warehouse._stored_items = schemas.recognise(items, schemas.SCHEMAS[schemas.FACTS], "items")
         return warehouse
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = schemas.conform(self._load(name), schemas.SCHEMAS[name], name)
+            self._opened[name] = schemas.recognise(self._load(name), schemas.SCHEMAS[name], name)
         return self._opened[name]
 
+    def strict_table(self, name: str) -> DataFrame:
+        """The table, which must have all its declared columns in exactly their declared types."""
+        declared = schemas.SCHEMAS[name]
+        return schemas.require_exactly(self._load(name), declared, name).select(*declared.names)
+
     def open_all(self, spark: SparkSession, names: Iterable[str]) -> None:
         """Open and check these tables now, side by side, since each takes a listing and a job."""
         unopened = [name for name in names if name not in self._opened]

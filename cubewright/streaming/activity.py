@@ -10,7 +10,8 @@ from cubewright.functions.aggregates import money_total
 from cubewright.functions.rules import upper_status
 from cubewright.schemas import ITEM_KEY, UPDATED_AT
 from cubewright.scratch import materialise
-from cubewright.streaming.job import Batch, StreamJob, for_each_batch
+from cubewright.sinks.upsert import key_ranges, upsert
+from cubewright.streaming.job import Batch, StreamJob
 from cubewright.streaming.repeats import first_arrivals
 
 
@@ -39,17 +40,18 @@ class UpdateActivity(StreamJob):
                 "updated_value",
             )
         )
-        self._activity = self._table("update_activity", cluster_by=["window_start"])
-        self._activity.create_if_missing(self._windows.schema)
+        self._activity = self._table("update_activity")
+        by_quarter = key_ranges(91, "unix_date(date(window_start))")
+        self._activity.create_if_missing(self._windows.schema, by_quarter)
 
     def read(self) -> DataFrame:
         return self._activity.read()
 
     def _writer(self) -> DataStreamWriter:
-        return for_each_batch(self._windows, self._store).outputMode("update")
+        return self._for_each_batch(self._windows, self._store).outputMode("update")
 
     def _store(self, batch: Batch) -> None:
         # A replayed batch is computed too, since only that commits its state.
         changed = materialise(batch.rows, "changed-windows")
         if not batch.is_in(self._activity):
-            self._activity.merge(changed, changed.select("window_start", "status"), **batch.notes)
+            upsert(self._activity, changed, changed.select("window_start", "status"), **batch.notes)

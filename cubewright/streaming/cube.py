@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cubewright.jobs.staging import reset_stage
-from cubewright.jobs.workspace import Workspace
+from cubewright.jobs.workspace import STAGE_TABLE, Workspace
 from cubewright.operators.items import updated_between
 from cubewright.plans.cube import build_cube
+from cubewright.schemas import FACTS
 from cubewright.sources.warehouse import Warehouse
-from cubewright.streaming.job import Batch, StreamJob, for_each_batch
+from cubewright.streaming.job import Batch, StreamJob
 from cubewright.windows import RunWindow
 
 
@@ -25,18 +26,19 @@ class CubeStream(StreamJob):
         self, facts: DataFrame, warehouse: Warehouse, window: RunWindow, folder: str
     ) -> None:
         super().__init__(facts.sparkSession, folder)
-        self._facts, self._warehouse, self._window = facts, warehouse, window
+        self._facts, self._window = facts, window
+        self._warehouse = warehouse.with_tables({FACTS: facts})
         self._workspace = Workspace(self.spark, folder)
-        self._stage = self._workspace.stage()
+        self._stage = self._table(STAGE_TABLE)
 
     def read(self) -> DataFrame:
         return self._stage.read()
 
     def _writer(self) -> DataStreamWriter:
         if not self._stage.notes:
-            reset_stage(self._stage, self._workspace.cube())
+            reset_stage(self._stage, self._workspace.cube(self._warehouse))
         selected = updated_between(self._facts, self._window.since, self._window.until)
-        return for_each_batch(selected, self._apply)
+        return self._for_each_batch(selected, self._apply)
 
     def _apply(self, batch: Batch) -> None:
         if not batch.is_in(self._stage):

@@ -9,12 +9,13 @@ from pyspark.sql.types import StructType
 
 from cubewright.functions.rules import upper_status
 from cubewright.operators.ordering import BlockWindow
-from cubewright.schemas import ITEM_KEY, UPDATED_AT, UPDATED_ON
-from cubewright.streaming.job import Batch, StreamJob, for_each_batch
+from cubewright.schemas import ITEM_KEY, UPDATED_AT
+from cubewright.sinks.upsert import ITEMS_PER_RANGE, key_ranges, matching, upsert
+from cubewright.streaming.job import Batch, StreamJob
 
 _HISTORY = (
     f"{ITEM_KEY} bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, status string, "
-    f"previous_status string, {UPDATED_ON} date"
+    "previous_status string"
 )
 
 
@@ -34,7 +35,6 @@ def status_runs(states: DataFrame) -> DataFrame:
         "valid_to",
         "status",
         F.col("previous.status").alias("previous_status"),
-        UPDATED_ON,
     )
 
 
@@ -45,26 +45,28 @@ class StatusHistory(StreamJob):
     items in a batch are worked out again from theirs. Rows without an update time are ignored.
     """
 
-    def __init__(self, facts: DataFrame, folder: str) -> None:
+    def __init__(
+        self, facts: DataFrame, folder: str, items_per_range: int = ITEMS_PER_RANGE
+    ) -> None:
         super().__init__(facts.sparkSession, folder)
         self._arriving = facts.where(F.col(UPDATED_AT).isNotNull()).select(
-            ITEM_KEY, UPDATED_AT, UPDATED_ON, upper_status().alias("status")
+            ITEM_KEY, UPDATED_AT, upper_status().alias("status")
         )
         self._states = self._table("item_states")
-        self._states.create_if_missing(self._arriving.schema)
-        self._history = self._table("status_history", cluster_by=[UPDATED_ON])
-        self._history.create_if_missing(StructType.fromDDL(_HISTORY))
+        self._states.create_if_missing(self._arriving.schema, key_ranges(items_per_range))
+        self._history = self._table("status_history")
+        self._history.create_if_missing(StructType.fromDDL(_HISTORY), key_ranges(items_per_range))
 
     def read(self) -> DataFrame:
-        return self._history.read().drop(UPDATED_ON)
+        return self._history.read()
 
     def _writer(self) -> DataStreamWriter:
-        return for_each_batch(self._arriving, self._apply)
+        return self._for_each_batch(self._arriving, self._apply, cache=True)
 
     def _apply(self, batch: Batch) -> None:
         if not batch.is_in(self._states):
             batch.append_to(self._states, batch.rows.distinct())
         if not batch.is_in(self._history):
             items = batch.rows.select(ITEM_KEY)
-            runs = status_runs(self._states.matching(items).distinct())
-            self._history.merge(runs, items, **batch.notes)
+            runs = status_runs(matching(self._states, items).distinct())
+            upsert(self._history, runs, items, **batch.notes)

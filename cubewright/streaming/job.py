@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,16 +58,7 @@ class Batch:
     def append_to(self, table: FolderTable, rows: DataFrame) -> None:
         table.append(rows, **self.notes)
         if (self.number + 1) % BATCHES_PER_COMPACTION == 0:
-            table.compact()
-
-
-def for_each_batch(rows: DataFrame, apply: Callable[[Batch], None]) -> DataStreamWriter:
-    def handle(batch_rows: DataFrame, number: int) -> None:
-        stream = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope():
-            apply(Batch(batch_rows, stream, number))
-
-    return rows.writeStream.foreachBatch(handle)
+            table.gather(BATCHES_PER_COMPACTION)
 
 
 class StreamJob(ABC):
@@ -79,6 +70,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._tables: list[FolderTable] = []
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop; or, given an interval like "1 minute", keep going."""
@@ -95,5 +87,26 @@ class StreamJob(ABC):
     def _writer(self) -> DataStreamWriter:
         """The streaming plan with its sink."""
 
-    def _table(self, name: str, cluster_by: Sequence[str] = ()) -> FolderTable:
-        return FolderTable(self.spark, f"{self.folder}/{name}", cluster_by)
+    def _table(self, name: str) -> FolderTable:
+        self._tables.append(FolderTable(self.spark, f"{self.folder}/{name}"))
+        return self._tables[-1]
+
+    def _for_each_batch(
+        self, rows: DataFrame, apply: Callable[[Batch], None], cache: bool = False
+    ) -> DataStreamWriter:
+        """Apply each batch, and free the scratch space and the folders that it has superseded.
+
+        `cache` suits a batch that is read several times.
+        """
+
+        def handle(batch_rows: DataFrame, number: int) -> None:
+            stream = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            try:
+                with scratch_scope():
+                    apply(Batch(batch_rows.persist() if cache else batch_rows, stream, number))
+            finally:
+                batch_rows.unpersist()
+            for table in self._tables:
+                table.expire()
+
+        return rows.writeStream.foreachBatch(handle)

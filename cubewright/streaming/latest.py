@@ -16,23 +16,26 @@ from cubewright.milestones import CREATED, DELIVERED
 from cubewright.operators.items import latest_items
 from cubewright.schemas import ITEM_KEY, UPDATED_AT, UPDATED_ON
 from cubewright.scratch import materialise
-from cubewright.streaming.job import Batch, StreamJob, for_each_batch
+from cubewright.sinks.upsert import ITEMS_PER_RANGE, key_ranges, matching, upsert
+from cubewright.streaming.job import Batch, StreamJob
 
 
 class LatestStateJob(StreamJob):
     """Remembers each item's latest `state`, and finds the states that a batch changes.
 
-    Changed states are appended to the earlier ones, so a batch writes no more than it brings.
-    Subclasses update their own tables before that. A batch that is replayed after a stop in between
-    therefore finds the same changes again.
+    Changed states are appended to the earlier ones, so a batch writes no more than it brings, and
+    it reads only the key ranges of its items. Subclasses update their own tables before that. A
+    batch that is replayed after a stop in between therefore finds the same changes again.
     """
 
-    def __init__(self, facts: DataFrame, folder: str) -> None:
+    def __init__(
+        self, facts: DataFrame, folder: str, items_per_range: int = ITEMS_PER_RANGE
+    ) -> None:
         super().__init__(facts.sparkSession, folder)
         state = self._state().alias("state")
         self._arriving = facts.select(ITEM_KEY, UPDATED_AT, UPDATED_ON, state)
-        self._states = self._table("item_states", cluster_by=[UPDATED_ON])
-        self._states.create_if_missing(self._arriving.schema)
+        self._states = self._table("item_states")
+        self._states.create_if_missing(self._arriving.schema, key_ranges(items_per_range))
 
     @abstractmethod
     def _state(self) -> Column:
@@ -43,13 +46,13 @@ class LatestStateJob(StreamJob):
         batch.append_to(self._states, changes.drop("previous"))
 
     def _writer(self) -> DataStreamWriter:
-        return for_each_batch(self._arriving, self._apply)
+        return self._for_each_batch(self._arriving, self._apply, cache=True)
 
     def _apply(self, batch: Batch) -> None:
         if batch.is_in(self._states):
             return
         # Within a struct a null time sorts first, and a missing stored row stays recognisable.
-        stored = latest_items(self._states.matching(batch.rows.select(ITEM_KEY))).select(
+        stored = latest_items(matching(self._states, batch.rows.select(ITEM_KEY))).select(
             ITEM_KEY, F.struct(UPDATED_AT).alias("stored_at"), F.col("state").alias("previous")
         )
         is_newer = F.isnull("stored_at") | (F.struct(UPDATED_AT) > F.col("stored_at"))
@@ -75,7 +78,7 @@ class ItemUpsert(LatestStateJob):
 
     def _store(self, changes: DataFrame, batch: Batch) -> None:
         """Here the states are the result, so they replace the earlier ones."""
-        self._states.merge(changes.drop("previous"), changes.select(ITEM_KEY), **batch.notes)
+        upsert(self._states, changes.drop("previous"), changes.select(ITEM_KEY), **batch.notes)
 
 
 class NetSales(LatestStateJob):
@@ -87,8 +90,10 @@ class NetSales(LatestStateJob):
 
     _GROUP = ("operating_dt", "region_name")
 
-    def __init__(self, facts: DataFrame, folder: str) -> None:
-        super().__init__(facts, folder)
+    def __init__(
+        self, facts: DataFrame, folder: str, items_per_range: int = ITEMS_PER_RANGE
+    ) -> None:
+        super().__init__(facts, folder, items_per_range)
         self._totals = self._table("net_sales")
         nothing = self._contributions(self._states.read(), "state", 1)
         self._totals.create_if_missing(self._summed(nothing).schema)
@@ -129,11 +134,18 @@ class OverdueAlerts(LatestStateJob):
     aged after every batch, so an item becomes overdue without any news of its own.
     """
 
-    def __init__(self, facts: DataFrame, calendar: BusinessCalendar, folder: str) -> None:
-        super().__init__(facts, folder)
+    def __init__(
+        self,
+        facts: DataFrame,
+        calendar: BusinessCalendar,
+        folder: str,
+        items_per_range: int = ITEMS_PER_RANGE,
+    ) -> None:
+        super().__init__(facts, folder, items_per_range)
         self._calendar = calendar
-        self._watched = self._table("open_items", cluster_by=[CREATED])
-        self._watched.create_if_missing(self._open_items(self._states.read()).schema)
+        self._watched = self._table("open_items")
+        watched = self._open_items(self._states.read())
+        self._watched.create_if_missing(watched.schema, key_ranges(items_per_range))
         self._alerts = self._table("alerts")
         self._alerts.create_if_missing(self._overdue(None).schema)
 
@@ -147,7 +159,7 @@ class OverdueAlerts(LatestStateJob):
 
     def _store(self, changes: DataFrame, batch: Batch) -> None:
         # Both writes give the same tables when they are repeated, so a replay needs no guard.
-        self._watched.merge(self._open_items(changes), changes.select(ITEM_KEY))
+        upsert(self._watched, self._open_items(changes), changes.select(ITEM_KEY))
         (newest,) = batch.rows.agg(F.max(UPDATED_ON)).first()
         noted = self._alerts.notes.get("as_of")
         as_of = max(filter(None, [newest, noted and date.fromisoformat(noted)]), default=None)

@@ -63,7 +63,7 @@ def test_an_extract_takes_its_connection_from_a_file(spark, command, database, t
     (tmp_path / "database.json").write_text(json.dumps(asdict(database)))
     (tmp_path / "q.sql").write_text("SELECT * FROM (VALUES 1, 2) AS numbers (n);\n")
     command(f"extract {tmp_path}/q.sql --database {tmp_path}/database.json --output {tmp_path}/out")
-    assert values(FolderTable(spark, tmp_path / "out").read()) == [(1,), (2,)]
+    assert values(spark.read.parquet(f"{tmp_path}/out")) == [(1,), (2,)]
 
 
 def test_a_stream_catches_up_and_stops(spark, command, source, tmp_path):
@@ -79,3 +79,8 @@ def test_a_bad_date_stops_the_command_before_it_starts(command, source, tmp_path
         command(f"load --source {source} --output {tmp_path} --from 2023-01-01")
     assert "day-month-year" in capsys.readouterr().err
     assert not list(tmp_path.iterdir())
+
+
+def test_only_reports_take_stored_items(command, source, tmp_path):
+    with pytest.raises(SystemExit):
+        command(f"load --source {source} --output {tmp_path} --items {tmp_path}")

@@ -1,14 +1,13 @@
 from contextlib import suppress
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cubewright.filesystem import SharedPath
-from cubewright.session import session_settings
 from cubewright.sinks import ConcurrentWriteError, FolderTable
+from cubewright.sinks.upsert import key_ranges, matching, upsert
 from cubewright.threads import run_together
 from tests.support import values
 
@@ -33,41 +32,47 @@ def try_to_create(file, text, winners):
         winners.append(text)
 
 
-def test_a_merge_replaces_all_rows_of_a_key_and_spares_other_files(spark, as_if_large, path, rows):
+def test_an_upsert_replaces_all_rows_of_a_key_and_opens_no_other_range(
+    spark, at_any_size, path, rows
+):
     table = FolderTable(spark, path)
-    table.replace(rows((1, "cold"), (9, "cold")))
+    table.replace(rows((11, "cold"), (19, "cold")), partition_by=key_ranges(10, "k"))
     (cold_file,) = table.read().inputFiles()
-    table.append(rows((2, "old"), (2, "older"), (3, "kept"), (4, "deleted"), ("NULL", "old")))
+    table.append(rows((2, "old"), (2, "older"), (3, "kept"), (24, "deleted"), ("NULL", "old")))
 
-    fresh = rows((2, "new"), (2, "new"), (5, "new"), ("NULL", "new"))
-    table.merge(fresh, fresh.union(rows((4, ""))).select("k"))
+    fresh = rows((2, "new"), (2, "new"), (35, "new"), ("NULL", "new"))
+    keys = fresh.union(rows((24, ""))).select("k")
+    assert cold_file not in matching(table, keys).inputFiles()
+    upsert(table, fresh, keys)
 
     assert values(FolderTable(spark, path).read()) == [
-        *((None, "new"), (1, "cold"), (2, "new"), (2, "new")),
-        *((3, "kept"), (5, "new"), (9, "cold")),
+        *((None, "new"), (2, "new"), (2, "new"), (3, "kept")),
+        *((11, "cold"), (19, "cold"), (35, "new")),
     ]
     assert cold_file in table.read().inputFiles()
-    (unused,) = table.unused_files()
-    assert not any(Path(unused).name in live for live in table.read().inputFiles())
+    assert sorted(folder[-11:] for folder in table.unused_folders()) == ["key_range=0", "key_range=2"]
 
 
-def test_a_merge_spares_the_other_files_of_the_same_write(spark, as_if_large, path, rows):
-    table = FolderTable(spark, path, cluster_by=["v"])
-    table.replace(spark.range(0, 6, 1, 3).selectExpr("id AS k", "'old' AS v"))
-    for replaced, key in enumerate((0, 5), start=1):
-        table.merge(rows((key, "new")), rows((key, "")).select("k"))
-        assert len(table.unused_files()) == replaced
-    assert values(table.read()) == [(key, "new" if key in (0, 5) else "old") for key in range(6)]
-
-
-def test_compaction_keeps_rows_and_notes(spark, path, rows):
+def test_expiry_keeps_disk_use_flat_and_spares_what_other_runs_wrote(spark, path, rows):
+    table = FolderTable(spark, path)
+    table.replace(rows((1, "first"), (11, "cold")), partition_by=key_ranges(10, "k"))
+    foreign = path / "data/write-of-another-run/key_range=0"
+    foreign.mkdir(parents=True)
+    for text in "abcd":
+        opened = table.read()
+        upsert(table, rows((1, text)), rows((1, text)).select("k"))
+        table.expire()
+        assert (len(list(path.rglob("part-*.parquet"))), opened.count()) == (3, 2)
+    assert foreign.exists() and values(table.read()) == [(1, "d"), (11, "cold")]
+
+
+def test_gathering_appends_keeps_rows_and_notes(spark, path, rows):
     table = FolderTable(spark, path)
     table.replace(rows((0, "same")), batch=7)
     for key in (1, 1, 2):
         table.append(rows((key, "same")))
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        table.compact()
-    assert (len(table.read().inputFiles()), table.notes) == (1, {"batch": 7})
+    table.gather(3)
+    assert (len(table.read().inputFiles()), table.notes) == (2, {"batch": 7})
     assert values(table.read(), "k") == [(0,), (1,), (1,), (2,)]
 
 
@@ -99,7 +104,7 @@ def test_the_slower_of_two_writers_is_refused(spark, path, rows):
         return stored.withColumn("v", F.lit("slower"))
 
     with pytest.raises(ConcurrentWriteError):
-        table.rewrite(lambda stored: stored, change_while_another_appends)
+        table.update({}, change_while_another_appends)
     assert values(table.read()) == [(1, "first"), (2, "faster")]
 
 
@@ -118,13 +123,6 @@ def test_creating_a_table_that_just_appeared_leaves_it_alone(spark, path, rows,
     assert values(slower.read()) == [(1, "faster")]
 
 
-def test_a_partitioned_table_can_only_be_replaced(spark, path, rows):
-    table = FolderTable(spark, path)
-    table.replace(rows((1, "a")), partition_by=["v"])
-    with pytest.raises(ValueError, match="partitioned"):
-        table.append(rows((2, "b")))
-
-
 def test_a_missing_table_is_an_error(spark, path):
     with pytest.raises(FileNotFoundError):
         FolderTable(spark, path).read()

@@ -1,5 +1,6 @@
 """Jobs that change stored tables: what happens when they are stopped and repeated."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -9,9 +10,11 @@ from cubewright import Warehouse, jobs, sales
 from cubewright.jobs.ageing import refresh_ages
 from cubewright.jobs.compaction import items_updated_since
 from cubewright.jobs.publishing import catch_up, publish
+from cubewright.jobs.restatement import restate
 from cubewright.jobs.staging import run_load
 from cubewright.jobs.workspace import Workspace
 from cubewright.plans import sales_cube
+from cubewright.quality.reconciliation import reconcile
 from cubewright.threads import run_together
 from cubewright.windows import BACKFILL
 from tests.support import (
@@ -77,12 +80,40 @@ def test_catching_up_resumes_at_the_day_that_failed(spark):
     ]
 
 
+def test_a_resume_long_after_the_stop_skips_no_day(spark, tmp_path):
+    warehouse = small_warehouse(spark, [fact(day, f"2023-06-{day}") for day in range(19, 25)])
+    for today in (20, 24):
+        clock = datetime(2023, 6, today, 6)
+        cube = jobs.cube_daily_catchup(spark, warehouse, clock, missed_days=1, output=str(tmp_path))
+    assert values(cube, "sales_item_key", "last_refresh_time") == [
+        (day, datetime(2023, 6, day + 1, 6)) for day in range(19, 24)
+    ]
+
+
+def test_a_late_lookup_row_is_reported_and_restates_only_its_items(spark):
+    facts = [fact(1, product_key=7, status="complete", price=5), fact(2, "2023-03-02", sku="")]
+    cube, later = Workspace(spark).cube(), replace(BACKFILL, clock=datetime(2023, 7, 6))
+    cube.append(sales_cube(spark, small_warehouse(spark, facts)))
+    warehouse = small_warehouse(spark, facts, product=[(7, "Beds"), (7, "")])
+    assert values(reconcile(cube.read(), warehouse, later)) == [
+        (date(2023, 3, 1), 2, 1, 2, 1, -5, True),
+        (date(2023, 3, 2), 1, 1, 0, 0, 0, False),
+    ]
+    assert [restate(cube, warehouse, later) for _ in range(2)] == [1, 0]
+    assert values(cube.read(), "sales_item_key", "commercial_cat", "last_refresh_time") == [
+        (1, "", later.clock),
+        (1, "Beds", later.clock),
+        (2, None, BACKFILL.clock),
+    ]
+
+
 def test_only_unfinished_rows_age_and_a_second_refresh_changes_nothing(spark):
     created = {"item_created_at_dt": "2023-05-31"}
     items = [fact(1, **created), fact(2, **created, last_can_status_dt="2023-06-01")]
     warehouse, cube = small_warehouse(spark, items), Workspace(spark).cube()
     cube.append(sales_cube(spark, warehouse))
     monday = datetime(2023, 6, 5, 6)
+    (finished_file,) = cube.read({"finished": ["true"]}).inputFiles()
 
     def ages():
         return values(cube.read(), "sales_item_key", "creation_to_date", "last_refresh_time")
@@ -93,6 +124,7 @@ def test_only_unfinished_rows_age_and_a_second_refresh_changes_nothing(spark):
     for _ in range(2):
         refresh_ages(cube, warehouse.calendar, monday)
         assert ages() == [(1, 3, monday), (2, 1, BACKFILL.clock)]
+    assert finished_file in cube.read().inputFiles()
 
 
 def test_compacted_items_are_replaced_and_can_be_read_by_date(spark):
@@ -105,7 +137,8 @@ def test_compacted_items_are_replaced_and_can_be_read_by_date(spark):
 
     recent = items_updated_since(table, date(2023, 3, 10))
     assert (len(recent.columns), values(recent, "sales_item_key")) == (103, [(2,), (3,)])
-    assert "PartitionFilters: [isnotnull(updated_month" in physical_plan(recent)
+    months = {file.split("/")[-2] for file in recent.inputFiles()}
+    assert months == {"updated_month=202303", "updated_month=202304"}
 
 
 def test_a_report_on_stored_items_gives_the_same_with_one_shuffle_less(spark, awkward_folder):

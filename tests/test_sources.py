@@ -9,14 +9,22 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from cubewright import BusinessCalendar, Warehouse, plans, quality, sales
+from cubewright import BusinessCalendar, Warehouse, jobs, plans, quality, sales
 from cubewright.operators.sql import run_sql
 from cubewright.schemas import FACTS, STORES, SchemaMismatchError
 from cubewright.scratch import scratch_folder, scratch_scope
 from cubewright.sinks import FolderTable
 from cubewright.sources.delimited import read_delimited, write_delimited
 from tests.awkward import AWKWARD_TEXTS
-from tests.support import assert_same_rows, data_folder, fact, frame, physical_plan, values
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    fact,
+    frame,
+    physical_plan,
+    small_warehouse,
+    values,
+)
 
 
 def test_a_catalog_gives_what_a_folder_gives(spark):
@@ -45,6 +53,25 @@ def test_columns_are_matched_by_name_and_extra_ones_ignored(spark):
     assert values(Warehouse.of_frames({STORES: stores}).stores) == [(7, "North")]
 
 
+def test_the_cube_keeps_the_types_of_inputs_in_any_name_case(spark):
+    warehouse = small_warehouse(spark, [fact(1, seller_key=2622)])
+    own = {"price": F.expr("cast(0.1234 AS decimal(12,4))"), "seller_key": F.expr("int(seller_key)")}
+    facts = warehouse.facts.withColumns(own).toDF(*map(str.upper, warehouse.facts.columns))
+    stage = jobs.sales_cube_backfill(spark, warehouse.with_tables({FACTS: facts}))
+    stage = stage.select("price", "seller_id", "shipping_by_module")
+    assert [kind for _, kind in stage.dtypes] == ["decimal(12,4)", "int", "string"]
+    assert values(stage) == [(Decimal("0.1234"), 2622, "PL")]
+
+
+def test_a_job_needs_only_the_columns_that_it_reads(spark, tmp_path):
+    warehouse = small_warehouse(spark, [fact(1, status="complete")])
+    narrow = warehouse.with_tables({FACTS: warehouse.facts.drop("deposit", "url_key")})
+    assert values(plans.nis_flag(spark, narrow), "NIS_Value") == [(1,)]
+    with pytest.raises((AnalysisException, SchemaMismatchError), match="url_key"):
+        jobs.sales_cube_backfill(spark, narrow, output=str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_wrong_schema_fails_before_anything_is_written(spark, tmp_path):
     facts = frame(spark, FACTS, []).drop("sku").withColumn("price", F.lit("12"))
     with pytest.raises(SchemaMismatchError, match="sku is missing; price is string, not decimal"):

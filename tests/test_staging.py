@@ -6,6 +6,7 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cubewright.jobs import staging
 from cubewright.jobs.workspace import Workspace
@@ -59,6 +60,19 @@ def test_a_load_replaces_the_one_before_and_spares_the_target(spark, table, targ
     assert values(target.read(), "id") == [(31,)]
 
 
+def test_the_stage_takes_the_layout_of_the_target_or_fails_on_a_lost_value(spark, table):
+    stage, target = table("stage"), table("target")
+    target.recreate(StructType.fromDDL("day timestamp_ntz, nis_value int, price decimal(18,2)"))
+    rows = spark.sql("SELECT 1.5000 AS Price, 1L AS NIS_Value, DATE '2023-04-28' AS DAY")
+    staging.load_stage(rows, stage, target)
+    assert stage.read().dtypes == target.read().dtypes
+    assert values(stage.read()) == [(datetime(2023, 4, 28), 1, 1.5)]
+    for name, value in {"Price": "1.505", "NIS_Value": "3000000000L"}.items():
+        with pytest.raises(PySparkException, match=f"{name} does not fit"):
+            staging.load_stage(rows.withColumn(name, F.expr(value)), stage, target)
+        assert stage.read().isEmpty()
+
+
 def test_appended_windows_include_both_ends_and_may_overlap(spark, table, target):
     stage = table("stage")
     staging.bulk_load_stage(january(spark, 1, 6), stage, target)

@@ -1,6 +1,6 @@
 """Each streaming job through late, repeated and replayed batches. Every delivery is a restart."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -76,6 +76,23 @@ def test_an_older_state_never_replaces_a_newer_one(feeds):
     assert items() == [(1, "shipped", None), (2, "placed", None)]
 
 
+def test_a_batch_classifies_its_items_and_touches_only_their_key_ranges(feeds):
+    job = streaming.ItemUpsert(feeds.stream(), feeds.folder, items_per_range=10)
+    common = {"last_del_status_dt": "2023-04-01", "last_rej_status_dt": "2023-04-02"}
+    common |= {"updated": str(at(1)), "order_key": 5, "seller_key": 6}
+    feeds.deliver(fact(1, status="Complete", price=7, **common), fact(11, status="closed", **common))
+    run(job)
+    (cold_file,) = (file for file in job.read().inputFiles() if "key_range=0" in file)
+    feeds.deliver(fact(12, status="rejected", **common), fact(13, status=" complete", **common))
+    assert run(job) == [
+        (1, at(1), 5, 6, "Complete", 7, date(2023, 4, 1), 1),
+        (11, at(1), 5, 6, "closed", 0, date(2023, 4, 1), 0),
+        (12, at(1), 5, 6, "rejected", 0, date(2023, 4, 2), 0),
+        (13, at(1), 5, 6, " complete", 0, None, 0),
+    ]
+    assert cold_file in job.read().inputFiles()
+
+
 @pytest.mark.parametrize("stopped_table", ["net_sales", "item_states"])
 def test_a_return_withdraws_its_sale_once_wherever_the_job_stops(feeds, stopped_table):
     def state(key, hour, status, region):
@@ -84,7 +101,9 @@ def test_a_return_withdraws_its_sale_once_wherever_the_job_stops(feeds, stopped_
 
     def totals():
         job = streaming.NetSales(feeds.stream(), feeds.folder)
-        return run(job, "region_name", "sold_items", "net_sales")
+        days, *others = zip(*run(job))
+        assert set(days) == {date(2023, 4, 27)}
+        return list(zip(*others))
 
     first = [state(1, 1, "delivered", "North"), *(state(k, 1, "complete", None) for k in (2, 3))]
     feeds.deliver(*first)
@@ -96,21 +115,21 @@ def test_a_return_withdraws_its_sale_once_wherever_the_job_stops(feeds, stopped_
 
 
 def test_alerts_rise_with_time_and_clear_on_delivery(feeds):
-    order = {"item_created_at_dt": "2023-01-01", "sla_max_days": 2}
+    order = {"item_created_at_dt": "2023-01-01", "sla_max_days": 2, "seller_key": 9}
 
     def alerts():
         calendar = BusinessCalendar(holidays=[date(2023, 1, 4)])
         job = streaming.OverdueAlerts(feeds.stream(), calendar, feeds.folder)
-        return run(job, "sales_item_key", "as_of_dt", "days_overdue")
+        return run(job)
 
     feeds.deliver(fact(1, "2023-01-03", **order), fact(2, "2023-01-01", **order))
     assert alerts() == []
     feeds.deliver(fact(3, "2023-01-08"))
-    assert alerts() == [(1, date(2023, 1, 8), 2), (2, date(2023, 1, 8), 2)]
+    assert alerts() == [(1, 9, date(2023, 1, 8), 4, 2), (2, 9, date(2023, 1, 8), 4, 2)]
     feeds.deliver(fact(2, "2023-01-02", **order, first_del_status_dt="2023-01-02"))
     with stop_before_commit("item_states"), pytest.raises(StreamingQueryException, match="Stopped"):
         alerts()
-    assert alerts() == [(1, date(2023, 1, 8), 2)]
+    assert alerts() == [(1, 9, date(2023, 1, 8), 4, 2)]
 
 
 def test_a_late_state_splits_a_run_of_the_history(feeds):
@@ -146,6 +165,13 @@ def test_an_update_counts_once_in_each_of_its_windows(feeds):
     assert activity() == [(at(6), 1, 0), (at(12), 2, 5), (at(18), 1, 5)]
 
 
+def test_windows_last_a_day_and_start_every_six_hours_by_default(feeds):
+    feeds.deliver(fact(1, str(at(23)), status="placed", price=5))
+    assert run(streaming.UpdateActivity(feeds.stream(), feeds.folder)) == [
+        (at(hour), at(hour) + timedelta(days=1), "PLACED", 1, 5) for hour in (0, 6, 12, 18)
+    ]
+
+
 def test_items_meet_their_app_records_whichever_comes_first(spark, feeds):
     lookups = small_warehouse(
         spark, retail_app_employees=[(10, 1), (10, 1), (11, 2)], retail_app_stores=[(1, "North")]
