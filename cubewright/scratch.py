@@ -14,6 +14,9 @@ from cubewright.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Beyond one file per core, a stored result gets at most one per so many bytes that it is made from.
+INPUT_BYTES_PER_FILE = 1 << 20
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -73,5 +76,15 @@ def materialised(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    _in_few_files(rows).write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Keep a small step from writing a tiny file for each partition that the large steps need."""
+    spark = rows.sparkSession
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+    files = max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_FILE)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(files) if 2 * files < partitions else rows
