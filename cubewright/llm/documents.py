@@ -82,5 +82,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def once(value: Column) -> Column:
+    """`value`, in a form that the optimizer will not copy into a later filter to evaluate it twice.
+
+    Spark moves no filter beneath an expression that it takes to be non-deterministic.
+    """
+    return F.when(F.spark_partition_id() >= 0, value)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,12 +9,13 @@ Lines and shingles are known by 64-bit hashes, and a character beyond U+FFFF cou
 
 from __future__ import annotations
 
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cubewright.llm.documents import KEY, keyed_texts, let, place, sieved_join, with_findings
+from cubewright.llm.documents import KEY, keyed_texts, let, once, place, sieved_join, with_findings
 from cubewright.llm.linking import Sets, exact_share, similar_components
 from cubewright.scratch import materialise, materialised
 
@@ -44,81 +45,76 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """`docs` with the texts of `dedup_lines`, less those of which it left only blank lines."""
     cleaned = _cleaned(docs, threshold, shingle_chars)
-    has_content = F.isnotnull("kept") | F.coalesce(_is_blank(F.col("row.text")), F.lit(True))
+    has_content = F.isnull("removed") | ~_is_blank(F.col("text"))
     rewritten = F.col("row").withField("text", F.col("text")).alias("row")
     return cleaned.where(has_content).select(rewritten).select("row.*")
 
 
 def _cleaned(docs: DataFrame, threshold: float, width: int) -> DataFrame:
-    found = with_findings(docs, _kept_lines(keyed_texts(docs), threshold, width))
+    found = with_findings(docs, _removed_lines(keyed_texts(docs), exact_share(threshold), width))
     lines = F.col("lines")
-    blank = F.array_compact(F.transform(lines, lambda line, at: F.when(_is_blank(line), at)))
-    staying = F.sort_array(F.concat(blank, F.coalesce("kept", F.array().cast("array<int>"))))
-    return (
-        found.withColumn("lines", F.split("row.text", "\n"))
-        .withColumn("staying", staying)
-        .withColumns(
-            {
-                "n_lines": F.coalesce(F.array_size(lines), F.lit(0)),
-                "n_removed": F.coalesce(F.array_size(lines) - F.array_size("staying"), F.lit(0)),
-                "text": F.array_join(F.transform("staying", lambda at: lines[at]), "\n"),
-            }
-        )
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    rest = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+    return found.withColumn("lines", F.split("row.text", "\n")).withColumns(
+        {
+            "n_lines": F.coalesce(F.array_size(lines), F.lit(0)),
+            "n_removed": F.coalesce(F.array_size("removed"), F.lit(0)),
+            "text": F.when(F.isnull("removed"), F.col("row.text")).otherwise(rest),
+        }
     )
 
 
 def _is_blank(line: Column) -> Column:
-    return ~line.rlike(f"[^{_WHITE_SPACE}]")
+    return F.btrim(line, F.lit(_WHITE_SPACE)) == ""
 
 
 @materialised
-def _kept_lines(texts: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Under each document's key, the numbers of its lines that are the first of their component."""
+def _removed_lines(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+    """Under each document's key, the numbers of its lines that are not first in their component."""
     lines = (
         texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .where(~_is_blank(F.col("line")))
         .withColumn("node", F.xxhash64("line"))
     )
-    roots = _line_components(lines.select("node", "line"), threshold, width)
-    firsts = lines.groupBy("node").agg(F.min(place("number")).alias("first"))
-    return (
-        firsts.join(roots, "node", "left")
-        .groupBy(F.coalesce("root", "node"))
-        .agg(F.min("first").alias("first"))
-        .select("first.*")
-        .groupBy(*KEY)
-        .agg(F.collect_list("number").alias("kept"))
-    )
-
+    signed = _signatures(lines, width, CONTENDERS)
+    members = _bucket_members(lines, signed, width)
+    places = _contested_places(lines, signed, members)
+    candidates = materialise(places.select("node", "item").dropna().distinct(), "lines")
+    sets = Sets(candidates, threshold, partial(_shingles, width=width))
+    roots = similar_components(members, members.select("bucket", "node"), sets)
 
-@materialised
-def _line_components(lines: DataFrame, threshold: float, width: int) -> DataFrame:
-    share = exact_share(threshold)
-    members = _bucket_members(lines, width)
-    candidates = _distinct_lines(lines, members.select("node").distinct())
-    sets = Sets(candidates.toDF("node", "item"), share, partial(_shingles, width=width))
-    return similar_components(members, members.select("bucket", "node"), sets)
+    components = places.join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
+    firsts = components.agg(F.min(place("number")).alias("first")).select("first.*")
+    later = places.join(firsts, ["text_key", "number"], "left_anti")
+    return later.groupBy(*KEY).agg(F.collect_set("number").alias("removed"))
 
 
 @materialised
-def _distinct_lines(lines: DataFrame, nodes: DataFrame) -> DataFrame:
-    return sieved_join(lines, materialise(nodes, "nodes"), "node", "left_semi").distinct()
+def _contested_places(lines: DataFrame, signed: DataFrame, members: DataFrame) -> DataFrame:
+    """Every place of a line that repeats or is in a bucket, with the latter's text as `item`."""
+    repeated = signed.where("places > 1").select("node", F.lit(False).alias("in_bucket"))
+    nodes = repeated.union(members.select("node", F.lit(True))).groupBy("node")
+    wanted = materialise(nodes.agg(F.max("in_bucket").alias("in_bucket")), "nodes")
+    item = F.when(F.col("in_bucket"), F.col("line")).alias("item")
+    return sieved_join(lines, wanted, "node").select(*KEY, "number", "node", item)
 
 
 @materialised
-def _bucket_members(lines: DataFrame, width: int) -> DataFrame:
+def _bucket_members(lines: DataFrame, signed: DataFrame, width: int) -> DataFrame:
     """The lines that share a band with another. Bands with the same lines become one `bucket`."""
-    signed = materialise(_signatures(lines, width, CONTENDERS), "signatures")
-    repetitive = _distinct_lines(lines, signed.where("thin").select("node"))
-    signed = signed.where("not thin").union(materialise(_signatures(repetitive, width), "signatures"))
+    thin = sieved_join(lines.select("node", "line"), signed.where("thin"), "node", "left_semi")
+    signed = signed.where("not thin").union(_signatures(thin.distinct(), width))
     bands = signed.select("node", F.explode("bands").alias("band"))
-    buckets = bands.groupBy("band").agg(F.bit_xor("node").alias("bucket"), F.count("*").alias("size"))
+    buckets = bands.groupBy("band").agg(
+        F.bit_xor("node").alias("bucket"), F.count("*").alias("size")
+    )
     shared = materialise(buckets.where(F.col("size") > 1), "buckets")
     return sieved_join(bands, shared, "band").select("bucket", "size", "node").distinct()
 
 
+@materialised
 def _signatures(lines: DataFrame, width: int, contenders: int | None = None) -> DataFrame:
-    """The hashed `bands` of each line, and whether its contenders were too `thin` to rely on.
+    """Each line's hashed `bands` and number of `places`, and whether its contenders were `thin`.
 
     Flipping the top bits of the hashes brings one bin after the other to the front. Where a bin is
     empty, the least of a neighbouring one takes its place, so short lines need no special case.
@@ -130,7 +126,7 @@ def _signatures(lines: DataFrame, width: int, contenders: int | None = None) ->
         lines.select("node", _code_units(F.col("line")).alias("units"))
         .select("node", "units", F.least(ceiling, F.lit(span)).cast("int").alias("ceiling"))
         .select("*", F.explode(_shingle_starts(units, width)).alias("start"))
-        .withColumn("hash", F.hash(_shingle(units, F.col("start"), width)))
+        .withColumn("hash", once(F.hash(_shingle(units, F.col("start"), width))))
         # The first shingle always passes, so that a line without contenders is noticed.
         .where((F.col("hash").bitwiseAND(span - 1) < F.col("ceiling")) | (F.col("start") == 1))
     )
@@ -140,8 +136,9 @@ def _signatures(lines: DataFrame, width: int, contenders: int | None = None) ->
     filled = sum((F.shiftright(name, ORDER_BITS) == -BINS // 2).cast("int") for name in bins)
     bands = (F.xxhash64(F.lit(band), *bins[band::BANDS]) for band in range(BANDS))
     thin = (F.col("ceiling") < span) & (filled < WELL_FILLED)
-    signatures = hashes.groupBy("node", "ceiling").agg(*least)
-    return signatures.select("node", F.array(*bands).alias("bands"), thin.alias("thin"))
+    places = F.count_if(F.col("start") == 1).alias("places")
+    signatures = hashes.groupBy("node", "ceiling").agg(places, *least)
+    return signatures.select("node", "places", F.array(*bands).alias("bands"), thin.alias("thin"))
 
 
 def _shingles(line: Column, width: int) -> Column:

@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cubewright.llm.documents import let
+from cubewright.llm.documents import once
 from cubewright.llm.union_find import union_find
 from cubewright.scratch import materialise, materialised
 
@@ -41,19 +41,16 @@ class Sets:
         for end in "ab":
             pairs = pairs.join(self.items.toDF(end, f"item_{end}"), end)
 
-        def reaches(both: Column) -> Column:
-            common = F.size(F.array_intersect(both["a"], both["b"])).cast("long")
-            either = F.size(F.array_union(both["a"], both["b"])).cast("long")
-            return common * self.threshold.denominator >= either * self.threshold.numerator
-
-        tokens = (self.tokens(F.col(f"item_{end}")).alias(end) for end in "ab")
-        return pairs.where(let(F.struct(*tokens), reaches)).select("a", "b")
+        both = {f"set_{end}": once(self.tokens(F.col(f"item_{end}"))) for end in "ab"}
+        common, either = (F.size(of(*both)).cast("long") for of in (F.array_intersect, F.array_union))
+        part, whole = self.threshold.as_integer_ratio()
+        return pairs.withColumns(both).where(common * whole >= either * part).select("a", "b")
 
     def outlines(self, nodes: DataFrame) -> DataFrame:
         """Each node's `outline`: its number of tokens, and its parity in each of 1,024 classes."""
-        tokens = self.items.join(nodes, "node", "left_semi").select(
-            "node", F.explode(F.array_distinct(self.tokens(F.col("item")))).alias("token")
-        )
+        distinct = once(F.array_distinct(self.tokens(F.col("item")))).alias("tokens")
+        sets = self.items.join(nodes, "node", "left_semi").select("node", distinct)
+        tokens = sets.select("node", F.explode("tokens").alias("token"))
         word = F.pmod(F.shiftright("token", 6), F.lit(PARITY_WORDS))
         bit = F.expr("shiftleft(1L, int(token & 63))")
         parities = (
