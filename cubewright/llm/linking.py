@@ -11,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubewright.llm.documents import once
@@ -19,6 +19,8 @@ from cubewright.llm.union_find import union_find
 from cubewright.scratch import materialise, materialised
 
 PARITY_WORDS = 16
+# A node carries so many of its buckets along, to tell whether a pair has met in an earlier one.
+CARRIED_BUCKETS = 8
 
 
 def exact_share(threshold: float) -> Fraction:
@@ -122,8 +124,14 @@ def _pairs_across(
     asked = materialise(members.join(askers, "bucket", "left_semi"), "asked")
     outlines = materialise(sets.outlines(askers.union(asked).select("node")), "outlines")
 
-    others = asked.join(outlines, "node").toDF("other", "bucket", "other_rank", "other_outline")
-    matches = askers.join(outlines, "node").join(others, "bucket")
+    def described(nodes: DataFrame) -> DataFrame:
+        own = F.sort_array(F.collect_list("bucket").over(Window.partitionBy("node")))
+        early = F.slice(own, 1, CARRIED_BUCKETS).alias("early")
+        return nodes.join(outlines, "node").select("bucket", "node", "rank", "outline", early)
+
+    others = described(asked).toDF("bucket", "other", "other_rank", "other_outline", "other_early")
     possible = sets.may_be_similar(F.col("outline"), F.col("other_outline"))
-    pairs = _pairs(matches.where((F.col("rank") < F.col("other_rank")) & possible))
+    first_met = F.least("bucket", F.array_min(F.array_intersect("early", "other_early")))
+    wanted = (F.col("rank") < F.col("other_rank")) & possible & (first_met == F.col("bucket"))
+    pairs = _pairs(described(askers).join(others, "bucket").where(wanted))
     return pairs.join(tried, ["a", "b"], "left_anti")
