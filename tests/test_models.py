@@ -165,7 +165,10 @@ def test_planted_bad_weeks_are_the_only_anomalies(spark):
     placeholder = {"item_created_at_dt": "1970-01-01", "last_confirm_status_dt": sundays[2]}
     facts.append(fact(-1, seller_key=2, **placeholder))
     weeks = models.fulfilment_anomaly_detection(spark, small_warehouse(spark, facts))
+    # Both sellers deliver to the unknown region, which therefore has both bad weeks too.
     assert values(weeks.where("is_anomaly"), "seller_key", "measure_name", "week_start") == [
+        (None, "cancel_rate", sundays[9]),
+        (None, "confirmation_days", sundays[5]),
         (1, "confirmation_days", sundays[5]),
         (2, "cancel_rate", sundays[9]),
     ]
