@@ -1,10 +1,14 @@
 """From raw documents to token ids: filter, remove what repeats, decontaminate and encode.
 
 Each stage takes what the one before it kept. All but the last return the columns they were given.
+
+    python corpus_pipeline.py FOLDER_WITH_DOCUMENTS_AND_BENCHMARK NEW_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from cubewright.llm.line_dedup import drop_repeated_lines
 from cubewright.llm.quality_rules import drop_low_quality
 from cubewright.llm.queries import WORD_VOCABULARY, read_table, token_digests, tokenizer_file
 from cubewright.scratch import materialised
+from cubewright.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stage_result(docs, stage)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.source).write.parquet(options.output)
