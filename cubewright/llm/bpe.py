@@ -37,7 +37,7 @@ _LOWER_CASING = [
     {"type": "Lowercase"},
 ]
 # Outside Latin letters and common punctuation, versions of Unicode disagree on case and class.
-_VERSION_DEPENDENT = re.compile("[^\x00-ɏ‐-‧]")
+_VERSION_DEPENDENT = re.compile(r"[^\x00-\u024f\u2010-\u2027]")
 
 
 def encode(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) -> DataFrame:
@@ -57,7 +57,7 @@ def encode(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) ->
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Each row's `doc_id` and the text `decoded` from its `ids`. Null and unknown ids give nothing."""
+    """Each row's `doc_id` and the text `decoded` from its `ids`. Null or unknown ids add none."""
     shared = _broadcast_codec(encoded.sparkSession, tokenizer_file)
     ids = F.coalesce(F.array_compact("ids"), F.array()).cast("array<int>").alias("ids")
     return map_texts(
@@ -108,7 +108,8 @@ class Codec:
         self._splitting = json.dumps(settings | {"model": model | {"vocab": {}, "merges": []}})
         lower_cases = (settings["normalizer"] or {}).get("normalizers") == _LOWER_CASING
         by_pattern = len(steps) == 2 and steps[0].get("invert") and not steps[1]["use_regex"]
-        self._word = regex.compile(steps[0]["pattern"]["Regex"]) if lower_cases and by_pattern else None
+        is_plain = lower_cases and by_pattern
+        self._word = regex.compile(steps[0]["pattern"]["Regex"]) if is_plain else None
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         packed = [b"".join(self._packed_ids(text)) for text in texts]

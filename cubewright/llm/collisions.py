@@ -63,7 +63,7 @@ def colliding_entries(
 
 
 def _collisions(hashes: np.ndarray, columns: Columns) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each entry's hash has different entries, and whether it is the one to stand for it."""
+    """Whether each entry's hash has different entries, and whether it stands for that hash."""
     order = np.argsort(hashes)
     starts = run_starts(hashes[order])
     run = starts.cumsum() - 1

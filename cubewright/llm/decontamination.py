@@ -47,8 +47,8 @@ def _findings(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one word")
     worded = benchmark.select("item_id", plain_words("text").alias("words"))
-    items = worded.where(F.array_size("words") > 0)
-    items = materialise(items.withColumn("length", F.least(F.size("words"), F.lit(window))), "items")
+    length = F.least(F.size("words"), F.lit(window)).alias("length")
+    items = materialise(worded.where(F.array_size("words") > 0).select("*", length), "items")
     every_start = F.sequence(F.lit(0), F.size("words") - F.col("length"))
     tested = items.select("item_id", _windows(every_start, window)).drop("start").distinct()
 

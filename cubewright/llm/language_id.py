@@ -1,8 +1,8 @@
 """Identifying languages with a sparse multinomial logistic regression on character n-grams.
 
 N-grams are hashed and weighted by TF-IDF. Follow-the-regularised-leader with an elastic-net penalty
-leaves most weights at exactly zero (McMahan and others, KDD 2013). A temperature, fitted on examples
-held back from training, turns the margins into calibrated probabilities (Guo and others, 2017).
+leaves most weights at exactly zero (McMahan and others, KDD 2013). A temperature, fitted on
+examples held back from training, turns the margins into calibrated probabilities.
 """
 
 from __future__ import annotations
@@ -118,7 +118,8 @@ def _inverse_frequencies(texts: DataFrame, n_texts: int) -> np.ndarray:
         counts = np.bincount(_gram_counts(batch["text"]).features)
         return {"feature": np.flatnonzero(counts), "texts": counts[counts > 0]}
 
-    counted = map_texts(texts.select("text"), count, "feature int, texts long", "text", _BATCH_BYTES)
+    schema = "feature int, texts long"
+    counted = map_texts(texts.select("text"), count, schema, batch_bytes=_BATCH_BYTES)
     totals = counted.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
     frequencies = np.zeros(1 << FEATURE_BITS)
     frequencies[totals["feature"].to_numpy()] = totals["texts"].to_numpy()
@@ -166,7 +167,8 @@ def _follow_the_leader(
         errors[examples.labels[row]] -= 1
         gradient = np.outer(values, errors)
         squares[own] = later = earlier + gradient**2
-        sums[own] += gradient - (np.sqrt(later) - np.sqrt(earlier)) / training.learning_rate * weights
+        pull = (np.sqrt(later) - np.sqrt(earlier)) / training.learning_rate
+        sums[own] += gradient - pull * weights
     weights = leader(slice(None))
     used = weights.any(axis=1)
     return features[used], weights[used].T.astype(np.float32)

@@ -44,7 +44,8 @@ class Sets:
             pairs = pairs.join(self.items.toDF(end, f"item_{end}"), end)
 
         both = {f"set_{end}": once(self.tokens(F.col(f"item_{end}"))) for end in "ab"}
-        common, either = (F.size(of(*both)).cast("long") for of in (F.array_intersect, F.array_union))
+        common = F.size(F.array_intersect(*both)).cast("long")
+        either = F.size(F.array_union(*both)).cast("long")
         part, whole = self.threshold.as_integer_ratio()
         return pairs.withColumns(both).where(common * whole >= either * part).select("a", "b")
 

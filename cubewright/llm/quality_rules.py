@@ -1,4 +1,4 @@
-"""Judging documents by rules that vote instead of rules that must all pass. No Python runs in tasks.
+"""Judging documents by rules that vote, not by rules that must all pass. No Python runs in tasks.
 
 Each rule calls a document good or bad, or abstains. Expectation-maximisation estimates how accurate
 each rule is from how the rules agree across the corpus, without labels (Dawid and Skene, 1979;

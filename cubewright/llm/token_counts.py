@@ -57,7 +57,8 @@ def count_tokens(docs: DataFrame, model_file: str, chunk_bytes: int = 1 << 15) -
         F.sort_array(F.collect_set(F.struct("number", "map")))["map"].alias("maps"),
         F.count_if(F.col("number") == 0).alias("rows"),
     )
-    counted = map_texts(gathered, scan, f"{document}, rows long, running_tokens array<long>", "maps")
+    schema = f"{document}, rows long, running_tokens array<long>"
+    counted = map_texts(gathered, scan, schema, by="maps")
     return counted.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(
         "doc_id", "n_bytes", F.element_at("running_tokens", -1).alias("n_tokens"), "running_tokens"
     )

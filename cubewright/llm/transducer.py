@@ -36,8 +36,8 @@ class StateMap(NamedTuple):
     """What a chunk of text does to every state in which it can be entered.
 
     Between two characters that no piece has side by side, all states act like `START`. So only the
-    `head` before the first such reset depends on the entry state. The rest emits `count` and ends in
-    `exit`. A chunk without a reset is all head and has no exit.
+    `head` before the first such reset depends on the entry state. The rest emits `count` and ends
+    in `exit`. A chunk without a reset is all head and has no exit.
     """
 
     head: str
@@ -46,7 +46,7 @@ class StateMap(NamedTuple):
 
 
 class _Transitions(dict):
-    """The transitions out of one state: from a character to the next state's and the emitted count."""
+    """One state's transitions: from a character to those of the next state and a count to emit."""
 
     __slots__ = ("state", "compile")
 
@@ -79,7 +79,7 @@ class CountingTransducer:
             or self.run(START, f" {probe}")[1] != len(source.encode(probe))
             or any(a != " " == b for a, b in self._joinable)
         ):
-            raise ValueError("only BPE models with byte fallback and no normalisation are supported")
+            raise ValueError("the model must be BPE with byte fallback and no normalisation")
 
     def run(self, state: State, text: str) -> tuple[State, int]:
         """The state after `text`, and the sum of the counts emitted on the way."""
@@ -155,7 +155,7 @@ class CountingTransducer:
 
 
 def prefix_scan(items: Sequence[T], combine: Callable[[T, T], T]) -> list[T]:
-    """All prefixes under an associative operation, in logarithmic depth (Ladner and Fischer, 1980)."""
+    """All prefixes under an associative operation, in logarithmic depth (Ladner and Fischer)."""
     if len(items) < 2:
         return list(items)
     scanned = list(items)

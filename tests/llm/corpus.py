@@ -49,7 +49,8 @@ ODD_ROWS: list[Document] = [
     (9003, " \t\r\n\v\f "),
     (9004, "one"),
     (9005, "ONE"),
-    (9006, "İstanbul ΟΔΟΣ Ǆ ß K é   \x85\x1c\x00 中文，不分词。😀👩‍👩‍👧 ▁ مرحبا"),
+    (9006, "İstanbul ΟΔΟΣ Ǆ ß \N{KELVIN SIGN} e\N{COMBINING ACUTE ACCENT} \xa0\x85\x1c\x00"),
+    (9011, "中文，不分词。\N{LINE SEPARATOR}😀\N{ZERO WIDTH JOINER}👧 ▁ مرحبا"),
     (9007, prose(9007, 70)),
     (9007, prose(9007, 70)),
     (9008, prose(90081, 60)),

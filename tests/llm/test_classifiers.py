@@ -12,7 +12,7 @@ from tests.support import data_folder
 
 # Insults and languages that are made up for the tests.
 INSULTS = ("Snarg", "snargish", "“blorpface”", "gruntle,you")
-LANGUAGES = {"aa": "ka ki ku ta ti".split(), "bb": "ka ki ко та ро".split(), "cc": "ta ti é ou".split()}
+LANGUAGES = {"aa": "ka ki ku ta ti", "bb": "ka ki ко та ро", "cc": "ta ti é ou"}
 
 
 def test_toxic_texts_hidden_among_the_unlabelled_are_found(spark):
@@ -48,7 +48,7 @@ def test_toxicity_of_held_out_documents_owes_nothing_to_their_labels(spark, tmp_
 
 def test_languages_are_learnt_sparsely_and_odd_texts_are_undetermined(spark):
     names = list(LANGUAGES)
-    rows = [(n, prose(n, 3 + n % 20, LANGUAGES[names[n % 3]])) for n in range(900)]
+    rows = [(n, prose(n, 3 + n % 20, LANGUAGES[names[n % 3]].split())) for n in range(900)]
     labelled = documents(spark, rows[:600] + ODD_ROWS).withColumn(
         "lang", F.when(F.col("doc_id").between(0, 9002), F.lit(names)[F.col("doc_id") % 3])
     )

@@ -54,7 +54,8 @@ def test_similar_sizes_meet_in_a_band_with_enough_segments(threshold):
     scheme = Partitioning(threshold)
     for small in range(1, 300):
         for large in range(small, int(small / threshold) + 1):
-            band, difference = small.bit_length(), (small + large) * (1 - threshold) / (1 + threshold)
+            band = small.bit_length()
+            difference = (small + large) * (1 - threshold) / (1 + threshold)
             for size in (small, large):
                 assert band in scheme.bands(size)
                 assert difference < scheme.needed(size, band) <= scheme.segments(band)

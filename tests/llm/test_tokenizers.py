@@ -21,8 +21,9 @@ from tests.llm.corpus import ODD_ROWS, assert_rows, documents, sample_rows
 from tests.support import data_folder
 
 FRAGMENTS = [
-    *"aaeeinrst  \n\t'.,=-*01▁ÉİΣßé́ \x1c\x85中😀",
-    *("the", "ing", "'s", "'LL", " " * 9, "<s>", "</s>", "<0x41>", "<|endoftext|>", "<|ENDOFTEXT|>"),
+    *"aaeeinrst  \n\t'.,=-*01▁ÉİΣßé\N{COMBINING ACUTE ACCENT}\xa0\x1c\x85中😀",
+    *("the", "ing", "'s", "'LL", " " * 9, "<s>", "</s>", "<0x41>"),
+    *("<|endoftext|>", "<|ENDOFTEXT|>"),
 ]
 
 
@@ -79,7 +80,8 @@ def test_the_transducer_counts_every_prefix_even_when_its_states_start_over(piec
 def test_counts_do_not_depend_on_where_chunks_end(spark, pieces, chunk_bytes):
     rows = [*enumerate(jumbles(300)), *ODD_ROWS]
     counts = count_tokens(documents(spark, rows), tokenizer_file(PIECE_MODEL), chunk_bytes)
-    expected = [(id, len((text or "").encode()), len(pieces.encode(text or ""))) for id, text in rows]
+    texts = [(id, text or "") for id, text in rows]
+    expected = [(id, len(text.encode()), len(pieces.encode(text))) for id, text in texts]
     assert_rows(counts.drop("running_tokens"), expected)
 
 
