@@ -16,7 +16,7 @@ from cubewright.windows import RunWindow
 
 
 def restate(cube: FolderTable, warehouse: Warehouse, window: RunWindow) -> int:
-    """Make the cube what `window` gives from today's tables, and return the number of items changed.
+    """Make the cube what `window` gives from today's tables, and return how many items changed.
 
     An item changes if its rows differ in any value or in their number, whatever the cause. Only
     those items get new rows, stamped with the window's clock. The change is atomic, and repeating

@@ -50,7 +50,7 @@ def test_an_upsert_replaces_all_rows_of_a_key_and_opens_no_other_range(
         *((11, "cold"), (19, "cold"), (35, "new")),
     ]
     assert cold_file in table.read().inputFiles()
-    assert sorted(folder[-11:] for folder in table.unused_folders()) == ["key_range=0", "key_range=2"]
+    assert sorted(name[-11:] for name in table.unused_folders()) == ["key_range=0", "key_range=2"]
 
 
 def test_expiry_keeps_disk_use_flat_and_spares_what_other_runs_wrote(spark, path, rows):

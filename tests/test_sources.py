@@ -55,7 +55,7 @@ def test_columns_are_matched_by_name_and_extra_ones_ignored(spark):
 
 def test_the_cube_keeps_the_types_of_inputs_in_any_name_case(spark):
     warehouse = small_warehouse(spark, [fact(1, seller_key=2622)])
-    own = {"price": F.expr("cast(0.1234 AS decimal(12,4))"), "seller_key": F.expr("int(seller_key)")}
+    own = {"price": F.expr("0.1234::decimal(12,4)"), "seller_key": F.expr("int(seller_key)")}
     facts = warehouse.facts.withColumns(own).toDF(*map(str.upper, warehouse.facts.columns))
     stage = jobs.sales_cube_backfill(spark, warehouse.with_tables({FACTS: facts}))
     stage = stage.select("price", "seller_id", "shipping_by_module")

@@ -78,12 +78,12 @@ def test_an_older_state_never_replaces_a_newer_one(feeds):
 
 def test_a_batch_classifies_its_items_and_touches_only_their_key_ranges(feeds):
     job = streaming.ItemUpsert(feeds.stream(), feeds.folder, items_per_range=10)
-    common = {"last_del_status_dt": "2023-04-01", "last_rej_status_dt": "2023-04-02"}
-    common |= {"updated": str(at(1)), "order_key": 5, "seller_key": 6}
-    feeds.deliver(fact(1, status="Complete", price=7, **common), fact(11, status="closed", **common))
+    same = {"last_del_status_dt": "2023-04-01", "last_rej_status_dt": "2023-04-02"}
+    same |= {"updated": str(at(1)), "order_key": 5, "seller_key": 6}
+    feeds.deliver(fact(1, status="Complete", price=7, **same), fact(11, status="closed", **same))
     run(job)
     (cold_file,) = (file for file in job.read().inputFiles() if "key_range=0" in file)
-    feeds.deliver(fact(12, status="rejected", **common), fact(13, status=" complete", **common))
+    feeds.deliver(fact(12, status="rejected", **same), fact(13, status=" complete", **same))
     assert run(job) == [
         (1, at(1), 5, 6, "Complete", 7, date(2023, 4, 1), 1),
         (11, at(1), 5, 6, "closed", 0, date(2023, 4, 1), 0),
