@@ -75,12 +75,14 @@ def _repeated_windows(texts: DataFrame, window: int, group_size: int) -> DataFra
     n_suffixes, passage_bytes = (size or 0 for size in sizes)
     capacity = min(group_size, max(n_suffixes // shuffle_partitions(texts), SMALL_GROUP))
     suffixes = _under_prefixes(_suffixes(distinct, window), window, capacity)
-    groups = suffixes.withColumn("group", F.pmod("prefix", F.lit(2 * n_suffixes // capacity + 1)))
-    # Suffixes overlap, so they are shipped in waves that each take less disk than the corpus.
-    waves = math.ceil((passage_bytes * window + 1) / max(corpus_bytes, SMALL_WAVE_BYTES))
+    # Suffixes overlap, so they are shipped in waves of at most about twice the corpus's bytes. A
+    # suffix's size tells its wave, since equal ones agree in it and it is known before the cut.
+    waves = math.ceil((passage_bytes * window + 1) / max(2 * corpus_bytes, SMALL_WAVE_BYTES))
+    n_groups = 2 * n_suffixes // (capacity * waves) + 1
+    groups = suffixes.withColumn("group", F.pmod("prefix", F.lit(n_groups)))
     leaves = reduce(
         DataFrame.union,
-        (_deep_leaves(groups.where(F.col("group") % waves == n), window) for n in range(waves)),
+        (_deep_leaves(groups.where(F.col("size") % waves == n), window) for n in range(waves)),
     )
 
     earliest = Window.partitionBy("contested").orderBy(place("start"))
@@ -151,11 +153,12 @@ def _cut_passages(batch: pa.RecordBatch, window: int) -> Columns:
 
 def _suffixes(passages: DataFrame, window: int) -> DataFrame:
     first, after = (F.col("offsets")[F.col("word") + skip] for skip in (0, window))
-    suffix = F.substring("bytes", first + 1, after - first - 1).cast("string")
+    size, start = after - first - 1, F.col("start") + F.col("word")
+    suffix = F.substring("bytes", first + 1, size).cast("string")
     return (
         passages.withColumn("bytes", F.col("passage").cast("binary"))
         .withColumn("word", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
-        .select(*KEY, (F.col("start") + F.col("word")).alias("start"), suffix.alias("suffix"))
+        .select(*KEY, start.alias("start"), size.alias("size"), suffix.alias("suffix"))
     )
 
 
@@ -188,7 +191,8 @@ def _under_prefixes(suffixes: DataFrame, window: int, capacity: int) -> DataFram
 @materialised
 def _deep_leaves(groups: DataFrame, window: int) -> DataFrame:
     schema = "doc_id long, text_key long, start int, contested string"
-    return map_groups(groups.drop("prefix"), "group", partial(_subtrees, window=window), schema)
+    suffixes = groups.drop("prefix", "size")
+    return map_groups(suffixes, "group", partial(_subtrees, window=window), schema)
 
 
 def _subtrees(suffixes: pa.Table, window: int) -> pa.Table:
