@@ -40,6 +40,8 @@ from cubewright.scratch import materialise, materialised
 PASSAGE_WINDOWS = 2_000
 # Below these sizes, neither a group of suffixes nor a wave of groups is worth splitting.
 SMALL_GROUP, SMALL_WAVE_BYTES = 1_000, 1 << 26
+# At most so many prefixes of each length count as crowded, which bounds their broadcast.
+MAX_CROWDED = 1 << 15
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, group_size: int = 30_000) -> DataFrame:
@@ -74,7 +76,7 @@ def _repeated_windows(texts: DataFrame, window: int, group_size: int) -> DataFra
     sizes = distinct.agg(F.sum("length"), F.sum(F.octet_length("passage"))).first()
     n_suffixes, passage_bytes = (size or 0 for size in sizes)
     capacity = min(group_size, max(n_suffixes // shuffle_partitions(texts), SMALL_GROUP))
-    suffixes = _under_prefixes(_suffixes(distinct, window), window, capacity)
+    suffixes = _under_prefixes(_suffixes(distinct, window), n_suffixes, window, capacity)
     # Suffixes overlap, so they are shipped in waves of at most about twice the corpus's bytes. A
     # suffix's size tells its wave, since equal ones agree in it and it is known before the cut.
     waves = math.ceil((passage_bytes * window + 1) / max(2 * corpus_bytes, SMALL_WAVE_BYTES))
@@ -162,30 +164,29 @@ def _suffixes(passages: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _under_prefixes(suffixes: DataFrame, window: int, capacity: int) -> DataFrame:
+def _under_prefixes(suffixes: DataFrame, total: int, window: int, capacity: int) -> DataFrame:
     """Give each suffix the hash of its shortest `prefix` that at most `capacity` suffixes have.
 
-    A crowded prefix doubles in length. If a whole window is still `crowded`, it is split at random.
+    One pass counts the prefixes of all lengths in hashed counters, which can only overcount. A
+    crowded prefix doubles in length. If a whole window is still `crowded`, it is split at random.
+    Where a corpus would have too many crowded prefixes, each subtree is cut into slices instead.
     """
-
-    def prefix(depth: int) -> Column:
-        return F.xxhash64(F.substring_index("suffix", " ", depth))
-
-    routed = suffixes.withColumns({"prefix": prefix(1), "crowded": F.lit(True)})
-    for depth in (2**level for level in range((window - 1).bit_length() + 1)):
-        counts = routed.where("crowded").groupBy("prefix").count()
-        crowded = materialise(counts.where(F.col("count") > capacity), "prefixes")
-        if crowded.isEmpty():
-            return routed.withColumn("crowded", F.lit(False))
-        salt = F.pmod(F.xxhash64("text_key", "start"), F.ceil(F.col("count") / capacity))
-        finer = prefix(2 * depth) if depth < window else F.xxhash64("prefix", salt)
-        is_crowded = F.isnotnull("count")
-        routed = routed.join(crowded, "prefix", "left").select(
-            *suffixes.columns,
-            F.when(is_crowded, finer).otherwise(F.col("prefix")).alias("prefix"),
-            is_crowded.alias("crowded"),
-        )
-    return routed
+    depths = [2**level for level in range((window - 1).bit_length() + 1)]
+    slices = total // (MAX_CROWDED * capacity) + 1
+    n_counters = 8 * len(depths) * (total // (capacity * slices) + 1)
+    first, *longer = (F.xxhash64(F.substring_index("suffix", " ", depth)) for depth in depths)
+    counter = F.pmod("prefix", F.lit(n_counters)).alias("counter")
+
+    prefixes = suffixes.select(F.explode(F.array(first, *longer)).alias("prefix"))
+    counts = prefixes.groupBy(counter).count().where(F.col("count") > capacity * slices)
+    crowded, is_crowded = F.broadcast(materialise(counts, "prefixes")), F.isnotnull("count")
+    salt = F.pmod(F.xxhash64("text_key", "start"), F.ceil(F.col("count") / capacity))
+    routed = suffixes.withColumn("prefix", first)
+    for finer in (*longer, F.xxhash64("prefix", salt)):
+        counted = routed.select("*", counter).join(crowded, "counter", "left")
+        prefix = F.when(is_crowded, finer).otherwise(F.col("prefix")).alias("prefix")
+        routed = counted.select(*suffixes.columns, prefix, is_crowded.alias("crowded"))
+    return routed.withColumn("prefix", F.xxhash64("prefix", F.crc32("suffix") % slices))
 
 
 @materialised
