@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SALT, _MATCHED = "_salt", "_matched"
+_SALT, _MATCHED, _ORIGIN = "_salt", "_matched", "_origin"
 
 
 class Within(NamedTuple):
@@ -136,9 +136,12 @@ def fanout_joins(
         sides.append((counted if nulls_match else counted.dropna(subset=keys), [key]))
     found = _hot_keys(sides) if large else []
     hot, crowded = dict(zip(large, found)), dict(zip(large, found[len(large) :]))
+    if any(hot.values()):
+        # Each shuffle leaves a hot key in fewer partitions, so all joins deal by the first ones.
+        rows = rows.withColumn(_ORIGIN, F.spark_partition_id())
     for number, lookup in enumerate(lookups):
         rows = _salted_left_join(rows, lookup, hot.get(number, set()), crowded.get(number, set()))
-    return rows
+    return rows.drop(_ORIGIN)
 
 
 def _hot_keys(sides: Sequence[tuple[DataFrame, Sequence[Column]]]) -> list[set[int]]:
@@ -216,7 +219,8 @@ class _Salting:
         Rows are dealt by their input partition. That separates even identical rows and, unlike a
         random number, comes out the same when a lost task is computed again.
         """
-        dealt = F.when(self.is_among(deal), F.spark_partition_id() % self.tasks).otherwise(0)
+        origin = F.col(_ORIGIN) if _ORIGIN in side.columns else F.spark_partition_id()
+        dealt = F.when(self.is_among(deal), origin % self.tasks).otherwise(0)
         side = side.withColumn(_SALT, dealt if deal else F.lit(0))
         if not copy:
             return side

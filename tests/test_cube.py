@@ -1,6 +1,7 @@
 """The cube's rules and joins on hand-made rows, and the shape of its plan."""
 
 import re
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -211,11 +212,13 @@ def test_large_lookups_need_one_count_no_scratch_space_and_give_the_same_rows(sp
 def test_a_hot_sku_and_product_are_spread_over_the_tasks(spark, as_if_large):
     warehouse = open_warehouse(spark, data_folder("sf0.001"))
     hot = warehouse.facts.withColumns({"sku": F.lit("A"), "product_key": F.lit(1)})
-    facts = scratch.materialise(hot, "facts").repartition(8)
-    cube = plans.sales_cube(spark, warehouse.with_tables({FACTS: facts}))
-    cube = cube.select(F.spark_partition_id().alias("task"), "commercial_cat")
-    assert re.search(r"hashpartitioning\(_other_sku#\w+, _other__salt", physical_plan(cube))
-    assert len(set(values(cube, "task"))) > 1
+    facts = scratch.materialise(hot, "facts").repartition(16)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        cube = plans.sales_cube(spark, warehouse.with_tables({FACTS: facts}))
+        tasks = cube.select(F.spark_partition_id(), "commercial_cat")
+        assert re.search(r"hashpartitioning\(_other_sku#\w+, _other__salt", physical_plan(tasks))
+        sizes = Counter(task for task, _ in values(tasks))
+    assert max(sizes.values()) < 0.3 * sizes.total()
 
 
 def test_unused_columns_are_not_read(spark):
