@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cubewright.llm.batches import Columns, Words, gram_hashes, map_texts, run_starts
 from cubewright.llm.collisions import Entries, colliding_entries
-from cubewright.llm.documents import KEY, keyed_texts, place, sieved_join, without
+from cubewright.llm.documents import KEY, keyed_texts, place, sieved_join, with_findings, without
 from cubewright.llm.linking import Sets, exact_share, similar_components
 from cubewright.scratch import materialise, materialised
 
@@ -51,9 +51,17 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
 ) -> DataFrame:
-    """The rows of `docs` that hold the first document of their component of `near_duplicates`."""
+    """One row of `docs` for each component of `near_duplicates`: one of its first document.
+
+    Rows without words are duplicates of nothing, so they all stay.
+    """
     grouped = _grouped(docs, threshold, shingle_words)
-    return without(docs, grouped.where(F.col("first") != place()))
+    grouped = grouped.where("n_shingles > 0 AND component_size > 1")
+    is_first = F.col("first") == place()
+    firsts = grouped.where(is_first).groupBy(*KEY).count()
+    repeated = materialise(firsts.where(F.col("count") > 1).select(*KEY), "repeated")
+    singles = with_findings(docs, repeated, "left_semi").dropDuplicates(KEY).select("row.*")
+    return without(docs, grouped.where(~is_first).select(*KEY).union(repeated)).union(singles)
 
 
 @materialised

@@ -42,7 +42,7 @@ def test_components_are_those_of_comparing_all_pairs(spark, as_if_large, percent
 def test_a_crowd_of_variants_loses_no_link_and_a_tie_links(spark):
     crowd = [(n, edited(prose(1, 120), n, n % 5)) for n in range(300)]
     tie = [(1000, "a b c d e f g h"), (1001, "A b c d e f g h i"), (1002, "b c d e f g h z")]
-    docs = documents(spark, crowd + tie + ODD_ROWS[:3])
+    docs = documents(spark, crowd + tie + tie + ODD_ROWS[:3])
     kept = drop_near_duplicates(docs)
     firsts = {component for _, _, component, _ in brute_force(crowd)}
     assert kept.columns == docs.columns

@@ -28,7 +28,7 @@ def test_each_stage_removes_its_own_case_and_passes_odd_rows_on(spark, tmp_path)
     ]
     folder = store(spark, tmp_path, [], [(1, prose(60, 15))])
     wordless = documents(spark, [(None, None), (None, None), (9, "")])
-    docs, removed = documents(spark, rows + ODD_ROWS[6:11]), []
+    docs, removed = documents(spark, rows + ODD_ROWS[7:12]), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = docs.drop("n_chars").where("text > ''").union(wordless)
         docs = docs.withColumn("n_chars", F.length("text").cast("long"))
@@ -36,7 +36,7 @@ def test_each_stage_removes_its_own_case_and_passes_odd_rows_on(spark, tmp_path)
         assert kept.dtypes == docs.dtypes and kept.where("n_chars <> length(text)").isEmpty()
         removed.append(ids(docs.select("doc_id").exceptAll(kept.select("doc_id"))))
         docs = kept
-    assert removed == [[3, 9, None, None], [4], [5], [6]]
+    assert removed == [[3, 9, None, None], [4], [5, 9007], [6]]
     assert docs.where("doc_id = 2").first().text == prose(2, 80)
     tokens = corpus_pipeline.tokenize(spark, docs, folder)
     assert ids(tokens) == ids(docs) and ids(tokens.where("n_tokens = 0")) == [9, None, None]
