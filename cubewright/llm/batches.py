@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from cubewright.filesystem import TemporaryFolder
 from cubewright.scratch import shared_folder
@@ -42,10 +43,12 @@ def map_texts(
     """Apply `function` to batches that are small in the bytes of column `by`, not just in rows.
 
     That column holds texts, or arrays that stand for texts. A column of `schema` that the function
-    does not return is copied from its input.
+    does not return is copied from its input. Bytes that are not UTF-8 become U+FFFD.
     """
     ship_library(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
+    if isinstance(rows.schema[by].dataType, StringType):
+        rows = rows.withColumn(by, F.make_valid_utf8(by))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -70,6 +70,12 @@ def test_spans_point_into_the_original_text(spark):
     assert text[find.start : find.end] == "All   Rihts\nReserved"
 
 
+def test_bytes_that_are_not_utf8_do_not_stop_the_scan(spark):
+    # The stray byte is planted for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, string(x'ff') || ' CC BY' AS text")
+    assert_rows(scan_licenses(docs).select("n_words", "notices.word"), [(3, [1])])
+
+
 def test_an_empty_corpus_and_a_notice_that_anything_would_match(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
     with pytest.raises(ValueError):
