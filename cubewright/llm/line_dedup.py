@@ -2,7 +2,8 @@
 
 Lines get a one-permutation MinHash signature of their character shingles. Lines that agree in one
 band of it are candidates, their exact Jaccard similarity decides, and union-find joins the links
-into components. The bands find 98% of the pairs at a similarity of 0.8 and over 99.9% at 0.9.
+into components. The bands find about 97% of the pairs at a similarity of 0.8, and 99.9% at 0.9.
+For lines under 30 characters they find a few percent fewer.
 
 Lines and shingles are known by 64-bit hashes, and a character beyond U+FFFF counts as two.
 """
@@ -134,13 +135,22 @@ def _signatures(lines: DataFrame, width: int, contenders: int | None = None) ->
     flips = range(-BINS // 2 * span, BINS // 2 * span, span)
     least = (F.min(F.col("hash").bitwiseXOR(flip)).alias(name) for name, flip in zip(bins, flips))
     filled = sum((F.shiftright(name, ORDER_BITS) == -BINS // 2).cast("int") for name in bins)
-    bands = (F.xxhash64(F.lit(band), *bins[band::BANDS]) for band in range(BANDS))
+    bands = (F.xxhash64(F.lit(n), *(bins[at] for at in _band_bins(n))) for n in range(BANDS))
     thin = (F.col("ceiling") < span) & (filled < WELL_FILLED)
     places = F.count_if(F.col("start") == 1).alias("places")
     signatures = hashes.groupBy("node", "ceiling").agg(places, *least)
     return signatures.select("node", "places", F.array(*bands).alias("bands"), thin.alias("thin"))
 
 
+def _band_bins(band: int) -> list[int]:
+    """One bin of each quarter, at the band's three bits rotated.
+
+    Neighbouring bins often hold the same shingle, so no two bands are neighbours in all quarters.
+    """
+    doubled = band << 3 | band
+    return [BANDS * quarter + (doubled >> quarter) % BANDS for quarter in range(BINS // BANDS)]
+
+
 def _shingles(line: Column, width: int) -> Column:
     return let(
         _code_units(line),
