@@ -3,7 +3,7 @@
 Lines get a one-permutation MinHash signature of their character shingles. Lines that agree in one
 band of it are candidates, their exact Jaccard similarity decides, and union-find joins the links
 into components. The bands find about 97% of the pairs at a similarity of 0.8, and 99.9% at 0.9.
-For lines under 30 characters they find a few percent fewer.
+Very short lines fill few bins: at 0.8, it is 93% for 27 characters and 76% for 17.
 
 Lines and shingles are known by 64-bit hashes, and a character beyond U+FFFF counts as two.
 """
