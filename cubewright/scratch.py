@@ -16,6 +16,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Beyond one file per core, a stored result gets at most one per so many bytes that it is made from.
 INPUT_BYTES_PER_FILE = 1 << 20
+# A small dictionary serves the columns that repeat, and is given up early for keys and hashes.
+_WRITE_OPTIONS = {"parquet.dictionary.page.size": str(1 << 15)}
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -76,7 +78,7 @@ def materialised(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
-    _in_few_files(rows).write.parquet(f"{folder}/rows")
+    _in_few_files(rows).write.options(**_WRITE_OPTIONS).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
