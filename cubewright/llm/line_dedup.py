@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cubewright.llm.documents import KEY, keyed_texts, let, once, place, sieved_join, with_findings
+from cubewright.llm.documents import KEY, keyed_texts, let, place, sieved_join, with_findings
 from cubewright.llm.linking import Sets, exact_share, similar_components
 from cubewright.scratch import materialise, materialised
 
@@ -66,7 +66,7 @@ def _cleaned(docs: DataFrame, threshold: float, width: int) -> DataFrame:
 
 
 def _is_blank(line: Column) -> Column:
-    return F.btrim(line, F.lit(_WHITE_SPACE)) == ""
+    return F.ltrim(line, F.lit(_WHITE_SPACE)) == ""
 
 
 @materialised
@@ -105,7 +105,7 @@ def _bucket_members(lines: DataFrame, signed: DataFrame, width: int) -> DataFram
     """The lines that share a band with another. Bands with the same lines become one `bucket`."""
     thin = sieved_join(lines.select("node", "line"), signed.where("thin"), "node", "left_semi")
     signed = signed.where("not thin").union(_signatures(thin.distinct(), width))
-    bands = signed.select("node", F.explode("bands").alias("band"))
+    bands = signed.select("node", F.explode(F.array("bands.*")).alias("band"))
     buckets = bands.groupBy("band").agg(
         F.bit_xor("node").alias("bucket"), F.count("*").alias("size")
     )
@@ -123,23 +123,27 @@ def _signatures(lines: DataFrame, width: int, contenders: int | None = None) ->
     span = 1 << ORDER_BITS
     units = F.col("units")
     ceiling = F.lit(2.0 * contenders * span) / F.length(units) if contenders else F.lit(span)
+    # No filter is moved beneath the partition id, so this keeps a shingle from being hashed twice.
+    hashed = F.hash(_shingle(units, F.col("start"), width)) + F.spark_partition_id().bitwiseAND(0)
     hashes = (
         lines.select("node", _code_units(F.col("line")).alias("units"))
         .select("node", "units", F.least(ceiling, F.lit(span)).cast("int").alias("ceiling"))
         .select("*", F.explode(_shingle_starts(units, width)).alias("start"))
-        .withColumn("hash", once(F.hash(_shingle(units, F.col("start"), width))))
+        .select("node", "ceiling", hashed.alias("hash"), (F.col("start") == 1).alias("is_first"))
         # The first shingle always passes, so that a line without contenders is noticed.
-        .where((F.col("hash").bitwiseAND(span - 1) < F.col("ceiling")) | (F.col("start") == 1))
+        .where((F.col("hash").bitwiseAND(span - 1) < F.col("ceiling")) | F.col("is_first"))
     )
+    if not contenders:
+        hashes = hashes.distinct()
     bins = [f"bin{index}" for index in range(BINS)]
     flips = range(-BINS // 2 * span, BINS // 2 * span, span)
     least = (F.min(F.col("hash").bitwiseXOR(flip)).alias(name) for name, flip in zip(bins, flips))
     filled = sum((F.shiftright(name, ORDER_BITS) == -BINS // 2).cast("int") for name in bins)
     bands = (F.xxhash64(F.lit(n), *(bins[at] for at in _band_bins(n))) for n in range(BANDS))
     thin = (F.col("ceiling") < span) & (filled < WELL_FILLED)
-    places = F.count_if(F.col("start") == 1).alias("places")
+    places = F.count_if("is_first").alias("places")
     signatures = hashes.groupBy("node", "ceiling").agg(places, *least)
-    return signatures.select("node", "places", F.array(*bands).alias("bands"), thin.alias("thin"))
+    return signatures.select("node", "places", F.struct(*bands).alias("bands"), thin.alias("thin"))
 
 
 def _band_bins(band: int) -> list[int]:

@@ -44,10 +44,16 @@ class Sets:
             pairs = pairs.join(self.items.toDF(end, f"item_{end}"), end)
 
         both = {f"set_{end}": once(self.tokens(F.col(f"item_{end}"))) for end in "ab"}
-        common = F.size(F.array_intersect(*both)).cast("long")
-        either = F.size(F.array_union(*both)).cast("long")
+        common = once(F.size(F.array_intersect(*both)).cast("long"))
         part, whole = self.threshold.as_integer_ratio()
-        return pairs.withColumns(both).where(common * whole >= either * part).select("a", "b")
+
+        def reaches(either: Column) -> Column:
+            return F.col("common") * whole >= either.cast("long") * part
+
+        # Counting repeated tokens overstates the union, so most links need no exact one.
+        surely = reaches(sum(map(F.size, both)) - F.col("common"))
+        compared = pairs.withColumns(both).withColumn("common", common)
+        return compared.where(surely | reaches(F.size(F.array_union(*both)))).select("a", "b")
 
     def outlines(self, nodes: DataFrame) -> DataFrame:
         """Each node's `outline`: its number of tokens, and its parity in each of 1,024 classes."""
