@@ -1,3 +1,5 @@
+import textwrap
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -23,7 +25,7 @@ def test_each_stage_removes_its_own_case_and_passes_odd_rows_on(spark, tmp_path)
         (2, f"{banner}\n{prose(2, 80)}"),
         (3, prose(3, 80).upper().replace(" ", "!!# ")),
         (4, story),
-        (5, story.replace(" ", "\n", 60)),
+        (5, textwrap.fill(story)),
         (6, f"{prose(6, 80)} {prose(60, 15)}"),
     ]
     folder = store(spark, tmp_path, [], [(1, prose(60, 15))])
