@@ -141,10 +141,11 @@ class FolderTable:
         The version before the current one stays readable. What other runs wrote is never removed;
         `unused_folders` lists it for a retention job.
         """
-        own, latest = _own_folders[str(self._root)], self._current()
-        written = list(own)
-        needed = {*self._load(max(latest.version - 1, 1)).folders, *self._current().folders}
-        for folder in set(written) - needed - set(latest.folders):
+        own = _own_folders[str(self._root)]
+        # Listed first, so that a write which another thread commits meanwhile is not among them.
+        written, latest = set(own), self._current()
+        previous = self._load(max(latest.version - 1, 1))
+        for folder in written - {*previous.folders, *latest.folders}:
             if superseded := own.pop(folder, None):
                 superseded.remove()
 
