@@ -22,6 +22,8 @@ from cubewright.scratch import materialise, materialised
 
 # The top five bits of a shingle's 32-bit hash choose one of 32 bins, and the others order it there.
 BANDS, BINS, ORDER_BITS = 8, 32, 27
+# Bins stand in for each other within blocks of so many, and then within pairs of blocks.
+NEIGHBOURS = 4
 # The least of each bin is almost always among a line's so many smallest hashes.
 CONTENDERS = 80
 # A line whose contenders fill fewer bins than this repeats itself, and is signed again in full.
@@ -117,8 +119,8 @@ def _bucket_members(lines: DataFrame, signed: DataFrame, width: int) -> DataFram
 def _signatures(lines: DataFrame, width: int, contenders: int | None = None) -> DataFrame:
     """Each line's hashed `bands` and number of `places`, and whether its contenders were `thin`.
 
-    Flipping the top bits of the hashes brings one bin after the other to the front. Where a bin is
-    empty, the least of a neighbouring one takes its place, so short lines need no special case.
+    Where a bin is empty, the least of a neighbouring one takes its place, so short lines need no
+    special case.
     """
     span = 1 << ORDER_BITS
     units = F.col("units")
@@ -133,19 +135,28 @@ def _signatures(lines: DataFrame, width: int, contenders: int | None = None) ->
         # The first shingle always passes, so that a line without contenders is noticed.
         .where((F.col("hash").bitwiseAND(span - 1) < F.col("ceiling")) | F.col("is_first"))
     )
-    if not contenders:
-        hashes = hashes.distinct()
     bins = [f"bin{index}" for index in range(BINS)]
-    flips = range(-BINS // 2 * span, BINS // 2 * span, span)
-    least = (F.min(F.col("hash").bitwiseXOR(flip)).alias(name) for name, flip in zip(bins, flips))
-    filled = sum((F.shiftright(name, ORDER_BITS) == -BINS // 2).cast("int") for name in bins)
-    bands = (F.xxhash64(F.lit(n), *(bins[at] for at in _band_bins(n))) for n in range(BANDS))
+    least = (_least_near(index).alias(name) for index, name in enumerate(bins))
+    is_own = (F.shiftright(name, ORDER_BITS).eqNullSafe(-BINS // 2) for name in bins)
+    filled = sum(flag.cast("int") for flag in is_own)
+    dense = [F.coalesce(bins[at], bins[at ^ NEIGHBOURS]) for at in range(BINS)]
+    bands = (F.xxhash64(F.lit(n), *(dense[at] for at in _band_bins(n))) for n in range(BANDS))
     thin = (F.col("ceiling") < span) & (filled < WELL_FILLED)
     places = F.count_if("is_first").alias("places")
     signatures = hashes.groupBy("node", "ceiling").agg(places, *least)
     return signatures.select("node", "places", F.struct(*bands).alias("bands"), thin.alias("thin"))
 
 
+def _least_near(index: int) -> Column:
+    """The least `hash` of a bin, or else of the nearest of its neighbours.
+
+    Flipping the top bits brings this bin to the front. The filter spares all other bins an update.
+    """
+    flip = (index - BINS // 2) << ORDER_BITS
+    block = f"shiftrightunsigned(hash, {ORDER_BITS}) & {-NEIGHBOURS}"
+    return F.expr(f"min(hash ^ int({flip})) FILTER (WHERE {block} = {index & -NEIGHBOURS})")
+
+
 def _band_bins(band: int) -> list[int]:
     """One bin of each quarter, at the band's three bits rotated.
 
