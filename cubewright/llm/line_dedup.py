@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cubewright.llm.documents import KEY, keyed_texts, let, place, sieved_join, with_findings
+from cubewright.llm.documents import KEY, keyed_texts, let, once, place, sieved_join, with_findings
 from cubewright.llm.linking import Sets, exact_share, similar_components
 from cubewright.scratch import materialise, materialised
 
@@ -62,7 +62,7 @@ def _cleaned(docs: DataFrame, threshold: float, width: int) -> DataFrame:
         {
             "n_lines": F.coalesce(F.array_size(lines), F.lit(0)),
             "n_removed": F.coalesce(F.array_size("removed"), F.lit(0)),
-            "text": F.when(F.isnull("removed"), F.col("row.text")).otherwise(rest),
+            "text": once(F.when(F.isnull("removed"), F.col("row.text")).otherwise(rest)),
         }
     )
 

@@ -4,6 +4,7 @@ from cubewright.llm.line_dedup import dedup_lines, drop_repeated_lines
 from cubewright.llm.union_find import union_find
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, assert_rows, documents, edited, prose
+from tests.support import physical_plan
 
 
 def shingles(line):
@@ -51,6 +52,7 @@ def test_documents_that_lose_all_their_lines_go(spark):
     docs = documents(spark, rows)
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns
+    assert physical_plan(kept).count("split(") == 1
     assert_rows(kept.select("doc_id", "text"), [rows[0], (3, "Other"), *ODD_ROWS[:3]])
 
 
