@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubewright.llm.batches import (
@@ -154,16 +154,29 @@ def _cut_passages(batch: pa.RecordBatch, window: int) -> Columns:
 
 
 def _suffixes(passages: DataFrame, window: int) -> DataFrame:
-    first, after = (F.col("offsets")[F.col("word") + skip] for skip in (0, window))
-    size, start = after - first - 1, F.col("start") + F.col("word")
-    suffix = F.substring("bytes", first + 1, size).cast("string")
+    """Each `suffix` with its place, its `size` in bytes, and hashes of its ever longer prefixes."""
+    offsets, word = F.col("offsets"), F.col("word")
+
+    def size(depth: int) -> Column:
+        return offsets[word + min(depth, window)] - offsets[word] - 1
+
+    def cut(depth: int) -> Column:
+        return F.substring("bytes", offsets[word] + 1, size(depth))
+
+    prefixes = {name: F.xxhash64(cut(depth)) for name, depth in _prefix_depths(window).items()}
+    columns = {"start": F.col("start") + word, "size": size(window), **prefixes}
     return (
         passages.withColumn("bytes", F.col("passage").cast("binary"))
         .withColumn("word", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
-        .select(*KEY, start.alias("start"), size.alias("size"), suffix.alias("suffix"))
+        .withColumns(columns)
+        .select(*KEY, *columns, cut(window).cast("string").alias("suffix"))
     )
 
 
+def _prefix_depths(window: int) -> dict[str, int]:
+    return {f"prefix{level}": 2**level for level in range((window - 1).bit_length() + 1)}
+
+
 def _under_prefixes(suffixes: DataFrame, total: int, window: int, capacity: int) -> DataFrame:
     """Give each suffix the hash of its shortest `prefix` that at most `capacity` suffixes have.
 
@@ -171,10 +184,10 @@ def _under_prefixes(suffixes: DataFrame, total: int, window: int, capacity: int)
     crowded prefix doubles in length. If a whole window is still `crowded`, it is split at random.
     Where a corpus would have too many crowded prefixes, each subtree is cut into slices instead.
     """
-    depths = [2**level for level in range((window - 1).bit_length() + 1)]
+    depths = _prefix_depths(window)
     slices = total // (MAX_CROWDED * capacity) + 1
     n_counters = 8 * len(depths) * (total // (capacity * slices) + 1)
-    first, *longer = (F.xxhash64(F.substring_index("suffix", " ", depth)) for depth in depths)
+    first, *longer = map(F.col, depths)
     counter = F.pmod("prefix", F.lit(n_counters)).alias("counter")
 
     prefixes = suffixes.select(F.explode(F.array(first, *longer)).alias("prefix"))
@@ -192,7 +205,7 @@ def _under_prefixes(suffixes: DataFrame, total: int, window: int, capacity: int)
 @materialised
 def _deep_leaves(groups: DataFrame, window: int) -> DataFrame:
     schema = "doc_id long, text_key long, start int, contested string"
-    suffixes = groups.drop("prefix", "size")
+    suffixes = groups.select(*KEY, "start", "suffix", "crowded", "group")
     return map_groups(suffixes, "group", partial(_subtrees, window=window), schema)
 
 
