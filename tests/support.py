@@ -15,7 +15,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cubewright import MarketPolicy, Warehouse
@@ -123,6 +123,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The physical plans of the frames that are written as Parquet inside the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *args: Any, **options: Any) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield plans
+
+
 class Stopped(Exception):
     """A failure that a test planted."""
 
