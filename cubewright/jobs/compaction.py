@@ -12,6 +12,7 @@ from cubewright.milestones import DELIVERED
 from cubewright.operators.items import latest_items, updated_between
 from cubewright.operators.terms import END, START, TERMS, terms_in_force
 from cubewright.schemas import ITEM_KEY, UPDATED_AT, UPDATED_ON
+from cubewright.session import small_sort_tasks
 from cubewright.sinks import FolderTable
 from cubewright.sources.warehouse import Source, open_warehouse
 
@@ -22,13 +23,16 @@ def compact_facts(facts: DataFrame, table: FolderTable) -> None:
     """Replace `table` by every item's latest state, with its numbers of rows and of states.
 
     The table is partitioned by update month. Items without an update date get their own partition.
+    Whole rows are shuffled once, by item, and written by the tasks that chose them.
     """
     states = facts.groupBy(ITEM_KEY, UPDATED_AT).count()
     counts = states.groupBy(ITEM_KEY).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("state_count")
     )
     month = f"coalesce(string(year({UPDATED_ON}) * 100 + month({UPDATED_ON})), '{_UNDATED}')"
-    table.replace(latest_items(facts).join(counts, ITEM_KEY), partition_by={_MONTH: month})
+    with small_sort_tasks(facts):
+        items = latest_items(facts).join(counts, ITEM_KEY)
+        table.replace(items, partition_by={_MONTH: month}, rebalance=False)
 
 
 def items_updated_since(table: FolderTable, since: date) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -22,6 +22,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Wide rows take about ten times as much room in a sort as in Parquet.
+SORT_TASK_BYTES = 1 << 24
+
 
 def build_session(
     name: str = "cubewright", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -45,3 +48,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def small_sort_tasks(rows: DataFrame) -> Iterator[None]:
+    """Inside the block, read and shuffle `rows` in parts that are small enough to sort in memory.
+
+    Spark's usual split of a file grows to over a gigabyte once decoded, so its sort spills.
+    """
+    spark = rows.sparkSession
+    usual = spark._jsparkSession.sessionState().conf()
+    split = min(usual.filesMaxPartitionBytes(), SORT_TASK_BYTES)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split)}):
+        tasks = max(usual.numShufflePartitions(), rows.select().rdd.getNumPartitions())
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            yield

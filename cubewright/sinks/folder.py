@@ -111,11 +111,20 @@ class FolderTable:
                 self._commit(_Manifest(1, schema.jsonValue(), partition_by or {}))
 
     def replace(
-        self, rows: DataFrame, partition_by: Partitioning | None = None, **notes: Any
+        self,
+        rows: DataFrame,
+        partition_by: Partitioning | None = None,
+        *,
+        rebalance: bool = True,
+        **notes: Any,
     ) -> None:
-        """Make `rows` the whole table."""
+        """Make `rows` the whole table.
+
+        Without `rebalance` the rows are spared a shuffle, and each task writes a file for every
+        partition that it has rows of. That suits rows which are spread evenly already.
+        """
         blank = _Manifest(self._latest().version, rows.schema.jsonValue(), partition_by or {})
-        self._switch(blank, [], rows, notes)
+        self._switch(blank, [], rows, notes, rebalance)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         self._switch(self._current(), [], rows, notes)
@@ -185,14 +194,19 @@ class FolderTable:
         return self._spark.read.schema(schema).parquet(*(f"{self._root}/data/{f}" for f in folders))
 
     def _switch(
-        self, base: _Manifest, dropped: Sequence[str], rows: DataFrame, notes: dict[str, Any]
+        self,
+        base: _Manifest,
+        dropped: Sequence[str],
+        rows: DataFrame,
+        notes: dict[str, Any],
+        rebalance: bool = True,
     ) -> None:
         """Write `rows`, and let their folders take the place of the `dropped` ones of `base`."""
         rows = conform(rows, StructType.fromJson(base.schema), repr(self))
         if levels := list(base.partition_by):
-            derived = {name: F.expr(sql) for name, sql in base.partition_by.items()}
-            writer = F.spark_partition_id() % WRITERS_PER_PARTITION
-            rows = rows.withColumns({**derived, "_writer": writer})
+            rows = rows.withColumns({name: F.expr(sql) for name, sql in base.partition_by.items()})
+        if levels and rebalance:
+            rows = rows.withColumn("_writer", F.spark_partition_id() % WRITERS_PER_PARTITION)
             rows = rows.hint("rebalance", *levels, "_writer").drop("_writer")
         write = NewFolder(self._spark, f"{self._root}/data", "write")
         rows.write.parquet(str(write), partitionBy=levels or None)
