@@ -11,6 +11,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from cubewright.filesystem import TemporaryFolder
+from cubewright.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,6 +19,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 INPUT_BYTES_PER_FILE = 1 << 20
 # A small dictionary serves the columns that repeat, and is given up early for keys and hashes.
 _WRITE_OPTIONS = {"parquet.dictionary.page.size": str(1 << 15)}
+# Otherwise a finished query's shuffle files stay until both Python and the JVM let go of its plan.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -68,9 +71,9 @@ def materialised(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         spark = rows.sparkSession
         folder = scratch_folder(spark, step.__name__.strip("_"))
-        with scratch_scope():
+        with scratch_scope(), session_settings(spark, _PROMPT_CLEANUP):
             result = _store(step(rows, *args, **kwargs), folder)
-        # Spark drops a shuffle's files when its plan is collected, by default every half hour.
+        # Spark drops a broadcast when its plan is collected, by default every half hour.
         spark._jvm.System.gc()
         return result
 
