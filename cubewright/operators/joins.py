@@ -8,7 +8,7 @@ neither a join whose input is an aggregate nor the lookup side of a left join.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from itertools import count, starmap
 from operator import and_
@@ -16,9 +16,13 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _SALT, _MATCHED, _ORIGIN = "_salt", "_matched", "_origin"
 
+# A lookup within this share of the broadcast limit costs less to send whole than to trim.
+SENT_WHOLE_SHARE = 0.02
+
 
 class Within(NamedTuple):
     """The condition that a row's `value` lies from a lookup row's `first` through its `last`."""
@@ -49,14 +53,44 @@ def _sql_settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`.
+def fits_broadcast(rows: DataFrame, share: float = 1) -> bool:
+    """Whether Spark's size estimate is within a `share` of `spark.sql.autoBroadcastJoinThreshold`.
 
     A frame of unknown size, such as a JDBC scan, does not fit.
     """
     limit = _sql_settings(rows).autoBroadcastJoinThreshold()
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
+    return int(str(estimate)) <= limit * share
+
+
+class KeysInUse:
+    """The values that `rows` have in their `keys`, by which lookups are trimmed for a broadcast.
+
+    Spark's limit applies to a lookup's compressed files, but a broadcast collects its decoded rows,
+    for every plan anew. The values are one set of hashes that stays on the executors, so one more
+    scan of `rows` serves all lookups. A collision only keeps a row that then matches nothing.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._rows, self._keys = rows, keys
+
+    def trim(
+        self,
+        lookup: DataFrame,
+        key: str,
+        then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """What `then` keeps of the rows whose `key` is in use; all rows if trimming won't pay."""
+        if fits_broadcast(lookup, SENT_WHOLE_SHARE) or not fits_broadcast(lookup):
+            return lookup
+        kind = self._rows.schema[key].dataType
+        is_collated = isinstance(kind, StringType) and kind != StringType()
+        if is_collated or kind != lookup.schema[key].dataType:
+            # Such keys can be equal although their hashes differ.
+            return lookup
+        hashes = {name: F.xxhash64(F.lit(name), name) for name in self._keys}
+        used = self._rows.select(F.explode(F.array(*hashes.values())).alias("_used")).distinct()
+        return then(lookup.join(used.hint("merge"), hashes[key] == F.col("_used"), "left_semi"))
 
 
 def join_on(

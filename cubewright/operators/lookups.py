@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cubewright.identifiers import quoted
 from cubewright.milestones import CREATED
 from cubewright.operators.joins import (
+    KeysInUse,
     Lookup,
     fanout_join,
     fanout_joins,
@@ -20,7 +21,7 @@ from cubewright.operators.joins import (
     lookup_join,
 )
 from cubewright.operators.terms import END, IN_FORCE, START
-from cubewright.schemas import ITEM_KEY
+from cubewright.schemas import APP_ITEMS, ITEM_KEY
 from cubewright.sources.warehouse import Warehouse
 
 # The fact columns that decide which lookup rows an item matches.
@@ -78,25 +79,28 @@ def join_dated_terms(
 def join_all_lookups(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the store and product columns in one lazy plan. The terms only repeat rows.
 
-    Lookups within the broadcast limit move no fact row. Beyond it, the store path is resolved on
-    the lookup's side, and the two lookups by item share one shuffle.
+    Lookups within the broadcast limit move no fact row, and all but the smallest are first trimmed
+    to the rows that matter to `facts`. Beyond the limit, the store path is resolved on the lookup's
+    side, and the two lookups by item share one shuffle.
     """
     # Rows this wide are copied field by field in every join, but a struct is copied as one block.
     riding = ", ".join(quoted(name) for name in facts.columns if name not in _MATCH_COLUMNS)
     packed = facts.selectExpr(*_MATCH_COLUMNS, f"struct({riding}) AS _packed")
+    used = KeysInUse(facts, [ITEM_KEY, "product_key", "sku"])
+    legacy_terms = warehouse.legacy_terms.select(F.col("id").alias(ITEM_KEY))
+    dated_terms = warehouse.dated_terms.select("sku", START, END)
     lookups = [
-        Lookup(warehouse.legacy_terms.select(F.col("id").alias(ITEM_KEY)), [ITEM_KEY]),
-        Lookup(warehouse.dated_terms.select("sku", START, END), ["sku"], IN_FORCE),
-        Lookup(warehouse.products, ["product_key"]),
+        Lookup(used.trim(legacy_terms, ITEM_KEY), [ITEM_KEY]),
+        Lookup(used.trim(dated_terms, "sku"), ["sku"], IN_FORCE),
+        Lookup(used.trim(warehouse.products, "product_key"), ["product_key"]),
     ]
-    if fits_broadcast(warehouse.app_items):
+    claims = warehouse.app_items.withColumnRenamed("item_key", ITEM_KEY)
+    if fits_broadcast(claims):
         # Spark cannot tell that the three small tables are still small when joined.
-        packed = join_store_path(packed, warehouse)
+        app_items = used.trim(claims, ITEM_KEY).withColumnRenamed(ITEM_KEY, "item_key")
+        packed = join_store_path(packed, warehouse.with_tables({APP_ITEMS: app_items}))
     else:
-        paths, claims = (
-            rows.withColumnRenamed("item_key", ITEM_KEY)
-            for rows in (store_paths(warehouse), warehouse.app_items)
-        )
+        paths = store_paths(warehouse).withColumnRenamed("item_key", ITEM_KEY)
         lookups.insert(0, Lookup(paths, [ITEM_KEY], like=claims))
     return fanout_joins(packed, lookups, skew_of=facts).select("*", "_packed.*").drop("_packed")
 
