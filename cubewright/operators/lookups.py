@@ -6,7 +6,7 @@ match is kept, and a row with several matches is repeated. `skew_of` is that of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubewright.identifiers import quoted
@@ -90,8 +90,9 @@ def join_all_lookups(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
     legacy_terms = warehouse.legacy_terms.select(F.col("id").alias(ITEM_KEY))
     dated_terms = warehouse.dated_terms.select("sku", START, END)
     lookups = [
-        Lookup(used.trim(legacy_terms, ITEM_KEY), [ITEM_KEY]),
-        Lookup(used.trim(dated_terms, "sku"), ["sku"], IN_FORCE),
+        # A row with one match in the terms comes out once, just like a row with none.
+        Lookup(used.trim(legacy_terms, ITEM_KEY, then=_repeated_items), [ITEM_KEY]),
+        Lookup(used.trim(dated_terms, "sku", then=_overlapping_ranges), ["sku"], IN_FORCE),
         Lookup(used.trim(warehouse.products, "product_key"), ["product_key"]),
     ]
     claims = warehouse.app_items.withColumnRenamed("item_key", ITEM_KEY)
@@ -105,6 +106,20 @@ def join_all_lookups(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
     return fanout_joins(packed, lookups, skew_of=facts).select("*", "_packed.*").drop("_packed")
 
 
+def _repeated_items(rows: DataFrame) -> DataFrame:
+    copies = F.count("*").over(Window.partitionBy(ITEM_KEY))
+    return rows.withColumn("_copies", copies).where("_copies > 1").drop("_copies")
+
+
+def _overlapping_ranges(terms: DataFrame) -> DataFrame:
+    """The rows whose range shares a date with that of another row of their SKU."""
+    in_order = Window.partitionBy("sku").orderBy(START, END)
+    reached = F.max(END).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (reached >= F.col(START)) | (F.lead(START).over(in_order) <= F.col(END))
+    ranges = terms.where(F.col(START) <= F.col(END))
+    return ranges.withColumn("_overlaps", overlaps).where("_overlaps").drop("_overlaps")
+
+
 def with_category(items: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add one `commercial_cat` to each item: the least of those its product is listed under."""
     categories = warehouse.products.groupBy("product_key").agg(

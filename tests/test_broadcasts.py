@@ -59,3 +59,27 @@ def test_trimmed_lookups_give_the_same_cube(spark, awkward_folder):
 def test_equal_keys_with_different_bytes_are_kept(spark, key, partner):
     rows, lookup = (spark.sql(f"SELECT {value} AS key") for value in (key, partner))
     assert joins.KeysInUse(rows, ["key"]).trim(lookup, "key").count() == 1
+
+
+def test_only_terms_that_can_repeat_a_row_are_sent(spark, sent):
+    ranges = {
+        "alone": [(1, 20)],
+        "adjacent": [(1, 9), (10, 20)],
+        "inverted": [(1, 20), (15, 5)],
+        "nested": [(1, 20), (2, 3), (9, 11), (25, 26)],
+        "touching": [(1, 10), (10, 20)],
+    }
+    warehouse = small_warehouse(
+        spark,
+        [fact(key, sku=sku, item_created_at_dt="2023-01-10") for key, sku in enumerate(ranges)],
+        comm_sub_old=[(0,), (1,), (1,), (2,)],
+        comm_sub=[
+            (sku, f"2023-01-{first:02d}", f"2023-01-{last:02d}")
+            for sku, own in ranges.items()
+            for first, last in own
+        ],
+    )
+    copies = plans.sales_cube(spark, warehouse).groupBy("sales_item_key").count()
+    assert values(copies) == [(0, 1), (1, 2), (2, 1), (3, 2), (4, 2)]
+    assert sent["sales_item_key"] == [[(1,), (1,)]]
+    assert sent["sub_end_date"] == [[("nested",)] * 3 + [("touching",)] * 2]
