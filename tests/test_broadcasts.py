@@ -83,3 +83,13 @@ def test_only_terms_that_can_repeat_a_row_are_sent(spark, sent):
     assert values(copies) == [(0, 1), (1, 2), (2, 1), (3, 2), (4, 2)]
     assert sent["sales_item_key"] == [[(1,), (1,)]]
     assert sent["sub_end_date"] == [[("nested",)] * 3 + [("touching",)] * 2]
+
+
+def test_each_load_of_a_stage_sends_the_products_of_its_own_window(spark, sent):
+    facts = [fact(1, product_key=1), fact(2, "2023-07-04", product_key=2)]
+    warehouse = small_warehouse(spark, facts, product=[(1,), (2,), (3,)])
+    workspace = Workspace(spark)
+    for window in (DAILY, BACKFILL):
+        run_load(warehouse, window, workspace.stage(), workspace.cube())
+    assert sent["commercial_material"] == [[(2,)], [(1,), (2,)]]
+    assert values(workspace.stage().read(), "sales_item_key") == [(1,), (2,)]
