@@ -93,3 +93,16 @@ def test_each_load_of_a_stage_sends_the_products_of_its_own_window(spark, sent):
         run_load(warehouse, window, workspace.stage(), workspace.cube())
     assert sent["commercial_material"] == [[(2,)], [(1,), (2,)]]
     assert values(workspace.stage().read(), "sales_item_key") == [(1,), (2,)]
+
+
+def test_each_batch_of_a_stream_sends_the_products_of_its_own_rows(spark, sent, tmp_path):
+    warehouse = small_warehouse(spark, product=[(1, "Beds"), (2, "Tables"), (3, "Seating")])
+    folder = str(tmp_path / "feed")
+    for key in (1, 2):
+        arriving = small_warehouse(spark, [fact(key, product_key=key)]).facts
+        arriving.write.mode("append").parquet(folder)
+        feed = streaming.read_feed(spark, folder, FACTS)
+        job = streaming.CubeStream(feed, warehouse, BACKFILL, str(tmp_path / "job"))
+        job.start().awaitTermination()
+    assert sent["commercial_material"] == [[(1,)], [(2,)]]
+    assert values(job.read(), "sales_item_key", "commercial_cat") == [(1, "Beds"), (2, "Tables")]
