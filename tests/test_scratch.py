@@ -5,7 +5,10 @@ import time
 
 from pyspark.sql import functions as F
 
+from cubewright import scratch
+from cubewright.llm.jaccard_join import near_duplicates
 from cubewright.scratch import materialised
+from tests.llm.corpus import documents, prose
 
 
 def shuffle_files(spark):
@@ -34,3 +37,16 @@ def test_shuffle_files_go_even_while_their_plan_is_still_referenced(spark):
     stored = counts(spark.range(700))
     assert not lingering_files(spark, earlier)
     assert sorted(stored.collect()) == [(key, 100) for key in range(7)]
+
+
+def test_a_similarity_join_holds_the_shuffles_of_one_step_at_a_time(spark, monkeypatch):
+    earlier, store = shuffle_files(spark), scratch._store
+
+    def store_and_look(rows, folder):
+        stored = store(rows, folder)
+        assert not lingering_files(spark, earlier), folder
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", store_and_look)
+    found = near_duplicates(documents(spark, [(n, f"{prose(1, 200)} {n}") for n in range(4)]))
+    assert [row.component_id for row in found.collect()] == [0] * 4
