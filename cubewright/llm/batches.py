@@ -28,6 +28,12 @@ Columns = Mapping[str, Any]
 
 # A batch ends at the first text that takes it past these bytes. Each row counts as some bytes more.
 BATCH_BYTES, ROW_BYTES = 1 << 21, 256
+# Spark otherwise decodes thousands of texts at a time, and hands Python up to 64 MB at once.
+SMALL_READS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "128",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * BATCH_BYTES),
+}
 
 _shipped: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()

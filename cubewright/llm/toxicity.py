@@ -19,9 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cubewright.llm.batches import Columns, Words, lists, map_texts, offsets_of, tally
+from cubewright.llm.batches import SMALL_READS, Columns, Words, lists, map_texts, offsets_of, tally
 from cubewright.llm.documents import keyed_texts
 from cubewright.llm.examples import Examples, draw
+from cubewright.scratch import cached_on_disk
+from cubewright.session import session_settings
 
 # A stem is the start of a word. A space marks the word's end, so whole short words are stems too.
 STEM_CHARS = (3, 4, 5, 6, 7, 8, 12)
@@ -75,6 +77,13 @@ def fit_toxicity(
     if not 0 <= prior <= 1:
         raise ValueError(f"the toxic share lies from 0 to 1, not at {prior}")
     toxic, unlabelled = keyed_texts(toxic), keyed_texts(unlabelled)
+    with session_settings(toxic.sparkSession, SMALL_READS), cached_on_disk(toxic):
+        return _fit(toxic, unlabelled, prior, training)
+
+
+def _fit(
+    toxic: DataFrame, unlabelled: DataFrame, prior: float, training: Training
+) -> ToxicityModel:
     n_toxic, n_unlabelled = toxic.count(), unlabelled.count()
     bias = float(np.log((prior + 1e-9) / (1 - prior + 1e-9)))
     if not (n_toxic and n_unlabelled and 0 < prior < 1):

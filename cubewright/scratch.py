@@ -8,6 +8,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cubewright.filesystem import TemporaryFolder
@@ -52,6 +53,20 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[None]:
+    """Inside the block, compute `rows` once and keep them on the executors' own disks.
+
+    It suits a few rows from each of many partitions, for which Parquet files cost more than the
+    rows do. What a lost executor held is computed again.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and continue from a Parquet copy in the shared folder.
 

@@ -8,7 +8,7 @@ from cubewright.llm.language_id import FEATURE_BITS, Training, fit_languages
 from cubewright.llm.queries import predicted_languages, read_table, toxicity_scores
 from cubewright.llm.toxicity import fit_toxicity
 from tests.llm.corpus import ODD_ROWS, assert_rows, documents, prose, sample_rows
-from tests.support import data_folder
+from tests.support import data_folder, written_plans
 
 # Insults and languages that are made up for the tests.
 INSULTS = ("Snarg", "snargish", "“blorpface”", "gruntle,you")
@@ -33,6 +33,31 @@ def test_without_examples_every_text_gets_the_prior(spark):
     assert fit_toxicity(wordless, wordless, prior=0.1).score(odd).count() == len(ODD_ROWS)
 
 
+def test_a_toxicity_fit_never_holds_a_whole_partition_of_long_texts(spark):
+    def refuse_large(batches):
+        for batch in batches:
+            if batch.nbytes > 10_000_000:
+                raise MemoryError(f"{batch.nbytes} bytes of text at once")
+            yield batch
+
+    long_texts = spark.range(0, 240, 1, 1).selectExpr("id AS doc_id", "repeat('a', 100000) AS text")
+    unlabelled = long_texts.mapInArrow(refuse_large, "doc_id long, text string")
+    confirmed = documents(spark, [(n, INSULTS[0]) for n in range(20)])
+    assert "sna" in fit_toxicity(confirmed, unlabelled, prior=0.1).stems.to_pylist()
+
+
+def test_toxicity_is_learnt_without_scratch_files_and_leaves_nothing_cached(spark, tmp_path):
+    rows = [(n, f"{prose(n, 40)} {INSULTS[0] * (n % 5 == 0)}") for n in range(300)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.range(200).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    cached = set(spark._jsc.getPersistentRDDs())
+    with written_plans() as plans:
+        scores = toxicity_scores(spark, str(tmp_path))
+    assert not plans and set(spark._jsc.getPersistentRDDs()) <= cached
+    assert_rows(scores.where("predicted = 1").select("doc_id"), [(n,) for n in range(0, 300, 5)])
+
+
 def test_toxicity_of_held_out_documents_owes_nothing_to_their_labels(spark, tmp_path):
     folder, in_fold = data_folder("sf0.1"), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     read_table(spark, folder).write.parquet(f"{tmp_path}/documents.parquet")
