@@ -130,12 +130,20 @@ class FolderTable:
         self._switch(self._current(), [], rows, notes)
 
     def update(
-        self, choice: Choice, change: Callable[[DataFrame], DataFrame], **notes: Any
+        self,
+        choice: Choice,
+        change: Callable[[DataFrame], DataFrame],
+        *,
+        rebalance: bool = True,
+        **notes: Any,
     ) -> None:
-        """Replace the chosen partitions by what `change` makes of them. No other is opened."""
+        """Replace the chosen partitions by what `change` makes of them. No other is opened.
+
+        `rebalance` is that of `replace`.
+        """
         base = self._current()
         folders = base.chosen(choice)
-        self._switch(base, folders, change(self._scan(base, folders)), notes)
+        self._switch(base, folders, change(self._scan(base, folders)), notes, rebalance)
 
     def gather(self, writes: int) -> None:
         """Turn the last few small appends into one. No row changes."""

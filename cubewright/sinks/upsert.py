@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubewright.operators.joins import lookup_join
 from cubewright.schemas import ITEM_KEY
-from cubewright.sinks.folder import Choice, FolderTable, Partitioning
+from cubewright.sinks.folder import WRITERS_PER_PARTITION, Choice, FolderTable, Partitioning
 
 # Choose about a day's new items, so that a run touches tens of ranges.
 ITEMS_PER_RANGE = 4_000_000
@@ -42,6 +42,33 @@ def upsert(table: FolderTable, rows: DataFrame, keys: DataFrame, **notes: Any) -
     table.update(_ranges_of(table, keys), swap, **notes)
 
 
+def upsert_newer(
+    table: FolderTable, rows: DataFrame, keys: DataFrame, version: str, **notes: Any
+) -> None:
+    """Add `rows`, one for each of `keys`, unless the stored row's `version` is at least as late.
+
+    A missing version is the earliest. The table's partitions must follow from the key: the shuffle
+    that deals rows out to a partition's writers then also brings each key's two rows together.
+    """
+    places = {name: F.expr(sql) for name, sql in table.partition_by.items()}
+    places["_writer"] = F.pmod(F.xxhash64(*keys.columns), WRITERS_PER_PARTITION)
+    by_key = Window.partitionBy(*places, *keys.columns)
+    recency = F.row_number().over(by_key.orderBy(F.desc_nulls_last(version), "_arriving"))
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return (
+            stored.withColumn("_arriving", F.lit(False))
+            .unionByName(rows.withColumn("_arriving", F.lit(True)))
+            .withColumns(places)
+            .repartition(*places)
+            .withColumn("_recency", recency)
+            .where("_recency = 1")
+            .select(*stored.columns)
+        )
+
+    table.update(_ranges_of(table, keys), merge, rebalance=False, **notes)
+
+
 def _ranges_of(table: FolderTable, keys: DataFrame) -> Choice:
     if _RANGE not in table.partition_by:
         return {}

@@ -16,7 +16,7 @@ from cubewright.milestones import CREATED, DELIVERED
 from cubewright.operators.items import latest_items
 from cubewright.schemas import ITEM_KEY, UPDATED_AT, UPDATED_ON
 from cubewright.scratch import materialise
-from cubewright.sinks.upsert import ITEMS_PER_RANGE, key_ranges, matching, upsert
+from cubewright.sinks.upsert import ITEMS_PER_RANGE, key_ranges, matching, upsert, upsert_newer
 from cubewright.streaming.job import Batch, StreamJob
 
 
@@ -76,9 +76,11 @@ class ItemUpsert(LatestStateJob):
             rules.net_sale_flag().alias("NIS_Value"),
         )
 
-    def _store(self, changes: DataFrame, batch: Batch) -> None:
-        """Here the states are the result, so they replace the earlier ones."""
-        upsert(self._states, changes.drop("previous"), changes.select(ITEM_KEY), **batch.notes)
+    def _apply(self, batch: Batch) -> None:
+        """Here the states are the result, so they are merged without first listing the changes."""
+        if not batch.is_in(self._states):
+            latest, keys = latest_items(batch.rows), batch.rows.select(ITEM_KEY)
+            upsert_newer(self._states, latest, keys, UPDATED_AT, **batch.notes)
 
 
 class NetSales(LatestStateJob):

@@ -13,7 +13,14 @@ from cubewright.schemas import APP_ITEMS, FACTS
 from cubewright.sinks import FolderTable
 from cubewright.streaming.job import Batch
 from cubewright.windows import BACKFILL
-from tests.support import arrow_table, fact, small_warehouse, stop_before_commit, values
+from tests.support import (
+    arrow_table,
+    fact,
+    small_warehouse,
+    stop_before_commit,
+    values,
+    written_plans,
+)
 
 
 class Feeds:
@@ -93,6 +100,33 @@ def test_a_batch_classifies_its_items_and_touches_only_their_key_ranges(feeds):
     assert cold_file in job.read().inputFiles()
 
 
+def test_a_large_batch_is_merged_with_one_shuffle_of_the_stored_items(feeds, as_if_large):
+    job = streaming.ItemUpsert(feeds.stream(), feeds.folder, items_per_range=10)
+    feeds.deliver(*(fact(key, str(at(2)), status="shipped") for key in (1, 2, 11)))
+    run(job)
+    feeds.deliver(fact(1, str(at(1)), status="placed"), fact(11, str(at(3))), fact(12, None))
+    with written_plans() as plans:
+        items = run(job, "sales_item_key", "status")
+    assert items == [(1, "shipped"), (2, "shipped"), (11, None), (12, None)]
+    # The other shuffle picks the latest states within the batch.
+    assert [plan.count("Exchange") for plan in plans] == [2]
+
+
+def test_items_survive_a_stopped_merge_and_a_replayed_batch(feeds):
+    job = streaming.ItemUpsert(feeds.stream(), feeds.folder)
+    feeds.deliver(fact(1, None), fact(2, str(at(1))))
+    earlier = run(job)
+    feeds.deliver(fact(1, None), fact(2, str(at(2))), fact(2, str(at(2))))
+    with stop_before_commit("item_states"), pytest.raises(StreamingQueryException, match="Stopped"):
+        run(job)
+    assert values(job.read()) == earlier
+    assert run(job, "sales_item_key", "item_updated_at_ts") == [(1, None), (2, at(2))]
+    feeds.forget_last_commit()
+    with written_plans() as plans:
+        assert run(job, "sales_item_key", "item_updated_at_ts") == [(1, None), (2, at(2))]
+    assert plans == []
+
+
 @pytest.mark.parametrize("stopped_table", ["net_sales", "item_states"])
 def test_a_return_withdraws_its_sale_once_wherever_the_job_stops(feeds, stopped_table):
     def state(key, hour, status, region):
