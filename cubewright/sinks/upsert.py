@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cubewright.operators.joins import lookup_join
+from cubewright.operators.joins import fits_broadcast, lookup_join
 from cubewright.schemas import ITEM_KEY
 from cubewright.sinks.folder import WRITERS_PER_PARTITION, Choice, FolderTable, Partitioning
 
@@ -33,6 +33,15 @@ def matching(table: FolderTable, keys: DataFrame) -> DataFrame:
     return _join_keys(table.read(_ranges_of(table, keys)), keys, "left_semi")
 
 
+def candidates(table: FolderTable, keys: DataFrame) -> DataFrame:
+    """The `matching` rows, and the rest of their ranges if picking them out would take a shuffle.
+
+    It suits a caller that goes on to join by these keys anyway.
+    """
+    stored = table.read(_ranges_of(table, keys))
+    return _join_keys(stored, keys, "left_semi") if fits_broadcast(keys) else stored
+
+
 def upsert(table: FolderTable, rows: DataFrame, keys: DataFrame, **notes: Any) -> None:
     """Remove the stored rows that match `keys` and add `rows`, in one atomic change."""
 

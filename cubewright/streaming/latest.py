@@ -16,7 +16,7 @@ from cubewright.milestones import CREATED, DELIVERED
 from cubewright.operators.items import latest_items
 from cubewright.schemas import ITEM_KEY, UPDATED_AT, UPDATED_ON
 from cubewright.scratch import materialise
-from cubewright.sinks.upsert import ITEMS_PER_RANGE, key_ranges, matching, upsert, upsert_newer
+from cubewright.sinks.upsert import ITEMS_PER_RANGE, candidates, key_ranges, upsert, upsert_newer
 from cubewright.streaming.job import Batch, StreamJob
 
 
@@ -52,7 +52,7 @@ class LatestStateJob(StreamJob):
         if batch.is_in(self._states):
             return
         # Within a struct a null time sorts first, and a missing stored row stays recognisable.
-        stored = latest_items(matching(self._states, batch.rows.select(ITEM_KEY))).select(
+        stored = latest_items(candidates(self._states, batch.rows.select(ITEM_KEY))).select(
             ITEM_KEY, F.struct(UPDATED_AT).alias("stored_at"), F.col("state").alias("previous")
         )
         is_newer = F.isnull("stored_at") | (F.struct(UPDATED_AT) > F.col("stored_at"))
@@ -160,8 +160,9 @@ class OverdueAlerts(LatestStateJob):
         return F.when(promised & rules.closing_date().isNull(), promise)
 
     def _store(self, changes: DataFrame, batch: Batch) -> None:
+        watched = changes.where(F.isnotnull("state") | F.isnotnull("previous"))
         # Both writes give the same tables when they are repeated, so a replay needs no guard.
-        upsert(self._watched, self._open_items(changes), changes.select(ITEM_KEY))
+        upsert(self._watched, self._open_items(watched), watched.select(ITEM_KEY))
         (newest,) = batch.rows.agg(F.max(UPDATED_ON)).first()
         noted = self._alerts.notes.get("as_of")
         as_of = max(filter(None, [newest, noted and date.fromisoformat(noted)]), default=None)

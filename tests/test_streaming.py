@@ -166,6 +166,23 @@ def test_alerts_rise_with_time_and_clear_on_delivery(feeds):
     assert alerts() == [(1, 9, date(2023, 1, 8), 4, 2)]
 
 
+def test_a_large_batch_moves_only_what_its_alerts_need(feeds, as_if_large):
+    order = {"item_created_at_dt": "2023-01-01", "sla_max_days": 2}
+    delivered = {**order, "first_del_status_dt": "2023-01-02"}
+    job = streaming.OverdueAlerts(feeds.stream(), BusinessCalendar(), feeds.folder, 10)
+    watch_list = FolderTable(feeds.spark, f"{feeds.folder}/open_items")
+    feeds.deliver(fact(1, **order), fact(2, **delivered), fact(11, **order))
+    assert run(job, "sales_item_key") == [(1,), (11,)]
+    (cold_file,) = (file for file in watch_list.read().inputFiles() if "key_range=0" in file)
+
+    never_watched = fact(2, "2023-01-01", **order), fact(3, **delivered)
+    feeds.deliver(*never_watched, fact(11, "2023-03-02", **delivered), fact(12, **order))
+    with written_plans() as plans:
+        assert run(job, "sales_item_key") == [(1,), (12,)]
+    assert plans and not any("LeftSemi" in plan for plan in plans)
+    assert cold_file in watch_list.read().inputFiles()
+
+
 def test_a_late_state_splits_a_run_of_the_history(feeds):
     def history():
         job = streaming.StatusHistory(feeds.stream(), feeds.folder)
