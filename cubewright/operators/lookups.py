@@ -93,12 +93,12 @@ def join_all_lookups(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
         # A row with one match in the terms comes out once, just like a row with none.
         Lookup(used.trim(legacy_terms, ITEM_KEY, then=_repeated_items), [ITEM_KEY]),
         Lookup(used.trim(dated_terms, "sku", then=_overlapping_ranges), ["sku"], IN_FORCE),
-        Lookup(used.trim(warehouse.products, "product_key"), ["product_key"]),
+        Lookup(used.trim(warehouse.products, "product_key", then=_by_values), ["product_key"]),
     ]
     claims = warehouse.app_items.withColumnRenamed("item_key", ITEM_KEY)
     if fits_broadcast(claims):
         # Spark cannot tell that the three small tables are still small when joined.
-        app_items = used.trim(claims, ITEM_KEY).withColumnRenamed(ITEM_KEY, "item_key")
+        app_items = used.trim(claims, ITEM_KEY, _by_values).withColumnRenamed(ITEM_KEY, "item_key")
         packed = join_store_path(packed, warehouse.with_tables({APP_ITEMS: app_items}))
     else:
         paths = store_paths(warehouse).withColumnRenamed("item_key", ITEM_KEY)
@@ -106,6 +106,16 @@ def join_all_lookups(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
     return fanout_joins(packed, lookups, skew_of=facts).select("*", "_packed.*").drop("_packed")
 
 
+def _by_values(lookup: DataFrame) -> DataFrame:
+    """The same rows, with those that differ only in their key next to each other.
+
+    A broadcast is collected in small compressed blocks, so only repeats that lie close are saved.
+    """
+    key_last = sorted(lookup.columns, key=lambda name: name in _MATCH_COLUMNS)
+    # Spark drops a sort that feeds a join directly, but keeps one that feeds a generator.
+    return lookup.sortWithinPartitions(*key_last).select(F.inline(F.array(F.struct("*"))))
+
+
 def _repeated_items(rows: DataFrame) -> DataFrame:
     copies = F.count("*").over(Window.partitionBy(ITEM_KEY))
     return rows.withColumn("_copies", copies).where("_copies > 1").drop("_copies")

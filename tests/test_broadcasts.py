@@ -9,7 +9,7 @@ from cubewright.operators import joins
 from cubewright.plain_sql import plain_sql
 from cubewright.schemas import FACTS
 from cubewright.windows import BACKFILL, DAILY
-from tests.support import assert_same_rows, fact, small_warehouse, sql_result, values
+from tests.support import assert_same_rows, fact, small_warehouse, sql_result, values, written_plans
 
 
 @pytest.fixture(autouse=True)
@@ -95,6 +95,29 @@ def test_each_load_of_a_stage_sends_the_products_of_its_own_window(spark, sent):
     assert values(workspace.stage().read(), "sales_item_key") == [(1,), (2,)]
 
 
+def sorts_for_a_broadcast(plan, column):
+    """Whether some broadcast collects rows sorted by `column` since their last shuffle."""
+    last_stages = (below.split("Exchange")[0] for below in plan.split("BroadcastExchange")[1:])
+    return any(f"Sort [{column}#" in stage for stage in last_stages)
+
+
+def test_a_load_sends_equal_lookup_values_together(spark):
+    warehouse = small_warehouse(
+        spark,
+        [fact(key, product_key=key) for key in (1, 2, 3, 4)],
+        product=[(1, "Beds"), (2, None), (3, "Beds"), (3, "beds"), (1, "Beds")],
+        retail_app_order_items=[(1, 5), (2, None), (3, 5)],
+    )
+    workspace = Workspace(spark)
+    with written_plans() as plans:
+        run_load(warehouse, BACKFILL, workspace.stage(), workspace.cube())
+    (plan,) = plans
+    assert sorts_for_a_broadcast(plan, "commercial_cat")
+    assert sorts_for_a_broadcast(plan, "client_key")
+    staged = values(workspace.stage().read(), "sales_item_key", "commercial_cat")
+    assert staged == [(1, "Beds"), (1, "Beds"), (2, None), (3, "Beds"), (3, "beds"), (4, None)]
+
+
 def test_each_batch_of_a_stream_sends_the_products_of_its_own_rows(spark, sent, tmp_path):
     warehouse = small_warehouse(spark, product=[(1, "Beds"), (2, "Tables"), (3, "Seating")])
     folder = str(tmp_path / "feed")
