@@ -129,3 +129,14 @@ def test_each_batch_of_a_stream_sends_the_products_of_its_own_rows(spark, sent,
         job.start().awaitTermination()
     assert sent["commercial_material"] == [[(1,)], [(2,)]]
     assert values(job.read(), "sales_item_key", "commercial_cat") == [(1, "Beds"), (2, "Tables")]
+
+
+def test_a_batch_of_a_stream_sends_equal_products_together(spark, tmp_path):
+    warehouse = small_warehouse(spark, [fact(1, product_key=1)], product=[(1, "Beds"), (2, "Beds")])
+    warehouse.facts.write.parquet(str(tmp_path / "feed"))
+    feed = streaming.read_feed(spark, str(tmp_path / "feed"), FACTS)
+    job = streaming.CubeStream(feed, warehouse, BACKFILL, str(tmp_path / "job"))
+    with written_plans() as plans:
+        job.start().awaitTermination()
+    assert [sorts_for_a_broadcast(plan, "commercial_cat") for plan in plans] == [True]
+    assert values(job.read(), "sales_item_key", "commercial_cat") == [(1, "Beds")]
