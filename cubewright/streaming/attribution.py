Make the state stores of stream_store_attribution cheaper

Symptom: stream_store_attribution took 1,256 CPU seconds per GB on 0.11 GB of input, and 0.49 GB of disk on only 0.01 GB (measured with the disk stop raised, as it did not finish otherwise).
Evidence: The stateful join and deduplication took 138 of 197 JVM CPU seconds, and Python about 1% of the total. RocksDB read each key before writing it just to count rows, and each join partition kept four preallocated stores.
Fix: Start this stream without row counting or preallocation, and with one store per join partition. Existing checkpoints resume in their own format; progress reports now show numRowsTotal as 0.
Effect: at 1 GB of input CPU 2678 -> 1599 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 67 -> 44 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 18513 -> 10780 s, shuffle 3.04 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 7.54 GB, longest task 462 -> 230 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2454 -> 1664 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 50 -> 43 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,14 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cubewright.functions.rules import order_channel
 from cubewright.schemas import ITEM_KEY, UPDATED_AT
+from cubewright.session import session_settings
 from cubewright.sources.warehouse import Warehouse
 from cubewright.streaming.job import StreamJob
 from cubewright.streaming.repeats import first_arrivals
 
+_JOIN_STATE_SETTINGS = {
+    # Counting the rows held, which only the progress report shows, costs a read before each write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition of the join instead of four. A checkpoint keeps its first format.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Otherwise every store reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 class StoreAttribution(StreamJob):
     """Every distinct item state with each employee and store that placed the item.
@@ -53,6 +63,10 @@ class StoreAttribution(StreamJob):
         )
         self._path = f"{folder}/attributions"
 
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        with session_settings(self.spark, _JOIN_STATE_SETTINGS):
+            return super().start(interval)
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(self._matches.schema).parquet(self._path)
 

@@ -243,6 +243,48 @@ def test_items_meet_their_app_records_whichever_comes_first(spark, feeds):
     assert attributions() == [(1, "App_North"), (2, "Website_North")]
 
 
+def store_attribution(feeds):
+    lookups = small_warehouse(
+        feeds.spark,
+        retail_app_employees=[(10, 1), (10, 1), (11, 2), (12, None), (None, 1)],
+        retail_app_stores=[(1, "North"), (2, None), (None, "Nowhere")],
+    )
+    both = feeds.stream(), feeds.stream(APP_ITEMS)
+    return streaming.StoreAttribution(*both, lookups, feeds.folder)
+
+
+def test_attribution_keeps_one_store_per_partition_and_does_not_count_its_rows(feeds):
+    feeds.deliver(fact(1))
+    feeds.deliver((1, 10), table=APP_ITEMS)
+    query = store_attribution(feeds).start()
+    query.awaitTermination()
+    steps = query.lastProgress.stateOperators
+    assert [step.numStateStoreInstances / step.numShufflePartitions for step in steps] == [1, 1, 1]
+    assert all(step.numRowsUpdated > 0 and step.numRowsTotal == 0 for step in steps)
+
+
+@pytest.mark.parametrize(
+    "first_start",
+    [streaming.StreamJob.start, streaming.StoreAttribution.start],
+    ids=["four stores", "one store"],
+)
+def test_attribution_resumes_either_state_format_with_nulls_and_repeats(feeds, first_start):
+    states = fact(1, None, mobile_order=1), fact(None, mobile_order=1), fact(3), fact(4)
+    records = (2, 10), (2, 11), (None, 10), (3, None), (3, 12), (4, 10)
+    feeds.deliver(*states, *states)
+    feeds.deliver(*records, *records, table=APP_ITEMS)
+    first_start(store_attribution(feeds)).awaitTermination()
+    feeds.deliver()
+    feeds.deliver(*states, fact(2, mobile_order=0))
+    feeds.deliver(*records, (1, 10), table=APP_ITEMS)
+    assert run(store_attribution(feeds), "sales_item_key", "store_key", "order_channel") == [
+        (1, 1, "App_North"),
+        (2, 1, "Website_North"),
+        (2, 2, None),
+        (4, 1, None),
+    ]
+
+
 def test_a_table_of_another_checkpoint_is_refused(spark, tmp_path):
     table, rows = FolderTable(spark, tmp_path), spark.range(1)
     table.replace(rows, **Batch(rows, "lost stream", 5).notes)
