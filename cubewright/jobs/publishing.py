@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cubewright.jobs.staging import run_load
 from cubewright.jobs.workspace import Workspace
+from cubewright.operators.joins import keys_counted_once
 from cubewright.plans.cube import build_cube
 from cubewright.plans.layout import DIGEST_COLUMNS
 from cubewright.retries import retry
@@ -74,6 +75,7 @@ def catch_up(
     return days
 
 
+@keys_counted_once()
 def cube_publish_upsert(
     spark: SparkSession, source: Source, window: RunWindow = BACKFILL, output: str | None = None
 ) -> DataFrame:

@@ -8,13 +8,15 @@ neither a join whose input is an aggregate nor the lookup side of a left join.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from itertools import count, starmap
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -23,6 +25,9 @@ _SALT, _MATCHED, _ORIGIN = "_salt", "_matched", "_origin"
 # A lookup within this share of the broadcast limit costs less to send whole than to trim.
 SENT_WHOLE_SHARE = 0.02
 
+# The hot values found within `keys_counted_once`, by the hash of the plan that selects their key.
+_counted: ContextVar[dict[int, set[int]]] = ContextVar("counted_keys")
+
 
 class Within(NamedTuple):
     """The condition that a row's `value` lies from a lookup row's `first` through its `last`."""
@@ -63,6 +68,24 @@ def fits_broadcast(rows: DataFrame, share: float = 1) -> bool:
     return int(str(estimate)) <= limit * share
 
 
+def worth_trimming(lookup: DataFrame) -> bool:
+    """Whether a lookup is small enough to broadcast, but too large to send whole."""
+    return fits_broadcast(lookup) and not fits_broadcast(lookup, SENT_WHOLE_SHARE)
+
+
+@contextmanager
+def keys_counted_once() -> Iterator[None]:
+    """Inside the block, count each key of a frame once, however many joins need its hot values.
+
+    Only those few values are kept. They affect the balance of a join, never its result.
+    """
+    token = _counted.set({})
+    try:
+        yield
+    finally:
+        _counted.reset(token)
+
+
 class KeysInUse:
     """The values that `rows` have in their `keys`, by which lookups are trimmed for a broadcast.
 
@@ -81,7 +104,7 @@ class KeysInUse:
         then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """What `then` keeps of the rows whose `key` is in use; all rows if trimming won't pay."""
-        if fits_broadcast(lookup, SENT_WHOLE_SHARE) or not fits_broadcast(lookup):
+        if not worth_trimming(lookup):
             return lookup
         kind = self._rows.schema[key].dataType
         is_collated = isinstance(kind, StringType) and kind != StringType()
@@ -179,6 +202,21 @@ def fanout_joins(
 
 
 def _hot_keys(sides: Sequence[tuple[DataFrame, Sequence[Column]]]) -> list[set[int]]:
+    """What `_count_hot_keys` gives, without reading a side whose keys have all been counted."""
+    known = _counted.get({})
+    plans, new_plans, new_sides = [], [], []
+    for side, keys in sides:
+        own = [side.select(key).semanticHash() for key in keys]
+        plans.extend(own)
+        if new := {plan: key for plan, key in zip(own, keys) if plan not in known}:
+            new_plans.extend(new)
+            new_sides.append((side, list(new.values())))
+    if new_sides:
+        known.update(zip(new_plans, _count_hot_keys(new_sides)))
+    return [known[plan] for plan in plans]
+
+
+def _count_hot_keys(sides: Sequence[tuple[DataFrame, Sequence[Column]]]) -> list[set[int]]:
     """For each key of each side, the values that alone fill over half a task.
 
     Each side is read once, and each key has fewer such values than twice the number of tasks.
@@ -186,14 +224,21 @@ def _hot_keys(sides: Sequence[tuple[DataFrame, Sequence[Column]]]) -> list[set[i
     tasks, numbers = _sql_settings(sides[0][0]).numShufflePartitions(), count()
 
     def numbered(side: DataFrame, keys: Sequence[Column]) -> DataFrame:
-        each = (F.struct(F.lit(next(numbers)).alias("key"), key.alias("value")) for key in keys)
+        # A hash is never null, so counting each row under null as well gives the key's total.
+        each = (
+            F.struct(F.lit(number).alias("key"), value.alias("value"))
+            for key, number in zip(keys, numbers)
+            for value in (key, F.lit(None))
+        )
         return side.select(F.inline(F.array(*each)))
 
     counts = reduce(DataFrame.union, starmap(numbered, sides)).groupBy("key", "value").count()
     hot: list[set[int]] = [set() for _ in range(next(numbers))]
-    totals = F.broadcast(counts.groupBy("key").agg(F.sum("count").alias("total")))
-    is_hot = F.col("count") > F.greatest(F.col("total") / (2 * tasks), F.lit(tasks))
-    for row in counts.join(totals, "key").where(is_hot).collect():
+    # This leaves a key no more values for its window than an average task has rows.
+    frequent = counts.where(F.col("count") > tasks)
+    total = F.max("count").over(Window.partitionBy("key"))
+    is_hot = F.isnotnull("value") & (F.col("count") > F.col("total") / (2 * tasks))
+    for row in frequent.withColumn("total", total).where(is_hot).collect():
         hot[row.key].add(row.value)
     return hot
 

@@ -19,6 +19,7 @@ from cubewright.operators.joins import (
     fits_broadcast,
     join_on,
     lookup_join,
+    worth_trimming,
 )
 from cubewright.operators.terms import END, IN_FORCE, START
 from cubewright.schemas import APP_ITEMS, ITEM_KEY
@@ -87,15 +88,21 @@ def join_all_lookups(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
     riding = ", ".join(quoted(name) for name in facts.columns if name not in _MATCH_COLUMNS)
     packed = facts.selectExpr(*_MATCH_COLUMNS, f"struct({riding}) AS _packed")
     used = KeysInUse(facts, [ITEM_KEY, "product_key", "sku"])
+    claims = warehouse.app_items.withColumnRenamed("item_key", ITEM_KEY)
     legacy_terms = warehouse.legacy_terms.select(F.col("id").alias(ITEM_KEY))
     dated_terms = warehouse.dated_terms.select("sku", START, END)
+    # A row with one match in the terms comes out once, just like a row with none.
+    if fits_broadcast(claims) or any(map(worth_trimming, (dated_terms, warehouse.products))):
+        legacy_terms = used.trim(legacy_terms, ITEM_KEY, then=_repeated_items)
+    elif worth_trimming(legacy_terms):
+        # Trimming these alone would not repay its scan of the facts. Once dealt out by item, they
+        # are broadcast if they turn out to be few, and share the store path's shuffle otherwise.
+        legacy_terms = _repeated_items(legacy_terms).hint("rebalance", ITEM_KEY)
     lookups = [
-        # A row with one match in the terms comes out once, just like a row with none.
-        Lookup(used.trim(legacy_terms, ITEM_KEY, then=_repeated_items), [ITEM_KEY]),
+        Lookup(legacy_terms, [ITEM_KEY]),
         Lookup(used.trim(dated_terms, "sku", then=_overlapping_ranges), ["sku"], IN_FORCE),
         Lookup(used.trim(warehouse.products, "product_key", then=_by_values), ["product_key"]),
     ]
-    claims = warehouse.app_items.withColumnRenamed("item_key", ITEM_KEY)
     if fits_broadcast(claims):
         # Spark cannot tell that the three small tables are still small when joined.
         app_items = used.trim(claims, ITEM_KEY, _by_values).withColumnRenamed(ITEM_KEY, "item_key")

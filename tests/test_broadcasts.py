@@ -7,9 +7,17 @@ from cubewright.jobs.staging import run_load
 from cubewright.jobs.workspace import Workspace
 from cubewright.operators import joins
 from cubewright.plain_sql import plain_sql
-from cubewright.schemas import FACTS
+from cubewright.schemas import APP_ITEMS, FACTS, SCHEMAS
 from cubewright.windows import BACKFILL, DAILY
-from tests.support import assert_same_rows, fact, small_warehouse, sql_result, values, written_plans
+from tests.support import (
+    assert_same_rows,
+    fact,
+    physical_plan,
+    small_warehouse,
+    sql_result,
+    values,
+    written_plans,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -85,6 +93,20 @@ def test_only_terms_that_can_repeat_a_row_are_sent(spark, sent):
     assert sent["sub_end_date"] == [[("nested",)] * 3 + [("touching",)] * 2]
 
 
+def test_facts_are_not_scanned_again_for_terms_that_can_share_a_shuffle(spark, sent):
+    warehouse = small_warehouse(
+        spark,
+        [fact(key) for key in (None, 1, 2, 2, 3)],
+        comm_sub_old=[(key,) for key in (None, None, 1, 2, 2, 9, 9)],
+    )
+    # Rows from a list have no known size, so they count as too large to broadcast.
+    app_items = spark.createDataFrame([(3, 5), (3, None), (None, 5)], SCHEMAS[APP_ITEMS])
+    cube = plans.sales_cube(spark, warehouse.with_tables({APP_ITEMS: app_items}))
+    assert "LeftSemi" not in physical_plan(cube)
+    assert (1,) not in sent["sales_item_key"][0]
+    assert values(cube.groupBy("sales_item_key").count()) == [(None, 1), (1, 1), (2, 4), (3, 2)]
+
+
 def test_each_load_of_a_stage_sends_the_products_of_its_own_window(spark, sent):
     facts = [fact(1, product_key=1), fact(2, "2023-07-04", product_key=2)]
     warehouse = small_warehouse(spark, facts, product=[(1,), (2,), (3,)])

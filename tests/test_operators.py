@@ -1,9 +1,11 @@
 """The scalable operators against the plain Spark or Python way of getting the same result."""
 
 import random
+import re
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import groupby
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
@@ -62,6 +64,22 @@ def test_identical_rows_of_a_hot_key_are_spread_over_the_tasks(spark, as_if_larg
         assert largest_share(lookup_join(rows, lookup, ["k"]).where("nvl(n, 1) > 0")) < 0.2
 
 
+def test_hot_keys_are_found_in_one_pass_over_the_counts(spark, as_if_large):
+    # With four tasks, a key is hot beyond 50 of these 400 rows.
+    rows = spark.range(400).selectExpr(
+        "CASE WHEN id < 51 THEN 1 WHEN id < 101 THEN 2 WHEN id >= 200 THEN id END AS k"
+    )
+    with patch.object(type(rows), "collect", autospec=True, side_effect=type(rows).collect) as run:
+        joined = lookup_join(rows, spark.range(3).toDF("k"), ["k"], "left_anti")
+    (search,) = run.call_args.args
+    executed = physical_plan(search).split("Initial Plan")[0]
+    assert executed.count("Range (") == 1 and "ReusedExchange" not in executed
+    plan, hashes = physical_plan(joined), values(rows.select("k", F.xxhash64("k")).distinct())
+    salted = re.search(r" IN \(([-\d,]+)\)", plan)[1].split(",")
+    assert [key for key, value in hashes if str(value) in salted] == [None, 1]
+    assert joined.count() == 299
+
+
 def test_only_a_known_small_size_fits_a_broadcast(spark):
     assert fits_broadcast(spark.range(10))
     assert not fits_broadcast(spark.range(10**10))

@@ -1,8 +1,10 @@
 """Jobs that change stored tables: what happens when they are stopped and repeated."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -13,8 +15,10 @@ from cubewright.jobs.publishing import catch_up, publish
 from cubewright.jobs.restatement import restate
 from cubewright.jobs.staging import run_load
 from cubewright.jobs.workspace import Workspace
+from cubewright.plain_sql import plain_sql
 from cubewright.plans import sales_cube
 from cubewright.quality.reconciliation import reconcile
+from cubewright.schemas import CUBE_LOOKUPS, FACTS, PRODUCTS
 from cubewright.threads import run_together
 from cubewright.windows import BACKFILL
 from tests.support import (
@@ -23,11 +27,37 @@ from tests.support import (
     fact,
     physical_plan,
     small_warehouse,
+    sql_result,
     stop_before_commit,
     values,
 )
 
 
+@pytest.fixture
+def counted(spark, monkeypatch):
+    """How often each table is read ahead of a join, to collect its hot keys or holidays."""
+    tables, frame_class = Counter(), type(spark.range(0))
+    collect = frame_class.collect
+
+    def record(rows):
+        tables.update(Path(file).stem for file in rows.inputFiles())
+        return collect(rows)
+
+    monkeypatch.setattr(frame_class, "collect", record)
+    return tables
+
+
+def test_history_and_stage_share_one_count_of_each_lookup(
+    spark, as_if_large, awkward_folder, counted
+):
+    published = jobs.cube_publish_upsert(spark, awkward_folder)
+    assert (max(counted[name] for name in CUBE_LOOKUPS), counted[FACTS]) == (1, 2)
+    assert_same_rows(published, sql_result(plain_sql("cube_publish_upsert"), awkward_folder))
+    # Nothing is remembered once the job has ended.
+    sales_cube(spark, awkward_folder)
+    assert counted[PRODUCTS] == 2
+
+
 def test_a_stopped_publish_loses_nothing_and_can_be_repeated(spark):
     workspace = Workspace(spark)
     stage, cube = workspace.stage(), workspace.cube()
