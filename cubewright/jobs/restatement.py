@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cubewright.operators.differences import count_copies
-from cubewright.operators.joins import lookup_join
+from cubewright.operators.items import updated_between
+from cubewright.operators.joins import keys_counted_once, lookup_join
 from cubewright.plans.cube import build_cube
 from cubewright.schemas import ITEM_KEY
 from cubewright.scratch import materialise, scratch_scope
@@ -22,11 +23,13 @@ def restate(cube: FolderTable, warehouse: Warehouse, window: RunWindow) -> int:
     those items get new rows, stamped with the window's clock. The change is atomic, and repeating
     it changes nothing. The window must span the whole cube, since rows outside it are removed.
     """
-    with scratch_scope():
+    with scratch_scope(), keys_counted_once():
         copies = count_copies(cube.read(), build_cube(warehouse.facts, warehouse, window))
         differing = copies.where(F.col("stored") != F.col("expected"))
         items = materialise(differing.select(ITEM_KEY).distinct(), "restated-items")
         if changed := items.count():
-            facts = lookup_join(warehouse.facts, items, [ITEM_KEY], "left_semi")
-            upsert(cube, build_cube(facts, warehouse, window), items)
+            # The comparison has found the hot keys of these rows, and they serve any part of them.
+            selected = updated_between(warehouse.facts, window.since, window.until)
+            facts = lookup_join(selected, items, [ITEM_KEY], "left_semi")
+            upsert(cube, build_cube(facts, warehouse, window, skew_of=selected), items)
     return changed

@@ -77,7 +77,9 @@ def join_dated_terms(
     return fanout_join(rows, terms, ["sku"], where=IN_FORCE, skew_of=skew_of)
 
 
-def join_all_lookups(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
+def join_all_lookups(
+    facts: DataFrame, warehouse: Warehouse, skew_of: DataFrame | None = None
+) -> DataFrame:
     """Add the store and product columns in one lazy plan. The terms only repeat rows.
 
     Lookups within the broadcast limit move no fact row, and all but the smallest are first trimmed
@@ -110,7 +112,8 @@ def join_all_lookups(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
     else:
         paths = store_paths(warehouse).withColumnRenamed("item_key", ITEM_KEY)
         lookups.insert(0, Lookup(paths, [ITEM_KEY], like=claims))
-    return fanout_joins(packed, lookups, skew_of=facts).select("*", "_packed.*").drop("_packed")
+    joined = fanout_joins(packed, lookups, facts if skew_of is None else skew_of)
+    return joined.select("*", "_packed.*").drop("_packed")
 
 
 def _by_values(lookup: DataFrame) -> DataFrame:

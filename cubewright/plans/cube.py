@@ -38,15 +38,19 @@ def classify(rows: DataFrame, policy: rules.MarketPolicy, clock: datetime) -> Da
     )
 
 
-def build_cube(facts: DataFrame, warehouse: Warehouse, window: RunWindow) -> DataFrame:
+def build_cube(
+    facts: DataFrame, warehouse: Warehouse, window: RunWindow, skew_of: DataFrame | None = None
+) -> DataFrame:
     """The cube rows of those `facts` that `window` selects, with the lookups of `warehouse`.
 
     There is one row per fact row and combination of lookup matches, so `sales_item_key` is not
-    unique; `quality.join_fanout_audit` shows where the lookups multiply items.
+    unique; `quality.join_fanout_audit` shows where the lookups multiply items. `skew_of` is that of
+    `lookup_join`.
     """
     warehouse.open_all(facts.sparkSession, CUBE_LOOKUPS)
     selected = updated_between(facts, window.since, window.until)
-    classified = classify(join_all_lookups(selected, warehouse), warehouse.policy, window.clock)
+    joined = join_all_lookups(selected, warehouse, skew_of)
+    classified = classify(joined, warehouse.policy, window.clock)
     durations = duration_expressions(warehouse.calendar, window.as_of)
     return project(classified, CUBE_COLUMNS, {**RENAMED, **durations})
 

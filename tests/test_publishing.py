@@ -137,6 +137,32 @@ def test_a_late_lookup_row_is_reported_and_restates_only_its_items(spark):
     ]
 
 
+def test_a_restatement_counts_the_keys_of_each_input_once(
+    spark, as_if_large, awkward_folder, counted
+):
+    warehouse, cube = Warehouse.in_folder(spark, awkward_folder), Workspace(spark).cube()
+    earlier = warehouse.with_tables({PRODUCTS: warehouse.products.where("product_key % 2 = 0")})
+    cube.append(sales_cube(spark, earlier))
+    counted.clear()
+    assert restate(cube, warehouse, BACKFILL) > 0
+    assert (max(counted[name] for name in CUBE_LOOKUPS), counted[FACTS]) == (1, 1)
+    assert_same_rows(cube.read(), sql_result(plain_sql("sales_cube"), awkward_folder))
+
+
+def test_a_restatement_keeps_copies_and_null_keys_and_stays_within_its_window(spark, as_if_large):
+    states = [fact(1, day, product_key=7) for day in ("2023-03-01", "2022-12-31", None)]
+    facts = [*states, *states, fact(None), fact(2)]
+    cube, later = Workspace(spark).cube(), replace(BACKFILL, clock=datetime(2023, 7, 6))
+    cube.append(sales_cube(spark, small_warehouse(spark, [*facts, fact(3)])))
+    warehouse = small_warehouse(spark, facts, product=[(7, "Beds"), (None, "Decor")])
+    assert restate(cube, warehouse, later) == 2
+    assert values(cube.read(), "sales_item_key", "commercial_cat", "last_refresh_time") == [
+        (None, None, BACKFILL.clock),
+        *[(1, "Beds", later.clock)] * 2,
+        (2, None, BACKFILL.clock),
+    ]
+
+
 def test_only_unfinished_rows_age_and_a_second_refresh_changes_nothing(spark):
     created = {"item_created_at_dt": "2023-05-31"}
     items = [fact(1, **created), fact(2, **created, last_can_status_dt="2023-06-01")]
